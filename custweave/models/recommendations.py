@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custweave.functions.times import moment
-from custweave.models.training import SEED
+from custweave.models.training import SEED, in_fixed_order
 from custweave.operators.aggregates import count_rows, top_per_key
 from custweave.operators.columns import where_present
 from custweave.operators.joins import join_lookup
@@ -23,7 +23,7 @@ from custweave.sources.tables import read_visits
 
 # Sites are hashed into this many dimensions, which bounds a username's vector and the model alike.
 _DIMENSIONS = 1 << 13
-# A visitor from the group counts this many times one from outside, so general popularity fills in where a group is mute.
+# A visitor from the group counts as this many from outside, so general popularity fills in where a group is mute.
 _MEMBER_WEIGHT = 200
 _PLACES_PER_BLOCK = 10_000
 
@@ -33,9 +33,10 @@ def _taste_groups(known: DataFrame, n_groups: int) -> DataFrame:
     dimension = F.pmod(F.xxhash64("site"), F.lit(8 * _DIMENSIONS))
     usernames = known.groupBy("username").agg(count_rows().alias("n_known"), F.collect_set(dimension).alias("sites"))
     hashing = HashingTF(inputCol="sites", outputCol="features", numFeatures=_DIMENSIONS, binary=True)
-    vectors = hashing.transform(materialize(usernames.sortWithinPartitions("username")))
+    vectors = hashing.transform(materialize(usernames))
     clustering = KMeans(k=n_groups, distanceMeasure="cosine", initMode="random", maxIter=10, seed=SEED)
-    return clustering.fit(vectors).transform(vectors).select("username", "n_known", F.col("prediction").alias("taste"))
+    model = clustering.fit(in_fixed_order(vectors, "username"))
+    return model.transform(vectors).select("username", "n_known", F.col("prediction").alias("taste"))
 
 
 def _rankings(known: DataFrame, members: DataFrame, n_groups: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custweave.functions.numbers import sum_or_zero
-from custweave.models.training import SEED, feature_vector
+from custweave.models.training import SEED, feature_vector, in_fixed_order
 from custweave.operators.aggregates import stack
 from custweave.operators.columns import where_present
 from custweave.sinks.scratch import materialize
@@ -37,7 +37,7 @@ def customer_segments(visits: DataFrame, transactions: DataFrame, n_segments: in
         return usernames.withColumn("segment", F.lit(0))
 
     points = usernames.select("*", feature_vector(F.array(*scaled)))
-    model = KMeans(k=n_segments, seed=SEED, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=n_segments, seed=SEED, maxIter=50, tol=0.01).fit(in_fixed_order(points, "username"))
     engagement = [centre.sum() for centre in model.clusterCenters()]
     clusters = sorted(range(len(engagement)), key=engagement.__getitem__)
     segment = F.array_position(F.lit(clusters), F.col("prediction")) - 1

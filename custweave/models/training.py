@@ -1,12 +1,21 @@
 """What the models share."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED = 7
+_ROWS_PER_TASK = 50_000
 
 
 def feature_vector(array: Column | str) -> Column:
     """An array of doubles as the column `features` that MLlib's estimators take."""
     return array_to_vector(F.col(array) if isinstance(array, str) else array).alias("features")
+
+
+def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """Stored rows with unique keys, laid out in a way that depends on nothing but the rows themselves.
+
+    MLlib draws starting points by position, so a seed alone would give another model whenever the files change.
+    """
+    return rows.repartition(rows.count() // _ROWS_PER_TASK + 1, key).sortWithinPartitions(key)

@@ -10,30 +10,31 @@ from custweave.operators.columns import where_present
 from custweave.sinks.scratch import materialize
 from custweave.sources.tables import read_transactions, read_visits
 
-HABITS = ("visits", "transactions", "events_per_day", "spend", "refunds", "largest_amount")
+HABITS = ("visits", "transactions", "events_per_day", "refunds", "usual_purchase", "largest_purchase")
 # Accounts farther out than this take no part in the next estimate of what is usual.
 _USUAL_DISTANCE = 5.0
-_ESTIMATES = 3
+_ESTIMATES = 2
 # Added to each variance, so that a habit which nearly everyone shares does not make every small difference huge.
 _VARIANCE_FLOOR = 0.1
 
 
 def _accounts(visits: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each username's plain figures, and its habits on a logarithmic scale."""
+    """Each username's plain figures, and its habits on a logarithmic scale. Without purchases, their size is null."""
     events = stack(
         visits.select("username", F.col("visited_at").alias("time"), F.lit(True).alias("visit")),
         transactions.select("username", F.col("txn_at").alias("time"), F.lit(False).alias("visit"), "amount"),
     )
     amount, day = F.col("amount"), F.col("time").cast("date")
+    paid = F.when(amount > 0, amount.cast("double"))
     n_visits, n_transactions = F.count_if("visit"), F.count_if(~F.col("visit"))
     days_known = F.coalesce(F.date_diff(F.max(day), F.min(day)), F.lit(0)) + 7
     habits = {
         "visits": n_visits,
         "transactions": n_transactions,
         "events_per_day": (n_visits + n_transactions) / days_known,
-        "spend": sum_or_zero(F.when(amount > 0, amount)),
         "refunds": sum_or_zero(F.when(amount < 0, -amount)),
-        "largest_amount": F.coalesce(F.max(F.abs(amount)), F.lit(0)),
+        "usual_purchase": F.avg(paid),
+        "largest_purchase": F.max(paid),
     }
     return (
         where_present(events, "username")
@@ -47,29 +48,34 @@ def _accounts(visits: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def _departures(centre: np.ndarray) -> list[Column]:
+    """How far each habit lies from a centre. A habit that an account does not have is no departure."""
+    return [F.coalesce(F.col(name) - value, F.lit(0.0)) for name, value in zip(HABITS, centre.tolist())]
+
+
 def _distance(mean: np.ndarray, covariance: np.ndarray) -> Column:
     """The Mahalanobis distance of an account's habits from the mean."""
-    centred = [F.col(name) - centre for name, centre in zip(HABITS, mean.tolist())]
+    departures = _departures(mean)
     whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
-    axes = [sum(weight * habit for weight, habit in zip(row[: i + 1], centred)) for i, row in enumerate(whitening)]
+    axes = [sum(weight * habit for weight, habit in zip(row[: i + 1], departures)) for i, row in enumerate(whitening)]
     return F.sqrt(sum(axis**2 for axis in axes))
 
 
 def _usual_habits(accounts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Mean and covariance of the habits, estimated again without the outliers so that these cannot hide each other."""
+    medians = accounts.agg(*(F.percentile_approx(name, 0.5, 100) for name in HABITS)).first()
+    mean, covariance = np.array([median or 0.0 for median in medians]), np.eye(len(HABITS))
     moments = [
         F.array(*map(F.avg, HABITS)),
         F.array(*(F.array(*(F.avg(F.col(a) * F.col(b)) for b in HABITS)) for a in HABITS)),
     ]
-    mean, covariance = np.zeros(len(HABITS)), np.eye(len(HABITS))
-    usual = accounts
-    for _ in range(_ESTIMATES):
-        means, products = usual.agg(*moments).first()
-        if None in means:
+    for estimate in range(_ESTIMATES):
+        usual = accounts.where(_distance(mean, covariance) <= _USUAL_DISTANCE) if estimate else accounts
+        shift, products = usual.select(_departures(mean)).toDF(*HABITS).agg(*moments).first()
+        if None in shift:
             break
-        mean = np.array(means)
-        covariance = np.array(products) - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(len(HABITS))
-        usual = accounts.where(_distance(mean, covariance) <= _USUAL_DISTANCE)
+        mean = mean + shift
+        covariance = np.array(products) - np.outer(shift, shift) + _VARIANCE_FLOOR * np.eye(len(HABITS))
     return mean, covariance
 
 
@@ -81,8 +87,8 @@ def unusual_account_scores(visits: DataFrame, transactions: DataFrame, review_ab
     accounts = materialize(_accounts(visits, transactions))
     mean, covariance = _usual_habits(accounts)
     departures = [
-        F.struct((F.abs(F.col(name) - centre) / spread).alias("size"), F.lit(name).alias("habit"))
-        for name, centre, spread in zip(HABITS, mean.tolist(), np.sqrt(covariance.diagonal()).tolist())
+        F.struct((F.abs(departure) / spread).alias("size"), F.lit(name).alias("habit"))
+        for name, departure, spread in zip(HABITS, _departures(mean), np.sqrt(covariance.diagonal()).tolist())
     ]
     scored = accounts.withColumns(
         {"score": _distance(mean, covariance), "main_signal": F.greatest(*departures)["habit"]}

@@ -41,6 +41,11 @@ class OutputFolders:
     def customers(self) -> str:
         return f"{self.root}/{CUSTOMERS}"
 
+    @property
+    def responses(self) -> str:
+        """Where responses land if a run fetches them itself."""
+        return f"{self.root}/responses"
+
     def quarantine(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 

@@ -111,3 +111,10 @@ def fetch_urls(requests: DataFrame, policy: FetchPolicy = FetchPolicy()) -> Data
 def land_responses(requests: DataFrame, folder: str, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Fetch all URLs into a Parquet folder and return it, so that all later steps see the same bodies."""
     return replace_parquet(fetch_urls(requests, policy), folder)
+
+
+def require_some_answer(landed: DataFrame) -> DataFrame:
+    """Fail if every fetch failed, so that an outage of the service does not replace the profiles with none."""
+    if landed.where(F.col("error").isNull()).isEmpty():
+        raise ConnectionError("none of the URLs could be fetched")
+    return landed

@@ -87,7 +87,10 @@ def query_enrichment_changes(spark: SparkSession, tables: str, since: date = dat
 
 
 def query_masked_customer_export(spark: SparkSession, tables: str, secret: str = "test-only") -> DataFrame:
-    """Publish the enriched table for analysts, under pseudonyms."""
+    """Publish the enriched table for analysts, under pseudonyms.
+
+    The default secret is for trials. The `masked-export` command takes a real one from the environment.
+    """
     customers = enrich_profiles(read_profiles(spark, tables), amount_totals(read_transactions(spark, tables)))
     return replace_parquet(masked_customers(customers, secret), scratch_path(spark, "output"))
 

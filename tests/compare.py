@@ -1,7 +1,9 @@
 """Comparing a query's result with DuckDB's answer to the same question."""
 
+import io
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -49,3 +51,16 @@ def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
     type_names = [str(column_type).lower() for column_type in expected.types]
     assert result.dtypes == [(name, SPARK_TYPE_NAMES.get(t, t)) for name, t in zip(expected.columns, type_names)]
     assert_same_rows(result, expected.fetchall())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The text of all stages of a query's plan."""
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        rows.explain("extended")
+    return printed.getvalue()
+
+
+def file_times(folder) -> dict[str, int]:
+    """When each Parquet file below a folder was written."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
