@@ -9,7 +9,6 @@ from custweave.functions.keys import strip_digits
 from custweave.functions.numbers import MONEY_SUM
 from custweave.operators.aggregates import count_by, count_rows, stack, top_per_key
 from custweave.operators.columns import where_present
-from custweave.operators.hot_keys import HotKeys
 from custweave.operators.itemsets import frequent_itemsets
 from custweave.operators.joins import join_lookup
 from custweave.plans.amount_totals import AMOUNT_SUMS_SQL
@@ -37,7 +36,7 @@ def site_audience(visits: DataFrame, profiles: DataFrame, transactions: DataFram
     )
     counts = where_present(visits, "site").groupBy("site", "username").agg(count_rows().alias("n"))
     return (
-        join_lookup(counts, visitors, ["username"], hot=HotKeys(visits, ["username"]))
+        join_lookup(counts, visitors, ["username"], like=visits)
         .groupBy("site")
         .agg(
             F.sum("n").alias("n_visits"),

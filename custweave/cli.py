@@ -21,6 +21,7 @@ from custweave.plans.run import Sources, run_all
 from custweave.plans.site_counts import publish_site_counts
 from custweave.plans.validation import run_and_validate, validate_outputs
 from custweave.sinks.parquet import replace_parquet
+from custweave.sinks.scratch import discard_scratch
 from custweave.sources.http import FetchPolicy, land_responses, require_some_answer
 from custweave.sources.notifications import WATCHED_PREFIX
 from custweave.sources.tables import (
@@ -264,4 +265,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("custweave").setLevel(logging.INFO)
     args = build_parser().parse_args(argv)
-    return args.action(args) or 0
+    try:
+        return args.action(args) or 0
+    finally:
+        discard_scratch()

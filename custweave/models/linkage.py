@@ -9,7 +9,9 @@ Profiles are never compared in pairs. A group is tied to its least member, and t
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from math import prod
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,69 +61,75 @@ def _comparable_fields() -> dict[str, Column]:
     dob = F.col("dob")
     birth_seconds = F.when(dob.between(-_MAX_BIRTH_SECONDS, _MAX_BIRTH_SECONDS), dob).otherwise(dob / 1000)
     texts = {name: F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", "") for name in ("first", "last", "street")}
-    return {**texts, "birth_day": F.floor(birth_seconds / DAY).cast("string")}
+    return {name: null_if_empty(text) for name, text in texts.items()} | {"birth_day": F.floor(birth_seconds / DAY)}
 
 
-def _people(profiles: DataFrame) -> DataFrame:
-    """Each profile's comparable fields, and in `others_<field>` how many other profiles have the same value."""
-    fields = _comparable_fields()
-    values = profiles.select("profile_id", *(null_if_empty(value).alias(name) for name, value in fields.items()))
-    cells = where_present(values.unpivot("profile_id", list(fields), "field", "value"), "value")
-    frequencies = cells.groupBy("field", "value").agg((count_rows() - 1).alias("others"))
-    columns = []
-    for name in fields:
-        is_field = F.col("field") == name
-        columns.append(F.max(F.when(is_field, F.col("value"))).alias(name))
-        columns.append(F.max(F.when(is_field, F.col("others"))).alias(f"others_{name}"))
-    return join_lookup(cells, frequencies, ["field", "value"]).groupBy("profile_id").agg(*columns)
+def _with_frequencies(people: DataFrame) -> DataFrame:
+    """Add for each field, as `others_<field>`, how many other profiles have the same value; null if none has."""
+    fields = people.drop("profile_id").columns
+    hashes = F.array(*(F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name)) for name in fields))
+    cells = where_present(people.select("profile_id", F.posexplode(hashes).alias("field", "value")), "value")
+    shared = cells.groupBy("value").agg((count_rows() - 1).alias("others")).where(F.col("others") > 0)
+    others = [
+        F.max(F.when(F.col("field") == place, F.col("others"))).alias(f"others_{name}")
+        for place, name in enumerate(fields)
+    ]
+    frequencies = join_lookup(cells, shared, ["value"], "inner").groupBy("profile_id").agg(*others)
+    return people.join(frequencies, "profile_id", "left")
 
 
 def _claims(people: DataFrame, n_profiles: int) -> DataFrame:
     """One row per profile and rule whose fields it has, with the `chance` that some stranger agrees on them."""
 
     def claim(rule: Rule) -> Column:
-        shares = [F.greatest(F.col(f"others_{field}"), F.lit(1)) / n_profiles for field in rule.fields]
+        shares = [F.coalesce(f"others_{field}", F.lit(1)) / n_profiles for field in rule.fields]
+        has_fields = reduce(and_, (F.col(field).isNotNull() for field in rule.fields))
         return F.struct(
-            F.lit(rule.name).alias("rule"),
-            F.when(F.concat(*rule.fields).isNotNull(), F.xxhash64(*rule.equal)).alias("equal_part"),
-            (F.col(rule.similar) if rule.similar else F.lit("")).alias("similar_part"),
+            F.lit(RULES.index(rule)).alias("rule"),
+            F.when(has_fields, F.xxhash64(F.lit(rule.name), *rule.equal)).alias("block"),
+            (F.col(rule.similar) if rule.similar else F.lit("")).alias("similar"),
             (-F.expm1(-n_profiles * prod(shares))).alias("chance"),
         )
 
-    claims = people.select("profile_id", "birth_day", F.inline(F.array(*map(claim, RULES))))
-    return where_present(claims, "equal_part")
+    return where_present(people.select("profile_id", "birth_day", F.inline(F.array(*map(claim, RULES)))), "block")
 
 
 def _agreements(claims: DataFrame) -> DataFrame:
     """`profile_id`, `rule`, the group's least member `anchor`, and its `chance`, for each group of two or more.
 
-    A group with different birth days is left out: such namesakes at one address are usually parent and child.
+    Only profiles that share their equal fields with another are tried for typos. A group with different birth days is
+    left out: such namesakes at one address are usually parent and child.
     """
-    length = F.length("similar_part")
+    shared_blocks = claims.groupBy("block").count().where(F.col("count") > 1)
+    length = F.length("similar")
     gaps = F.sequence(F.lit(0), F.when(length >= _MIN_LENGTH_FOR_TYPOS, length).otherwise(0))
-    variants = claims.withColumn("gap", F.explode(gaps))
-    variants = variants.withColumn("variant", F.xxhash64(without_character(F.col("similar_part"), F.col("gap"))))
-    keys = ["rule", "equal_part", "variant"]
+    variants = materialize(
+        join_lookup(claims, shared_blocks, ["block"], "left_semi")
+        .withColumn("gap", F.explode(gaps))
+        .withColumn("group", F.xxhash64("block", without_character(F.col("similar"), F.col("gap"))))
+        .drop("block", "similar", "gap")
+    )
     groups = (
-        variants.groupBy(*keys)
+        variants.groupBy("group")
         .agg(
             F.min("profile_id").alias("anchor"),
             F.max("chance").alias("chance"),
             (F.min("profile_id") < F.max("profile_id")).alias("several"),
-            F.min(F.col("birth_day").cast("long")).eqNullSafe(F.max(F.col("birth_day").cast("long"))).alias("one_age"),
+            F.min("birth_day").eqNullSafe(F.max("birth_day")).alias("one_age"),
         )
         .where(F.col("several") & F.col("one_age"))
     )
-    members = join_lookup(variants.select("profile_id", *keys), groups, keys, "inner")
+    members = join_lookup(variants.select("profile_id", "rule", "group"), groups, ["group"], "inner")
     return members.groupBy("profile_id", "rule", "anchor").agg(F.min("chance").alias("chance"))
 
 
-def _duplicate_rates(claims: DataFrame, agreements: DataFrame) -> dict[str, float]:
+def _duplicate_rates(claims: DataFrame, agreements: DataFrame) -> list[float]:
     """Per rule, the share of profiles that agree with another one although chance does not explain it."""
     agreeing = agreements.select("rule", "profile_id").distinct()
     excess = F.try_divide(F.count("profile_id") - F.sum("chance"), F.count("chance") - F.sum("chance"))
-    rates = stack(claims.select("rule", "chance"), agreeing).groupBy("rule").agg(F.greatest(excess, F.lit(0.0)))
-    return {rule.name: 0.0 for rule in RULES} | dict(rates.collect())
+    by_rule = stack(claims.select("rule", "chance"), agreeing).groupBy("rule").agg(F.greatest(excess, F.lit(0.0)))
+    rates = dict(by_rule.collect())
+    return [rates.get(rule, 0.0) for rule in range(len(RULES))]
 
 
 def link_profiles(profiles: DataFrame, min_probability: float = 0.8) -> DataFrame:
@@ -129,10 +137,11 @@ def link_profiles(profiles: DataFrame, min_probability: float = 0.8) -> DataFram
 
     `match_probability` and `matched_on` describe the profile's strongest link, and are null if it has none.
     """
-    claims = materialize(_claims(_people(profiles), max(profiles.count(), 1)))
+    fields = [value.alias(name) for name, value in _comparable_fields().items()]
+    people = materialize(profiles.select("profile_id", *fields))
+    claims = materialize(_claims(_with_frequencies(people), max(people.count(), 1)))
     agreements = materialize(_agreements(claims))
-    rates = _duplicate_rates(claims, agreements)
-    rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("rule")]
+    rate = F.get(F.lit(_duplicate_rates(claims, agreements)), "rule")
     probability = F.try_divide(rate, rate + (1 - rate) * F.col("chance"))
     links = agreements.withColumn("probability", probability).where(F.col("probability") >= min_probability)
 
@@ -147,7 +156,7 @@ def link_profiles(profiles: DataFrame, min_probability: float = 0.8) -> DataFram
             F.coalesce("component", "profile_id").alias("person_id"),
             F.coalesce("size", F.lit(1)).alias("n_profiles"),
             F.col("link.probability").alias("match_probability"),
-            F.col("link.rule").alias("matched_on"),
+            F.get(F.lit([rule.name for rule in RULES]), "link.rule").alias("matched_on"),
         )
     )
 

@@ -47,7 +47,7 @@ def _rankings(known: DataFrame, members: DataFrame, n_groups: int) -> DataFrame:
         .groupBy("site")
         .agg(count_rows().alias("everyone"), visitors.alias("visitors"))
     )
-    by_group = sites.select("site", "everyone", F.posexplode("visitors").alias("taste", "members"))
+    by_group = materialize(sites).select("site", "everyone", F.posexplode("visitors").alias("taste", "members"))
     scored = by_group.select("taste", "site", (F.col("members") * _MEMBER_WEIGHT + F.col("everyone")).alias("score"))
     return number_by_score(scored, "taste", "score", "site", "place").drop("score")
 

@@ -1,42 +1,59 @@
 """Finding the keys that hold too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custweave.operators.sizing import shuffle_partitions
+
 HOT_KEY_ROWS_SETTING = "spark.custweave.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 10_000
+MIN_HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
-MAX_SLICES = 4096
+# A key right at the threshold is cut into this many slices, and a larger one into proportionally more.
+SLICES_AT_THRESHOLD = 8
+_SAMPLED_ROWS_AT_THRESHOLD = 50
+
 
+def hot_key_threshold(spark: SparkSession, table_rows: float = 0) -> float:
+    """The rows above which a key is hot: unless the session says otherwise, an average shuffle partition's worth."""
+    configured = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+    return int(configured) if configured else max(MIN_HOT_KEY_ROWS, table_rows / shuffle_partitions(spark))
 
-def rows_per_slice(spark: SparkSession) -> int:
-    """The number of rows above which a key counts as hot."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+def _count_slices(rows: DataFrame, keys: Sequence[str], weight: int) -> dict[int, int]:
+    """The number of slices for the hash of each hot key."""
+    spark = rows.sparkSession
+    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD * weight / hot_key_threshold(spark))
+    sample = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    counts = sample.rollup("hash").agg((F.count(F.lit(1)) / fraction).alias("rows"))
+    frequent = counts.where(F.col("rows") * weight > hot_key_threshold(spark))
+    estimates = dict(frequent.orderBy(F.desc("rows")).head(MAX_HOT_KEYS + 1))
+    threshold = hot_key_threshold(spark, table_rows=estimates.pop(None, 0)) / weight
+    return {
+        key: math.ceil(SLICES_AT_THRESHOLD * min(count / threshold, shuffle_partitions(spark)))
+        for key, count in estimates.items()
+        if count > threshold
+    }
 
 
 class HotKeys:
-    """The most frequent keys of a table, each with the number of slices in which its rows should be cut.
+    """The hot keys of a table, each with the number of slices in which its rows should be cut. False if there are none.
 
-    The list is part of the lazy plan. It holds at most `MAX_HOT_KEYS` 64-bit hashes, so it is always safe to
-    broadcast, and a key that is not on it has few rows or under a ten-thousandth of the table. The counts are exact,
-    so the list is the same however often a stage is retried. It affects only where rows go, never a result.
+    They are estimated at once, by a small job on a sample of the key columns. The list holds at most `MAX_HOT_KEYS`
+    64-bit hashes, so it is always safe to broadcast. It decides only where rows go: a key that it misses is processed
+    like any other, and no result depends on it.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: int = 1):
         """`weight` is the work that one row causes, where that is more than a row's worth."""
-        wanted = F.ceil(F.col("count") * weight / rows_per_slice(rows.sparkSession))
-        slices = F.least(wanted, F.col("count"), F.lit(MAX_SLICES))
-        self._hash = F.xxhash64(*keys)
-        self._slices = (
-            rows.groupBy(self._hash.alias("_hot_hash"))
-            .count()
-            .where(slices > 1)
-            .orderBy(F.desc("count"), "_hot_hash")
-            .limit(MAX_HOT_KEYS)
-            .select("_hot_hash", slices.cast("int").alias("_hot_slices"))
-        )
+        self._keys = list(keys)
+        self._slices = _count_slices(rows, keys, weight)
+
+    def __bool__(self) -> bool:
+        return bool(self._slices)
 
     def with_slices(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of slices of each row's key, which is 1 unless the key is hot."""
@@ -44,8 +61,10 @@ class HotKeys:
         return tagged.withColumn(name, F.coalesce("_hot_slices", F.lit(1))).drop("_hot_hash", "_hot_slices")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows with ordinary keys, and the rows with hot keys."""
+        """The rows with ordinary keys, and the rows with hot keys. Catalyst drops the second branch if it is empty."""
         return self._join(rows, "left_anti"), self._join(rows, "left_semi")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self._slices), self._hash == F.col("_hot_hash"), how)
+        hashes, slices = pa.array(self._slices.keys(), pa.int64()), pa.array(self._slices.values(), pa.int32())
+        hot = rows.sparkSession.createDataFrame(pa.table({"_hot_hash": hashes, "_hot_slices": slices}))
+        return rows.join(F.broadcast(hot), F.xxhash64(*self._keys) == F.col("_hot_hash"), how)

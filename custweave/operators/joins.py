@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custweave.operators.columns import where_present
 from custweave.operators.hot_keys import HotKeys
-from custweave.operators.sizing import will_broadcast
+from custweave.operators.sizing import shuffle_partitions, will_broadcast
 
-_PAIRING_WEIGHT = 10
+# In a many-to-many join a row has many partners, so far fewer rows make a key hot.
+_PAIRING_WEIGHT = 100
 
 
 def _one_slice(slices: str, spread_by: Sequence[str] = ()) -> Column:
@@ -24,8 +26,15 @@ def _every_slice(slices: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
 
 
+def require_same_key_types(keys: Sequence[str], *tables: DataFrame) -> None:
+    """Hot keys are recognised by their hash, which differs from type to type."""
+    types = {tuple(name for _, name in table.select(*keys).dtypes) for table in tables}
+    if len(types) > 1:
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on all sides, not {sorted(types)}")
+
+
 def join_lookups(
-    base: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
+    base: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
     """Join lookup tables, which have few rows per key, one after the other to a table that may have very many.
 
@@ -33,13 +42,13 @@ def join_lookups(
     Lookups that Spark is going to broadcast need no care. Otherwise the rows of the base's hot keys are cut into
     slices, and only those keys' lookup rows are repeated per slice. The base is shuffled once for all lookups.
 
-    Finding the hot keys reads the base's key columns once more. Where that is costly, pass `hot` from a cheaper table.
+    Finding the hot keys evaluates the base's keys. Where that is costly, `like` is a cheaper table to find them in.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
+    require_same_key_types(keys, base, *lookups)
     keys = list(keys)
-    if not all(will_broadcast(lookup) for lookup in lookups):
-        hot = hot or HotKeys(base, keys)
+    if not all(map(will_broadcast, lookups)) and (hot := HotKeys(base if like is None else like, keys)):
         base = hot.with_slices(base, "_slice").withColumn("_slice", _one_slice("_slice"))
         lookups = [hot.with_slices(table, "_slice").withColumn("_slice", _every_slice("_slice")) for table in lookups]
         keys.append("_slice")
@@ -49,10 +58,10 @@ def join_lookups(
 
 
 def join_lookup(
-    base: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
+    base: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
     """`join_lookups` for a single lookup table."""
-    return join_lookups(base, [lookup], keys, how, hot)
+    return join_lookups(base, [lookup], keys, how, like)
 
 
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,8 +70,12 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     The matches of a hot key form a grid. A left row lies in one of its rows and a right row in one of its columns, so
     every pair meets in exactly one cell, and the cells are spread over the cluster.
     """
-    right = right.dropna(subset=list(keys))
-    hot_left, hot_right = HotKeys(left, keys, _PAIRING_WEIGHT), HotKeys(right, keys, _PAIRING_WEIGHT)
+    require_same_key_types(keys, left, right)
+    right = where_present(right, *keys)
+    hot_right = HotKeys(right, keys, _PAIRING_WEIGHT)
+    if not hot_right:
+        return join_lookup(left, right, keys)
+    hot_left = HotKeys(left, keys, _PAIRING_WEIGHT)
 
     def in_grid(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         sized = hot_right.with_slices(hot_left.with_slices(rows, "_rows"), "_columns")
@@ -70,7 +83,10 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
         return placed.withColumn(other_axis, _every_slice(f"{other_axis}s"))
 
     partners = in_grid(right, "_column", "_row").drop("_rows", "_columns").withColumn("_matched", F.lit(True))
-    joined = in_grid(left, "_row", "_column").join(partners, [*keys, "_row", "_column"], "left")
+    cell = [*keys, "_row", "_column"]
+    # Adaptive execution would size the tasks by their input, which says little about the number of pairs.
+    cells = in_grid(left, "_row", "_column").repartition(shuffle_partitions(left.sparkSession), *cell)
+    joined = cells.join(partners.hint("merge"), cell, "left")
     # A key with several columns has partners, so an empty cell does not make its left rows unmatched.
     kept = joined.where(F.col("_matched").isNotNull() | (F.col("_columns") == 1))
     return kept.drop("_row", "_column", "_rows", "_columns", "_matched")

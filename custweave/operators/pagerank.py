@@ -4,11 +4,12 @@ Jumps are modelled as a detour through one extra node, the hub. A step of the wa
 with no global sum, so several steps run as one Spark plan. Leaving out the time spent at the hub gives the usual ranks.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custweave.operators.aggregates import stack
-from custweave.operators.hot_keys import MAX_SLICES, rows_per_slice
+from custweave.operators.aggregates import count_rows, stack
+from custweave.operators.columns import where_present
+from custweave.operators.hot_keys import SLICES_AT_THRESHOLD, hot_key_threshold
 from custweave.operators.joins import join_lookup
 from custweave.sinks.scratch import materialize
 
@@ -32,36 +33,42 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return nodes.withColumn("id", F.monotonically_increasing_id())
 
 
-def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
-    """Every move of the walk with its `chance`. The moves of a node that has very many are cut into slices.
+def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float, max_degree: float) -> DataFrame:
+    """Every move of the walk with its `chance`. The moves of a node with over `max_degree` of them are cut into slices.
 
     Each node also has a move to itself, marked by `own_slices`, which carries its slice count and last rank along.
     """
-    spark = edges.sparkSession
-    node, hub, everyone = F.col("id"), F.lit(_HUB).cast("long"), F.lit(n_nodes)
+    node, degree = F.col("id"), F.col("degree")
+    hub, hub_degree = F.lit(_HUB).cast("long"), F.lit(n_nodes)
 
-    def moves(rows: DataFrame, source: Column, target: Column, chance: Column, degree: Column, own=False) -> DataFrame:
-        slices = F.least(F.floor(degree / rows_per_slice(spark)) + 1, F.lit(MAX_SLICES)).cast("int")
-        columns = [source, F.pmod(F.hash(target), slices), target, chance, F.when(F.lit(own), slices)]
+    def moves(rows: DataFrame, source: Column, fan_out: Column, target: Column, chance: Column, own=False) -> DataFrame:
+        slices = F.when(fan_out > max_degree, F.ceil(fan_out / max_degree * SLICES_AT_THRESHOLD)).otherwise(1)
+        columns = [source, F.pmod(F.xxhash64(target), slices), target, chance, F.when(F.lit(own), slices)]
         return rows.select(*columns).toDF("id", "slice", "target", "chance", "own_slices")
 
-    numbered = materialize(join_lookup(edges, nodes.select("node", "id").toDF("target", "target_id"), ["target"]))
-    numbered = join_lookup(numbered, nodes.withColumnRenamed("node", "source"), ["source"])
-    degree = F.col("degree")
+    numbered = join_lookup(edges, nodes.select("node", "id").toDF("target", "target_id"), ["target"])
+    numbered = join_lookup(numbered, nodes.withColumnRenamed("node", "source"), ["source"], like=edges)
     return stack(
-        moves(numbered, node, F.col("target_id"), damping * F.col("weight") / F.col("out_weight"), degree),
-        moves(nodes, node, hub, F.when(degree > 0, 1 - damping).otherwise(1.0), degree),
-        moves(nodes, hub, node, F.lit((1 - _HUB_STAY) / n_nodes), everyone),
-        moves(nodes, node, node, F.lit(0.0), degree, own=True),
-        moves(spark.range(0, 1, 1, 1), hub, hub, F.lit(_HUB_STAY), everyone, own=True),
+        moves(numbered, node, degree, F.col("target_id"), damping * F.col("weight") / F.col("out_weight")),
+        moves(nodes, node, degree, hub, F.when(degree > 0, 1 - damping).otherwise(1.0)),
+        moves(nodes, node, degree, node, F.lit(0.0), own=True),
+        moves(nodes, hub, hub_degree, node, F.lit((1 - _HUB_STAY) / n_nodes)),
+        moves(edges.sparkSession.range(0, 1, 1, 1), hub, hub_degree, hub, F.lit(_HUB_STAY), own=True),
     )
 
 
-def _step(moves: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
-    if "slice" in keys:
+def _first_guess(moves: DataFrame, nodes: DataFrame, n_nodes: int, total_weight: float, damping: float) -> DataFrame:
+    """Ranks in proportion to incoming weight, which is a few steps nearer to the answer than equal ranks."""
+    guesses = nodes.select("id", (damping * F.col("in_weight") / total_weight + (1 - damping) / n_nodes).alias("rank"))
+    everyone = where_present(moves, "own_slices").select("id", F.col("own_slices").alias("slices"))
+    return everyone.join(guesses, "id", "left").fillna({"rank": (1 - damping) / (1 - _HUB_STAY)})
+
+
+def _step(moves: DataFrame, ranks: DataFrame, sliced: bool) -> DataFrame:
+    if sliced:
         ranks = ranks.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     return (
-        moves.join(ranks.hint("shuffle_hash"), keys)
+        moves.join(ranks.hint("shuffle_hash"), ["id", "slice"] if sliced else ["id"])
         .groupBy(F.col("target").alias("id"))
         .agg(
             F.sum(F.col("rank") * F.col("chance")).alias("rank"),
@@ -71,22 +78,17 @@ def _step(moves: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _walk(moves: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
-    """`id` and `score` once a step moves less than `tolerance` of all rank. Only the ranks are shuffled per step."""
-    starts = moves.where(F.col("own_slices").isNotNull())
-    ranks = starts.select("id", F.lit(1.0).alias("rank"), F.col("own_slices").alias("slices"))
+def _walk(moves: DataFrame, ranks: DataFrame, sliced: bool, tolerance: float) -> DataFrame:
+    """`id` and `score` once a step moves less than `tolerance` of all rank. The steps of a plan share the moves."""
     rank = F.col("rank")
-    measures = [
-        F.sum(F.abs(rank - F.col("last_rank"))).alias("change"),
-        F.sum(F.when(F.col("id") != _HUB, rank)).alias("total"),
-    ]
+    measures = [F.sum(F.abs(rank - F.col("last_rank"))), F.sum(F.when(F.col("id") != _HUB, rank))]
     for _ in range(_MAX_PLANS):
         for _ in range(_STEPS_PER_PLAN):
-            ranks = _step(moves, ranks, keys)
-        progress = Observation()
-        ranks = materialize(ranks.observe(progress, *measures))
-        if progress.get["change"] <= tolerance * progress.get["total"]:
-            return ranks.select("id", (rank / progress.get["total"]).alias("score"))
+            ranks = _step(moves, ranks, sliced)
+        ranks = materialize(ranks)
+        change, total = ranks.agg(*measures).first()
+        if change <= tolerance * total:
+            return ranks.select("id", (rank / total).alias("score"))
     raise RuntimeError(f"PageRank did not converge within {_MAX_PLANS * _STEPS_PER_PLAN} steps")
 
 
@@ -97,14 +99,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """
     edges = materialize(edges.toDF("source", "target", "weight"))
     nodes = materialize(_nodes(edges))
-    n_nodes = nodes.count()
+    n_nodes, n_edges, total_weight = nodes.agg(count_rows(), F.sum("degree"), F.sum("in_weight")).first()
     if not n_nodes:
         return nodes.select("node", "in_weight", "out_weight", F.lit(0.0).alias("score"))
 
-    keys = ["id", "slice"] if n_nodes >= rows_per_slice(edges.sparkSession) else ["id"]
-    moves = _moves(edges, nodes, n_nodes, damping).repartition(*keys).persist()
-    try:
-        scores = _walk(moves, keys, tolerance)
-    finally:
-        moves.unpersist()
+    max_degree = hot_key_threshold(edges.sparkSession, table_rows=n_edges + 3 * n_nodes)
+    moves = materialize(_moves(edges, nodes, n_nodes, damping, max_degree))
+    scores = _walk(moves, _first_guess(moves, nodes, n_nodes, total_weight, damping), n_nodes > max_degree, tolerance)
     return nodes.join(scores, "id").select("node", "in_weight", "out_weight", "score")

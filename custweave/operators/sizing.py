@@ -2,10 +2,21 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-_MIN_BYTES_PER_TASK = 256 * 1024
-_AMPLE_BYTES_PER_TASK = 8 * 1024 * 1024
+_MIN_BYTES_PER_TASK = 128 * 1024
+# From this size per core on, Spark's own file splits keep most cores busy.
+_AMPLE_BYTES_PER_CORE = 2 * 1024 * 1024
+_MAX_BYTES_PER_TASK = 64 * 1024 * 1024
+
+
+def _sql_settings(spark: SparkSession):
+    """The session's settings as Spark itself resolves them, with units and fallbacks applied."""
+    return spark._jsparkSession.sessionState().conf()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return _sql_settings(spark).numShufflePartitions()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -14,19 +25,25 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
     return threshold >= 0 and estimated_bytes(rows) <= threshold
 
 
+def task_count(rows: DataFrame) -> int:
+    """A number of tasks that suits the table: few for a small one, then one per core, then more as it grows."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    for_the_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+    for_the_size = min(shuffle_partitions(spark), math.ceil(size / _MAX_BYTES_PER_TASK))
+    return max(1, for_the_cores, for_the_size)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a small scan among the cores ahead of costly work per row, such as parsing.
 
     Text compresses well, so a file too small to be split can hold much work. A large scan is left as it is.
     """
-    if rows.isStreaming:
-        return rows
-    size = estimated_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size <= _MIN_BYTES_PER_TASK or size >= cores * _AMPLE_BYTES_PER_TASK:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _AMPLE_BYTES_PER_CORE:
         return rows
-    return rows.repartition(min(cores, math.ceil(size / _MIN_BYTES_PER_TASK)), key)
+    tasks = task_count(rows)
+    return rows.repartition(tasks, key) if tasks > max(1, len(rows.inputFiles())) else rows

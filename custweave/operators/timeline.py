@@ -14,7 +14,7 @@ from custweave.functions.times import seconds, time_slot
 from custweave.operators.aggregates import stack
 from custweave.operators.columns import where_present
 from custweave.operators.hot_keys import HotKeys
-from custweave.operators.joins import join_lookup
+from custweave.operators.joins import join_lookup, require_same_key_types
 
 SLOT_SECONDS = 1800
 
@@ -71,6 +71,7 @@ def as_of_join(
     Both ends are included, and of several right rows at one time the least is taken. Every left row is kept, with
     nulls if nothing matches. Both sides are merged into one timeline, so no candidate pairs are ever formed.
     """
+    require_same_key_types([key], left, right)
     values = [name for name in right.columns if name != key]
     questions = left.withColumn("_time", F.col(left_time))
     facts = where_present(right, key, right_time).select(
@@ -84,14 +85,13 @@ def as_of_join(
     latest_fact = F.last("_fact", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     ordinary = stack(ordinary_questions, ordinary_facts).withColumn("_match", latest_fact).where(is_question)
 
-    moments = (
-        stack(busy_questions.select(key, "_time").dropna(), busy_facts)
-        .groupBy(key, "_time")
-        .agg(F.min("_fact").alias("_fact"), F.bool_or(is_question).alias("_asked"))
-    )
-    answers = _neighbour_by_slots(moments, key, ["_time"], "_fact", "_earlier").where("_asked")
-    answers = answers.select(key, "_time", F.coalesce("_fact", "_earlier").alias("_match"))
-    busy = join_lookup(busy_questions, answers, [key, "_time"])
+    # A hot key may have very many rows at one time, so each time is answered once and the rows look the answer up.
+    moments = stack(
+        busy_facts.groupBy(key, "_time").agg(F.min("_fact").alias("_fact")),
+        where_present(busy_questions, key, "_time").select(key, "_time").distinct(),
+    ).withColumn("_asked", is_question)
+    answers = _neighbour_by_slots(moments, key, ["_time", "_asked"], "_fact", "_match").where("_asked")
+    busy = join_lookup(busy_questions, answers.select(key, "_time", "_match"), [key, "_time"])
 
     match = F.col("_match")
     recent = match[right_time] >= F.col(left_time) - seconds(tolerance)

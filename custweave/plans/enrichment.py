@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from custweave.concurrency import run_together
 from custweave.functions.keys import clean_key, strip_digits
+from custweave.functions.numbers import to_int
+from custweave.operators.aggregates import stack
 from custweave.operators.columns import replace_column
-from custweave.operators.joins import join_lookups, left_join_many
-from custweave.plans.amount_totals import AMOUNT_TOTALS_SQL, TOTAL_SQL, amount_totals
+from custweave.operators.joins import join_lookup, join_lookups, left_join_many
+from custweave.plans.amount_totals import AMOUNT_TOTALS_SQL, TOTAL_SQL, amount_sums, amount_totals
 from custweave.plans.layout import OutputFolders
 from custweave.plans.site_counts import SITE_COUNTS_SQL, publish_site_counts, site_counts
 from custweave.sinks.parquet import replace_parquet
@@ -53,14 +55,18 @@ def publish_customers(
 
 
 def enrich_on_clean_keys(profiles: DataFrame, visits: DataFrame, transactions: DataFrame) -> DataFrame:
-    """`cnt` and `total` per profile, with digits, outer spaces and case ignored in all three tables."""
+    """`cnt` and `total` per profile, with digits, outer spaces and case ignored in all three tables.
 
-    def cleaned(rows: DataFrame) -> DataFrame:
-        return replace_column(rows, "username", clean_key("username"))
-
-    lookups = [site_counts(cleaned(visits)), amount_totals(cleaned(transactions))]
-    enriched = join_lookups(cleaned(profiles.select("profile_id", "username")), lookups, ["username"])
-    return enriched.select("profile_id", F.col("username").alias("clean_key"), "cnt", "total")
+    Activity is first summed per raw username, so each name is cleaned once and not on every row.
+    """
+    key = clean_key("username").alias("clean_key")
+    figures = (
+        stack(site_counts(visits), amount_sums(transactions))
+        .groupBy(key)
+        .agg(F.sum("cnt").alias("cnt"), to_int(F.sum("exact_sum")).alias("total"))
+    )
+    enriched = join_lookup(profiles.select("profile_id", key), figures, ["clean_key"])
+    return enriched.select("profile_id", "clean_key", "cnt", "total")
 
 
 def transactions_with_profiles(transactions: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -164,6 +164,12 @@ def query_job_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
     return read_staged(spark, folders.customers)
 
 
+def query_customers_unstaged(spark: SparkSession, tables: str) -> DataFrame:
+    """Compute the final customer table straight from the three raw sources, writing nothing."""
+    sources = Sources.from_tables(spark, tables)
+    return customers_from_sources(sources.visits(), sources.responses(), sources.transactions())
+
+
 FINAL_CUSTOMERS_SQL = f"""
 SELECT * FROM (SELECT {JOIN_KEY_SQL} AS username, * EXCLUDE (username) FROM ({CUSTOMER_PROFILES_SQL}))
 LEFT JOIN ({AMOUNT_TOTALS_SQL}) USING (username)

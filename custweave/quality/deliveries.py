@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custweave.functions.times import DAY, seconds_between
+from custweave.functions.times import DAY, HOUR, seconds_between
 from custweave.operators.aggregates import count_rows, stack
 from custweave.operators.joins import join_lookup
+from custweave.operators.timeline import aggregate_sessions
 from custweave.sinks.scratch import materialize
 from custweave.sources.notifications import (
+    EVENT_OUTCOMES_SQL,
     NOTIFICATION_RECORDS_SQL,
     STORAGE_RECORDS_SQL,
     WATCHED_PREFIX,
     announced_keys,
+    route_events,
 )
 from custweave.sources.tables import read_notifications, read_transaction_files, read_transactions, read_visits
 from custweave.sources.transaction_files import FILE_RECORDS_SQL, TEXT_FORMATS, body_lines, parse_lines
@@ -61,6 +64,21 @@ def missed_triggers(notifications: DataFrame, prefix: str = WATCHED_PREFIX) -> D
     )
 
 
+def trigger_bursts(notifications: DataFrame, run_seconds: int = HOUR, prefix: str = WATCHED_PREFIX) -> DataFrame:
+    """Series of triggers that each came within a run's duration of the one before, so that their runs would overlap."""
+    triggers = route_events(notifications, prefix).where(F.col("outcome") == "matched")
+    bursts = aggregate_sessions(
+        materialize(triggers.select("outcome", "received_at", "notification_id")),
+        "outcome",
+        "received_at",
+        run_seconds,
+        F.max("received_at").alias("ended_at"),
+        count_rows().alias("n_triggers"),
+        F.count_distinct("notification_id").alias("n_notifications"),
+    )
+    return bursts.where(F.col("n_triggers") > 1).drop("outcome")
+
+
 def check_announcements(files: DataFrame, notifications: DataFrame, prefix: str = SOURCE_PREFIX) -> DataFrame:
     """Each landed or announced file with its `finding`: `ok`, `unannounced` or `no_file`."""
     announcements = (
@@ -105,6 +123,11 @@ def query_missed_triggers(spark: SparkSession, tables: str) -> DataFrame:
     return missed_triggers(read_notifications(spark, tables))
 
 
+def query_trigger_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the times at which one run per upload would have had several runs writing the same folders."""
+    return trigger_bursts(read_notifications(spark, tables))
+
+
 def query_file_notification_check(spark: SparkSession, tables: str) -> DataFrame:
     """Find files that were never announced, and announcements without a file."""
     return check_announcements(read_transaction_files(spark, tables), read_notifications(spark, tables))
@@ -137,6 +160,15 @@ WHERE starts_with(object_key, '{WATCHED_PREFIX}')
 GROUP BY ALL
 """
 
+TRIGGER_BURSTS_SQL = f"""
+SELECT min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS n_triggers,
+       count(DISTINCT notification_id) AS n_notifications
+FROM (SELECT *, count(*) FILTER (received_at > previous + INTERVAL 1 HOUR) OVER (ORDER BY received_at) AS burst
+      FROM (SELECT *, lag(received_at) OVER (ORDER BY received_at) AS previous
+            FROM ({EVENT_OUTCOMES_SQL}) WHERE outcome = 'matched'))
+GROUP BY burst HAVING count(*) > 1
+"""
+
 ANNOUNCEMENT_FINDINGS_SQL = f"""
 SELECT object_key,
        CASE WHEN landed_at IS NULL THEN 'no_file' WHEN count(notification_id) = 0 THEN 'unannounced'

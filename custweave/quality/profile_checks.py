@@ -61,15 +61,13 @@ def with_broken_rules(profiles: DataFrame) -> DataFrame:
 
 def separate_profiles(profiles: DataFrame, sound_folder: str, quarantine_folder: str) -> DataFrame:
     """Write the sound profiles to one folder and the others to another; return a row per profile and broken rule."""
-    spark = profiles.sparkSession
     checked = with_broken_rules(profiles)
     is_sound = F.size("broken_rules") == 0
-    run_together(
-        spark,
+    _, quarantined = run_together(
+        profiles.sparkSession,
         lambda: replace_parquet(checked.where(is_sound).drop("broken_rules"), sound_folder),
         lambda: set_aside(checked.where(~is_sound), quarantine_folder, "profiles break a rule"),
     )
-    quarantined = spark.read.schema(checked.schema).parquet(quarantine_folder)
     return quarantined.select("profile_id", F.explode("broken_rules").alias("rule_name"))
 
 

@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from custweave.sinks.folders import exists
 from custweave.sinks.scratch import ScratchFolder
@@ -36,11 +35,9 @@ def replace_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return written
 
 
-def set_aside(rows: DataFrame, folder: str, description: str) -> int:
-    """Replace a quarantine or report folder, and warn if it holds anything. Only the count is logged, never a row."""
-    observation = Observation()
-    replace_parquet(rows.observe(observation, F.count(F.lit(1)).alias("rows")), folder)
-    count = observation.get["rows"]
-    if count:
+def set_aside(rows: DataFrame, folder: str, description: str) -> DataFrame:
+    """Replace a quarantine or report folder and return it. If it holds rows, their number is logged, never a row."""
+    written = replace_parquet(rows, folder)
+    if count := written.count():
         log.warning("%d %s; see %s", count, description, folder)
-    return count
+    return written

@@ -44,9 +44,20 @@ class ScratchFolder:
         file_system.delete(location, True)
 
 
+_in_use: list[ScratchFolder] = []
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh location for output that the caller goes on to read."""
-    return ScratchFolder(spark, purpose).path
+    """A fresh location for output that the caller goes on to read. It stays until `discard_scratch` is called."""
+    folder = ScratchFolder(spark, purpose)
+    _in_use.append(folder)
+    return folder.path
+
+
+def discard_scratch() -> None:
+    """Remove what this process stored through `scratch_path` and `materialize`. Results that read it become invalid."""
+    while _in_use:
+        _in_use.pop().remove()
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
@@ -70,3 +81,12 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield _store(rows, folder.path)
     finally:
         folder.remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors within a block. The lineage stays, so what an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

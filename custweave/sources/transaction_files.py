@@ -90,8 +90,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("amount").isNull() & fields["amount"].isNotNull(), "bad_amount")
         .when(F.col("txn_at").isNull() & fields["txn_at"].isNotNull(), "bad_txn_at")
     )
-    judged = typed.withColumn("problem", problem).drop("fields")
-    return judged.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
+    checked = typed.withColumn("problem", problem).drop("fields")
+    return checked.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
 
 
 def good_records(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ account would bring to a halt. Here purchases are reduced to two times per usern
 up. The rows that a later arrival could still match are carried from batch to batch in a Parquet folder.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from custweave.operators.columns import where_present
 from custweave.operators.joins import join_lookup
 from custweave.sinks.batches import BatchTable
 from custweave.sinks.parquet import overwrite_parquet
-from custweave.sinks.scratch import temporary_table
+from custweave.sinks.scratch import cached
 from custweave.streaming.runner import run_available
 
 CONVERTED_SCHEMA = "visit_id bigint, username string, site string, visited_at timestamp_ntz"
@@ -32,8 +32,12 @@ def _events(visits: DataFrame, transactions: DataFrame, max_delay: int) -> DataF
     return events.where(arrived_on_time(F.col("time"), F.col("arrival"), max_delay))
 
 
-def _mark_converted(visits: DataFrame, purchases: DataFrame, window: int) -> DataFrame:
-    """Add `converted`. With slots as long as the window, only a slot's last purchase and the next one's first count."""
+def _match_visits(events: DataFrame, window: int) -> DataFrame:
+    """The visits among the events, and whether each `converted`.
+
+    With slots as long as the window, only the last purchase of a visit's own slot and the first of the next one matter.
+    """
+    visits, purchases = events.where("is_visit"), events.where("NOT is_visit")
     time, slots_back = F.col("time"), F.col("slots_back")
     slot = time_slot(time, window)
     reach = (
@@ -46,6 +50,20 @@ def _mark_converted(visits: DataFrame, purchases: DataFrame, window: int) -> Dat
     return joined.select(*visits.columns, converted.alias("converted"))
 
 
+def _still_open(events: DataFrame, window: int, max_delay: int) -> DataFrame:
+    """The unconverted visits, and the purchases, for which a partner can still arrive on time."""
+    progress = dict(events.groupBy("is_visit").agg(F.max("arrival")).collect())
+    earliest_visit, earliest_purchase = (
+        moment(progress[is_visit] - timedelta(seconds=max_delay) if is_visit in progress else date.min)
+        for is_visit in (True, False)
+    )
+    recent = events.where(F.col("time") >= earliest_purchase - seconds(window))
+    return stack(
+        _match_visits(recent, window).where("NOT converted").drop("converted"),
+        events.where("NOT is_visit").where(F.col("time") >= earliest_visit),
+    )
+
+
 def find_converted_visits(
     visits: DataFrame, transactions: DataFrame, folder: str, window: int = 1800, max_delay: int = DAY
 ) -> DataFrame:
@@ -63,21 +81,12 @@ def find_converted_visits(
 
     def store_batch(arrived: DataFrame, batch: int) -> None:
         carried = [spark.read.schema(arrived.schema).parquet(carried_folder(batch - 1))] if batch else []
-        with temporary_table(stack(arrived, *carried)) as events:
-            is_visit, time = F.col("is_visit"), F.col("time")
-            judged = _mark_converted(events.where(is_visit), events.where(~is_visit), window)
-            found = judged.where("converted").select("visit_id", "username", "site", time.alias("visited_at"))
-
-            progress = dict(events.groupBy("is_visit").agg(F.max("arrival")).collect())
-            visits_until, purchases_until = (moment(progress.get(side, date.min)) for side in (True, False))
-            still_open = stack(
-                judged.where(~F.col("converted") & (time + seconds(window + max_delay) >= purchases_until)),
-                events.where(~is_visit & (time + seconds(max_delay) >= visits_until)),
-            )
+        with cached(stack(arrived, *carried)) as events:
+            found = _match_visits(events, window).where("converted").withColumnRenamed("time", "visited_at")
             run_together(
                 spark,
-                lambda: converted.write(found, batch),
-                lambda: overwrite_parquet(still_open.drop("converted"), carried_folder(batch)),
+                lambda: converted.write(found.select("visit_id", "username", "site", "visited_at"), batch),
+                lambda: overwrite_parquet(_still_open(events, window, max_delay), carried_folder(batch)),
             )
 
     run_available(_events(visits, transactions, max_delay), folder, store_batch)

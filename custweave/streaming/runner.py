@@ -1,13 +1,16 @@
 """Opening a folder as a stream, and running a stream until nothing is waiting."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from custweave.settings import session_settings
+
 log = logging.getLogger(__name__)
 
 # Used unless the session says otherwise. State grows with the number of keys, so it is kept off the heap.
@@ -19,6 +22,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 def watch_folder(
@@ -32,17 +36,12 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """A stream copies the session's settings when it starts, so the defaults need to be in place only that long."""
-    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STREAM_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _STARTING:
+        defaults = {name: value for name, value in STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        with session_settings(spark, defaults):
+            return writer.start()
 
 
 def run_available(
@@ -50,8 +49,7 @@ def run_available(
 ) -> None:
     """Hand all waiting micro-batches to `store_batch`, which gets the last one again if a run stopped during it."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    with _stream_defaults(stream.sparkSession):
-        query = writer.foreachBatch(store_batch).trigger(availableNow=True).start()
+    query = _start(stream.sparkSession, writer.foreachBatch(store_batch).trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:

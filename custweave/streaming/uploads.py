@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custweave.concurrency import run_together
 from custweave.functions.times import moment
 from custweave.operators.aggregates import count_rows
 from custweave.plans.amount_totals import TOTAL_SQL
@@ -29,7 +30,6 @@ def route_notifications(notifications: DataFrame, folder: str, prefix: str = WAT
     routed = route_events(notifications, prefix)
     refused = routed.where(F.col("outcome").isin("rejected", "malformed")).drop("object_key")
     quarantine = BatchTable(spark, f"{folder}/quarantine/notifications", refused.schema)
-    run_available(refused, f"{folder}/quarantine", quarantine.write)
 
     sightings = (
         with_batch_time(routed)
@@ -44,7 +44,11 @@ def route_notifications(notifications: DataFrame, folder: str, prefix: str = WAT
         new_matches = seen.upsert(rows, batch).where(F.col("is_new") & (F.col("outcome") == "matched"))
         triggers.write(new_matches.drop("outcome", "is_new"), batch)
 
-    run_available(sightings, folder, store_batch, "update")
+    run_together(
+        spark,
+        lambda: run_available(sightings, folder, store_batch, "update"),
+        lambda: run_available(refused, f"{folder}/quarantine", quarantine.write),
+    )
     received_day = F.col("received_at").cast("date").alias("received_day")
     return seen.read().groupBy(received_day, "outcome").agg(count_rows().alias("n_notifications"))
 
@@ -67,13 +71,13 @@ def refresh_on_upload(
 
     def store_batch(triggers: DataFrame, batch: int) -> None:
         triggered_at = latest(triggers)
-        if triggered_at and triggered_at > (latest(runs.read(runs.batches()[-1:])) or datetime.min):
+        if triggered_at and triggered_at > (latest(runs.read_newest()) or datetime.min):
             run_all(spark, sources.as_of(triggered_at), folders, run_id=f"upload-{triggered_at:%Y%m%dT%H%M%S.%f}")
             runs.write(spark.range(0, 1, 1, 1).select(moment(triggered_at).alias("received_at")), batch)
 
     matched = route_events(notifications, prefix).where(F.col("outcome") == "matched")
     run_available(matched.select("received_at"), state, store_batch)
-    return latest(runs.read(runs.batches()[-1:]))
+    return latest(runs.read_newest())
 
 
 def query_job_refresh_on_upload(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custweave.concurrency import run_together
 from custweave.functions.times import DAY, arrived_on_time, from_instant, to_instant
 from custweave.operators.aggregates import count_rows
 from custweave.operators.columns import where_present
@@ -31,8 +32,6 @@ def count_hourly_visits(visits: DataFrame, folder: str, max_delay: int = DAY) ->
     """
     on_time = arrived_on_time(F.col("visited_at"), F.col("loaded_at"), max_delay)
     off_time = BatchTable(visits.sparkSession, f"{folder}/off_time/visits", visits.schema)
-    run_available(visits.where(~on_time), f"{folder}/off_time", off_time.write)
-
     counts = (
         where_present(visits.where(on_time), "site")
         .select("site", to_instant(F.col("visited_at")).alias("instant"))
@@ -41,4 +40,9 @@ def count_hourly_visits(visits: DataFrame, folder: str, max_delay: int = DAY) ->
         .agg(count_rows().alias("cnt"))
         .select(from_instant(F.col("window.start")).alias("hour_start"), "site", "cnt")
     )
-    return _keep_current(counts, folder, "hourly_counts", ["hour_start", "site"])
+    stored, _ = run_together(
+        visits.sparkSession,
+        lambda: _keep_current(counts, folder, "hourly_counts", ["hour_start", "site"]),
+        lambda: run_available(visits.where(~on_time), f"{folder}/off_time", off_time.write),
+    )
+    return stored

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from custweave.functions.numbers import MONEY_SUM
 from custweave.functions.times import moment
 from custweave.operators.aggregates import stack
+from custweave.operators.sizing import task_count
 from custweave.sinks.folders import exists, is_complete, list_names, write_note
 from custweave.sinks.parquet import overwrite_parquet
 from custweave.sinks.scratch import scratch_path
@@ -35,7 +36,7 @@ class DailyTotals:
         self._journal = f"{path}/journal"
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(DAILY_SCHEMA).parquet(self._table).select(*COLUMNS)
+        return self._read(self._table)
 
     def add(self, transactions: DataFrame, delivery: str) -> None:
         """Add a named delivery of transactions, rewriting only the days that it touches.
@@ -57,6 +58,9 @@ class DailyTotals:
         )
         write_note(self._spark, f"{entry}/_APPLIED")
 
+    def _read(self, *folders: str) -> DataFrame:
+        return self._spark.read.schema(DAILY_SCHEMA).option("basePath", self._table).parquet(*folders).select(*COLUMNS)
+
     def _is_applied(self, delivery: str) -> bool:
         return exists(self._spark, f"{self._journal}/{delivery}/_APPLIED")
 
@@ -65,9 +69,14 @@ class DailyTotals:
             if not self._is_applied(delivery) and is_complete(self._spark, f"{self._journal}/{delivery}"):
                 raise RuntimeError(f"the delivery {delivery} was stopped halfway and must be added again first")
 
-    def _stored_days(self) -> set[date | None]:
-        values = [name.partition("=")[2] for name in list_names(self._spark, self._table) if name.startswith("txn_day=")]
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+    def _stored_days(self) -> dict[date | None, str]:
+        """The folder of each stored day."""
+        folders = {}
+        for name in list_names(self._spark, self._table):
+            column, _, day = name.partition("=")
+            if column == "txn_day":
+                folders[None if day == _NULL_PARTITION else date.fromisoformat(day)] = f"{self._table}/{name}"
+        return folders
 
     def _touched_days_with(self, transactions: DataFrame) -> DataFrame:
         """All rows of the days that the transactions touch, clustered by day so that each day gets few files."""
@@ -77,15 +86,15 @@ class DailyTotals:
             F.lit(1).alias("n_transactions"),
             F.col("amount").alias("amount_sum"),
         )
-        restated = self._stored_days()
+        stored = self._stored_days()
+        restated = {day for [day] in rows.select("txn_day").distinct().collect() if day in stored} if stored else set()
         if restated:
-            restated &= {row.txn_day for row in rows.select("txn_day").distinct().collect()}
-            rows = stack(rows, self.read().where(_is_among(restated)))
+            rows = stack(rows, self._read(*(stored[day] for day in restated)))
         totals = rows.groupBy("txn_day", "username").agg(
             F.sum("n_transactions").alias("n_transactions"), F.sum("amount_sum").cast(MONEY_SUM).alias("amount_sum")
         )
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return totals.withColumn("restated", _is_among(restated)).repartitionByRange(tasks, "txn_day", "username")
+        marked = totals.withColumn("restated", _is_among(restated))
+        return marked.repartitionByRange(task_count(rows), "txn_day", "username")
 
 
 def query_restate_daily_totals(spark: SparkSession, tables: str, first_run: date = date(2024, 6, 1)) -> DataFrame:

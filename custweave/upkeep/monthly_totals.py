@@ -1,5 +1,6 @@
 """Stored totals that take in newly landed transactions without rereading the history."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from custweave.sinks.folders import list_names
 from custweave.sinks.scratch import ScratchFolder, scratch_path
 from custweave.sources.tables import read_transactions
 
+log = logging.getLogger(__name__)
+
 TOTALS_SCHEMA = f"username string, n_transactions bigint, exact_sum {MONEY_SUM}, total int, last_batch date"
 
 
@@ -33,7 +36,7 @@ class MonthlyTotals:
         self._versions = BatchTable(spark, path, TOTALS_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._versions.read(self._versions.batches()[-1:])
+        return self._versions.read_newest()
 
     def merge(self, transactions: DataFrame, month: date) -> None:
         """Add the transactions that landed in a month. Months come oldest first; one that comes again is ignored."""
@@ -51,15 +54,15 @@ class MonthlyTotals:
         backlog.remove()
 
     def _merge_sums(self, sums: DataFrame, month: date) -> None:
-        version, merged_so_far = month.year * 100 + month.month, self._versions.batches()
-        if version in merged_so_far:
+        version = month.year * 100 + month.month
+        if self._versions.has(version):
+            log.info("%s was merged before and is skipped", f"{month:%Y-%m}")
             return
-        if merged_so_far and version < merged_so_far[-1]:
+        if version < (self._versions.newest() or 0):
             raise ValueError(f"{month:%Y-%m} cannot be merged after a later month")
-        stored = self._versions.read(merged_so_far[-1:])
         exact_sum = F.sum("exact_sum").cast(MONEY_SUM)
         merged = (
-            stack(stored, sums.withColumn("last_batch", F.lit(month.replace(day=1))))
+            stack(self.read(), sums.withColumn("last_batch", F.lit(month.replace(day=1))))
             .groupBy("username")
             .agg(
                 F.sum("n_transactions").alias("n_transactions"),

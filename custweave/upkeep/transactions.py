@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custweave.concurrency import run_together
+from custweave.functions.numbers import MONEY_SUM, sum_or_zero
 from custweave.operators.aggregates import count_rows, latest_by, stack
 from custweave.sinks.parquet import replace_parquet, set_aside
 from custweave.sinks.scratch import scratch_path, temporary_table
@@ -27,6 +28,19 @@ def latest_transactions(transactions: DataFrame) -> DataFrame:
     return latest_by(versions, ["txn_id"], ["landed_at", "amount", "txn_at", "username"], n_deliveries=count_rows())
 
 
+def redelivery_inflation(transactions: DataFrame) -> DataFrame:
+    """The usernames whose sum changes if only the latest version of each transaction counts, and by how much."""
+    amounts = stack(
+        transactions.select("username", F.col("amount").alias("delivered")),
+        latest_transactions(transactions).select("username", F.col("amount").alias("latest")),
+    )
+    sums = amounts.groupBy("username").agg(
+        sum_or_zero(F.col("delivered")).alias("delivered_sum"), sum_or_zero(F.col("latest")).alias("latest_sum")
+    )
+    inflation = (F.col("delivered_sum") - F.col("latest_sum")).cast(MONEY_SUM)
+    return sums.withColumn("inflation", inflation).where(F.col("inflation") != 0)
+
+
 def consolidate_transactions(typed: DataFrame, lines: DataFrame, folder: str, quarantine_folder: str) -> DataFrame:
     """Replace a folder with the typed transactions and the good records of text files, and return it."""
     columns = [*RECORD_COLUMNS, "landed_at"]
@@ -48,6 +62,11 @@ def query_dedupe_transactions(spark: SparkSession, tables: str) -> DataFrame:
     return replace_parquet(latest_transactions(read_transactions(spark, tables)), scratch_path(spark, "output"))
 
 
+def query_redelivery_inflation(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how far the file job's totals are off because it counts redelivered and corrected transactions."""
+    return redelivery_inflation(read_transactions(spark, tables))
+
+
 def query_consolidate_transactions(spark: SparkSession, tables: str) -> DataFrame:
     """Bring the Parquet, CSV and JSON transactions together in one typed table."""
     typed, lines = read_transactions(spark, tables), body_lines(read_transaction_files(spark, tables))
@@ -59,10 +78,20 @@ LATEST_TRANSACTIONS_SQL = """
 SELECT txn_id, username, amount, txn_at, landed_at, count(*) OVER (PARTITION BY txn_id) AS n_deliveries
 FROM user_transactions
 QUALIFY row_number() OVER (
-    PARTITION BY txn_id ORDER BY landed_at DESC, amount DESC NULLS LAST, txn_at DESC NULLS LAST, username DESC NULLS LAST
+    PARTITION BY txn_id
+    ORDER BY landed_at DESC, amount DESC NULLS LAST, txn_at DESC NULLS LAST, username DESC NULLS LAST
 ) = 1
 """
 
+REDELIVERY_INFLATION_SQL = f"""
+SELECT d.username, delivered::DECIMAL(28, 2) AS delivered_sum, coalesce(latest, 0)::DECIMAL(28, 2) AS latest_sum,
+       (delivered_sum - latest_sum)::DECIMAL(28, 2) AS inflation
+FROM (SELECT username, coalesce(sum(amount), 0) AS delivered FROM user_transactions GROUP BY username) AS d
+LEFT JOIN (SELECT username, sum(amount) AS latest FROM ({LATEST_TRANSACTIONS_SQL}) GROUP BY username) AS l
+  ON d.username IS NOT DISTINCT FROM l.username
+WHERE inflation <> 0
+"""
+
 CONSOLIDATED_TRANSACTIONS_SQL = f"""
 SELECT 'parquet' AS source_format, txn_id, username, amount, txn_at, landed_at FROM user_transactions
 UNION ALL

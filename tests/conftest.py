@@ -1,10 +1,12 @@
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from custweave.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from custweave.plans.layout import OutputFolders
+from custweave.settings import session_settings
 from tests import odd_rows
 from tests.compare import table_folder
 
@@ -27,16 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Changes session settings for one test."""
-    earlier = {}
-
-    def apply(settings: dict) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture

@@ -167,7 +167,8 @@ def all_tables() -> dict[str, list]:
     visits = [rows.visit(pick.choice(NAMES), pick.choice(SITES), *_timed(pick), pick.randrange(99)) for _ in range(600)]
     visits += [rows.visit("siteless", None), rows.visit("rare", time=0), rows.visit("rare", "b.example", time=1800)]
     transactions = [
-        rows.transaction(pick.choice(NAMES), pick.choice(AMOUNTS), *_timed(pick), pick.randrange(60)) for _ in range(300)
+        rows.transaction(pick.choice(NAMES), pick.choice(AMOUNTS), *_timed(pick), pick.randrange(60))
+        for _ in range(300)
     ]
     bulk = [("bob", "2147483647.99"), ("top", "2147483647.99"), ("low", "-2147483649.00"), ("fox", "9" * 16 + ".99")]
     transactions += [rows.transaction(name, amount, 100 * DAY) for name, amount in bulk]

@@ -22,7 +22,8 @@ PROFILES_SCHEMA = """
 def arrow_table(rows: list, schema: str) -> pa.Table:
     """Rows given as tuples, or as dicts that may leave columns out."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:

@@ -26,8 +26,8 @@ def inputs(spark, odd_tables, monkeypatch) -> dict[str, list[str]]:
 
 def test_the_four_jobs_run_one_by_one(spark, odd_tables, inputs, folders, tmp_path, monkeypatch):
     output = ["--output", folders.root]
-    steps = [["site-counts"], ["amount-totals", *inputs["transactions"]], ["profiles", *inputs["responses"]], ["enrich"]]
-    for step in [*steps, ["validate", *inputs["transactions"], *inputs["responses"]]]:
+    source_jobs = [["site-counts"], ["amount-totals", *inputs["transactions"]], ["profiles", *inputs["responses"]]]
+    for step in [*source_jobs, ["enrich"], ["validate", *inputs["transactions"], *inputs["responses"]]]:
         assert main([*step, *output]) == 0
     assert_matches_sql(spark.read.parquet(folders.customers), FINAL_CUSTOMERS_SQL, odd_tables)
 

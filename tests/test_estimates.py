@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import combinations
 
 import pytest
 
@@ -89,7 +90,7 @@ def test_source_overlap(spark, any_tables):
     }
     names = {source: set(select(any_tables, sql)) - {(None,)} for source, sql in selections.items()}
     pairs = estimates.query_approx_source_overlap(spark, any_tables).collect()
-    assert [row[:2] for row in pairs] == [("profiles", "transactions"), ("profiles", "visits"), ("transactions", "visits")]
+    assert [row[:2] for row in pairs] == list(combinations(selections, 2))
     for row in pairs:
         a, b = names[row.source_a], names[row.source_b]
         assert row[2:5] == (about(len(a)), about(len(b)), about(len(a | b)))

@@ -66,7 +66,8 @@ def test_only_one_complete_object_counts_as_a_json_object(spark):
     sound = ["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a":1,"a":2}', '{"_end":{"x":1}}', '{"a":"]}"}']
     # Broken texts, made up for the test.
     broken = [None, "", " ", "null", "3", '""', "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{},{"_end":"1"}]', "{"]
-    broken += ['{"a":1,}', "{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":"\\q"}', '{"a":[tru],"b":1}']
+    broken += ['{"a":1,}', "{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}']
+    broken += ['{"a":"\\q"}', '{"a":[tru],"b":1}']
     assert evaluate(spark, is_json_object(value()), sound + broken) == [True] * len(sound) + [False] * len(broken)
 
 

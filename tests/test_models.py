@@ -84,8 +84,11 @@ def test_propensity_beats_last_months_purchases(spark, tables):
 def test_the_forecast_beats_a_constant_and_last_month(spark, tables):
     rows = with_outcomes(query_spend_forecast(spark, tables), tables)
     actual = np.log1p(rows.june_spend.astype(float))
-    error, repeat_error = (((np.log1p(rows[c].astype(float)) - actual) ** 2).mean() for c in ("forecast_spend", "may_spend"))
-    assert error < min(repeat_error, actual.var(ddof=0))
+
+    def error(forecast: pd.Series) -> float:
+        return ((np.log1p(forecast.astype(float)) - actual) ** 2).mean()
+
+    assert error(rows.forecast_spend) < min(error(rows.may_spend), actual.var(ddof=0))
 
 
 def test_predictions_on_odd_rows_stay_in_range(spark, odd_tables):
@@ -156,9 +159,11 @@ def test_planted_oddities_get_the_highest_scores(spark):
     pick = random.Random(5)
     names = [f"user{number}" for number in range(200)]
     visits = [visit(name, time=pick.randrange(90 * DAY)) for name in pick.choices(names, k=2000) + ["shared"] * 3000]
-    transactions = [transaction(name, pick.randint(5, 90), pick.randrange(90 * DAY)) for name in pick.choices(names, k=900)]
+    buyers = pick.choices(names, k=900)
+    transactions = [transaction(name, pick.randint(5, 90), pick.randrange(90 * DAY)) for name in buyers]
     transactions += [transaction("user0", 10**9), transaction("user1", -(10**6)), transaction(None, None, None)]
-    scored = unusual_account_scores(frame(spark, visits, VISITS_SCHEMA), frame(spark, transactions, TRANSACTIONS_SCHEMA))
+    sources = frame(spark, visits, VISITS_SCHEMA), frame(spark, transactions, TRANSACTIONS_SCHEMA)
+    scored = unusual_account_scores(*sources)
     flagged = dict(scored.where("needs_review").select("username", "main_signal").collect())
     assert flagged.keys() == {"shared", "user0", "user1"}
     assert flagged["user1"] == "refunds" and flagged["shared"] in ("visits", "events_per_day")

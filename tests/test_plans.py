@@ -75,4 +75,4 @@ def test_date_filters_reach_the_scans(spark, tables, configure):
 def test_large_tables_meet_in_equi_joins_and_only_bounded_lists_are_broadcast(spark, tables, as_if_large, query):
     plan = physical(query(spark, tables))
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
-    assert all("TakeOrderedAndProject" in child for child in re.findall(r"BroadcastExchange.*\n(.*)", plan))
+    assert all("LocalTableScan [_hot_hash" in child for child in re.findall(r"BroadcastExchange.*\n(.*)", plan))

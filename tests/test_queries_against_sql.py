@@ -27,6 +27,7 @@ EXPECTED_SQL = {
     deliveries.query_file_notification_check: deliveries.ANNOUNCEMENT_FINDINGS_SQL,
     deliveries.query_missed_triggers: deliveries.MISSED_TRIGGERS_SQL,
     deliveries.query_transaction_file_audit: deliveries.FILE_AUDIT_SQL,
+    deliveries.query_trigger_bursts: deliveries.TRIGGER_BURSTS_SQL,
     enrichment.query_enrich_on_clean_keys: enrichment.CLEAN_KEY_ENRICHMENT_SQL,
     enrichment.query_job_customer_enrichment: enrichment.ENRICHED_PROFILES_SQL,
     enrichment.query_join_left_chain: enrichment.PROFILE_COUNTS_AND_TOTALS_SQL,
@@ -57,6 +58,7 @@ EXPECTED_SQL = {
     response_drift.query_infer_response_schema: response_drift.RESPONSE_SCHEMA_SQL,
     responses.query_explode_array: responses.USERNAME_ORIGINS_SQL,
     responses.query_parse_json_documents: responses.RESPONSE_OUTCOMES_SQL,
+    run.query_customers_unstaged: run.FINAL_CUSTOMERS_SQL,
     run.query_job_end_to_end: run.FINAL_CUSTOMERS_SQL,
     site_counts.query_job_site_counts: site_counts.SITE_COUNTS_SQL,
     sites.query_count_by_key: sites.NAMED_VISITS_SQL,
@@ -66,6 +68,7 @@ EXPECTED_SQL = {
     source_tables.query_scan_parquet: source_tables.RAW_TRANSACTIONS_SQL,
     transactions.query_consolidate_transactions: transactions.CONSOLIDATED_TRANSACTIONS_SQL,
     transactions.query_dedupe_transactions: transactions.LATEST_TRANSACTIONS_SQL,
+    transactions.query_redelivery_inflation: transactions.REDELIVERY_INFLATION_SQL,
     uploads.query_job_refresh_on_upload: uploads.REFRESHED_CUSTOMERS_SQL,
     validation.query_job_validate_outputs: validation.OUTPUT_FIGURES_SQL,
 }

@@ -156,7 +156,11 @@ def test_conversions_are_found_whichever_stream_is_ahead(deliver):
         site_visits=by_arrival("site_visits", 62 * DAY + HOUR, 92 * DAY),
         user_transactions=by_arrival("user_transactions", 9 * DAY + 3 * HOUR, 122 * DAY + HOUR),
     )
-    purchases = [(row[1], row[4]) for row in TRANSACTIONS if is_on_time(row) and row[1] is not None and (row[2] or 0) > 0]
+    purchases = [
+        (name, time)
+        for _, name, amount, _, time, _ in filter(is_on_time, TRANSACTIONS)
+        if name is not None and (amount or 0) > 0
+    ]
     expected = [
         (visit_id, name, site, time)
         for visit_id, name, site, _, time, _ in filter(is_on_time, VISITS)
