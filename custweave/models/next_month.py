@@ -7,7 +7,6 @@ predicted month serve only to report what really happened.
 
 from datetime import date, timedelta
 
-from pyspark.ml.base import Estimator
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,8 @@ from custweave.sinks.scratch import materialize
 from custweave.sources.tables import read_transactions, read_visits
 
 LOOKBACK_DAYS = (10, 30, 60, 120)
-_REGULARISATION = 0.001
+# Coefficients are drawn toward zero with the weight of this many examples, which matters only where there are few.
+_PRIOR_EXAMPLES = 5
 
 
 def _events(visits: DataFrame, transactions: DataFrame, until: date) -> DataFrame:
@@ -77,28 +77,27 @@ def _examples(visits: DataFrame, transactions: DataFrame, month: date) -> DataFr
     return materialize(where_present(examples, "current"))
 
 
-def _predict(examples: DataFrame, label: Column, estimator: Estimator) -> DataFrame:
+def _predict(examples: DataFrame, label: Column, family: str) -> DataFrame:
     """Add `prediction`, kept within the range of the labels. With nothing to learn from, it is their mean."""
     training = where_present(examples, "earlier").select(feature_vector("earlier"), label.cast("double").alias("label"))
-    low, high = training.agg(F.min("label"), F.max("label")).first()
+    n, low, high = training.agg(F.count("label"), F.min("label"), F.max("label")).first()
     if low == high:
         [mean] = examples.agg(F.avg(label.cast("double"))).first()
         return examples.withColumn("prediction", F.lit(mean).cast("double"))
+    estimator = GeneralizedLinearRegression(family=family, regParam=_PRIOR_EXAMPLES / n, tol=1e-3)
     predicted = estimator.fit(training).transform(examples.select("*", feature_vector("current")))
     return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
 
 
 def purchase_propensity(visits: DataFrame, transactions: DataFrame, month: date) -> DataFrame:
     """Each username's chance of buying in a month, by logistic regression, and whether it `bought`."""
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION, tol=1e-3)
-    predicted = _predict(_examples(visits, transactions, month), F.col("earlier_spend") > 0, estimator)
+    predicted = _predict(_examples(visits, transactions, month), F.col("earlier_spend") > 0, "binomial")
     return predicted.select("username", F.col("prediction").alias("score"), (F.col("actual_spend") > 0).alias("bought"))
 
 
 def spend_forecast(visits: DataFrame, transactions: DataFrame, month: date) -> DataFrame:
     """Each username's forecast and actual spend in a month. The fit is to logarithms, so bulk buyers do not sway it."""
-    estimator = GeneralizedLinearRegression(family="gaussian", regParam=_REGULARISATION)
-    predicted = _predict(_examples(visits, transactions, month), F.log1p("earlier_spend"), estimator)
+    predicted = _predict(_examples(visits, transactions, month), F.log1p("earlier_spend"), "gaussian")
     return predicted.select("username", F.expm1("prediction").alias("forecast_spend"), "actual_spend")
 
 

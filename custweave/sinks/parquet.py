@@ -4,11 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from custweave.sinks.folders import exists
+from custweave.sinks.folders import list_names
 from custweave.sinks.scratch import ScratchFolder
 
 log = logging.getLogger(__name__)
 
+# How the names of Spark's data files, markers and checksums begin.
+_OWN_FILES = ("part-", "_", ".")
+
 
 def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows straight over a folder and return what was written. A failure leaves the folder incomplete."""
@@ -23,10 +26,15 @@ def replace_parquet(rows: DataFrame, folder: str) -> DataFrame:
     all new rows lie complete in scratch space: a job that fails while reading or computing leaves it intact, and the
     rows may be derived from the folder itself. Only the final copy can leave it incomplete, which readers see from
     the missing success marker. One writer per folder is assumed.
+
+    A folder with other content is refused, so that a mistyped location destroys nothing.
     """
     spark = rows.sparkSession
-    if not exists(spark, folder):
+    present = list_names(spark, folder)
+    if not present:
         return overwrite_parquet(rows, folder)
+    if not all(name.startswith(_OWN_FILES) for name in present):
+        raise FileExistsError(f"{folder} holds more than an earlier job's output and is not replaced")
     staging = ScratchFolder(spark, "replacement")
     staged = overwrite_parquet(rows, staging.path)
     log.info("replacing %s with the rows staged in %s", folder, staging.path)

@@ -17,7 +17,8 @@ RECORD_COLUMNS = ("txn_id", "username", "amount", "txn_at")
 
 # Values are read as text and converted afterwards, which tells an unreadable value from a missing one. As a variant,
 # a JSON amount keeps all its digits, whether it is sent as a number or as a string.
-CSV_SCHEMA = "txn_id string, username string, amount string, txn_at string, malformed string"
+TEXT_FIELDS = "txn_id string, username string, amount string, txn_at string"
+CSV_SCHEMA = f"{TEXT_FIELDS}, malformed string"
 CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
 JSON_SCHEMA = "txn_id bigint, username string, amount variant, txn_at string"
 
@@ -56,14 +57,15 @@ def folder_lines(spark: SparkSession, folder: str, file_format: str) -> DataFram
     )
 
 
-def _fields(line: Column, file_format: Column) -> Column:
-    """The four fields of a line as text; null if the line does not have its format's shape."""
-    shape = "struct<txn_id: string, username: string, amount: string, txn_at: string>"
-    from_csv = F.transform(
-        F.array(F.from_csv(line, CSV_SCHEMA, CSV_OPTIONS)),
-        lambda fields: F.when(fields["malformed"].isNull(), fields.dropFields("malformed")),
-    )[0]
-    return F.when(file_format == "csv", from_csv).otherwise(parse_json_object(line, JSON_SCHEMA).cast(shape))
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the struct `fields` with a line's four values as text; null if the line does not have its format's shape."""
+    line, is_csv = F.col("line"), F.col("file_format") == "csv"
+    either = F.struct(
+        F.when(is_csv, F.from_csv(line, CSV_SCHEMA, CSV_OPTIONS)).alias("csv"),
+        F.when(~is_csv, parse_json_object(line, JSON_SCHEMA).cast(f"struct<{TEXT_FIELDS}>")).alias("json"),
+    )
+    csv = F.when(F.col("fields.csv.malformed").isNull(), F.col("fields.csv").dropFields("malformed"))
+    return with_parsed(lines, "fields", either).withColumn("fields", F.coalesce(csv, "fields.json"))
 
 
 def _iso_time(text: Column) -> Column:
@@ -76,7 +78,7 @@ def _iso_time(text: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed record and its `problem`, which is null for a good record. Only bad records keep their `line`."""
     fields = F.col("fields")
-    typed = with_parsed(lines, "fields", _fields(F.col("line"), F.col("file_format"))).withColumns(
+    typed = _with_fields(lines).withColumns(
         {
             "txn_id": fields["txn_id"].try_cast("bigint"),
             "username": fields["username"],

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from custweave.operators.aggregates import latest_by, stack
 from custweave.operators.timeline import with_next, with_previous
+from custweave.sinks.folders import is_complete
 from custweave.sinks.parquet import replace_parquet, set_aside
 from custweave.sinks.scratch import materialize, scratch_path, temporary_table
 from custweave.sources.responses import RESPONSE_USERS_SQL, response_users
@@ -19,6 +20,14 @@ def _fetched_versions(responses: DataFrame) -> DataFrame:
     return response_users(responses, ["response_id", "fetched_at"]).drop("seed", "version")
 
 
+def _add_to_quarantine(versions: DataFrame, folder: str) -> None:
+    """Earlier entries stay, as the merged table no longer has them. Versions carry ids, so only repeats are equal."""
+    spark = versions.sparkSession
+    if is_complete(spark, folder):
+        versions = stack(spark.read.parquet(folder), versions).distinct()
+    set_aside(versions, folder, "profile versions have no username")
+
+
 def upsert_profiles(stored: DataFrame, responses: DataFrame, folder: str, quarantine_folder: str) -> DataFrame:
     """Replace a folder with the newest version of each username, and return it.
 
@@ -35,9 +44,8 @@ def upsert_profiles(stored: DataFrame, responses: DataFrame, folder: str, quaran
         has_name = F.col("username").isNotNull()
         newest = latest_by(versions.where(has_name), ["username"], VERSION_ORDER, in_store=F.max("was_stored"))
         merged = newest.withColumn("merge_action", action).drop("was_stored", "in_store")
-        nameless = versions.where(~has_name).drop("was_stored")
         # The quarantine is written first, since it reads `stored`, which may be the folder that is then replaced.
-        set_aside(nameless, quarantine_folder, "profile versions have no username")
+        _add_to_quarantine(versions.where(~has_name).drop("was_stored"), quarantine_folder)
         return replace_parquet(merged, folder)
 
 

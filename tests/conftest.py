@@ -4,7 +4,6 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from custweave.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from custweave.plans.layout import OutputFolders
 from custweave.settings import session_settings
 from tests import odd_rows
@@ -18,7 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
@@ -35,16 +35,7 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Sends a few rows down the paths that large tables take, in a time zone that has clock changes."""
-    configure(
-        {
-            HOT_KEY_ROWS_SETTING: "3",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-    )
+    configure(odd_rows.AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

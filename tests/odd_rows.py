@@ -9,9 +9,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from custweave.functions.times import DAY, HOUR
+from custweave.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from custweave.sources.tables import NOTIFICATIONS_SCHEMA, RESPONSES_SCHEMA, TRANSACTIONS_SCHEMA, VISITS_SCHEMA
 from tests import rows
 
+# Settings that send a few rows down the paths that large tables take, in a time zone that has clock changes.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 SCHEMAS = {
     "site_visits": VISITS_SCHEMA,
     "user_transactions": TRANSACTIONS_SCHEMA,

@@ -3,6 +3,7 @@
 import pytest
 
 from custweave.catalog import find_queries
+from tests.sweep import check_all
 
 # The reports that have rows even then.
 FIXED_ROWS = {
@@ -14,6 +15,11 @@ FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", find_queries())
-def test_query_on_empty_tables(spark, empty_tables, name):
-    assert len(find_queries()[name](spark, empty_tables).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.fixture(scope="module")
+def rows_of_empty_tables(request, spark, empty_tables):
+    return check_all(request, lambda query: query(spark, empty_tables).collect())
+
+
+@pytest.mark.parametrize(("name", "query"), find_queries().items(), ids=find_queries())
+def test_query_on_empty_tables(rows_of_empty_tables, name, query):
+    assert len(rows_of_empty_tables[query].result()) == FIXED_ROWS.get(name, 0)

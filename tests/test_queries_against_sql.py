@@ -5,11 +5,14 @@ import pytest
 from custweave.analytics import customers, habits, journeys, sites
 from custweave.plans import amount_totals, customer_profiles, enrichment, run, site_counts, validation
 from custweave.quality import deliveries, join_losses, profile_checks, response_drift
+from custweave.settings import session_settings
 from custweave.sources import notifications, responses
 from custweave.sources import tables as source_tables
 from custweave.streaming import uploads
 from custweave.upkeep import daily_totals, extracts, monthly_totals, profiles, transactions
 from tests.compare import assert_matches_sql
+from tests.odd_rows import AS_IF_LARGE
+from tests.sweep import check_all
 
 EXPECTED_SQL = {
     amount_totals.query_cast_to_int: amount_totals.OVERFLOW_POLICIES_SQL,
@@ -76,11 +79,25 @@ EXPECTED_SQL = {
 each_query = pytest.mark.parametrize("query", EXPECTED_SQL, ids=lambda query: query.__name__.removeprefix("query_"))
 
 
+@pytest.fixture(scope="module")
+def ordinary_outcomes(request, spark, tables):
+    return check_all(request, lambda query: assert_matches_sql(query(spark, tables), EXPECTED_SQL[query], tables))
+
+
+@pytest.fixture(scope="module")
+def odd_outcomes(request, spark, odd_tables):
+    def check(query) -> None:
+        assert_matches_sql(query(spark, odd_tables), EXPECTED_SQL[query], odd_tables)
+
+    with session_settings(spark, AS_IF_LARGE):
+        return check_all(request, check)
+
+
 @each_query
-def test_ordinary_tables(spark, tables, query):
-    assert_matches_sql(query(spark, tables), EXPECTED_SQL[query], tables)
+def test_ordinary_tables(ordinary_outcomes, query):
+    ordinary_outcomes[query].result()
 
 
 @each_query
-def test_odd_rows_on_the_paths_for_large_tables(spark, odd_tables, as_if_large, query):
-    assert_matches_sql(query(spark, odd_tables), EXPECTED_SQL[query], odd_tables)
+def test_odd_rows_on_the_paths_for_large_tables(odd_outcomes, query):
+    odd_outcomes[query].result()

@@ -32,6 +32,14 @@ def test_a_failing_job_leaves_the_earlier_folder_intact(spark, tmp_path):
     assert sorted(folder.iterdir()) == before
 
 
+def test_a_folder_with_foreign_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for mistyped in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            replace_parquet(spark.range(1), str(mistyped))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_folder_can_be_replaced_by_rows_derived_from_it(spark, tmp_path):
     stored = replace_parquet(spark.range(2), str(tmp_path / "out"))
     assert_same_rows(replace_parquet(stored.select((F.col("id") + 1).alias("id")), str(tmp_path / "out")), [(1,), (2,)])

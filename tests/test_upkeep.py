@@ -87,8 +87,9 @@ def test_merging_the_same_responses_again_changes_nothing(spark, tmp_path):
     assert_same_rows(spark.read.parquet(quarantine).select("profile_id", "result_index"), [(3, None), (None, 3)])
     assert set(frame(spark, [], PROFILES_SCHEMA).columns) <= set(merged.columns)
 
-    first_merge = merged.collect()
+    first_merge, first_quarantine = merged.collect(), spark.read.parquet(quarantine).collect()
     assert_same_rows(upsert_profiles(merged, responses, folder, quarantine), first_merge)
+    assert_same_rows(spark.read.parquet(quarantine), first_quarantine)
 
 
 def test_each_unsound_profile_is_quarantined_once_with_its_rules(spark, tmp_path):
