@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from custweave.catalog import find_queries
 from custweave.functions.numbers import OVERFLOW_POLICIES
-from custweave.plans.amount_totals import publish_amount_totals, publish_text_totals
+from custweave.plans.amount_totals import publish_amount_totals, publish_text_totals, quarantine_bad_lines
 from custweave.plans.customer_profiles import publish_customer_profiles
 from custweave.plans.enrichment import publish_customers
 from custweave.plans.layout import OutputFolders
@@ -21,7 +21,7 @@ from custweave.plans.run import Sources, run_all
 from custweave.plans.site_counts import publish_site_counts
 from custweave.plans.validation import run_and_validate, validate_outputs
 from custweave.sinks.parquet import replace_parquet
-from custweave.sinks.scratch import discard_scratch
+from custweave.sinks.scratch import discard_scratch, materialize
 from custweave.sources.http import FetchPolicy, land_responses, require_some_answer
 from custweave.sources.notifications import WATCHED_PREFIX
 from custweave.sources.tables import (
@@ -32,7 +32,7 @@ from custweave.sources.tables import (
     read_parquet,
     read_staged,
 )
-from custweave.sources.transaction_files import TEXT_FORMATS, folder_lines
+from custweave.sources.transaction_files import TEXT_FORMATS, folder_lines, good_records, parse_lines
 from custweave.sources.warehouse import Warehouse, extract_new_loads
 from custweave.streaming import conversions, customers, transactions, uploads, visits
 from custweave.streaming.runner import watch_folder
@@ -75,12 +75,21 @@ def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return require_some_answer(landed)
 
 
+def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Parquet transactions, or else the good records of text files, whose bad lines are quarantined first."""
+    if args.format not in TEXT_FORMATS:
+        return read_parquet(spark, args.transactions)
+    records = materialize(parse_lines(folder_lines(spark, args.transactions, args.format)))
+    quarantine_bad_lines(records, OutputFolders(args.output))
+    return good_records(records)
+
+
 def _sources(args: Namespace) -> Sources:
     warehouse, spark = Warehouse.from_env(), _spark()
     return Sources(
         visits=partial(warehouse.read, spark),
         responses=cache(lambda: _responses(spark, args)),
-        transactions=partial(read_parquet, spark, args.transactions),
+        transactions=cache(lambda: _transactions(spark, args)),
     )
 
 
@@ -110,8 +119,8 @@ def enrich_command(args: Namespace) -> None:
 
 def run_command(args: Namespace) -> int:
     """Run all four jobs. Exits with 3 if the final table was built on a stale folder."""
-    sources = _sources(args)
-    report = run_all(_spark(), sources, OutputFolders(args.output), args.run_id, args.continue_on_failure)
+    sources, folders = _sources(args), OutputFolders(args.output)
+    report = run_all(_spark(), sources, folders, args.run_id, args.continue_on_failure, args.keep_counts)
     print(report.to_json())
     return EXIT_STALE if report.stale_folders else 0
 
@@ -132,7 +141,8 @@ def refresh_command(args: Namespace) -> None:
     """Rerun all jobs if new notifications announce an upload under the watched prefix."""
     sources = _sources(args)
     notifications = watch_folder(_spark(), args.notifications, NOTIFICATIONS_SCHEMA)
-    uploads.refresh_on_upload(notifications, sources, OutputFolders(args.output), args.prefix)
+    as_of_trigger = bool(args.responses) and not args.current
+    uploads.refresh_on_upload(notifications, sources, OutputFolders(args.output), args.prefix, as_of_trigger)
 
 
 def extract_command(args: Namespace) -> None:
@@ -217,28 +227,34 @@ def build_parser() -> ArgumentParser:
     command("site-counts", site_counts_command, "output")
 
     totals = command("amount-totals", amount_totals_command, "transactions", "output")
-    totals.add_argument("--format", choices=["parquet", *TEXT_FORMATS], default="parquet")
     totals.add_argument("--on-overflow", choices=[*OVERFLOW_POLICIES, "legacy"], default="null")
 
-    _add_response_options(command("profiles", profiles_command, "output"))
+    profiles = command("profiles", profiles_command, "output")
 
     enrich = command("enrich", enrich_command, "output")
     enrich.add_argument("--profiles", metavar="PATH", help="profiles to use instead of the staged ones")
-    enrich.add_argument("--keep-counts", action="store_true", help="keep the site count in the final table")
 
     run = command("run", run_command, "transactions", "output")
-    _add_response_options(run)
     run.add_argument("--run-id", help="give the id of a stopped run to finish it")
     run.add_argument("--continue-on-failure", action="store_true", help="join a failed job's last good folder")
 
     checked_run = command("run-and-validate", run_and_validate_command, "transactions", "output")
-    _add_response_options(checked_run)
     checked_run.add_argument("--drop-intermediates", action="store_true")
 
-    command("validate", validate_command, "transactions", "responses", "output")
+    validate = command("validate", validate_command, "transactions", "responses", "output")
 
-    refresh = command("refresh", refresh_command, "notifications", "transactions", "responses", "output")
+    refresh = command("refresh", refresh_command, "notifications", "transactions", "output")
     refresh.add_argument("--prefix", default=WATCHED_PREFIX)
+    refresh.add_argument(
+        "--current", action="store_true", help="take the sources as of now, not of the trigger; implied by URLs"
+    )
+
+    for reads_transactions in (totals, run, checked_run, validate, refresh):
+        reads_transactions.add_argument("--format", choices=["parquet", *TEXT_FORMATS], default="parquet")
+    for may_fetch in (profiles, run, checked_run, refresh):
+        _add_response_options(may_fetch)
+    for joins in (enrich, run):
+        joins.add_argument("--keep-counts", action="store_true", help="keep the site count in the final table")
 
     command("extract", extract_command, "output").add_argument("--load-column", default="loaded_at")
     command("merge-totals", merge_totals_command, "transactions", "output")

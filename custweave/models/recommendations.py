@@ -30,8 +30,9 @@ _PLACES_PER_BLOCK = 10_000
 
 def _taste_groups(known: DataFrame, n_groups: int) -> DataFrame:
     """`username`, its number of known sites `n_known`, and its `taste` group by spherical k-means."""
-    dimension = F.pmod(F.xxhash64("site"), F.lit(8 * _DIMENSIONS))
-    usernames = known.groupBy("username").agg(count_rows().alias("n_known"), F.collect_set(dimension).alias("sites"))
+    # Sites are reduced to a fixed range before they are gathered, so even a shared account's set is bounded.
+    token = F.pmod(F.xxhash64("site"), F.lit(8 * _DIMENSIONS))
+    usernames = known.groupBy("username").agg(count_rows().alias("n_known"), F.collect_set(token).alias("sites"))
     hashing = HashingTF(inputCol="sites", outputCol="features", numFeatures=_DIMENSIONS, binary=True)
     vectors = hashing.transform(materialize(usernames))
     clustering = KMeans(k=n_groups, distanceMeasure="cosine", initMode="random", maxIter=10, seed=SEED)

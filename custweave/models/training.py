@@ -5,7 +5,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED = 7
-_ROWS_PER_TASK = 50_000
+_MIN_TASKS = 8
+_ROWS_PER_TASK = 200_000
 
 
 def feature_vector(array: Column | str) -> Column:
@@ -18,4 +19,4 @@ def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
 
     MLlib draws starting points by position, so a seed alone would give another model whenever the files change.
     """
-    return rows.repartition(rows.count() // _ROWS_PER_TASK + 1, key).sortWithinPartitions(key)
+    return rows.repartition(max(_MIN_TASKS, rows.count() // _ROWS_PER_TASK), key).sortWithinPartitions(key)

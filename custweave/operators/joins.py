@@ -8,18 +8,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from custweave.operators.columns import where_present
 from custweave.operators.hot_keys import HotKeys
+from custweave.operators.nested import quoted
 from custweave.operators.sizing import shuffle_partitions, will_broadcast
 
 # In a many-to-many join a row has many partners, so far fewer rows make a key hot.
 _PAIRING_WEIGHT = 100
+_PLAIN_TYPES = (NumericType, StringType)
 
 
-def _one_slice(slices: str, spread_by: Sequence[str] = ()) -> Column:
-    """Choose a row's slice. Unlike a random number, this is the same on a retry, and it still separates equal rows."""
-    return F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.col(slices))
+def _one_slice(slices: str, rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Choose a row's slice from its input partition and a few of its values.
+
+    Unlike a random number this is the same on a retry, and unlike a hash of the whole row it separates equal rows and
+    lets unused columns be pruned.
+    """
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES) and field.name not in keys]
+    return F.pmod(F.hash(F.spark_partition_id(), *map(quoted, plain[:2])), F.col(slices))
 
 
 def _every_slice(slices: str) -> Column:
@@ -49,7 +57,7 @@ def join_lookups(
     require_same_key_types(keys, base, *lookups)
     keys = list(keys)
     if not all(map(will_broadcast, lookups)) and (hot := HotKeys(base if like is None else like, keys)):
-        base = hot.with_slices(base, "_slice").withColumn("_slice", _one_slice("_slice"))
+        base = hot.with_slices(base, "_slice").withColumn("_slice", _one_slice("_slice", base, keys))
         lookups = [hot.with_slices(table, "_slice").withColumn("_slice", _every_slice("_slice")) for table in lookups]
         keys.append("_slice")
     for lookup in lookups:
@@ -79,7 +87,7 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
     def in_grid(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         sized = hot_right.with_slices(hot_left.with_slices(rows, "_rows"), "_columns")
-        placed = sized.withColumn(own_axis, _one_slice(f"{own_axis}s", rows.columns))
+        placed = sized.withColumn(own_axis, _one_slice(f"{own_axis}s", rows, keys))
         return placed.withColumn(other_axis, _every_slice(f"{other_axis}s"))
 
     partners = in_grid(right, "_column", "_row").drop("_rows", "_columns").withColumn("_matched", F.lit(True))

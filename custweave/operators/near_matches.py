@@ -22,6 +22,7 @@ def join_one_edit_apart(left: DataFrame, left_column: str, right: DataFrame, rig
     makes the search an equi-join, in which only texts at most two edits apart ever meet.
     """
     left_gap, right_gap = F.col("_left_gap"), F.col("_right_gap")
+    # Spark does not count the rows that an explode adds, so it must not choose a broadcast by its estimate.
     return (
         _deletions(left, left_column, "_left_gap")
         .hint("merge")

@@ -4,20 +4,22 @@ Jumps are modelled as a detour through one extra node, the hub. A step of the wa
 with no global sum, so several steps run as one Spark plan. Leaving out the time spent at the hub gives the usual ranks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custweave.operators.aggregates import count_rows, stack
-from custweave.operators.columns import where_present
 from custweave.operators.hot_keys import SLICES_AT_THRESHOLD, hot_key_threshold
 from custweave.operators.joins import join_lookup
-from custweave.sinks.scratch import materialize
+from custweave.operators.sizing import shuffle_partitions
+from custweave.settings import side_session
+from custweave.sinks.scratch import cached, materialize
 
 _HUB = -1
 # The walker lingers at the hub, or it would swing for long between the hub and nodes without outgoing edges.
 _HUB_STAY = 0.5
-_STEPS_PER_PLAN = 6
+_STEPS_PER_PLAN = 9
 _MAX_PLANS = 100
+_MOVES_PER_TASK = 50_000
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -33,6 +35,14 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return nodes.withColumn("id", F.monotonically_increasing_id())
 
 
+def _hub(spark: SparkSession, n_nodes: int) -> DataFrame:
+    return spark.range(_HUB, _HUB + 1, numPartitions=1).withColumn("degree", F.lit(n_nodes))
+
+
+def _slices(degree: Column, max_degree: float) -> Column:
+    return F.when(degree > max_degree, F.ceil(degree / max_degree * SLICES_AT_THRESHOLD)).otherwise(1)
+
+
 def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float, max_degree: float) -> DataFrame:
     """Every move of the walk with its `chance`. The moves of a node with over `max_degree` of them are cut into slices.
 
@@ -42,7 +52,7 @@ def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float, max
     hub, hub_degree = F.lit(_HUB).cast("long"), F.lit(n_nodes)
 
     def moves(rows: DataFrame, source: Column, fan_out: Column, target: Column, chance: Column, own=False) -> DataFrame:
-        slices = F.when(fan_out > max_degree, F.ceil(fan_out / max_degree * SLICES_AT_THRESHOLD)).otherwise(1)
+        slices = _slices(fan_out, max_degree)
         columns = [source, F.pmod(F.xxhash64(target), slices), target, chance, F.when(F.lit(own), slices)]
         return rows.select(*columns).toDF("id", "slice", "target", "chance", "own_slices")
 
@@ -53,42 +63,44 @@ def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float, max
         moves(nodes, node, degree, hub, F.when(degree > 0, 1 - damping).otherwise(1.0)),
         moves(nodes, node, degree, node, F.lit(0.0), own=True),
         moves(nodes, hub, hub_degree, node, F.lit((1 - _HUB_STAY) / n_nodes)),
-        moves(edges.sparkSession.range(0, 1, 1, 1), hub, hub_degree, hub, F.lit(_HUB_STAY), own=True),
+        moves(_hub(edges.sparkSession, n_nodes), hub, hub_degree, hub, F.lit(_HUB_STAY), own=True),
     )
 
 
-def _first_guess(moves: DataFrame, nodes: DataFrame, n_nodes: int, total_weight: float, damping: float) -> DataFrame:
+def _first_guess(nodes: DataFrame, n_nodes: int, total_weight: float, damping: float, max_degree: float) -> DataFrame:
     """Ranks in proportion to incoming weight, which is a few steps nearer to the answer than equal ranks."""
-    guesses = nodes.select("id", (damping * F.col("in_weight") / total_weight + (1 - damping) / n_nodes).alias("rank"))
-    everyone = where_present(moves, "own_slices").select("id", F.col("own_slices").alias("slices"))
-    return everyone.join(guesses, "id", "left").fillna({"rank": (1 - damping) / (1 - _HUB_STAY)})
-
-
-def _step(moves: DataFrame, ranks: DataFrame, sliced: bool) -> DataFrame:
-    if sliced:
-        ranks = ranks.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return (
-        moves.join(ranks.hint("shuffle_hash"), ["id", "slice"] if sliced else ["id"])
-        .groupBy(F.col("target").alias("id"))
-        .agg(
-            F.sum(F.col("rank") * F.col("chance")).alias("rank"),
-            F.max("own_slices").alias("slices"),
-            F.max(F.when(F.col("own_slices").isNotNull(), F.col("rank"))).alias("last_rank"),
-        )
-    )
-
-
-def _walk(moves: DataFrame, ranks: DataFrame, sliced: bool, tolerance: float) -> DataFrame:
-    """`id` and `score` once a step moves less than `tolerance` of all rank. The steps of a plan share the moves."""
+    rank = damping * F.col("in_weight") / total_weight + (1 - damping) / n_nodes
+    hub = _hub(nodes.sparkSession, n_nodes).withColumn("rank", F.lit((1 - damping) / (1 - _HUB_STAY)))
+    everyone = stack(nodes.withColumn("rank", rank), hub)
+    return everyone.select("id", "rank", _slices(F.col("degree"), max_degree).alias("slices"))
+
+
+def _steps(moves: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
+    """The ranks after `_STEPS_PER_PLAN` more steps, and in `last_rank` those of one step earlier."""
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    target = F.col("target").alias("id")
+    arrivals = [
+        F.sum(F.col("rank") * F.col("chance")).alias("rank"),
+        F.max("own_slices").alias("slices"),
+        F.max(F.when(F.col("own_slices").isNotNull(), F.col("rank"))).alias("last_rank"),
+    ]
+    for _ in range(_STEPS_PER_PLAN):
+        if "slice" in keys:
+            ranks = ranks.withColumn("slice", every_slice)
+        ranks = moves.join(ranks.hint("shuffle_hash"), keys).groupBy(target).agg(*arrivals)
+    return ranks
+
+
+def _walk(moves: DataFrame, ranks: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
+    """`id` and `score` once a step shifts less than `tolerance` of all rank. Only ranks are shuffled per step."""
     rank = F.col("rank")
     measures = [F.sum(F.abs(rank - F.col("last_rank"))), F.sum(F.when(F.col("id") != _HUB, rank))]
-    for _ in range(_MAX_PLANS):
-        for _ in range(_STEPS_PER_PLAN):
-            ranks = _step(moves, ranks, sliced)
-        ranks = materialize(ranks)
-        change, total = ranks.agg(*measures).first()
-        if change <= tolerance * total:
-            return ranks.select("id", (rank / total).alias("score"))
+    with cached(moves.repartition(*keys)) as placed_moves:
+        for _ in range(_MAX_PLANS):
+            ranks = materialize(_steps(placed_moves, ranks, keys))
+            change, total = ranks.agg(*measures).first()
+            if change <= tolerance * total:
+                return ranks.select("id", (rank / total).alias("score"))
     raise RuntimeError(f"PageRank did not converge within {_MAX_PLANS * _STEPS_PER_PLAN} steps")
 
 
@@ -97,13 +109,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     Scores sum to 1. From a node without outgoing edges the walker always jumps.
     """
+    spark = edges.sparkSession
     edges = materialize(edges.toDF("source", "target", "weight"))
     nodes = materialize(_nodes(edges))
     n_nodes, n_edges, total_weight = nodes.agg(count_rows(), F.sum("degree"), F.sum("in_weight")).first()
     if not n_nodes:
         return nodes.select("node", "in_weight", "out_weight", F.lit(0.0).alias("score"))
 
-    max_degree = hot_key_threshold(edges.sparkSession, table_rows=n_edges + 3 * n_nodes)
-    moves = materialize(_moves(edges, nodes, n_nodes, damping, max_degree))
-    scores = _walk(moves, _first_guess(moves, nodes, n_nodes, total_weight, damping), n_nodes > max_degree, tolerance)
-    return nodes.join(scores, "id").select("node", "in_weight", "out_weight", "score")
+    n_moves = n_edges + 3 * n_nodes
+    max_degree = hot_key_threshold(spark, table_rows=n_moves)
+    # Sizes are known and the same in every step, so adaptive re-planning would only add a pause to each.
+    tasks = min(shuffle_partitions(spark), n_moves // _MOVES_PER_TASK + 2)
+    walker = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
+    moves = _moves(edges, nodes, n_nodes, damping, max_degree)
+    guess = _first_guess(nodes, n_nodes, total_weight, damping, max_degree)
+    keys = ["id", "slice"] if n_nodes > max_degree else ["id"]
+    scores = _walk(materialize(moves, walker), materialize(guess, walker), keys, tolerance)
+    return nodes.join(materialize(scores, spark), "id").select("node", "in_weight", "out_weight", "score")

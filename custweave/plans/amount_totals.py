@@ -65,13 +65,18 @@ def publish_amount_totals(transactions: DataFrame, folders: OutputFolders, on_ov
     return publish_sums(amount_sums(transactions), folders, on_overflow)
 
 
+def quarantine_bad_lines(records: DataFrame, folders: OutputFolders) -> DataFrame:
+    """Replace the quarantine of raw lines with the bad ones among parsed records, and return it."""
+    return set_aside(bad_lines(records), folders.quarantine("transaction_lines"), "lines are unreadable")
+
+
 def publish_text_totals(lines: DataFrame, folders: OutputFolders, on_overflow: str = "null") -> DataFrame:
     """Total the lines of CSV or JSON files into the totals folder and return it. Bad lines are quarantined."""
     with temporary_table(parse_lines(lines).drop("txn_id", "txn_at")) as records:
         totals, _ = run_together(
             lines.sparkSession,
             lambda: publish_amount_totals(good_records(records), folders, on_overflow),
-            lambda: set_aside(bad_lines(records), folders.quarantine("transaction_lines"), "lines are unreadable"),
+            lambda: quarantine_bad_lines(records, folders),
         )
     return totals
 

@@ -116,6 +116,7 @@ def run_all(
     folders: OutputFolders,
     run_id: str | None = None,
     continue_on_failure: bool = False,
+    keep_counts: bool = False,
 ) -> RunReport:
     """Replace all four folders, and leave a report of the run among the reports.
 
@@ -139,7 +140,7 @@ def run_all(
 
     published = False
     if continue_on_failure or not not_refreshed:
-        publish = partial(publish_customers, spark, folders)
+        publish = partial(publish_customers, spark, folders, keep_counts=keep_counts)
         outcomes.append(_run_job(spark, run_id, "customer_enrichment", folders.customers, publish, reusable=False))
         published = outcomes[-1].status == "succeeded"
 

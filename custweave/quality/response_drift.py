@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from custweave.operators.json_leaves import leaf_census, record_leaves
 from custweave.operators.nested import leaf_paths
 from custweave.operators.sizing import spread
-from custweave.sources.responses import DOCUMENTS_SQL, RESULT_SCHEMA
+from custweave.sources.responses import DOCUMENTS_SQL, RESULT_SCHEMA, RESULTS_SQL
 from custweave.sources.tables import read_responses
 
 
@@ -32,13 +32,39 @@ def query_flatten_extra_fields(spark: SparkSession, tables: str) -> DataFrame:
     return extra_fields(read_responses(spark, tables))
 
 
-RESPONSE_SCHEMA_SQL = rf"""
-SELECT regexp_replace(leaf.fullkey[3:], '\[\d+\]', '[]', 'g') AS path,
-       CASE WHEN bool_and(leaf.type IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
-            WHEN bool_and(leaf.type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
-            WHEN bool_and(leaf.type = 'BOOLEAN') THEN 'boolean' ELSE 'string' END AS inferred_type,
+_CHILDREN_SQL = "json_extract(node, '$[*]') || json_extract(node, '$.*')"
+
+RESPONSE_SCHEMA_SQL = f"""
+WITH RECURSIVE nodes AS (
+    SELECT fetched_at, '' AS trail, document AS node FROM ({DOCUMENTS_SQL})
+    UNION ALL
+    SELECT fetched_at, trail || coalesce('.' || name, '[]'), child
+    FROM (SELECT fetched_at, trail, unnest(json_keys(node)) AS name, unnest({_CHILDREN_SQL}) AS child FROM nodes)
+)
+SELECT trail[2:] AS path,
+       CASE WHEN bool_and(kind IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
+            WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
+            WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean' ELSE 'string' END AS inferred_type,
        count(*) AS n_values, min(fetched_at) AS first_seen
-FROM ({DOCUMENTS_SQL}) AS response, json_tree(response.document) AS leaf
-WHERE leaf.type NOT IN ('OBJECT', 'ARRAY', 'NULL')
-GROUP BY 1
+FROM (SELECT fetched_at, trail, json_type(node) AS kind FROM nodes)
+WHERE kind NOT IN ('OBJECT', 'ARRAY', 'NULL')
+GROUP BY trail
+"""
+
+# DuckDB writes numbers in their shortest form, so this holds only for documents that do so too.
+EXTRA_FIELDS_SQL = rf"""
+WITH RECURSIVE nodes AS (
+    SELECT response_id, result_index, '' AS trail, json_extract(result, '$.user') AS node FROM ({RESULTS_SQL})
+    UNION ALL
+    SELECT response_id, result_index, trail || coalesce('.' || name, '[' || place || ']'), child
+    FROM (SELECT response_id, result_index, trail, unnest(json_keys(node)) AS name,
+                 unnest(range(len({_CHILDREN_SQL}))) AS place, unnest({_CHILDREN_SQL}) AS child
+          FROM nodes)
+)
+SELECT response_id, result_index, trail[2:] AS path, node->>'$' AS leaf_value
+FROM nodes
+WHERE json_type(node) NOT IN ('OBJECT', 'ARRAY', 'NULL') AND trail <> ''
+  AND NOT regexp_full_match(path, 'cell|dob|email|gender|md5|password|phone|registered|salt|sha1|sha256|username')
+  AND NOT regexp_full_match(path, 'location\.(city|state|street|zip)|name\.(first|last|title)')
+  AND NOT regexp_full_match(path, 'picture\.(large|medium|thumbnail)')
 """

@@ -60,17 +60,18 @@ def discard_scratch() -> None:
         _in_use.pop().remove()
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a table in the shared folder, and return that table.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer the rows' true size.
+    The result belongs to the session `reader` if that is given.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "step"))
+    return _store(rows, scratch_path(rows.sparkSession, "step"), reader)
 
 
 @contextmanager

@@ -54,13 +54,19 @@ def route_notifications(notifications: DataFrame, folder: str, prefix: str = WAT
 
 
 def refresh_on_upload(
-    notifications: DataFrame, sources: Sources, folders: OutputFolders, prefix: str = WATCHED_PREFIX
+    notifications: DataFrame,
+    sources: Sources,
+    folders: OutputFolders,
+    prefix: str = WATCHED_PREFIX,
+    as_of_trigger: bool = True,
 ) -> datetime | None:
     """Rerun all jobs if new notifications announce an upload under the prefix; return the last run's trigger time.
 
     Triggers that wait together share one run, on the sources as they stood at the latest of them. The run is named
     after that time, so a restart finishes it instead of beginning anew. A trigger that is no newer than the last run
     starts nothing, as it could only turn the output back.
+
+    Without `as_of_trigger` the sources are taken as they are now, which suits sources that have no arrival times.
     """
     spark = notifications.sparkSession
     state = f"{folders.root}/refresh"
@@ -72,7 +78,8 @@ def refresh_on_upload(
     def store_batch(triggers: DataFrame, batch: int) -> None:
         triggered_at = latest(triggers)
         if triggered_at and triggered_at > (latest(runs.read_newest()) or datetime.min):
-            run_all(spark, sources.as_of(triggered_at), folders, run_id=f"upload-{triggered_at:%Y%m%dT%H%M%S.%f}")
+            inputs = sources.as_of(triggered_at) if as_of_trigger else sources
+            run_all(spark, inputs, folders, run_id=f"upload-{triggered_at:%Y%m%dT%H%M%S.%f}")
             runs.write(spark.range(0, 1, 1, 1).select(moment(triggered_at).alias("received_at")), batch)
 
     matched = route_events(notifications, prefix).where(F.col("outcome") == "matched")

@@ -10,8 +10,11 @@ from custweave.cli import EXIT_STALE, SECRET_VARIABLE, main
 from custweave.plans.run import FINAL_CUSTOMERS_SQL
 from custweave.sources.tables import table_path
 from custweave.sources.warehouse import MissingSettingsError
+from custweave.upkeep.daily_totals import DailyTotals
+from custweave.upkeep.monthly_totals import MonthlyTotals
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import document
+from tests.odd_rows import write_tables
+from tests.rows import document, notification, payload, transaction
 
 
 @pytest.fixture
@@ -51,6 +54,34 @@ def test_a_run_fetches_urls_and_outlives_an_outage_of_the_service(spark, inputs,
     assert_same_rows(spark.read.parquet(folders.customers).select("username", "total"), [("rare", 1)])
 
 
+def test_an_upload_starts_a_run_on_csv_files_and_a_fresh_fetch(spark, inputs, folders, tmp_path):
+    for folder in ("raw", "events"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "raw" / "a.csv").write_text("txn_id,username,amount,txn_at\n1,ann,2.50,\nmade-up broken line\n")
+    (tmp_path / "service.json").write_text(document({"username": "ann5"}))
+    (tmp_path / "urls.txt").write_text(f"{(tmp_path / 'service.json').as_uri()}\n\n")
+    events = write_tables(tmp_path / "events", {"object_notifications": [notification(1, payload("dir/a"))]})
+
+    files = ["--transactions", str(tmp_path / "raw"), "--format", "csv"]
+    fetching = ["--url-list", str(tmp_path / "urls.txt"), "--schemes", "file", "--fetch-tasks", "1"]
+    main(["refresh", "--notifications", events, *files, *fetching, "--output", folders.root])
+    assert_same_rows(spark.read.parquet(folders.customers).select("username", "total"), [("ann", 2)])
+    assert spark.read.parquet(folders.quarantine("transaction_lines")).first().line == "made-up broken line"
+
+
+def test_stored_tables_are_updated(spark, odd_tables, inputs, tmp_path):
+    write_tables(tmp_path, {"user_transactions": [transaction("ann", "1.50")]})
+    delivery = ["--transactions", table_path(str(tmp_path), "user_transactions")]
+    main(["merge-totals", *delivery, "--output", str(tmp_path / "monthly")])
+    assert MonthlyTotals(spark, str(tmp_path / "monthly")).read().first().total == 1
+    main(["restate", *delivery, "--delivery", "first", "--output", str(tmp_path / "daily")])
+    assert DailyTotals(spark, str(tmp_path / "daily")).read().first().amount_sum == 1.5
+
+    stored = ["--profiles", table_path(odd_tables, "stored_profiles")]
+    main(["upsert-profiles", *stored, *inputs["responses"], "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "profiles")).where("merge_action = 'inserted'").first().username == "new5"
+
+
 def test_missing_settings_stop_the_warehouse_job_before_it_reads(spark, folders, monkeypatch):
     monkeypatch.delenv("WAREHOUSE_URL", raising=False)
     with pytest.raises(MissingSettingsError, match="WAREHOUSE_URL"):

@@ -13,6 +13,7 @@ from custweave.operators import itemsets
 from custweave.operators.aggregates import count_by, sum_by
 from custweave.operators.columns import MissingColumnsError, preview, replace_column
 from custweave.operators.components import connected_components
+from custweave.operators.hot_keys import HotKeys
 from custweave.operators.joins import join_lookup, join_lookups, left_join_many
 from custweave.operators.near_matches import join_one_edit_apart
 from custweave.operators.nested import explode_array, flatten, parse_json
@@ -86,6 +87,18 @@ def test_many_to_many_join_equals_a_plain_join(spark, as_if_large):
     assert_same_rows(left_join_many(left, right, ["k"]), left.join(right, "k", "left"))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        join_lookup(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
+
+
+def test_a_sample_finds_the_key_that_holds_a_third_and_no_other(spark):
+    rows = spark.range(600_000).selectExpr("CASE WHEN id % 3 = 0 THEN NULL WHEN id % 30 = 1 THEN 1 ELSE id END AS k")
+    ordinary, busy = HotKeys(rows, ["k"]).split(rows)
+    assert_same_rows(busy.groupBy("k").count(), [(None, 200_000)])
+    assert not HotKeys(ordinary, ["k"])
+
+
 def largest_task_share(rows) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

@@ -58,6 +58,7 @@ EXPECTED_SQL = {
     profile_checks.query_profile_rule_checks: profile_checks.BROKEN_RULES_SQL,
     profiles.query_profile_address_history: profiles.ADDRESS_HISTORY_SQL,
     profiles.query_upsert_profiles: profiles.UPSERTED_PROFILES_SQL,
+    response_drift.query_flatten_extra_fields: response_drift.EXTRA_FIELDS_SQL,
     response_drift.query_infer_response_schema: response_drift.RESPONSE_SCHEMA_SQL,
     responses.query_explode_array: responses.USERNAME_ORIGINS_SQL,
     responses.query_parse_json_documents: responses.RESPONSE_OUTCOMES_SQL,
