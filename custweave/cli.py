@@ -198,8 +198,7 @@ def ready_made_query_command(args: Namespace) -> None:
 
 def list_command(args: Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in find_queries().items():
-        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:30}{inspect.getdoc(query).splitlines()[0]}" for name, query in find_queries().items()))
 
 
 def _add_response_options(parser: ArgumentParser) -> None:

@@ -22,12 +22,11 @@ from custweave.operators.aggregates import count_rows, stack
 from custweave.operators.columns import where_present
 from custweave.operators.components import connected_components
 from custweave.operators.joins import join_lookup
-from custweave.operators.near_matches import without_character
 from custweave.sinks.scratch import materialize
 from custweave.sources.tables import read_profiles
 
-# Shorter names must agree exactly, since one edit turns them into other names.
-_MIN_LENGTH_FOR_TYPOS = 4
+# Texts of other lengths must agree exactly: one edit turns a shorter name into another, and nobody typed a longer one.
+_LENGTHS_WITH_TYPOS = (4, 256)
 # As seconds, a greater birth time would lie centuries from 1970, so it is taken for milliseconds.
 _MAX_BIRTH_SECONDS = 10**10
 
@@ -102,11 +101,12 @@ def _agreements(claims: DataFrame) -> DataFrame:
     """
     shared_blocks = claims.groupBy("block").count().where(F.col("count") > 1)
     length = F.length("similar")
-    gaps = F.sequence(F.lit(0), F.when(length >= _MIN_LENGTH_FOR_TYPOS, length).otherwise(0))
+    gaps = F.sequence(F.lit(0), F.when(length.between(*_LENGTHS_WITH_TYPOS), length).otherwise(0))
+    remainder = F.concat(F.left("similar", F.col("gap") - 1), F.substr("similar", F.col("gap") + 1))
     variants = materialize(
         join_lookup(claims, shared_blocks, ["block"], "left_semi")
         .withColumn("gap", F.explode(gaps))
-        .withColumn("group", F.xxhash64("block", without_character(F.col("similar"), F.col("gap"))))
+        .withColumn("group", F.xxhash64("block", remainder))
         .drop("block", "similar", "gap")
     )
     groups = (

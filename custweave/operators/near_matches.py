@@ -1,34 +1,42 @@
-"""Joining texts that are one edit apart."""
+"""Joining texts that are one edit apart.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+A text is cut into pieces. One edit changes only one piece, so what stands before and after that piece is the same in
+both texts, and the search becomes an equi-join on those surroundings. A piece is a single character, so only texts at
+most two edits apart ever meet. Very long texts get longer pieces, which keeps their cost linear in their length.
+"""
+
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def without_character(text: Column, place: Column) -> Column:
-    """The text without the code point at a place, counted from 1. Place 0 leaves it whole."""
-    return F.concat(F.substr(text, F.lit(1), place - 1), F.substr(text, place + 1))
+_MAX_PIECES = 256
 
 
-def _deletions(rows: DataFrame, column: str, gap: str) -> DataFrame:
-    """One row per character of the text, with the hash of what is left without it, and one for the whole (gap 0)."""
-    gaps = rows.withColumn(gap, F.explode(F.sequence(F.lit(0), F.length(column))))
-    return gaps.withColumn("_remainder", F.xxhash64(without_character(F.col(column), F.col(gap))))
+def _with_surroundings(rows: DataFrame, column: str, length_differences: Sequence[int]) -> DataFrame:
+    """One row per piece of a text that is so much longer than this one, with the hash of what would surround it."""
+    length, piece = F.col("_length"), F.col("_piece")
+    pieces = F.greatest(F.least(length, F.lit(_MAX_PIECES)), F.lit(1))
+    start, end = (F.floor(boundary.cast("long") * length / pieces).cast("int") for boundary in (piece - 1, piece))
+    return (
+        rows.withColumn("_length", F.explode(F.array(*(F.length(column) + more for more in length_differences))))
+        .withColumn("_piece", F.explode(F.sequence(F.lit(1), pieces)))
+        .withColumn("_surroundings", F.xxhash64(length, piece, F.left(column, start), F.right(column, length - end)))
+        .drop("_length", "_piece")
+    )
 
 
 def join_one_edit_apart(left: DataFrame, left_column: str, right: DataFrame, right_column: str) -> DataFrame:
     """All distinct pairs of rows whose texts differ by inserting, deleting or replacing exactly one code point.
 
-    Two such texts become equal when the longer loses a character, or when both lose the one at the same place. That
-    makes the search an equi-join, in which only texts at most two edits apart ever meet.
+    The left side is tried against three lengths, so it should be the smaller one.
     """
-    left_gap, right_gap = F.col("_left_gap"), F.col("_right_gap")
     # Spark does not count the rows that an explode adds, so it must not choose a broadcast by its estimate.
     return (
-        _deletions(left, left_column, "_left_gap")
+        _with_surroundings(left, left_column, [-1, 0, 1])
         .hint("merge")
-        .join(_deletions(right, right_column, "_right_gap"), "_remainder")
-        .where((left_gap == right_gap) | (left_gap == 0) | (right_gap == 0))
+        .join(_with_surroundings(right, right_column, [0]), "_surroundings")
         .where(F.levenshtein(left_column, right_column, 1) == 1)
-        .select(*left.columns, *right.columns)
+        .drop("_surroundings")
         .distinct()
     )

@@ -1,12 +1,11 @@
 """Noticing when the profile service changes its answers, which the declared schema would pass over in silence."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from custweave.operators.json_leaves import leaf_census, record_leaves
 from custweave.operators.nested import leaf_paths
 from custweave.operators.sizing import spread
-from custweave.sources.responses import DOCUMENTS_SQL, RESULT_SCHEMA, RESULTS_SQL
+from custweave.sources.responses import DOCUMENTS_SQL, RESULTS_SQL, user_schema
 from custweave.sources.tables import read_responses
 
 
@@ -17,7 +16,7 @@ def response_schema(responses: DataFrame) -> DataFrame:
 
 def extra_fields(responses: DataFrame) -> DataFrame:
     """Every value of a user that the 25 profile columns leave out, one per row."""
-    known = leaf_paths(StructType.fromDDL(RESULT_SCHEMA)["user"].dataType)
+    known = leaf_paths(user_schema())
     leaves = record_leaves(spread(responses, "response_id"), "response_id", "body", "results", "user", known)
     return leaves.toDF("response_id", "result_index", "path", "leaf_value")
 

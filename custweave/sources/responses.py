@@ -3,10 +3,11 @@
 Bodies hold passwords. They are parsed in a mode that never raises, so none can end up in an error message or a log.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from custweave.functions.json_text import string_member
 from custweave.operators.nested import explode_array, flatten, parse_json, with_parsed
@@ -17,24 +18,22 @@ from custweave.sources.tables import read_responses
 DOCUMENT_SCHEMA = "nationality string, results array<string>, seed string, version string"
 
 # The user fields that the profile table keeps, in the order of its columns.
-RESULT_SCHEMA = """
-    user struct<
-        cell: string,
-        dob: bigint,
-        email: string,
-        gender: string,
-        location: struct<city: string, state: string, street: string, zip: string>,
-        md5: string,
-        name: struct<first: string, last: string, title: string>,
-        password: string,
-        phone: string,
-        picture: struct<large: string, medium: string, thumbnail: string>,
-        registered: bigint,
-        salt: string,
-        sha1: string,
-        sha256: string,
-        username: string
-    >
+USER_SCHEMA = """
+    cell string,
+    dob bigint,
+    email string,
+    gender string,
+    location struct<city: string, state: string, street: string, zip: string>,
+    md5 string,
+    name struct<first: string, last: string, title: string>,
+    password string,
+    phone string,
+    picture struct<large: string, medium: string, thumbnail: string>,
+    registered bigint,
+    salt string,
+    sha1 string,
+    sha256 string,
+    username string
 """
 
 
@@ -52,11 +51,21 @@ def _outcome() -> Column:
     )
 
 
-def response_users(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One flat row per element of `results`: the `keep` columns, `result_index` and the 25 profile columns."""
+def user_schema(members: Collection[str] | None = None) -> StructType:
+    """The declared members of a user, or only the given ones."""
+    declared = StructType.fromDDL(USER_SCHEMA)
+    return StructType([field for field in declared if members is None or field.name in members])
+
+
+def response_users(responses: DataFrame, keep: Sequence[str] = (), members: Collection[str] | None = None) -> DataFrame:
+    """One flat row per element of `results`: the `keep` columns, `result_index` and the 25 profile columns.
+
+    Catalyst does not prune nested JSON fields, so a caller that needs only some `members` of the user should name them.
+    """
+    result_schema = StructType().add("user", user_schema(members))
     documents = _parse(responses).select(*keep, "document.*")
     results = explode_array(documents, "results", index="result_index")
-    nested = with_parsed(results, "result", F.from_json("results", RESULT_SCHEMA))
+    nested = with_parsed(results, "result", F.from_json("results", result_schema))
     return flatten(nested.select(*keep, "result_index", "nationality", "result", "seed", "version"))
 
 
@@ -91,7 +100,7 @@ def query_parse_json_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def query_explode_array(spark: SparkSession, tables: str) -> DataFrame:
     """Trace every fetched username to its response and its place in that response's array."""
-    users = response_users(read_responses(spark, tables), ["response_id"])
+    users = response_users(read_responses(spark, tables), ["response_id"], members=["username"])
     return users.select("response_id", "result_index", "seed", "username")
 
 

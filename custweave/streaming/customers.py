@@ -38,7 +38,7 @@ def append_profiles(responses: DataFrame, folder: str) -> DataFrame:
 def _changes(responses: DataFrame, transactions: DataFrame) -> DataFrame:
     """One stateful aggregate for both streams: the newest `email` of profile names, the `total` of paying names."""
     version = F.struct("fetched_at", "response_id", "result_index", "email").alias("version")
-    fetched = response_users(responses, ["response_id", "fetched_at"])
+    fetched = response_users(responses, ["response_id", "fetched_at"], members=["username", "email"])
     events = stack(
         fetched.select(F.lit(True).alias("is_profile"), "username", version),
         transactions.select(F.lit(False).alias("is_profile"), "username", "amount"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custweave.operators.aggregates import latest_by, stack
+from custweave.operators.columns import where_present
 from custweave.operators.timeline import with_next, with_previous
 from custweave.sinks.folders import is_complete
 from custweave.sinks.parquet import replace_parquet, set_aside
@@ -16,8 +17,8 @@ VERSION_ORDER = ("fetched_at", "response_id", "profile_id", "result_index")
 ADDRESS = ("street", "city", "state", "zip")
 
 
-def _fetched_versions(responses: DataFrame) -> DataFrame:
-    return response_users(responses, ["response_id", "fetched_at"]).drop("seed", "version")
+def _fetched_versions(responses: DataFrame, members: list[str] | None = None) -> DataFrame:
+    return response_users(responses, ["response_id", "fetched_at"], members).drop("seed", "version")
 
 
 def _add_to_quarantine(versions: DataFrame, folder: str) -> None:
@@ -51,7 +52,7 @@ def upsert_profiles(stored: DataFrame, responses: DataFrame, folder: str, quaran
 
 def address_history(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per username and unbroken stay at an address, valid from its first fetch until the next address."""
-    versions = stack(stored, _fetched_versions(responses)).where(F.col("username").isNotNull())
+    versions = where_present(stack(stored, _fetched_versions(responses, ["username", "location"])), "username")
     versions = versions.select("username", *VERSION_ORDER, F.struct(*ADDRESS).alias("address"))
     one_per_time = latest_by(versions, ["username", "fetched_at"], VERSION_ORDER)
     sightings = materialize(one_per_time.select("username", F.col("fetched_at").alias("valid_from"), "address"))

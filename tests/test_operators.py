@@ -156,6 +156,15 @@ def test_one_edit_join_finds_every_pair(spark):
     assert_same_rows(pairs, [(a, b) for a, b in product(words, words) if one_edit_apart(a, b)])
 
 
+def test_one_edit_join_finds_an_edit_anywhere_in_a_long_text(spark):
+    text = "".join(random.Random(4).choices("abcé", k=700))
+    edits = [("X", 1), ("X", 0), ("", 1)]
+    near = {text[:i] + new + text[i + cut :] for i in range(len(text) + 1) for new, cut in edits} - {text}
+    candidates = frame(spark, [(word,) for word in [*near, text, "XX" + text[2:], text + "XX", None]], "a string")
+    pairs = join_one_edit_apart(candidates, "a", frame(spark, [(text,), (None,)], "b string"), "b")
+    assert_same_rows(pairs, [(word, text) for word in near])
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark, as_if_large):
     pick = random.Random(2)
     edges = [*pairwise(pick.sample(range(-300, 300), 600)), *((2**62, leaf) for leaf in range(400, 450))]

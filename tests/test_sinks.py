@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from custweave.sinks.batches import BatchTable, KeyedTable
 from custweave.sinks.parquet import replace_parquet
-from custweave.sinks.scratch import materialize, shared_folder, temporary_table
+from custweave.sinks.scratch import discard_scratch, materialize, shared_folder, temporary_table
 from tests.compare import assert_same_rows
 from tests.rows import frame
 
@@ -54,6 +54,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_temporary_ones_go_again(spa
     assert set(shared.iterdir()) == before
 
 
+def test_discarding_scratch_spares_what_others_put_there(spark):
+    foreign = Path(spark.conf.get("spark.checkpoint.dir"), "step-of-another-run")
+    foreign.mkdir()
+    materialize(spark.range(2))
+    discard_scratch()
+    assert list(foreign.parent.glob("step-*")) == [foreign]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,10 +9,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from custweave.functions.times import DAY, HOUR
 from custweave.plans.layout import OutputFolders
 from custweave.plans.run import Sources
+from custweave.sinks import batches
+from custweave.sinks.parquet import overwrite_parquet
 from custweave.sources.notifications import route_events
 from custweave.sources.responses import bad_responses, response_users
 from custweave.sources.tables import read_notifications, read_responses
@@ -35,10 +38,10 @@ VISITS, TRANSACTIONS = TABLES["site_visits"], TABLES["user_transactions"]
 class Inbox:
     """A folder in which the test lands files, and the stream that watches it."""
 
-    def __init__(self, spark, root: Path, table: str):
+    def __init__(self, spark, root: Path, table: str, max_files_per_batch: int | None = None):
         self.schema, self.folder = odd_rows.SCHEMAS[table], root / table
         self.folder.mkdir()
-        self.stream = watch_folder(spark, str(self.folder), self.schema)
+        self.stream = watch_folder(spark, str(self.folder), self.schema, max_files_per_batch)
 
     def land(self, rows: list) -> None:
         pq.write_table(arrow_table(rows, self.schema), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
@@ -116,6 +119,23 @@ def test_copies_are_dropped_however_late_and_corrections_kept(deliver):
     assert_same_rows(kept, {(txn_id, name, amount, time) for txn_id, name, amount, _, time, _ in TRANSACTIONS})
 
 
+def test_a_backlog_in_many_batches_survives_a_write_that_fails(spark, tmp_path, output, monkeypatch):
+    inbox = Inbox(spark, tmp_path, "user_transactions", max_files_per_batch=1)
+    for number in range(4):
+        inbox.land([transaction("ann", txn_id=number), transaction("ann", txn_id=number + 1)])
+
+    def stop_in_the_third_batch(rows, folder):
+        overwrite_parquet(rows, folder)
+        if folder.endswith("=2"):
+            Path(folder, "_SUCCESS").unlink()
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(batches, "overwrite_parquet", stop_in_the_third_batch)
+        drop_redeliveries(inbox.stream, str(output))
+    assert_same_rows(drop_redeliveries(inbox.stream, str(output)).select("txn_id"), [(n,) for n in range(5)])
+
+
 def test_each_username_is_alerted_once_at_its_first_crossing(deliver):
     deliveries = by_arrival("user_transactions", 10 * DAY, 90 * DAY)
     for delivery, time, amounts in zip(deliveries, (0, 20 * DAY, 100 * DAY), (["1000"], ["-5"], ["5"])):
@@ -150,6 +170,14 @@ def test_hourly_counts_include_the_last_hours_and_set_late_rows_aside(spark, del
     assert_same_rows(set_aside, [row for row in VISITS if not is_on_time(row)])
 
 
+def test_loads_that_land_out_of_order_are_reported(spark, tmp_path, output, caplog):
+    inbox = Inbox(spark, tmp_path, "site_visits")
+    for day in (9, 9, 0):
+        inbox.land([visit("ann", time=day * DAY)])
+        count_hourly_visits(inbox.stream, str(output))
+    assert "did not land in the order" in caplog.text
+
+
 def test_conversions_are_found_whichever_stream_is_ahead(deliver):
     converted = deliver(
         find_converted_visits,
