@@ -16,7 +16,7 @@ from custweave.functions.times import moment
 from custweave.models.training import feature_vector
 from custweave.operators.aggregates import stack
 from custweave.operators.columns import where_present
-from custweave.sinks.scratch import materialize
+from custweave.sinks.scratch import cached, materialize
 from custweave.sources.tables import read_transactions, read_visits
 
 LOOKBACK_DAYS = (10, 30, 60, 120)
@@ -80,12 +80,13 @@ def _examples(visits: DataFrame, transactions: DataFrame, month: date) -> DataFr
 def _predict(examples: DataFrame, label: Column, family: str) -> DataFrame:
     """Add `prediction`, kept within the range of the labels. With nothing to learn from, it is their mean."""
     training = where_present(examples, "earlier").select(feature_vector("earlier"), label.cast("double").alias("label"))
-    n, low, high = training.agg(F.count("label"), F.min("label"), F.max("label")).first()
-    if low == high:
-        [mean] = examples.agg(F.avg(label.cast("double"))).first()
-        return examples.withColumn("prediction", F.lit(mean).cast("double"))
-    estimator = GeneralizedLinearRegression(family=family, regParam=_PRIOR_EXAMPLES / n, tol=1e-3)
-    predicted = estimator.fit(training).transform(examples.select("*", feature_vector("current")))
+    with cached(training):
+        n, low, high = training.agg(F.count("label"), F.min("label"), F.max("label")).first()
+        if low == high:
+            [mean] = examples.agg(F.avg(label.cast("double"))).first()
+            return examples.withColumn("prediction", F.lit(mean).cast("double"))
+        model = GeneralizedLinearRegression(family=family, regParam=_PRIOR_EXAMPLES / n, tol=1e-3).fit(training)
+    predicted = model.transform(examples.select("*", feature_vector("current")))
     return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StringType
 from custweave.operators.columns import where_present
 from custweave.operators.hot_keys import HotKeys
 from custweave.operators.nested import quoted
-from custweave.operators.sizing import shuffle_partitions, will_broadcast
+from custweave.operators.sizing import fits_broadcast, shuffle_partitions
 
 # In a many-to-many join a row has many partners, so far fewer rows make a key hot.
 _PAIRING_WEIGHT = 100
@@ -47,7 +47,7 @@ def join_lookups(
     """Join lookup tables, which have few rows per key, one after the other to a table that may have very many.
 
     The result is that of `base.join(lookup, keys, how)` for each lookup: the keys come first, and null matches nothing.
-    Lookups that Spark is going to broadcast need no care. Otherwise the rows of the base's hot keys are cut into
+    Lookups within the session's size limit are broadcast. Otherwise the rows of the base's hot keys are cut into
     slices, and only those keys' lookup rows are repeated per slice. The base is shuffled once for all lookups.
 
     Finding the hot keys evaluates the base's keys. Where that is costly, `like` is a cheaper table to find them in.
@@ -56,7 +56,9 @@ def join_lookups(
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     require_same_key_types(keys, base, *lookups)
     keys = list(keys)
-    if not all(map(will_broadcast, lookups)) and (hot := HotKeys(base if like is None else like, keys)):
+    if all(map(fits_broadcast, lookups)):
+        lookups = [F.broadcast(table) for table in lookups]
+    elif hot := HotKeys(base if like is None else like, keys):
         base = hot.with_slices(base, "_slice").withColumn("_slice", _one_slice("_slice", base, keys))
         lookups = [hot.with_slices(table, "_slice").withColumn("_slice", _every_slice("_slice")) for table in lookups]
         keys.append("_slice")

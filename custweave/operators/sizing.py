@@ -23,7 +23,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def will_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
     return threshold >= 0 and estimated_bytes(rows) <= threshold

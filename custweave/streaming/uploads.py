@@ -75,15 +75,14 @@ def refresh_on_upload(
     def latest(triggers: DataFrame) -> datetime | None:
         return triggers.agg(F.max("received_at")).first()[0]
 
-    def store_batch(triggers: DataFrame, batch: int) -> None:
-        triggered_at = latest(triggers)
+    def store_batch(received: DataFrame, batch: int) -> None:
+        triggered_at = latest(route_events(received, prefix).where(F.col("outcome") == "matched"))
         if triggered_at and triggered_at > (latest(runs.read_newest()) or datetime.min):
             inputs = sources.as_of(triggered_at) if as_of_trigger else sources
             run_all(spark, inputs, folders, run_id=f"upload-{triggered_at:%Y%m%dT%H%M%S.%f}")
             runs.write(spark.range(0, 1, 1, 1).select(moment(triggered_at).alias("received_at")), batch)
 
-    matched = route_events(notifications, prefix).where(F.col("outcome") == "matched")
-    run_available(matched.select("received_at"), state, store_batch)
+    run_available(notifications, state, store_batch)
     return latest(runs.read_newest())
 
 
