@@ -1,6 +1,6 @@
 """Recognising the same person in profiles that share no email address, phone number or username.
 
-Profiles are grouped by several rules, each asking for three fields to agree, one name perhaps with a typo. Whether a
+Profiles are grouped by several rules, each asking for some fields to agree, one name perhaps with a typo. Whether a
 group is one person or a coincidence is learned without labels, in the manner of Fellegi and Sunter (1969): the
 frequencies of its values give the chance that strangers agree on them, and the excess of agreements over that chance
 gives the rule's rate of true duplicates. A rare name thus links where a common name or a placeholder does not.
@@ -33,10 +33,15 @@ _MAX_BIRTH_SECONDS = 10**10
 
 @dataclass(frozen=True)
 class Rule:
-    """Fields that must be equal, and at most one that must be equal once either side may lose a character."""
+    """What the profiles of a group have in common.
+
+    The `equal` fields agree, and so does `similar` once either side may lose a character. `uncontradicted` may be
+    missing but must not differ: namesakes at one address are often parent and child, and twins share a birth day.
+    """
 
     equal: tuple[str, ...]
     similar: str | None = None
+    uncontradicted: str = "birth_day"
 
     @property
     def fields(self) -> tuple[str, ...]:
@@ -53,6 +58,8 @@ RULES = (
     Rule(("first", "street"), similar="last"),
     Rule(("last", "street"), similar="first"),
     Rule(("first", "birth_day", "street")),
+    Rule(("first", "birth_day"), uncontradicted="last"),
+    Rule(("last", "birth_day"), uncontradicted="first"),
 )
 
 
@@ -63,10 +70,14 @@ def _comparable_fields() -> dict[str, Column]:
     return {name: null_if_empty(text) for name, text in texts.items()} | {"birth_day": F.floor(birth_seconds / DAY)}
 
 
+def _hashed(field: str) -> Column:
+    return F.when(F.col(field).isNotNull(), F.xxhash64(F.lit(field), field))
+
+
 def _with_frequencies(people: DataFrame) -> DataFrame:
     """Add for each field, as `others_<field>`, how many other profiles have the same value; null if none has."""
     fields = people.drop("profile_id").columns
-    hashes = F.array(*(F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name)) for name in fields))
+    hashes = F.array(*map(_hashed, fields))
     cells = where_present(people.select("profile_id", F.posexplode(hashes).alias("field", "value")), "value")
     shared = cells.groupBy("value").agg((count_rows() - 1).alias("others")).where(F.col("others") > 0)
     others = [
@@ -87,17 +98,17 @@ def _claims(people: DataFrame, n_profiles: int) -> DataFrame:
             F.lit(RULES.index(rule)).alias("rule"),
             F.when(has_fields, F.xxhash64(F.lit(rule.name), *rule.equal)).alias("block"),
             (F.col(rule.similar) if rule.similar else F.lit("")).alias("similar"),
+            _hashed(rule.uncontradicted).alias("witness"),
             (-F.expm1(-n_profiles * prod(shares))).alias("chance"),
         )
 
-    return where_present(people.select("profile_id", "birth_day", F.inline(F.array(*map(claim, RULES)))), "block")
+    return where_present(people.select("profile_id", F.inline(F.array(*map(claim, RULES)))), "block")
 
 
 def _agreements(claims: DataFrame) -> DataFrame:
     """`profile_id`, `rule`, the group's least member `anchor`, and its `chance`, for each group of two or more.
 
-    Only profiles that share their equal fields with another are tried for typos. A group with different birth days is
-    left out: such namesakes at one address are usually parent and child.
+    Only profiles that share their equal fields with another are tried for typos.
     """
     shared_blocks = claims.groupBy("block").count().where(F.col("count") > 1)
     length = F.length("similar")
@@ -115,9 +126,9 @@ def _agreements(claims: DataFrame) -> DataFrame:
             F.min("profile_id").alias("anchor"),
             F.max("chance").alias("chance"),
             (F.min("profile_id") < F.max("profile_id")).alias("several"),
-            F.min("birth_day").eqNullSafe(F.max("birth_day")).alias("one_age"),
+            F.min("witness").eqNullSafe(F.max("witness")).alias("uncontradicted"),
         )
-        .where(F.col("several") & F.col("one_age"))
+        .where(F.col("several") & F.col("uncontradicted"))
     )
     members = join_lookup(variants.select("profile_id", "rule", "group"), groups, ["group"], "inner")
     return members.groupBy("profile_id", "rule", "anchor").agg(F.min("chance").alias("chance"))

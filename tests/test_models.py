@@ -196,6 +196,8 @@ def test_linkage_finds_planted_duplicates_but_not_relatives_or_placeholders(spar
         lambda p: {"dob": None},
         lambda p: {"dob": p["dob"] * 1000, "street": word()},
         lambda p: {"last": word()},
+        lambda p: {"last": None, "street": word()},
+        lambda p: {"first": None, "street": word()},
     ]
     somebody_else = [
         lambda p: {"first": word()},
