@@ -78,6 +78,7 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_share: Fracti
     min_count = max(min_count, ceil(total * min_share))
 
     frequent = contents.groupBy("item").agg(count_rows().alias("n")).where(F.col("n") >= min_count)
+    # The codes may differ on a retry, so they are stored before anything uses them.
     codes = materialize(frequent.select("item", F.monotonically_increasing_id().alias("code")))
     coded = join_lookup(contents, codes, ["item"], "inner")
     baskets = coded.groupBy("basket").agg(F.collect_list("code").alias("items")).where(F.size("items") >= 2)

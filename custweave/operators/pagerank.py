@@ -23,6 +23,7 @@ _MOVES_PER_TASK = 50_000
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's weights and a numeric `id`. The ids may differ on a retry, so the rows must be stored before use."""
     ends = stack(
         edges.select(F.col("source").alias("node"), F.col("weight").alias("outgoing")),
         edges.select(F.col("target").alias("node"), F.col("weight").alias("incoming")),

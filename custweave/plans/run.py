@@ -2,7 +2,6 @@
 
 import json
 import logging
-import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -20,7 +19,7 @@ from custweave.plans.customer_profiles import CUSTOMER_PROFILES_SQL, customer_pr
 from custweave.plans.enrichment import JOIN_KEY_SQL, enrich_customers, publish_customers
 from custweave.plans.layout import OutputFolders
 from custweave.plans.site_counts import publish_site_counts, site_counts
-from custweave.sinks.folders import exists, is_complete, write_note
+from custweave.sinks.folders import exists, is_complete, require_plain_name, write_note
 from custweave.sources.tables import read_responses, read_staged, read_transactions, read_visits
 
 log = logging.getLogger(__name__)
@@ -126,9 +125,7 @@ def run_all(
     A failed job leaves its earlier folder as it was. With `continue_on_failure` the master job then joins that folder,
     and the report names it as stale. `RunFailedError` is raised whenever the final table was not published.
     """
-    run_id = run_id or uuid.uuid4().hex
-    if not re.fullmatch(r"[\w.-]+", run_id):
-        raise ValueError("a run id may hold only letters, digits, dots, dashes and underscores")
+    run_id = require_plain_name(run_id or uuid.uuid4().hex, "a run id")
     log.info("run %s: starting", run_id)
     source_jobs = [
         ("site_counts", folders.site_counts, lambda: publish_site_counts(sources.visits(), folders)),

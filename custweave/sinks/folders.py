@@ -1,10 +1,19 @@
 """Small file operations through Hadoop's file system API, so that they work on any URI that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def require_plain_name(name: str, description: str) -> str:
+    """Return a name that is to become part of a path, unless it could lead to another folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+        raise ValueError(f"{description} must be letters and digits, with dots, dashes or underscores in between")
+    return name
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop `FileSystem` and `Path` of a location."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

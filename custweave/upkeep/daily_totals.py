@@ -9,7 +9,7 @@ from custweave.functions.numbers import MONEY_SUM
 from custweave.functions.times import moment
 from custweave.operators.aggregates import stack
 from custweave.operators.sizing import task_count
-from custweave.sinks.folders import exists, is_complete, list_names, write_note
+from custweave.sinks.folders import exists, is_complete, list_names, require_plain_name, write_note
 from custweave.sinks.parquet import overwrite_parquet
 from custweave.sinks.scratch import scratch_path
 from custweave.sources.tables import read_transactions
@@ -44,6 +44,7 @@ class DailyTotals:
         The new rows of those days are first saved in a journal. A delivery that was stopped halfway is finished from
         there, without adding it to days that have it already, and one that was finished is ignored.
         """
+        require_plain_name(delivery, "the name of a delivery")
         entry = f"{self._journal}/{delivery}"
         if self._is_applied(delivery):
             return

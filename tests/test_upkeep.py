@@ -75,6 +75,12 @@ def test_a_restatement_that_stopped_halfway_is_not_added_twice(spark, tmp_path,
     assert_same_rows(totals.read(), [(MARCH, "ann", 2, money(2), True)])
 
 
+@pytest.mark.parametrize("name", ["", "..", "../days", "_hidden"])
+def test_the_name_of_a_delivery_cannot_lead_to_another_folder(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="name of a delivery"):
+        DailyTotals(spark, str(tmp_path)).add(frame(spark, [], TRANSACTIONS_SCHEMA), name)
+
+
 def test_merging_the_same_responses_again_changes_nothing(spark, tmp_path):
     stored = [profile(1, "kept1", 9, email="old"), profile(2, "tied1", 5, email="old"), profile(3, None)]
     body = document({"username": "kept1"}, {"username": "tied1"}, {"username": "new1", "email": "new"}, None)
