@@ -1,18 +1,24 @@
-"""The ready-made queries: every function `query_<name>(spark, tables)` of this package."""
+"""The ready-made queries on customer tables: every function `query_<name>(spark, tables)` of the packages below."""
 
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import custweave
+from custweave import analytics, models, plans, quality, sources, streaming, upkeep
 
 _PREFIX = "query_"
 
 
+def _modules() -> Iterator[ModuleType]:
+    for package in (analytics, models, plans, quality, sources, streaming, upkeep):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)
+
+
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """The queries by name, in alphabetical order."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(custweave.__path__, "custweave."))
-    members = (member for module in modules for member in vars(module).items())
+    members = (member for module in _modules() for member in vars(module).items())
     return dict(sorted((name.removeprefix(_PREFIX), query) for name, query in members if name.startswith(_PREFIX)))
