@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custweave.operators.sizing import shuffle_partitions
+from custweave.operators.sizing import rough_row_count, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.custweave.hotKeyRows"
 MIN_HOT_KEY_ROWS = 10_000
@@ -15,23 +15,38 @@ MAX_HOT_KEYS = 10_000
 # A key right at the threshold is cut into this many slices, and a larger one into proportionally more.
 SLICES_AT_THRESHOLD = 8
 _SAMPLED_ROWS_AT_THRESHOLD = 50
+# A key that is drawn less often may have been drawn by chance.
+_MIN_SAMPLED_ROWS = 10
 
 
-def hot_key_threshold(spark: SparkSession, table_rows: float = 0) -> float:
+def hot_key_threshold(spark: SparkSession, table_rows: float = 0, min_rows: int = MIN_HOT_KEY_ROWS) -> float:
     """The rows above which a key is hot: unless the session says otherwise, an average shuffle partition's worth."""
     configured = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
-    return int(configured) if configured else max(MIN_HOT_KEY_ROWS, table_rows / shuffle_partitions(spark))
+    return int(configured) if configured else max(min_rows, table_rows / shuffle_partitions(spark))
 
 
-def _count_slices(rows: DataFrame, keys: Sequence[str], weight: int) -> dict[int, int]:
+def sample_fraction(spark: SparkSession, table_rows: float, weight: int = 1, min_rows: int = MIN_HOT_KEY_ROWS) -> float:
+    """The share of rows to draw. The threshold grows with the table, so the size of the sample does not."""
+    return min(1.0, _SAMPLED_ROWS_AT_THRESHOLD * weight / hot_key_threshold(spark, table_rows, min_rows))
+
+
+def _estimate_rows(rows: DataFrame, keys: Sequence[str], fraction: float, above: float) -> tuple[float, dict]:
+    """Judging by a sample: the rows of the table, and those of each key hash that has more than `above`."""
+    drawn = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    frequent = drawn.where(F.col("count") > max(above * fraction, _MIN_SAMPLED_ROWS if fraction < 1 else 0))
+    estimates = {key: count / fraction for key, count in frequent.orderBy(F.desc("count")).head(MAX_HOT_KEYS + 1)}
+    return estimates.pop(None, _MIN_SAMPLED_ROWS / fraction), estimates
+
+
+def _count_slices(rows: DataFrame, keys: Sequence[str], weight: int, min_rows: int) -> dict[int, int]:
     """The number of slices for the hash of each hot key."""
     spark = rows.sparkSession
-    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD * weight / hot_key_threshold(spark))
-    sample = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    counts = sample.rollup("hash").agg((F.count(F.lit(1)) / fraction).alias("rows"))
-    frequent = counts.where(F.col("rows") * weight > hot_key_threshold(spark))
-    estimates = dict(frequent.orderBy(F.desc("rows")).head(MAX_HOT_KEYS + 1))
-    threshold = hot_key_threshold(spark, table_rows=estimates.pop(None, 0)) / weight
+    table_rows, fraction = rough_row_count(rows), 0.0
+    # One sample is enough, unless it shows the table to have far fewer rows than its size suggests.
+    while (needed := sample_fraction(spark, table_rows, weight, min_rows)) > 4 * fraction:
+        fraction = needed
+        table_rows, estimates = _estimate_rows(rows, keys, fraction, hot_key_threshold(spark, 0, min_rows) / weight)
+    threshold = hot_key_threshold(spark, table_rows, min_rows) / weight
     return {
         key: math.ceil(SLICES_AT_THRESHOLD * min(count / threshold, shuffle_partitions(spark)))
         for key, count in estimates.items()
@@ -47,10 +62,10 @@ class HotKeys:
     like any other, and no result depends on it.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: int = 1):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: int = 1, min_rows: int = MIN_HOT_KEY_ROWS):
         """`weight` is the work that one row causes, where that is more than a row's worth."""
         self._keys = list(keys)
-        self._slices = _count_slices(rows, keys, weight)
+        self._slices = _count_slices(rows, keys, weight, min_rows)
 
     def __bool__(self) -> bool:
         return bool(self._slices)

@@ -4,20 +4,21 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 relies on its partitioning. A join with an aggregate, or a chain of joins, does not qualify, so hot keys are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from custweave.operators.columns import where_present
-from custweave.operators.hot_keys import HotKeys
+from custweave.operators.hot_keys import MIN_HOT_KEY_ROWS, HotKeys
 from custweave.operators.nested import quoted
 from custweave.operators.sizing import fits_broadcast, shuffle_partitions
 
 # In a many-to-many join a row has many partners, so far fewer rows make a key hot.
 _PAIRING_WEIGHT = 100
 _PLAIN_TYPES = (NumericType, StringType)
+_MAX_LISTED_VALUES = 200
 
 
 def _one_slice(slices: str, rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -42,7 +43,12 @@ def require_same_key_types(keys: Sequence[str], *tables: DataFrame) -> None:
 
 
 def join_lookups(
-    base: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], how: str = "left", like: DataFrame | None = None
+    base: DataFrame,
+    lookups: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+    min_hot_rows: int = MIN_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join lookup tables, which have few rows per key, one after the other to a table that may have very many.
 
@@ -51,6 +57,7 @@ def join_lookups(
     slices, and only those keys' lookup rows are repeated per slice. The base is shuffled once for all lookups.
 
     Finding the hot keys evaluates the base's keys. Where that is costly, `like` is a cheaper table to find them in.
+    Keys with up to `min_hot_rows` rows are never sliced.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
@@ -58,7 +65,7 @@ def join_lookups(
     keys = list(keys)
     if all(map(fits_broadcast, lookups)):
         lookups = [F.broadcast(table) for table in lookups]
-    elif hot := HotKeys(base if like is None else like, keys):
+    elif hot := HotKeys(base if like is None else like, keys, min_rows=min_hot_rows):
         base = hot.with_slices(base, "_slice").withColumn("_slice", _one_slice("_slice", base, keys))
         lookups = [hot.with_slices(table, "_slice").withColumn("_slice", _every_slice("_slice")) for table in lookups]
         keys.append("_slice")
@@ -102,6 +109,18 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return kept.drop("_row", "_column", "_rows", "_columns", "_matched")
 
 
+def restriction_to(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows that have one of the non-null values of a one-column table in that column.
+
+    A few values become a filter, which reaches the Parquet scan. More are joined.
+    """
+    (name,), values = wanted.columns, wanted.dropna().distinct()
+    listed = [value for (value,) in values.head(_MAX_LISTED_VALUES + 1)]
+    if len(listed) <= _MAX_LISTED_VALUES:
+        return lambda rows: rows.where(F.col(name).isin(listed))
+    return lambda rows: join_lookup(rows, values, [name], "left_semi").select(*rows.columns)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`, where null equals null. Both sides have few rows per key."""
     taken = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))

@@ -23,6 +23,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def rough_row_count(rows: DataFrame) -> float:
+    """The order of magnitude of the rows that a plan reads, erring low; 0 where the size of its inputs is unknown.
+
+    Stored sizes are divided by the width of an uncompressed row. Estimates above the scans are not used, since the
+    optimizer multiplies them at every join.
+    """
+    leaves, count = rows._jdf.queryExecution().optimizedPlan().collectLeaves().iterator(), 0.0
+    while leaves.hasNext():
+        leaf = leaves.next()
+        size = int(leaf.stats().sizeInBytes())
+        if size < _sql_settings(rows.sparkSession).defaultSizeInBytes():
+            count += size / max(1, leaf.schema().defaultSize())
+    return count
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()

@@ -13,7 +13,7 @@ from custweave.operators import itemsets
 from custweave.operators.aggregates import count_by, sum_by
 from custweave.operators.columns import MissingColumnsError, preview, replace_column
 from custweave.operators.components import connected_components
-from custweave.operators.hot_keys import HotKeys
+from custweave.operators.hot_keys import HotKeys, sample_fraction
 from custweave.operators.joins import join_lookup, join_lookups, left_join_many
 from custweave.operators.near_matches import join_one_edit_apart
 from custweave.operators.nested import explode_array, flatten, parse_json
@@ -192,3 +192,14 @@ def test_frequent_itemsets_across_item_blocks(spark, as_if_large, monkeypatch):
         [(tuple(items), count, support) for items, count, support in found.collect()],
         [(items, count, count / 71) for items, count in counts.items() if count >= 7.1],
     )
+
+
+def test_the_sample_for_hot_keys_does_not_grow_with_the_table(spark):
+    sizes = {round(rows * sample_fraction(spark, rows, weight=100)) for rows in (10**6, 10**9, 10**12)}
+    assert sizes == {40_000}
+
+
+def test_a_hot_key_is_found_in_a_large_table_and_in_a_small_remainder_of_one(spark):
+    rows = spark.range(30_000_000).withColumn("k", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    for table in (rows, rows.where("id % 500 = 0")):
+        assert HotKeys(table, ["k"]).split(table.limit(30))[1].select("k").distinct().collect() == [(-1,)]
