@@ -3,24 +3,21 @@
 A filter is a table of its non-zero 64-bit words. A hash picks one word, and one bit in each quarter of it.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custweave.llm.steps import store_result
-from custweave.operators.sizing import fits_broadcast
 
 MAX_WORDS_SETTING = "spark.custweave.bloomFilterWords"
 _DEFAULT_MAX_WORDS = 1 << 21
 _BITS_PER_HASH = 4
-_HASHES_PER_WORD = 2
 
 
 def _word_count(hashes: int) -> int:
-    """A power of two, so that a filter can be folded onto a smaller one."""
-    return 1 << (hashes // _HASHES_PER_WORD).bit_length()
+    """More words than hashes, and a power of two, so that a filter can be folded onto a smaller one."""
+    return 1 << hashes.bit_length()
 
 
 def _word(hashed: Column, words: int) -> Column:
@@ -79,15 +76,3 @@ class BloomFilter:
         table, mask = self._table, _mask(hashed)
         found = (table["word"] == _word(hashed, self._words)) & (table["bits"].bitwiseAND(mask) == mask)
         return rows.join(F.broadcast(table), found, "left_semi"), rows.join(F.broadcast(table), found, "left_anti")
-
-
-def join_few(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An "inner" or "left" join of wide rows, such as texts, with a stored table that concerns only some of them.
-
-    The table is broadcast if it is within the session's limit. Otherwise only rows that pass its filter are shuffled.
-    """
-    if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    likely, others = BloomFilter.of_all(stored, F.xxhash64(*keys)).split(rows, F.xxhash64(*keys))
-    joined = likely.join(stored.hint("merge"), list(keys), how)
-    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from custweave.llm.bloom import BloomFilter
 from custweave.llm.corpus import read_documents, utf8
+from custweave.llm.joins import join_salted
 from custweave.llm.steps import store_result
 from custweave.operators.aggregates import count_rows
-from custweave.operators.joins import join_lookup
 
 
 def mark_exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def mark_exact_duplicates(documents: DataFrame) -> DataFrame:
     suspects, unique = BloomFilter.of_repeated(digests, hashed).split(digests, hashed)
     groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), count_rows().alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-    marked = join_lookup(suspects, groups, ["text_sha256"], "inner").unionByName(alone)
+    marked = join_salted(suspects, groups, ["text_sha256"], "inner").unionByName(alone)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return marked.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 

@@ -1,7 +1,7 @@
 """The main text of web pages, by differencing each page against the pages with the nearest URLs.
 
-Pages with neighbouring paths on one host tend to come from one template. Each page is paired with the two paths before
-and the two after its own, its text lines are aligned with each partner's by longest common subsequence, and the lines
+Pages with neighbouring paths on one host tend to come from one template. Each page is paired with the four paths that
+sort nearest to its own, its text lines are aligned with each partner's by longest common subsequence, and the lines
 that at least half of the partners share are deleted. Three rules keep that from doing too little or too much:
 
 - Adverts, comments and many menus differ from page to page, and some hosts have one page. So lines that the markup
@@ -18,21 +18,20 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from custweave.llm.alignment import common_subsequence
 from custweave.llm.arrays import text_chunks, text_slices
-from custweave.llm.bloom import join_few
 from custweave.llm.corpus import read_pages, utf8
 from custweave.llm.html_lines import Line, Region, text_lines
+from custweave.llm.joins import join_few, join_salted
 from custweave.llm.steps import Steps, store_result
 from custweave.llm.urls import url_parts
-from custweave.operators.joins import join_lookup
 from custweave.operators.sizing import spread
 
-PARTNERS_PER_SIDE = 2
+PARTNERS = 4
 _CHUNK_BYTES = 4 << 20
 _OUTLINES = "page long, host string, path string, lines array<long>, content array<int>, declared boolean"
 
@@ -70,7 +69,7 @@ def template_lines(lines: list[int], content: list[int], declared: bool, partner
     aligned = (_aligned_lines(lines, partner) for partner in partners)
     samples = [shared for shared in aligned if not shared.issuperset(content)]
     votes = Counter(number for shared in samples for number in shared)
-    needed = 2 * PARTNERS_PER_SIDE if declared else max(1, len(samples) / 2)
+    needed = PARTNERS if declared else max(1, len(samples) / 2)
     deleted = [number for number in content if votes[number] >= needed]
     return deleted if len(deleted) < len(content) else []
 
@@ -91,17 +90,17 @@ def _partners(steps: Steps, outlines: DataFrame) -> DataFrame:
     paths = outlines.groupBy("host", "path").agg(F.min_by("lines", "page").alias("lines"))
     blocks = steps.store(paths.repartitionByRange("host", "path").withColumn("block", F.spark_partition_id()))
     in_block, in_host = Window.partitionBy("host", "block").orderBy("path"), Window.partitionBy("host").orderBy("path")
-    distances = [sign * step for step in range(1, PARTNERS_PER_SIDE + 1) for sign in (1, -1)]
 
-    def with_partners(rows: DataFrame, order) -> DataFrame:
-        return rows.withColumn("partners", F.array(*(F.lag("lines", distance).over(order) for distance in distances)))
+    def with_partners(rows: DataFrame, order: WindowSpec, reach: int) -> DataFrame:
+        nearest_first = (F.lag("lines", sign * step).over(order) for step in range(1, reach + 1) for sign in (1, -1))
+        return rows.withColumn("partners", F.slice(F.array_compact(F.array(*nearest_first)), 1, PARTNERS))
 
     before = F.row_number().over(in_block) - 1
     after = F.count("path").over(Window.partitionBy("host", "block")) - before - 1
-    inner = with_partners(blocks, in_block).withColumn("depth", F.least(before, after))
-    edges = with_partners(inner.where(F.col("depth") < 2 * PARTNERS_PER_SIDE), in_host)
-    complete = inner.where(F.col("depth") >= PARTNERS_PER_SIDE).unionByName(edges.where(F.col("depth") < PARTNERS_PER_SIDE))
-    return complete.select("host", "path", F.array_compact("partners").alias("partners"))
+    inner = with_partners(blocks, in_block, PARTNERS // 2).withColumn("depth", F.least(before, after))
+    edges = with_partners(inner.where(F.col("depth") <= PARTNERS), in_host, PARTNERS)
+    at_edge = F.col("depth") < PARTNERS // 2
+    return inner.where(~at_edge).unionByName(edges.where(at_edge)).select("host", "path", "partners")
 
 
 def _render(html: pa.Array, deleted: pa.Array) -> pa.Array:
@@ -126,7 +125,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     with Steps() as steps:
         outlines = keyed.select("page", host.alias("host"), path.alias("path"), "text").mapInArrow(_outline, _OUTLINES)
         outlines = steps.store(outlines.where((F.col("host") != "") & (F.size("lines") > 0)))
-        paired = join_lookup(outlines, _partners(steps, outlines), ["host", "path"], "inner")
+        paired = join_salted(outlines, _partners(steps, outlines), ["host", "path"], "inner")
         differences = paired.mapInArrow(_difference, "page long, deleted array<int>")
         deleted = store_result(differences.where(F.size("deleted") > 0).distinct())
     return join_few(keyed, deleted, ["page"], "left").select(

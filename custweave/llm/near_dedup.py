@@ -30,14 +30,14 @@ from pyspark.sql import functions as F
 
 from custweave.llm.alignment import aligns
 from custweave.llm.arrays import batch_slices, changes, mix, odd_multipliers, owners
-from custweave.llm.bloom import BloomFilter, join_few
+from custweave.llm.bloom import BloomFilter
 from custweave.llm.collisions import Columns, repeated_records
 from custweave.llm.corpus import read_documents, utf8
+from custweave.llm.joins import join_few, join_salted
 from custweave.llm.steps import Steps, store_result
 from custweave.llm.words import Words
 from custweave.operators.aggregates import count_rows
 from custweave.operators.components import connected_components
-from custweave.operators.joins import join_lookup
 from custweave.operators.sizing import spread
 
 # Keeps a similarity that is exactly at the threshold from being rounded below it.
@@ -127,8 +127,8 @@ def _align_pairs(batches: Iterator[pa.RecordBatch], settings: OrderMinHash) -> I
 
 def _links(pairs: DataFrame, texts: DataFrame, settings: OrderMinHash) -> DataFrame:
     """The stored pairs `a`, `b` that are similar enough."""
-    with_a = join_lookup(pairs, texts.toDF("a", "text_a"), ["a"], "inner")
-    with_both = join_lookup(with_a, texts.toDF("b", "text_b"), ["b"], "inner", like=pairs)
+    with_a = join_salted(pairs, texts.toDF("a", "text_a"), ["a"], "inner")
+    with_both = join_salted(with_a, texts.toDF("b", "text_b"), ["b"], "inner", like=pairs)
     return with_both.mapInArrow(partial(_align_pairs, settings=settings), "a long, b long")
 
 
@@ -143,13 +143,13 @@ def _buckets(steps: Steps, texts: DataFrame, settings: OrderMinHash) -> DataFram
     sizes = members.groupBy("key").agg(count_rows().alias("members")).where(F.col("members") > 1)
     # The text that others were derived from shares the most and the fullest buckets.
     centrality = F.sum("members").over(Window.partitionBy("node"))
-    rated = steps.store(join_lookup(members, sizes, ["key"], "inner").withColumn("centrality", centrality))
+    rated = steps.store(join_salted(members, sizes, ["key"], "inner").withColumn("centrality", centrality))
     pivots = rated.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
-    return join_lookup(rated, pivots, ["key"])
+    return join_salted(rated, pivots, ["key"])
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = join_lookup(rows, components.select("node", "component"), ["node"])
+    labelled = join_salted(rows, components.select("node", "component"), ["node"])
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -157,7 +157,7 @@ def _unsettled_nodes(steps: Steps, buckets: DataFrame, components: DataFrame) ->
     """`node` and `component` of the members of buckets in which nodes of different classes are not yet aligned."""
     members = steps.store(_with_components(buckets.where(F.col("members") > 2).select("key", "node"), components))
     mixed = members.groupBy("key").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return steps.store(join_lookup(members, mixed, ["key"], "left_semi").select("node", "component").distinct())
+    return steps.store(join_salted(members, mixed, ["key"], "left_semi").select("node", "component").distinct())
 
 
 def _remaining_pairs(steps: Steps, nodes: DataFrame, texts: DataFrame, settings: OrderMinHash) -> DataFrame:
@@ -165,7 +165,7 @@ def _remaining_pairs(steps: Steps, nodes: DataFrame, texts: DataFrame, settings:
     shingles = partial(_shingle_records, settings=settings)
     own_texts = join_few(texts, nodes.select("node"), ["node"], "inner")
     shared = steps.store(repeated_records(own_texts, shingles, "key long, node long, size int"))
-    counted = join_lookup(shared, shared.groupBy("key").agg(count_rows().alias("holders")), ["key"], "inner")
+    counted = join_salted(shared, shared.groupBy("key").agg(count_rows().alias("holders")), ["key"], "inner")
     # If a shingle is the rarest that two texts share, only it and the commoner ones can match. That bounds how long the
     # other text may be, and the similarity bounds how short.
     matchable = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "key"))
@@ -183,8 +183,8 @@ def _remaining_pairs(steps: Steps, nodes: DataFrame, texts: DataFrame, settings:
         F.max("widest").alias("widest"),
     )
     hopeful = (F.col("reach") >= F.col("shortest")) & (F.col("size") <= F.col("widest"))
-    asking = join_lookup(entries, by_key, ["key"], "inner").where(hopeful & (F.col("component") != F.col("largest")))
-    met = join_lookup(entries, asking.select("key", F.struct(*entries.columns).alias("asker")), ["key"], "inner")
+    asking = join_salted(entries, by_key, ["key"], "inner").where(hopeful & (F.col("component") != F.col("largest")))
+    met = join_salted(entries, asking.select("key", F.struct(*entries.columns).alias("asker")), ["key"], "inner")
     in_reach = (F.col("size") <= F.col("asker.reach")) & (F.col("asker.size") <= F.col("reach"))
     return _distinct_pairs(met.where(in_reach & (F.col("component") != F.col("asker.component"))), "node", "asker.node")
 
@@ -222,7 +222,7 @@ def classify_near_duplicates(documents: DataFrame, settings: OrderMinHash = Orde
     members = store_result(_with_components(nodes, _find_components(documents, settings)).select("component", "doc_id"))
     classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"), count_rows().alias("class_size"))
     kept = F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
-    return join_lookup(members, classes, ["component"]).select("doc_id", "class_id", "class_size", kept)
+    return join_salted(members, classes, ["component"]).select("doc_id", "class_id", "class_size", kept)
 
 
 def drop_near_duplicates(documents: DataFrame, settings: OrderMinHash = OrderMinHash()) -> DataFrame:

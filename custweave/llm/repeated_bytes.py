@@ -41,12 +41,11 @@ from custweave.llm.arrays import (
     text_chunks,
     true_runs,
 )
-from custweave.llm.bloom import join_few
 from custweave.llm.collisions import Columns, repeated_records
 from custweave.llm.corpus import DOCUMENT_KEY, keyed_texts, read_documents, without_spans
+from custweave.llm.joins import join_few, join_salted
 from custweave.llm.run_index import RunIndex
 from custweave.llm.steps import Steps, store_result
-from custweave.operators.joins import join_lookup
 from custweave.operators.sizing import shuffle_partitions
 
 WINDOW_BYTES = 100
@@ -129,8 +128,8 @@ def _split_crowded(steps: Steps, segments: DataFrame, length: int, limit: int) -
         crowded = steps.store(segments.groupBy("key").count().where(F.col("count") > limit).select("key"))
         if crowded.isEmpty():
             break
-        settled.append(join_lookup(segments, crowded, ["key"], "left_anti"))
-        to_split = join_lookup(segments, crowded, ["key"], "left_semi")
+        settled.append(join_salted(segments, crowded, ["key"], "left_anti"))
+        to_split = join_salted(segments, crowded, ["key"], "left_semi")
         dealt = to_split.repartition(shuffle_partitions(segments.sparkSession), *DOCUMENT_KEY, "start")
         finer = dealt.mapInArrow(partial(_cut_segments, length=length, anchor=anchor), _SEGMENTS)
         segments = steps.store(_earliest_copies(finer))

@@ -35,14 +35,13 @@ from custweave.llm.arrays import (
     text_chunks,
     true_runs,
 )
-from custweave.llm.bloom import join_few
 from custweave.llm.collisions import Columns, repeated_records
 from custweave.llm.compact_windows import PassageMatching, compact_windows, matched_words
 from custweave.llm.corpus import DOCUMENT_KEY, NO_ID, keyed_texts, read_documents, without_spans
+from custweave.llm.joins import join_few, join_salted
 from custweave.llm.steps import Steps, store_result
 from custweave.llm.words import Words
 from custweave.operators.aggregates import count_rows
-from custweave.operators.joins import join_lookup
 
 _CHUNK_BYTES = 1 << 20
 _WORDS_AT_ONCE = 200_000
@@ -194,7 +193,7 @@ def _verify(steps: Steps, texts: DataFrame, comparisons: DataFrame, matching: Pa
         stretches = comparisons.select(_STRETCH).union(comparisons.select(_SOURCE_STRETCH))
         excerpts = inner.store(_excerpts(inner, texts, stretches))
         sources = excerpts.select(*_STRETCH, "text").toDF(*_SOURCE_STRETCH, "source_text")
-        both = join_lookup(comparisons.join(excerpts, _STRETCH), sources, _SOURCE_STRETCH, "inner", like=comparisons)
+        both = join_salted(comparisons.join(excerpts, _STRETCH), sources, _SOURCE_STRETCH, "inner", like=comparisons)
         return steps.store(both.mapInArrow(partial(_compare, matching=matching), _FOUND))
 
 
@@ -206,13 +205,13 @@ def _search_later_holders(
     steps: Steps, texts: DataFrame, windows: DataFrame, still_whole: DataFrame, found: DataFrame, matching: PassageMatching
 ) -> DataFrame:
     """`found`, and the spans that the windows `still_whole` share with any other holder of their signatures."""
-    holders = join_lookup(windows, still_whole.select("key").distinct(), ["key"], "left_semi")
+    holders = join_salted(windows, still_whole.select("key").distinct(), ["key"], "left_semi")
     reach = holders.select(*DOCUMENT_KEY, F.col("first").alias("start"), (F.col("last") + matching.words).alias("end"))
     excerpts = steps.store(_excerpts(steps, texts, _merge_spans(reach.distinct())))
     records = partial(_shingle_records, matching=matching)
     tokens = steps.store(repeated_records(excerpts, records, "key long, doc long, variant int, centre int"))
     counts = tokens.groupBy("key").agg(count_rows().alias("holders"), F.min("doc").alias("earliest"))
-    asking = join_lookup(tokens.join(still_whole, DOCUMENT_KEY, "left_semi"), counts, ["key"], "inner", like=tokens)
+    asking = join_salted(tokens.join(still_whole, DOCUMENT_KEY, "left_semi"), counts, ["key"], "inner", like=tokens)
     passages = {"first": F.greatest(F.col("centre") - matching.tokens + 1, F.lit(0)), "last": F.col("centre")}
     seen = steps.store(asking.where(F.col("earliest") < F.col("doc")).drop("earliest").withColumns(passages))
 
@@ -223,9 +222,9 @@ def _search_later_holders(
         if probes.isEmpty():
             return found
         turn = F.row_number().over(Window.partitionBy("key").orderBy(*DOCUMENT_KEY, "centre"))
-        asked = join_lookup(tokens, probes.select("key").distinct(), ["key"], "left_semi").withColumn("turn", turn)
+        asked = join_salted(tokens, probes.select("key").distinct(), ["key"], "left_semi").withColumn("turn", turn)
         next_holders = _as_source(asked.where((F.col("turn") <= partners) & (F.col("turn") > tried)))
-        seeds = join_lookup(probes, next_holders, ["key"], "inner").where(F.col("source_doc") < F.col("doc"))
+        seeds = join_salted(probes, next_holders, ["key"], "inner").where(F.col("source_doc") < F.col("doc"))
         comparisons = steps.store(_comparisons(seeds, matching))
         if comparisons.isEmpty():
             return found
@@ -237,7 +236,7 @@ def _find_spans(texts: DataFrame, matching: PassageMatching) -> DataFrame:
     with Steps() as steps:
         windows = steps.store(repeated_records(texts, partial(_window_records, matching=matching), _WINDOWS))
         earliest = windows.groupBy("key").agg(F.min(F.struct(*DOCUMENT_KEY, "centre")).alias("place"))
-        pointed = join_lookup(windows, _as_source(earliest.select("key", "place.*")), ["key"], "inner")
+        pointed = join_salted(windows, _as_source(earliest.select("key", "place.*")), ["key"], "inner")
         nothing = texts.sparkSession.createDataFrame([], _FOUND).limit(0)
         later = pointed.where(F.col("source_doc") < F.col("doc"))
         candidates = steps.store(_join_intervals(later, matching.agreeing, matching, nothing))

@@ -19,9 +19,9 @@ repeated responses count once. Null headers are no headers. Other columns are ig
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custweave.llm.joins import join_salted
 from custweave.llm.steps import store_result
 from custweave.llm.urls import canonical_url
-from custweave.operators.joins import join_lookup
 
 # Headers that concern one connection and are never stored.
 _HOP_BY_HOP = [
@@ -115,11 +115,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     updates = F.when(F.col("is_revisit"), _without(F.col("headers"), F.lit(_OF_STORED_BYTES))).alias("updates")
     index = store_result(captures.select("url", "captured_at", "is_revisit", "record_id", "validators", updates))
-    dated = store_result(join_lookup(index.where("is_revisit"), _latest_earlier_responses(index), ["url", "captured_at"]))
+    dated = store_result(join_salted(index.where("is_revisit"), _latest_earlier_responses(index), ["url", "captured_at"]))
 
     response = F.struct("record_id", "validators", "status", "headers", "payload")
     originals = captures.where(~F.col("is_revisit")).groupBy("url", F.col("captured_at").alias("original_at"))
-    joined = join_lookup(dated, originals.agg(F.max(response).alias("original")), ["url", "original_at"])
+    joined = join_salted(dated, originals.agg(F.max(response).alias("original")), ["url", "original_at"])
     agree = _validators_agree(F.col("validators"), F.col("original.validators"))
     outcome = (
         F.when(F.col("url").isNull() | F.col("captured_at").isNull(), "malformed")
