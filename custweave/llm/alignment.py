@@ -26,7 +26,7 @@ def _advance(state: int, rows: Symbols, columns: Symbols) -> int:
 
 
 def _banded_length(left: Symbols, right: Symbols, behind: int, ahead: int) -> int:
-    """A common subsequence's length: at least that of any that pairs `left[i]` within `right[i - behind : i + ahead + 1]`."""
+    """The length of a common subsequence that is no shorter than any within `behind` and `ahead` of the diagonal."""
     rows_at_once = max(behind + ahead, 4 * _NARROW_BAND)
     passed = state = low = high = 0
     for row in range(0, len(left), rows_at_once):

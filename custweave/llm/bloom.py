@@ -37,8 +37,8 @@ def _masks_by_word(rows: DataFrame, hashed: Column, words: int):
 class BloomFilter:
     """A set of 64-bit hashes that may claim a hash that it lacks, but never denies one that it has.
 
-    It is broadcast, so it is folded until it has at most `spark.custweave.bloomFilterWords` rows (2,097,152 unless set).
-    Folding only lets more rows through.
+    It is broadcast, so it is folded until it has at most `spark.custweave.bloomFilterWords` rows (2,097,152 unless
+    set). Folding only lets more rows through.
     """
 
     def __init__(self, table: DataFrame, words: int):

@@ -42,7 +42,8 @@ _SHARD_BYTES = 3 << 20
 _ITEM_BLOCK_BYTES = 2 << 20
 _BYTES_PER_ITEM = 16
 _UNKNOWN_WORD = -1
-_FINDINGS = "n_words long, n_hit long, matches array<struct<item_id string, item_word long, doc_word long, length long>>"
+_MATCH = "struct<item_id string, item_word long, doc_word long, length long>"
+_FINDINGS = f"n_words long, n_hit long, matches array<{_MATCH}>"
 
 
 class _Shard:
@@ -153,7 +154,10 @@ def _findings(benchmark: DataFrame, window: int, max_broadcast_bytes: int) -> Co
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """For every document: `doc_id`, `n_words`, `n_hit` (its words inside any match) and `matches`.
 
@@ -165,7 +169,10 @@ def find_contamination(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows, with all their columns, in whose text no benchmark item has a match."""
     return spread(documents, "doc_id").where(_findings(benchmark, window, max_broadcast_bytes)["n_hit"] == 0)

@@ -37,8 +37,8 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words of a class, id or role that mark furniture.
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup promo
-    related share sharing sidebar social sponsor sponsored subscribe""".split()
+    contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup
+    promo related share sharing sidebar social sponsor sponsored subscribe""".split()
 )
 # A class that begins with one of these describes a state or a topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
@@ -129,7 +129,7 @@ class _Reader:
 
 
 def text_lines(html: str) -> list[Line]:
-    """The blocks that have text, in page order, with character references decoded and white space made single spaces."""
+    """The blocks that have text, in page order, with character references decoded and white space collapsed."""
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:

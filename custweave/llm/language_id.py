@@ -7,7 +7,7 @@ A document's language is the one with the largest expected share of its words, a
 Labels come per document, so the code-switched training text is made by splicing stretches of labelled documents.
 
 A word is a run of ASCII letters and non-ASCII characters with at least one letter. A text without words, null included,
-is `und` with score 0; so is every text if there was nothing to learn from. Tied languages give the alphabetically first.
+is `und` with score 0; so is every text if there was nothing to learn from. Of tied languages, the first by name wins.
 """
 
 import string
@@ -195,7 +195,9 @@ def _fit(sample: pa.Table) -> LanguageModel:
     return model
 
 
-def train_language_model(labelled: DataFrame, texts_per_language: int = 1000, excerpt_chars: int = 400) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, texts_per_language: int = 1000, excerpt_chars: int = 400
+) -> LanguageModel:
     """Fit the field to the `text` and non-null `lang` of a bounded sample of the rows.
 
     The sample has at most `texts_per_language` distinct texts of each language, and of each text `excerpt_chars`

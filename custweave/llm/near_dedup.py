@@ -139,7 +139,8 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 def _buckets(steps: Steps, texts: DataFrame, settings: OrderMinHash) -> DataFrame:
     """`key`, `node`, the number of `members` and the central one as `pivot`, for the buckets with several nodes."""
-    members = steps.store(repeated_records(texts, partial(_sketch_records, settings=settings), "key long, node long").distinct())
+    sketches = repeated_records(texts, partial(_sketch_records, settings=settings), "key long, node long")
+    members = steps.store(sketches.select("key", "node").distinct())
     sizes = members.groupBy("key").agg(count_rows().alias("members")).where(F.col("members") > 1)
     # The text that others were derived from shares the most and the fullest buckets.
     centrality = F.sum("members").over(Window.partitionBy("node"))
@@ -216,7 +217,7 @@ def _find_components(documents: DataFrame, settings: OrderMinHash) -> DataFrame:
 def classify_near_duplicates(documents: DataFrame, settings: OrderMinHash = OrderMinHash()) -> DataFrame:
     """For every row: `doc_id`, `class_id` (its class's least `doc_id`), `class_size` in rows, and `kept`.
 
-    `kept` marks the rows that bear the class id, which is null only if all the class's ids are. Other columns are ignored.
+    `kept` marks the rows that bear the class id, which is null only if all ids are. Other columns are ignored.
     """
     nodes = store_result(documents.select("doc_id", _node().alias("node")))
     members = store_result(_with_components(nodes, _find_components(documents, settings)).select("component", "doc_id"))

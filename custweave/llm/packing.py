@@ -135,11 +135,13 @@ def _cut(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: in
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
-    """Encode every text, append `end_id`, and cut only the documents that exceed the capacity, into full pieces and a rest.
+    """Encode every text, append `end_id`, and cut the documents that exceed the capacity into full pieces and a rest.
 
-    Per piece: `doc_id`, `piece` (from 0), `start` (its document's ids before it), `length`, `ids` (little-endian unsigned
-    16-bit integers, or 32-bit ones for a larger vocabulary) and `ids_crc32`, their checksum as 32-bit integers. A null or
-    empty text is the end id alone. Every row is a document, also if its id is null or repeated; other columns are ignored.
+    Per piece: `doc_id`, `piece` (from 0), `start` (its document's ids before it), `length`, `ids` (little-endian
+    unsigned 16-bit integers, or 32-bit ones for a larger vocabulary) and `ids_crc32`, their checksum as 32-bit ones.
+
+    A null or empty text is the end id alone. Every row is a document, also if its id is null or repeated. Other columns
+    are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
@@ -182,7 +184,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per sequence of `pack_pieces`: `sequence_id`, `n_tokens`, its pieces' `doc_ids` and `offsets`, and all its `ids`."""
+    """Per sequence of `pack_pieces`: `sequence_id`, `n_tokens`, its pieces' `doc_ids` and `offsets`, and its `ids`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     return sequences.select(

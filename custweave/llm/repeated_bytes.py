@@ -94,8 +94,10 @@ def _anchors(chunk: pa.RecordBatch, length: int, anchor: int) -> Columns:
     return {"key": key, "start": start, "end": end, **{name: chunk[name].to_numpy()[row] for name in DOCUMENT_KEY}}
 
 
-def _cut_segments(batches: Iterator[pa.RecordBatch], length: int, anchor: int | None = None) -> Iterator[pa.RecordBatch]:
-    """Cut texts, which begin at `start` in their documents, by their listed `anchors` or by new ones of a given size."""
+def _cut_segments(
+    batches: Iterator[pa.RecordBatch], length: int, anchor: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut texts, which begin at `start` in their documents, by their `anchors` or by new ones of a given size."""
     for chunk in text_chunks(batches, _CHUNK_BYTES if anchor is None else _CHUNK_BYTES // 16):
         data, offsets = flat_bytes(chunk["text"])
         if anchor is None:

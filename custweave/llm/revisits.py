@@ -115,7 +115,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     updates = F.when(F.col("is_revisit"), _without(F.col("headers"), F.lit(_OF_STORED_BYTES))).alias("updates")
     index = store_result(captures.select("url", "captured_at", "is_revisit", "record_id", "validators", updates))
-    dated = store_result(join_salted(index.where("is_revisit"), _latest_earlier_responses(index), ["url", "captured_at"]))
+    as_of = _latest_earlier_responses(index)
+    dated = store_result(join_salted(index.where("is_revisit"), as_of, ["url", "captured_at"]))
 
     response = F.struct("record_id", "validators", "status", "headers", "payload")
     originals = captures.where(~F.col("is_revisit")).groupBy("url", F.col("captured_at").alias("original_at"))

@@ -99,8 +99,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     by_size = min(math.ceil(estimated_bytes(documents) / _INPUT_BYTES_PER_SHARD), shuffle_partitions(spark))
     ranges = keyed_texts(documents).repartitionByRange(max(by_size, task_count(documents)), *DOCUMENT_KEY)
     ordered = ranges.sortWithinPartitions(*DOCUMENT_KEY).select("doc", "text")
-    # One row per task.
-    shards = ordered.mapInArrow(lambda batches: _write_shard(batches, uri, vocabulary), _SHARDS).toArrow().sort_by("shard")
+    one_row_per_task = ordered.mapInArrow(lambda batches: _write_shard(batches, uri, vocabulary), _SHARDS)
+    shards = one_row_per_task.toArrow().sort_by("shard")
     for base, size in (("doc_base", "n_docs"), ("token_base", "n_tokens")):
         shards = shards.append_column(base, pa.array(offsets_of(shards[size].to_numpy())[:-1]))
     manifest = spark.createDataFrame(shards).coalesce(1)

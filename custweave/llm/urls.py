@@ -37,8 +37,8 @@ def _normal_escapes(text: Column) -> Column:
 
 def _without_dot_segments(path: Column) -> Column:
     def step(so_far: Column, segment: Column) -> Column:
-        parent = F.regexp_replace(so_far, "/[^/]*$", "")
-        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(F.concat(so_far, F.lit("/"), segment))
+        parent, child = F.regexp_replace(so_far, "/[^/]*$", ""), F.concat(so_far, F.lit("/"), segment)
+        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(child)
 
     closed = F.regexp_replace(path, r"(/\.\.?)$", "$1/")
     return F.aggregate(F.split(F.regexp_replace(closed, "^/", ""), "/"), F.lit(""), step)
@@ -54,7 +54,8 @@ def url_parts(url: Column) -> UrlParts:
     scheme, needless_end = F.lower(scheme), F.lit(r"\.?:?$")
     for name, port in _DEFAULT_PORTS.items():
         needless_end = F.when(scheme == name, rf"\.?(:({port})?)?$").otherwise(needless_end)
-    parameters = F.filter(F.split(_normal_escapes(query), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
+    pairs = F.split(_normal_escapes(query), "&")
+    parameters = F.filter(pairs, lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
     query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), "^(?=.)", "?")
     path = F.concat(_without_dot_segments(_normal_escapes(path)), query)
     return UrlParts(scheme, F.regexp_replace(F.lower(host), needless_end, ""), path)

@@ -1,8 +1,8 @@
 """Web archive files (WARC, ISO 28500) as a table of records.
 
-Per record: `record_id`, `record_type`, `target_uri`, `captured_at` (in UTC), `profile`, `payload_digest`, `partial`, and
-from its HTTP response, if it holds one, `status`, `headers` and `payload`. Otherwise the payload is the whole block.
-Payloads are as they were transferred. Fields that are missing or unreadable are null.
+Per record: `record_id`, `record_type`, `target_uri`, `captured_at` (in UTC), `profile`, `payload_digest`, `partial`,
+and from its HTTP response, if it holds one, `status`, `headers` and `payload`. Otherwise the payload is the whole
+block. Payloads are as they were transferred. Fields that are missing or unreadable are null.
 
 `partial` marks a record that the crawler truncated or split, or that its file breaks off in. Bytes that are no record
 are passed over, up to the next line that begins one, and leave a row of the type `unreadable`. A null or empty file has
@@ -75,7 +75,8 @@ def _parse_record(stream: BinaryIO) -> dict:
     lines = []
     while (line := stream.readline()).strip():
         lines.append(line)
-    fields = {name.lower(): value for name, value in _parse_headers(b"".join(lines).decode(errors="replace").split("\n"))}
+    headers = _parse_headers(b"".join(lines).decode(errors="replace").split("\n"))
+    fields = {name.lower(): value for name, value in headers}
     if not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
         return _UNREADABLE
     block = _read_block(stream, int(length))
@@ -112,7 +113,8 @@ def _records(files: DataFrame, open_file: Callable[[pa.Scalar], BinaryIO]) -> Da
                         held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    return files.mapInArrow(parse_files, _RECORDS).withColumn("captured_at", F.col("captured_at").try_cast("timestamp_ntz"))
+    records = files.mapInArrow(parse_files, _RECORDS)
+    return records.withColumn("captured_at", F.col("captured_at").try_cast("timestamp_ntz"))
 
 
 def parse_warc(files: DataFrame, column: str = "content") -> DataFrame:
@@ -126,5 +128,5 @@ def _open_uri(uri: pa.Scalar) -> BinaryIO:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the archives, plain or gzipped, in a folder. Tasks stream the files and hold few records at once."""
+    """The records of the archives, plain or gzipped, in a folder. Tasks stream the files, whatever their size."""
     return _records(spark.read.format("binaryFile").load(path).select("_metadata.file_path"), _open_uri)

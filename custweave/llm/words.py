@@ -53,7 +53,7 @@ class Words:
         return hashes
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of every `size` consecutive words of a text, and their offsets. Fewer words, if any, are one shingle."""
+        """Hashes of every `size` consecutive words, and their offsets. A shorter text with words is one shingle."""
         padded_offsets = offsets_of(self.counts + size - 1)
         padded = np.zeros(padded_offsets[-1] + size, np.uint64)
         padded[expand_ranges(padded_offsets[:-1], self.counts)] = self.hashes()

@@ -57,7 +57,8 @@ def test_odd_rows_and_items_whether_or_not_the_items_are_broadcast(spark, max_br
         *((n, " ".join(pick.choices("ab", k=90))) for n in range(10, 40)),
         *odd_documents(),
     ]
-    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS), 10, max_broadcast_bytes).collect()
+    benchmark = documents(spark, items, ITEMS)
+    found = find_contamination(documents(spark, rows), benchmark, 10, max_broadcast_bytes).collect()
     listed = [(*row[:3], ",".join(sorted({match.item_id for match in row.matches} - {None}))) for row in found]
     assert_same_rows(listed, brute_force(rows, items))
     assert {tuple(match) for row in found if row.doc_id == 1 for match in row.matches} == {("1", 3, 5, 22)}

@@ -6,13 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from custweave.llm.bloom import MAX_WORDS_SETTING, BloomFilter
-from custweave.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_exact_duplicates, mark_exact_duplicates, query_exact_dedup
+from custweave.llm.exact_dedup import (
+    EXACT_DUPLICATES_SQL,
+    drop_exact_duplicates,
+    mark_exact_duplicates,
+    query_exact_dedup,
+)
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpora import documents, odd_documents
 from tests.rows import arrow_table
 
 pick = random.Random(1)
-TEXTS = ["hot"] * 150 + ["Hot", "hot ", "pair", "pair", *["triple"] * 3] + [str(pick.randrange(900)) for _ in range(300)]
+TEXTS = ["hot"] * 150 + ["Hot", "hot ", "pair", "pair", *["triple"] * 3]
+TEXTS += [str(pick.randrange(900)) for _ in range(300)]
 ROWS = [*enumerate(TEXTS), *odd_documents()]
 
 

@@ -55,9 +55,9 @@ def assert_packs(placed: list, rows: list[tuple], capacity: int) -> None:
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 12), max_size=10))
 def test_planning_on_counts_equals_packing_one_by_one(counts):
     places = [
-        (step.first_sequence + turn // step.per_sequence, step.first_offset + turn % step.per_sequence * step.length, step.length)
-        for step in plan_packing(counts, 30)
-        for turn in range(step.end_rank - step.first_rank)
+        (first_sequence + turn // per_sequence, first_offset + turn % per_sequence * length, length)
+        for length, first_rank, end_rank, first_sequence, per_sequence, first_offset in plan_packing(counts, 30)
+        for turn in range(end_rank - first_rank)
     ]
     assert Counter(length for *_, length in places) == counts
     assert gapless_fills(places) == pack_one_by_one(list(Counter(counts).elements()), 30)

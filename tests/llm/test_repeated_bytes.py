@@ -36,7 +36,8 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 @given(st.lists(st.text("ab\x00", max_size=60).map(str.encode), min_size=1, max_size=5))
 def test_matching_statistics_equal_those_of_sorted_suffixes(strings):
     index = RunIndex(*flat_bytes(pa.array(strings)), long_enough=100)
-    suffixes = sorted((data[skip:], start + skip) for data, start in zip(strings, index.starts) for skip in range(len(data) + 1))
+    placed = zip(strings, index.starts)
+    suffixes = sorted((data[skip:], start + skip) for data, start in placed for skip in range(len(data) + 1))
     expected = {
         (place, other, len(os.path.commonprefix([suffix, above])))
         for (above, other), (suffix, place) in zip(suffixes, suffixes[1:])

@@ -67,8 +67,8 @@ def test_files_are_read_past_damage(spark, tmp_path):
         ("response", "cut", at(0), True, 200, None, 2),
         *[("warcinfo", "two", None, False, None, None, 14), ("unreadable", None, None, True, None, None, 0)] * 2,
     ]
-    columns = "record_type", "record_id", "captured_at", "partial", "status", F.get("headers.value", 0), F.length("payload")
-    assert_same_rows(records.select(*columns), expected)
+    columns = "record_type", "record_id", "captured_at", "partial", "status"
+    assert_same_rows(records.select(*columns, F.get("headers.value", 0), F.length("payload")), expected)
 
 
 def test_only_permitted_headers_are_merged(spark):
@@ -97,7 +97,7 @@ def test_validators_and_odd_records(spark):
         (revisit("tag decides", URL, 20, "ETag: 1", tuesday), "resolved", "new"),
         (revisit("by date", URL, 21, monday), "resolved", "new"),
         (revisit("by date", URL, 21, monday), "resolved", "new"),
-        (record("revisit", "by digest", URL, 22, b"", f"{PROFILES}/identical-payload-digest", digest), "resolved", "new"),
+        (record("revisit", "digest", URL, 22, b"", f"{PROFILES}/identical-payload-digest", digest), "resolved", "new"),
         (revisit("older tag", URL, 20, "ETag: 0", monday), "validator_mismatch", "new"),
         (revisit("other date", URL, 20, tuesday), "validator_mismatch", "new"),
         (revisit("bare", URL, 20), "no_validator", "new"),
@@ -118,15 +118,15 @@ def test_validators_and_odd_records(spark):
 def test_the_as_of_join_agrees_with_brute_force_on_a_hot_url(spark, as_if_large):
     pick = random.Random(10)
     urls = [URL] * 6 + [f"{URL}{number}" for number in range(6)]
-    responses, revisits = (
-        [(f"{number:03}", pick.choice(urls), pick.randrange(-20, 60) * 1200 + pick.choice([0, 0.5])) for number in range(count)]
-        for count in (70, 300)
-    )
-    records = [response(*row, "ETag: 1") for row in responses + responses[:9]] + [revisit(*row, "ETag: 1") for row in revisits]
-    expected = [
-        (name, max(((when, other) for other, where, when in responses if where == url and when < time), default=(0, None))[1])
-        for name, url, time in revisits
-    ]
+    times = [third * 1200 + fraction for third in range(-20, 60) for fraction in (0, 0.5)]
+    captures = [(f"{number:03}", pick.choice(urls), pick.choice(times)) for number in range(370)]
+    responses, revisits = captures[:70], captures[70:]
+    records = [response(*row, "ETag: 1") for row in responses + responses[:9]]
+    records += [revisit(*row, "ETag: 1") for row in revisits]
+    expected = []
+    for name, url, time in revisits:
+        earlier = [(when, other) for other, where, when in responses if where == url and when < time]
+        expected.append((name, max(earlier)[1] if earlier else None))
     assert_same_rows(resolve(spark, records).select("record_id", "original_id"), expected)
 
 

@@ -19,7 +19,9 @@ from custweave.sources.tables import IncompleteFolderError
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_documents
 
-FRAGMENTS = [*"aJZΣİ1.,'!<é字🦊 \n\t\x00\x0b\x1c\x85\xa0́̌ ", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+CHARACTERS = "aJZΣİ1.,'!<é字🦊 \n\t\x00\x0b\x1c\x85\xa0́̌ "
+FRAGMENTS = [*CHARACTERS, "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
 @cache
@@ -41,7 +43,7 @@ def checksum(ids: list[int]) -> int:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     ids, offsets = encoder().encode(pa.array([text.encode() for text in texts]))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(text, 1) for text in texts]
@@ -54,7 +56,9 @@ def test_the_query_reads_back_what_the_tokenizer_gives(spark, tables):
     assert_same_rows(query_token_files(spark, tables), expected)
 
 
-@pytest.mark.parametrize(("name", "end_id", "id_bytes"), [("word_bpe_49k.json", 1, 2), ("byte_bpe_50k.json", 70_000, 4)])
+@pytest.mark.parametrize(
+    ("name", "end_id", "id_bytes"), [("word_bpe_49k.json", 1, 2), ("byte_bpe_50k.json", 70_000, 4)]
+)
 def test_odd_rows_make_the_round_trip_in_order(spark, tmp_path, name, end_id, id_bytes):
     file, folder, rows = os.path.join(os.environ["TOKENIZER_DIR"], name), tmp_path / "token files", odd_documents()
     manifest = write_token_files(documents(spark, rows), str(folder), file, end_id).collect()
