@@ -1,6 +1,7 @@
 """Decisions that depend on the optimizer's estimate of a table's size. None of them starts a job."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,19 +24,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def rough_row_count(rows: DataFrame) -> float:
-    """The order of magnitude of the rows that a plan reads, erring low; 0 where the size of its inputs is unknown.
+def _scans(rows: DataFrame) -> Iterator[tuple[int, int]]:
+    """The stored bytes and the row width of each of a plan's inputs whose size is known.
 
-    Stored sizes are divided by the width of an uncompressed row. Estimates above the scans are not used, since the
-    optimizer multiplies them at every join.
+    Unlike the optimizer's estimates further up, these are not multiplied at every join.
     """
-    leaves, count = rows._jdf.queryExecution().optimizedPlan().collectLeaves().iterator(), 0.0
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
     while leaves.hasNext():
         leaf = leaves.next()
-        size = int(leaf.stats().sizeInBytes())
-        if size < _sql_settings(rows.sparkSession).defaultSizeInBytes():
-            count += size / max(1, leaf.schema().defaultSize())
-    return count
+        if (size := int(leaf.stats().sizeInBytes())) < _sql_settings(rows.sparkSession).defaultSizeInBytes():
+            yield size, max(1, leaf.schema().defaultSize())
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The stored size of a plan's inputs, as far as it is known."""
+    return sum(size for size, _ in _scans(rows))
+
+
+def rough_row_count(rows: DataFrame) -> float:
+    """The order of magnitude of the rows that a plan reads, as far as it is known. Compression makes it err low."""
+    return sum(size / width for size, width in _scans(rows))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
