@@ -13,7 +13,7 @@ from functools import reduce
 from math import prod
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custweave.functions.keys import null_if_empty
@@ -25,8 +25,6 @@ from custweave.operators.joins import join_lookup
 from custweave.sinks.scratch import materialize
 from custweave.sources.tables import read_profiles
 
-# Texts of other lengths must agree exactly: one edit turns a shorter name into another, and nobody typed a longer one.
-_LENGTHS_WITH_TYPOS = (4, 256)
 # As seconds, a greater birth time would lie centuries from 1970, so it is taken for milliseconds.
 _MAX_BIRTH_SECONDS = 10**10
 
@@ -105,21 +103,32 @@ def _claims(people: DataFrame, n_profiles: int) -> DataFrame:
     return where_present(people.select("profile_id", F.inline(F.array(*map(claim, RULES)))), "block")
 
 
+def _with_one_character_less(claims: DataFrame) -> DataFrame:
+    """Each claim with the `group` of its whole `similar` text, and with that of the text less each character in turn.
+
+    A text's hash is the XOR of hashes of its characters at their places. Those after a gap move up by one place, so all
+    variants follow from two running XORs, at a cost that is linear in the text's length.
+    """
+    claim, whole = ["profile_id", "rule"], F.col("place") == 0
+    characters = F.posexplode(F.split("similar", "")).alias("place", "character")
+    spelled = claims.dropDuplicates(claim).select("*", characters).drop("similar")
+    in_place, moved_up = (F.xxhash64(F.col("place") - shift, "character") for shift in (0, 1))
+    text = Window.partitionBy(*claim)
+    so_far = text.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(text).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    hashes = F.array_compact(F.array(before.bitwiseXOR(after), F.when(whole, F.bit_xor(in_place).over(text))))
+    variants = spelled.withColumn("variant", hashes).withColumn("variant", F.explode("variant"))
+    return variants.select("profile_id", "rule", "witness", "chance", F.xxhash64("block", "variant").alias("group"))
+
+
 def _agreements(claims: DataFrame) -> DataFrame:
     """`profile_id`, `rule`, the group's least member `anchor`, and its `chance`, for each group of two or more.
 
     Only profiles that share their equal fields with another are tried for typos.
     """
     shared_blocks = claims.groupBy("block").count().where(F.col("count") > 1)
-    length = F.length("similar")
-    gaps = F.sequence(F.lit(0), F.when(length.between(*_LENGTHS_WITH_TYPOS), length).otherwise(0))
-    remainder = F.concat(F.left("similar", F.col("gap") - 1), F.substr("similar", F.col("gap") + 1))
-    variants = materialize(
-        join_lookup(claims, shared_blocks, ["block"], "left_semi")
-        .withColumn("gap", F.explode(gaps))
-        .withColumn("group", F.xxhash64("block", remainder))
-        .drop("block", "similar", "gap")
-    )
+    variants = materialize(_with_one_character_less(join_lookup(claims, shared_blocks, ["block"], "left_semi")))
     groups = (
         variants.groupBy("group")
         .agg(

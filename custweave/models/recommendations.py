@@ -21,19 +21,17 @@ from custweave.operators.ranking import number_by_score
 from custweave.sinks.scratch import materialize
 from custweave.sources.tables import read_visits
 
-# Sites are hashed into this many dimensions, which bounds a username's vector and the model alike.
-_DIMENSIONS = 1 << 13
 # A visitor from the group counts as this many from outside, so general popularity fills in where a group is mute.
 _MEMBER_WEIGHT = 200
 _PLACES_PER_BLOCK = 10_000
 
 
-def _taste_groups(known: DataFrame, n_groups: int) -> DataFrame:
+def _taste_groups(known: DataFrame, n_groups: int, dimensions: int) -> DataFrame:
     """`username`, its number of known sites `n_known`, and its `taste` group by spherical k-means."""
     # Sites are reduced to a fixed range before they are gathered, so even a shared account's set is bounded.
-    token = F.pmod(F.xxhash64("site"), F.lit(8 * _DIMENSIONS))
+    token = F.pmod(F.xxhash64("site"), F.lit(8 * dimensions))
     usernames = known.groupBy("username").agg(count_rows().alias("n_known"), F.collect_set(token).alias("sites"))
-    hashing = HashingTF(inputCol="sites", outputCol="features", numFeatures=_DIMENSIONS, binary=True)
+    hashing = HashingTF(inputCol="sites", outputCol="features", numFeatures=dimensions, binary=True)
     vectors = hashing.transform(materialize(usernames))
     clustering = KMeans(k=n_groups, distanceMeasure="cosine", initMode="random", maxIter=10, seed=SEED)
     model = clustering.fit(in_fixed_order(vectors, "username"))
@@ -61,14 +59,20 @@ def _places_to_try(members: DataFrame, n: int) -> DataFrame:
     return blocks.repartition("username", "first").select("username", "taste", F.explode(places).alias("place"))
 
 
-def site_recommendations(visits: DataFrame, before: date, n: int = 5, n_groups: int = 16) -> DataFrame:
-    """`n` sites that each username had not visited before a date, best first; fewer only if fewer exist."""
+def site_recommendations(
+    visits: DataFrame, before: date, n: int = 5, n_groups: int = 16, dimensions: int = 8192
+) -> DataFrame:
+    """`n` sites that each username had not visited before a date, best first; fewer only if fewer exist.
+
+    To find the `n_groups` taste groups, sites are hashed into so many `dimensions`. That bounds each username's vector
+    and the model, but blurs tastes once far more sites than that are in common use. Rankings keep all sites apart.
+    """
     history = where_present(visits, "username", "site").where(F.col("visited_at") < moment(before))
     known = materialize(history.select("username", "site").distinct())
     if known.isEmpty():
         return known.select("username", F.lit(1).alias("suggestion_rank"), "site")
 
-    members = materialize(_taste_groups(known, n_groups))
+    members = materialize(_taste_groups(known, n_groups, dimensions))
     rankings = materialize(_rankings(known, members, n_groups))
     candidates = join_lookup(_places_to_try(members, n), rankings, ["taste", "place"], "inner")
     unknown = candidates.join(known, ["username", "site"], "left_anti")

@@ -5,6 +5,7 @@ helper that tasks apply to their Arrow batches.
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Collection, Iterator
 
@@ -19,6 +20,7 @@ ship_with_tasks(__name__)
 
 _CENSUS = pa.schema({"path": pa.string(), "kind": pa.string(), "n_values": pa.int64(), "seen": pa.timestamp("us")})
 _LEAVES = pa.schema({"id": pa.int64(), "index": pa.int32(), "path": pa.string(), "value": pa.string()})
+_BRACKETS_AND_THE_REST = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[^"\[\]{}]+|.', re.DOTALL)
 
 
 class _Integer(str):
@@ -36,11 +38,43 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _load(text: str):
+    return json.loads(text, parse_int=_Integer, parse_float=_Fractional, parse_constant=_refuse_constant)
+
+
+def _load_level_by_level(text: str):
+    """`_load` without recursion: each array or object is parsed alone, with `[n]` standing for its nth inner one."""
+
+    def finish(pieces: list[str], inner: list):
+        value = _load("".join(pieces))
+        for step, child in value.items() if isinstance(value, dict) else enumerate(value):
+            if isinstance(child, list):
+                value[step] = inner[int(child[0])]
+        return value
+
+    levels = [(["["], [])]
+    for piece in _BRACKETS_AND_THE_REST.findall(text):
+        if piece in "[{":
+            levels.append(([], []))
+        levels[-1][0].append(piece)
+        if piece in "]}" and len(levels) > 1:
+            value = finish(*levels.pop())
+            pieces, inner = levels[-1]
+            pieces.append(f"[{len(inner)}]")
+            inner.append(value)
+    [(pieces, inner)] = levels
+    [document] = finish([*pieces, "]"], inner)
+    return document
+
+
 def _parse(text: str | None) -> dict:
-    """The members of a complete JSON object; none for any other text."""
+    """The members of a complete JSON object, however deeply it is nested; none for any other text."""
     try:
-        document = json.loads(text or "", parse_int=_Integer, parse_float=_Fractional, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        try:
+            document = _load(text or "")
+        except RecursionError:
+            document = _load_level_by_level(text)
+    except ValueError:
         return {}
     return document if isinstance(document, dict) else {}
 

@@ -214,6 +214,21 @@ def test_linkage_finds_planted_duplicates_but_not_relatives_or_placeholders(spar
     assert_same_rows(linked.select("profile_id", "person_id"), [(n, originals.get(n, n)) for n in range(len(rows))])
 
 
+def test_a_typo_links_names_of_any_length(spark):
+    pick = random.Random(7)
+
+    def word(length: int = 7) -> str:
+        return "".join(pick.choices("abcdefghijklmnop", k=length))
+
+    lengths = [2, 3, 4, 256, 257, 20_000]
+    people = [{"first": word(), "last": word(size), "dob": n * DAY} for n, size in enumerate(lengths + [7] * 150)]
+    people = [person | {"street": word()} for person in people]
+    mistyped = [person | {"last": f"z{person['last'][1:]}", "street": word()} for person in people[: len(lengths)]]
+    rows = [profile(number, **fields) for number, fields in enumerate(people + mistyped)]
+    linked = link_profiles(frame(spark, rows, PROFILES_SCHEMA)).select("profile_id", "person_id")
+    assert_same_rows(linked, [(number, number % len(people)) for number in range(len(rows))])
+
+
 def test_linkage_recovers_people_whom_a_held_out_identifier_confirms(spark, tables):
     person = dict(query_profile_record_linkage(spark, tables).select("profile_id", "person_id").collect())
     holders = defaultdict(list)
