@@ -1,13 +1,14 @@
 """Frequent pairs and triples of items.
 
-A basket's pairs are never listed. Each task turns a batch of baskets into a 0/1 matrix, whose product with itself holds
-all pair counts, and Spark adds those up. Triples are the pairs among the frequent partners of a first item, counted
-over the baskets that hold it.
+Equal baskets are merged under a weight, and pairs never become rows. Each task counts the pairs of a batch of baskets,
+as the product of a 0/1 matrix with itself if they are dense and one distance at a time if they are sparse, and Spark
+adds the counts up. Triples are the pairs among the frequent partners of a first item, counted over the part of each
+basket that comes after it.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement, count, pairwise
 from math import ceil
 
 import numpy as np
@@ -17,29 +18,58 @@ from pyspark.sql import functions as F
 
 from custweave.operators.aggregates import count_rows, stack
 from custweave.operators.joins import join_lookup
+from custweave.operators.sizing import spread
 from custweave.sinks.scratch import materialize
 from custweave.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _ITEMS_PER_BLOCK = 1024
+# A matrix product handles about this many cells in the time in which one pair is counted by itself.
+_CELLS_PER_PAIR = 500
 
+Counts = dict[str, np.ndarray]
 
-def _pair_counts(baskets: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
-    """How many of the baskets hold each pair of items. Items are taken in blocks, which bounds the matrices."""
-    items, column = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
-    row = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
+
+def _dense_counts(row: np.ndarray, column: np.ndarray, weights: np.ndarray, n_items: int) -> Iterator[Counts]:
+    """Items are taken in blocks, which bounds the matrices."""
 
     def block(start: int) -> np.ndarray:
         inside = (column >= start) & (column < start + _ITEMS_PER_BLOCK)
-        matrix = np.zeros((len(baskets), min(_ITEMS_PER_BLOCK, len(items) - start)), np.float32)
+        matrix = np.zeros((len(weights), min(_ITEMS_PER_BLOCK, n_items - start)))
         matrix[row[inside], column[inside] - start] = 1
         return matrix
 
-    for low, high in combinations_with_replacement(range(0, len(items), _ITEMS_PER_BLOCK), 2):
-        counts = np.triu(block(low).T @ block(high), 1 + low - high)
+    for low, high in combinations_with_replacement(range(0, n_items, _ITEMS_PER_BLOCK), 2):
+        counts = np.triu(block(low).T * weights @ block(high), 1 + low - high)
         x, y = np.nonzero(counts)
-        yield {"x": items[low + x], "y": items[high + y], "n_baskets": counts[x, y].astype(np.int64)}
+        yield {"x": low + x, "y": high + y, "n_baskets": counts[x, y]}
+
+
+def _sparse_counts(row: np.ndarray, column: np.ndarray, weights: np.ndarray, n_items: int) -> Iterator[Counts]:
+    """Each item is paired with the next one of its sorted basket, then with the one after that, and so on."""
+    first, row = np.arange(len(column)), np.append(row, -1)
+    pairs, counts = np.empty(0, np.int64), np.empty(0)
+    for distance in count(1):
+        first = first[row[first + distance] == row[first]]
+        new_pairs = column[first] * n_items + column[first + distance]
+        pairs, numbers = np.unique(np.concatenate([pairs, new_pairs]), return_inverse=True)
+        counts = np.bincount(numbers, np.concatenate([counts, weights[row[first]]]))
+        if not len(first) or len(pairs) > len(column):
+            yield {"x": pairs // n_items, "y": pairs % n_items, "n_baskets": counts}
+            pairs, counts = pairs[:0], counts[:0]
+        if not len(first):
+            return
+
+
+def _pair_counts(baskets: pa.RecordBatch) -> Iterator[Counts]:
+    """The summed `weight` of the baskets that hold each pair of `items`, in one or several parts."""
+    items, column = np.unique(baskets["items"].flatten().to_numpy(), return_inverse=True)
+    sizes = baskets["items"].value_lengths().to_numpy().astype(np.int64)
+    is_sparse = _CELLS_PER_PAIR * (sizes @ sizes) < len(sizes) * len(items) ** 2
+    row, weights = np.repeat(np.arange(len(sizes)), sizes), baskets["weight"].to_numpy()
+    for counts in (_sparse_counts if is_sparse else _dense_counts)(row, column, weights, len(items)):
+        yield {"x": items[counts["x"]], "y": items[counts["y"]], "n_baskets": counts["n_baskets"].astype(np.int64)}
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +77,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         leads = batch["lead"].to_numpy()
         starts = np.unique(leads, return_index=True)[1]
         for start, end in pairwise([*starts, len(leads)]):
-            for counts in _pair_counts(batch["items"][start:end]):
+            for counts in _pair_counts(batch[start:end]):
                 yield pa.record_batch({"lead": np.full(len(counts["x"]), leads[start]), **counts})
 
 
@@ -60,9 +90,13 @@ def _frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
 
 def _frequent_triples(baskets: DataFrame, pairs: DataFrame, min_count: int) -> DataFrame:
     partners = pairs.groupBy(F.col("x").alias("lead")).agg(F.collect_list("y").alias("partners"))
-    by_lead = baskets.where(F.size("items") >= 3).withColumn("lead", F.explode("items"))
-    narrowed = join_lookup(by_lead, partners, ["lead"], "inner").select(
-        "lead", F.array_intersect("partners", "items").alias("items")
+    leads = F.posexplode(F.slice("items", 1, F.size("items") - 2)).alias("place", "lead")
+    after_lead = F.slice("items", F.col("place") + 2, F.size("items")).alias("items")
+    by_lead = baskets.select("*", leads).select("lead", after_lead, "weight")
+    narrowed = (
+        join_lookup(by_lead, partners, ["lead"], "inner")
+        .select("lead", F.sort_array(F.array_intersect("partners", "items")).alias("items"), "weight")
+        .where(F.size("items") >= 2)
     )
     return _frequent_pairs(narrowed.sortWithinPartitions("lead"), min_count)
 
@@ -81,8 +115,9 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_share: Fracti
     # The codes may differ on a retry, so they are stored before anything uses them.
     codes = materialize(frequent.select("item", F.monotonically_increasing_id().alias("code")))
     coded = join_lookup(contents, codes, ["item"], "inner")
-    baskets = coded.groupBy("basket").agg(F.collect_list("code").alias("items")).where(F.size("items") >= 2)
-    baskets = materialize(baskets.select("items"))
+    baskets = coded.groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("items"))
+    baskets = materialize(baskets.where(F.size("items") >= 2).groupBy("items").agg(count_rows().alias("weight")))
+    baskets = spread(baskets, "items")
 
     pairs = materialize(_frequent_pairs(baskets.withColumn("lead", F.lit(0).cast("long")), min_count))
     itemsets = stack(
