@@ -1,34 +1,94 @@
-"""Strict parsing of JSON documents held in a text column."""
+"""Strict parsing of JSON documents held in a text column.
+
+`from_json` alone is too lenient: it stops at the first closing brace and keeps what it read before a syntax error. Here
+the text is put in an array ahead of a marker, which the parser reaches only if all of the text is sound. The marker is
+the text's hash, so a document cannot imitate it.
+
+A sound document whose members have the declared types is parsed once. Only the others take a slower, forgiving way.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON object. False for null.
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    `from_json` alone cannot tell: it stops at the first closing brace and keeps what it read before a syntax error.
-    Here the text is put in an array ahead of a marker, which the parser reaches only if all of the text is sound. The
-    marker is the text's hash, so a document cannot imitate it.
-    """
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """An expression that may use a costly value several times, while that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _ahead_of_marker(text: Column) -> tuple[list[Column], Column]:
     marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]'))
-    items = F.from_json(wrapped, "array<struct<_end: string>>", STRICT_JSON)
+    return [F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]')], marker
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON object. False for null."""
+    wrapped, marker = _ahead_of_marker(text)
+    items = F.from_json(F.concat(*wrapped), "array<struct<_end: string>>", STRICT_JSON)
     findings = F.transform(items, lambda item, place: item.isNotNull() & ((place == 0) | (item["_end"] == marker)))
     return findings.eqNullSafe(F.array(F.lit(True), F.lit(True)))
 
 
+def _parse_if_flawless(text: Column, schema: StructType) -> Column:
+    """The declared members; null unless the text is one complete object and all of them have their declared types."""
+    wrapped, marker = _ahead_of_marker(text)
+    outer = StructType().add("items", ArrayType(StructType([*schema]).add("_end", "string"))).add("flaw", "string")
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "flaw"}
+
+    def document(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_sound = parsed["flaw"].isNull() & (F.get(items, 1)["_end"] == marker)
+        return F.when(is_sound, F.get(items, 0).dropFields("_end"))
+
+    return _using(F.from_json(F.concat(F.lit('{"items":'), *wrapped, F.lit("}")), outer, options), document)
+
+
 def parse_json_object(text: Column, schema: StructType | str) -> Column:
     """The declared members of a JSON object; null unless the text is exactly one complete object.
 
-    A member that is missing or has another type than declared is null and leaves the others alone.
+    A member that is missing or has another type than declared is null and leaves the others alone. So does an element
+    of a member that is declared as an array of objects. A string is never taken for an object, whatever it spells.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    schema = _as_struct(schema)
+    elements = {
+        field.name: field.dataType.elementType
+        for field in schema
+        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType)
+    }
+    as_text = StructType([StructField(f.name, ArrayType(StringType())) if f.name in elements else f for f in schema])
+
+    def parse_one_by_one(document: Column, name: str) -> Column:
+        # Read as text, an object and a string that spells it look alike. Without its escaped quotes, no string has any.
+        blanked = F.from_json(F.regexp_replace(text, r'\\(["\\]|u0022)', "_"), StructType([as_text[name]]))
+        return F.zip_with(
+            document[name],
+            blanked[name],
+            lambda element, blank: F.when(blank.contains('"'), F.from_json(element, elements[name])),
+        )
+
+    def with_elements(document: Column) -> Column:
+        members = (parse_one_by_one(document, name) if name in elements else document[name] for name in schema.names)
+        return F.struct(*(member.alias(name) for member, name in zip(members, schema.names)))
+
+    forgiving = F.when(is_json_object(text), _using(F.from_json(text, as_text), with_elements))
+    can_be_marked = schema.names and "_end" not in schema.names
+    return F.coalesce(_parse_if_flawless(text, schema), forgiving) if can_be_marked else forgiving
 
 
 def string_member(member: Column) -> Column:
     """The text of a member that was parsed as `variant`; null unless it is a JSON string."""
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+
+
+def integer_member(member: Column) -> Column:
+    """The value of a member that was parsed as `variant`; null unless it is a 64-bit number without a fraction."""
+    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))

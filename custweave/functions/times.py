@@ -43,8 +43,13 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def hour_start(time: Column) -> Column:
+    """The beginning of the time's clock hour."""
+    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
 def to_instant(time: Column) -> Column:
-    """The same point as a zoned timestamp, which watermarks require."""
+    """The same point as a zoned timestamp."""
     return F.timestamp_seconds(epoch_seconds(time))
 
 

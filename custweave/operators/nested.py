@@ -26,8 +26,13 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 
 def infer_json_schema(rows: DataFrame, column: str) -> StructType:
     """The schema that fits all complete JSON objects in a text column, found in one distributed pass."""
-    texts = rows.where(is_json_object(F.col(column))).select(column).rdd.flatMap(list)
-    return rows.sparkSession.read.options(**STRICT_JSON).json(texts).schema
+    spark = rows.sparkSession
+    # Spark would take an empty string for null, and so let it pass for a number.
+    filled = F.regexp_replace(column, r'(?<!\\)""(?!\s*:)', '"_"')
+    texts = rows.where(is_json_object(F.col(column))).select(filled)
+    as_strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(**STRICT_JSON, columnNameOfCorruptRecord="\0")
+    return DataFrame(reader._jreader.json(as_strings), spark).schema
 
 
 def parse_json(rows: DataFrame, column: str, schema: StructType | str | None = None, name: str = "parsed") -> DataFrame:

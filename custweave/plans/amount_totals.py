@@ -1,10 +1,12 @@
 """The file job: each username's transactions, summed exactly and then cut to a whole number."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from custweave.concurrency import run_together
 from custweave.functions.numbers import overflows_int, to_int
 from custweave.operators.aggregates import sum_by
 from custweave.operators.columns import require_columns
@@ -48,16 +50,14 @@ def compare_overflow_policies(transactions: DataFrame) -> DataFrame:
     )
 
 
-def publish_sums(sums: DataFrame, folders: OutputFolders, on_overflow: str = "null") -> DataFrame:
-    """Replace the totals folder and return it. Usernames whose sum does not fit 32 bits are also reported."""
+def publish_sums(
+    sums: DataFrame, folders: OutputFolders, on_overflow: str = "null", *side_outputs: Callable[[], object]
+) -> DataFrame:
+    """Replace the totals folder and return it. Usernames whose sum does not fit 32 bits are reported first."""
     with temporary_table(sums) as stored:
         overflowing = stored.where(overflows_int(F.col("exact_sum")))
-        totals, _ = run_together(
-            sums.sparkSession,
-            lambda: replace_parquet(narrow_sums(stored, on_overflow), folders.amount_totals),
-            lambda: set_aside(overflowing, folders.report("overflowing_totals"), "totals do not fit 32 bits"),
-        )
-    return totals
+        report = partial(set_aside, overflowing, folders.report("overflowing_totals"), "totals do not fit 32 bits")
+        return replace_parquet(narrow_sums(stored, on_overflow), folders.amount_totals, report, *side_outputs)
 
 
 def publish_amount_totals(transactions: DataFrame, folders: OutputFolders, on_overflow: str = "null") -> DataFrame:
@@ -73,12 +73,8 @@ def quarantine_bad_lines(records: DataFrame, folders: OutputFolders) -> DataFram
 def publish_text_totals(lines: DataFrame, folders: OutputFolders, on_overflow: str = "null") -> DataFrame:
     """Total the lines of CSV or JSON files into the totals folder and return it. Bad lines are quarantined."""
     with temporary_table(parse_lines(lines).drop("txn_id", "txn_at")) as records:
-        totals, _ = run_together(
-            lines.sparkSession,
-            lambda: publish_amount_totals(good_records(records), folders, on_overflow),
-            lambda: quarantine_bad_lines(records, folders),
-        )
-    return totals
+        quarantine = partial(quarantine_bad_lines, records, folders)
+        return publish_sums(amount_sums(good_records(records)), folders, on_overflow, quarantine)
 
 
 def query_job_amount_totals(spark: SparkSession, tables: str) -> DataFrame:

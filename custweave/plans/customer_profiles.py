@@ -1,30 +1,31 @@
 """The web job: nested responses of the profile service become a flat table of 25 columns."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from custweave.concurrency import run_together
 from custweave.operators.columns import require_columns
 from custweave.plans.layout import OutputFolders
 from custweave.sinks.parquet import replace_parquet, set_aside
-from custweave.sources.responses import RESPONSE_USERS_SQL, bad_responses, response_users
+from custweave.sinks.scratch import cached
+from custweave.sources.responses import RESPONSE_USERS_SQL, parse_responses, refused_of, users_of
 from custweave.sources.tables import read_responses
 
 
+def _parse(responses: DataFrame) -> DataFrame:
+    return parse_responses(require_columns(responses, ["response_id", "body"], "the responses table"))
+
+
 def customer_profiles(responses: DataFrame) -> DataFrame:
     """One profile per element of each response's `results`, null elements and repeats included."""
-    require_columns(responses, ["response_id", "body"], "the responses table")
-    return response_users(responses).drop("result_index")
+    return users_of(_parse(responses)).drop("result_index")
 
 
 def publish_customer_profiles(responses: DataFrame, folders: OutputFolders) -> DataFrame:
-    """Replace the profile folder and return it. Responses without a `results` array are quarantined."""
-    profiles = customer_profiles(responses)
-    written, _ = run_together(
-        responses.sparkSession,
-        lambda: replace_parquet(profiles, folders.profiles),
-        lambda: set_aside(bad_responses(responses), folders.quarantine("responses"), "responses are unusable"),
-    )
-    return written
+    """Replace the profile folder and return it. Responses without a `results` array are quarantined first."""
+    with cached(_parse(responses)) as parsed:
+        quarantine = partial(set_aside, refused_of(parsed), folders.quarantine("responses"), "responses are unusable")
+        return replace_parquet(users_of(parsed).drop("result_index"), folders.profiles, quarantine)
 
 
 def query_job_customer_profiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,21 +23,29 @@ from custweave.sources.tables import (
 )
 
 
-def enrich_profiles(profiles: DataFrame, *lookups: DataFrame) -> DataFrame:
+def _without_digits(profiles: DataFrame) -> DataFrame:
+    return replace_column(profiles, "username", strip_digits("username"))
+
+
+def enrich_profiles(profiles: DataFrame, *lookups: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Remove the digits from the profiles' usernames and attach the columns of lookups that are keyed by `username`.
 
     Every profile keeps its row, with nulls where a lookup misses. Only the profile side loses its digits, and profiles
-    that then share a name each get that name's whole figures.
+    that then share a name each get that name's whole figures. Where the profiles are costly to compute, `like` is a
+    sample of their usernames in which to find the hot ones.
     """
-    return join_lookups(replace_column(profiles, "username", strip_digits("username")), lookups, ["username"])
+    like = None if like is None else _without_digits(like)
+    return join_lookups(_without_digits(profiles), lookups, ["username"], like=like)
 
 
 def enrich_customers(
-    profiles: DataFrame, counts: DataFrame, totals: DataFrame, keep_counts: bool = False
+    profiles: DataFrame, counts: DataFrame, totals: DataFrame, keep_counts: bool = False, like: DataFrame | None = None
 ) -> DataFrame:
-    """The customer table: `username`, the other profile columns and `total`. `cnt` is dropped unless asked for."""
-    enriched = enrich_profiles(profiles, counts, totals)
-    return enriched if keep_counts else enriched.drop("cnt")
+    """The customer table: `username`, the other profile columns, `cnt` if asked for, and `total`.
+
+    The counts have one row per username, so they change no row, and are joined only if they are kept.
+    """
+    return enrich_profiles(profiles, *([counts] if keep_counts else []), totals, like=like)
 
 
 def publish_customers(

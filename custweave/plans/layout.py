@@ -46,6 +46,10 @@ class OutputFolders:
         """Where responses land if a run fetches them itself."""
         return f"{self.root}/responses"
 
+    @property
+    def typed_responses(self) -> str:
+        return f"{self.root}/typed_responses"
+
     def quarantine(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from custweave.plans.enrichment import JOIN_KEY_SQL, enrich_customers, publish_c
 from custweave.plans.layout import OutputFolders
 from custweave.plans.site_counts import publish_site_counts, site_counts
 from custweave.sinks.folders import exists, is_complete, require_plain_name, write_note
+from custweave.sources.responses import sampled_usernames
 from custweave.sources.tables import read_responses, read_staged, read_transactions, read_visits
 
 log = logging.getLogger(__name__)
@@ -90,6 +92,14 @@ class RunFailedError(RuntimeError):
         self.report = report
 
 
+def _try_to_stamp(spark: SparkSession, stamp: str) -> None:
+    """A published folder is not stale for lack of its stamp. A restart merely does its job again."""
+    try:
+        write_note(spark, stamp)
+    except Py4JError:
+        log.warning("%s could not be written", stamp)
+
+
 def _run_job(
     spark: SparkSession, run_id: str, job: str, folder: str, publish: Callable[[], DataFrame], reusable: bool = True
 ) -> JobOutcome:
@@ -100,7 +110,7 @@ def _run_job(
             outcome = JobOutcome(job, folder, "reused")
         else:
             publish()
-            write_note(spark, stamp)
+            _try_to_stamp(spark, stamp)
             outcome = JobOutcome(job, folder, "succeeded")
         log.info("run %s: job %s %s", run_id, job, outcome.status)
     except Exception as error:
@@ -116,6 +126,7 @@ def run_all(
     run_id: str | None = None,
     continue_on_failure: bool = False,
     keep_counts: bool = False,
+    on_overflow: str = "null",
 ) -> RunReport:
     """Replace all four folders, and leave a report of the run among the reports.
 
@@ -124,13 +135,18 @@ def run_all(
 
     A failed job leaves its earlier folder as it was. With `continue_on_failure` the master job then joins that folder,
     and the report names it as stale. `RunFailedError` is raised whenever the final table was not published.
+    `on_overflow` is the policy of `narrow_sums` for totals that do not fit 32 bits.
     """
     run_id = require_plain_name(run_id or uuid.uuid4().hex, "a run id")
     log.info("run %s: starting", run_id)
     source_jobs = [
         ("site_counts", folders.site_counts, lambda: publish_site_counts(sources.visits(), folders)),
         ("customer_profiles", folders.profiles, lambda: publish_customer_profiles(sources.responses(), folders)),
-        ("amount_totals", folders.amount_totals, lambda: publish_amount_totals(sources.transactions(), folders)),
+        (
+            "amount_totals",
+            folders.amount_totals,
+            lambda: publish_amount_totals(sources.transactions(), folders, on_overflow),
+        ),
     ]
     outcomes = run_together(spark, *(partial(_run_job, spark, run_id, *job) for job in source_jobs))
     not_refreshed = [outcome.folder for outcome in outcomes if outcome.status == "failed"]
@@ -151,8 +167,12 @@ def run_all(
 
 
 def customers_from_sources(visits: DataFrame, responses: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The final table as one lazy plan, without staged folders, quarantines or reports."""
-    return enrich_customers(customer_profiles(responses), site_counts(visits), amount_totals(transactions))
+    """The final table as one plan, without staged folders, quarantines or reports.
+
+    If the totals are too large to broadcast, a sample of the responses is parsed at once, to find the hot usernames.
+    """
+    counts, totals = site_counts(visits), amount_totals(transactions)
+    return enrich_customers(customer_profiles(responses), counts, totals, like=sampled_usernames(responses))
 
 
 def query_job_end_to_end(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,9 +12,9 @@ from custweave.plans.customer_profiles import CUSTOMER_PROFILES_SQL, customer_pr
 from custweave.plans.layout import OutputFolders
 from custweave.plans.run import FINAL_CUSTOMERS_SQL, Sources, run_all
 from custweave.plans.site_counts import SITE_COUNTS_SQL
-from custweave.sinks.parquet import replace_parquet
+from custweave.sinks.parquet import replace_parquet, require_job_output, withdraw
 from custweave.sinks.scratch import ScratchFolder
-from custweave.sources.responses import result_counts
+from custweave.sources.responses import with_result_count
 from custweave.sources.tables import IncompleteFolderError, read_staged
 
 log = logging.getLogger(__name__)
@@ -24,28 +24,28 @@ class ValidationError(RuntimeError):
     """An output folder is missing, or does not hold what the sources imply."""
 
 
-def _read_checked(spark: SparkSession, folder: str, expected_columns: list[tuple[str, str]]) -> DataFrame:
+def _read_checked(spark: SparkSession, folder: str, *allowed_columns: list[tuple[str, str]]) -> DataFrame:
     try:
         written = read_staged(spark, folder)
     except IncompleteFolderError as error:
         raise ValidationError(str(error)) from error
-    if written.dtypes != expected_columns:
-        raise ValidationError(f"{folder} has the columns {written.dtypes}, not {expected_columns}")
+    if written.dtypes not in allowed_columns:
+        raise ValidationError(f"{folder} has the columns {written.dtypes}, not {allowed_columns[0]}")
     return written
 
 
 def _written_figures(spark: SparkSession, folders: OutputFolders, profile_columns: list[tuple[str, str]]) -> DataFrame:
-    username, total = ("username", "string"), ("total", "int")
-    customer_columns = [username, *(column for column in profile_columns if column != username), total]
+    username, count, total = ("username", "string"), ("cnt", "bigint"), ("total", "int")
+    profile = [username, *(column for column in profile_columns if column != username)]
     outputs = [
-        (layout.SITE_COUNTS, folders.site_counts, [username, ("cnt", "bigint")], F.col("cnt")),
-        (layout.AMOUNT_TOTALS, folders.amount_totals, [username, total], F.col("total")),
-        (layout.PROFILES, folders.profiles, profile_columns, F.lit(None)),
-        (layout.CUSTOMERS, folders.customers, customer_columns, F.col("total")),
+        (layout.SITE_COUNTS, folders.site_counts, F.col("cnt"), [username, count]),
+        (layout.AMOUNT_TOTALS, folders.amount_totals, F.col("total"), [username, total]),
+        (layout.PROFILES, folders.profiles, F.lit(None), profile_columns),
+        (layout.CUSTOMERS, folders.customers, F.col("total"), [*profile, total], [*profile, count, total]),
     ]
     rows = [
-        _read_checked(spark, path, columns).select(F.lit(name).alias("folder"), "username", value.alias("value"))
-        for name, path, columns, value in outputs
+        _read_checked(spark, path, *columns).select(F.lit(name).alias("folder"), "username", value.alias("value"))
+        for name, path, value, *columns in outputs
     ]
     return stack(*rows).groupBy("folder").agg(
         count_rows().alias("n_rows"),
@@ -64,7 +64,7 @@ def _implied_rows(visits: DataFrame, responses: DataFrame, transactions: DataFra
     return stack(
         implied(visits.select("username").distinct().agg(count_rows()), layout.SITE_COUNTS),
         implied(transactions.select("username").distinct().agg(count_rows()), layout.AMOUNT_TOTALS),
-        implied(result_counts(responses).agg(F.sum("n_results")), layout.PROFILES, layout.CUSTOMERS),
+        implied(with_result_count(responses).agg(F.sum("n_results")), layout.PROFILES, layout.CUSTOMERS),
     )
 
 
@@ -91,17 +91,36 @@ def validate_outputs(spark: SparkSession, sources: Sources, folders: OutputFolde
     return report.drop("implied_rows")
 
 
-def run_and_validate(spark: SparkSession, sources: Sources, root: str, drop_intermediates: bool = False) -> DataFrame:
+def withdraw_intermediates(spark: SparkSession, root: str) -> None:
+    """Take the three intermediate folders below `root` out of use. They become earlier versions, as when replaced."""
+    folders = OutputFolders(root)
+    intermediates = folders.site_counts, folders.amount_totals, folders.profiles
+    for folder in intermediates:
+        require_job_output(spark, folder)
+    for folder in intermediates:
+        withdraw(spark, folder)
+
+
+def run_and_validate(
+    spark: SparkSession,
+    sources: Sources,
+    root: str,
+    drop_intermediates: bool = False,
+    keep_counts: bool = False,
+    on_overflow: str = "null",
+) -> DataFrame:
     """Run all jobs into `root`, validate what they wrote and return the validation report.
 
     With `drop_intermediates`, the three intermediate folders go to a scratch folder that this call creates, and are
-    deleted once all four folders are valid. After a failure they stay there for inspection.
+    deleted once all four folders are valid. Those that an earlier run left in `root` are then withdrawn, so that no
+    later job joins them. After a failure all stay for inspection.
     """
     staging = ScratchFolder(spark, "intermediates") if drop_intermediates else None
     folders = OutputFolders(root, staging.path if staging else None)
-    run_all(spark, sources, folders)
+    run_all(spark, sources, folders, keep_counts=keep_counts, on_overflow=on_overflow)
     report = validate_outputs(spark, sources, folders)
     if staging:
+        withdraw_intermediates(spark, root)
         staging.remove()
         log.info("all folders are valid; deleted the intermediate ones in %s", staging.path)
     return report

@@ -65,7 +65,10 @@ def missed_triggers(notifications: DataFrame, prefix: str = WATCHED_PREFIX) -> D
 
 
 def trigger_bursts(notifications: DataFrame, run_seconds: int = HOUR, prefix: str = WATCHED_PREFIX) -> DataFrame:
-    """Series of triggers that each came within a run's duration of the one before, so that their runs would overlap."""
+    """Series of triggers that each came within a run's duration of the one before, so that their runs would overlap.
+
+    One notification that is delivered again is one upload, and no burst.
+    """
     triggers = route_events(notifications, prefix).where(F.col("outcome") == "matched")
     bursts = aggregate_sessions(
         materialize(triggers.select("outcome", "received_at", "notification_id")),
@@ -76,7 +79,7 @@ def trigger_bursts(notifications: DataFrame, run_seconds: int = HOUR, prefix: st
         count_rows().alias("n_triggers"),
         F.count_distinct("notification_id").alias("n_notifications"),
     )
-    return bursts.where(F.col("n_triggers") > 1).drop("outcome")
+    return bursts.where(F.col("n_notifications") > 1).drop("outcome")
 
 
 def check_announcements(files: DataFrame, notifications: DataFrame, prefix: str = SOURCE_PREFIX) -> DataFrame:
@@ -166,7 +169,7 @@ SELECT min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS
 FROM (SELECT *, count(*) FILTER (received_at > previous + INTERVAL 1 HOUR) OVER (ORDER BY received_at) AS burst
       FROM (SELECT *, lag(received_at) OVER (ORDER BY received_at) AS previous
             FROM ({EVENT_OUTCOMES_SQL}) WHERE outcome = 'matched'))
-GROUP BY burst HAVING count(*) > 1
+GROUP BY burst HAVING n_notifications > 1
 """
 
 ANNOUNCEMENT_FINDINGS_SQL = f"""

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custweave.concurrency import run_together
 from custweave.operators.aggregates import count_rows, stack
 from custweave.operators.columns import preview
 from custweave.operators.nested import quoted
@@ -63,11 +62,9 @@ def separate_profiles(profiles: DataFrame, sound_folder: str, quarantine_folder:
     """Write the sound profiles to one folder and the others to another; return a row per profile and broken rule."""
     checked = with_broken_rules(profiles)
     is_sound = F.size("broken_rules") == 0
-    _, quarantined = run_together(
-        profiles.sparkSession,
-        lambda: replace_parquet(checked.where(is_sound).drop("broken_rules"), sound_folder),
-        lambda: set_aside(checked.where(~is_sound), quarantine_folder, "profiles break a rule"),
-    )
+    sound, broken = checked.where(is_sound).drop("broken_rules"), checked.where(~is_sound)
+    replace_parquet(sound, sound_folder, lambda: set_aside(broken, quarantine_folder, "profiles break a rule"))
+    quarantined = profiles.sparkSession.read.schema(broken.schema).parquet(quarantine_folder)
     return quarantined.select("profile_id", F.explode("broken_rules").alias("rule_name"))
 
 

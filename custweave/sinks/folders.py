@@ -38,6 +38,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is not yet in use."""
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, such as a marker or a run report."""
     file_system, location = locate(spark, path)

@@ -1,16 +1,27 @@
-"""Parquet folders that each run replaces whole."""
+"""Parquet folders that each run replaces whole.
+
+The new rows are written once, beside the folder, and take its place by a rename. The version that they replace is kept
+in `_versions/<folder name>/`, next to the folder, for rollbacks and until a retention policy expires it.
+"""
 
 import logging
+import posixpath
+from collections.abc import Callable
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from custweave.sinks.folders import list_names
+from custweave.concurrency import run_together
+from custweave.sinks.folders import exists, list_names, locate, rename
 from custweave.sinks.scratch import ScratchFolder
 
 log = logging.getLogger(__name__)
 
 # How the names of Spark's data files, markers and checksums begin.
 _OWN_FILES = ("part-", "_", ".")
+_VERSIONS = "_versions"
+# The name of the current version between the two renames of a replacement.
+_OUTGOING = "outgoing"
 
 
 def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
@@ -19,28 +30,76 @@ def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def replace_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace a folder with the rows and return what was written.
+def versions_folder(spark: SparkSession, folder: str) -> str:
+    """Where the replaced versions of a folder lie, along with any new one whose run was killed."""
+    file_system, location = locate(spark, folder)
+    parent, name = posixpath.split(file_system.makeQualified(location).toString())
+    return f"{parent}/{_VERSIONS}/{name}"
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The folder itself, or where its rows lie if a replacement stopped between its two renames."""
+    if exists(spark, folder):
+        return folder
+    outgoing = f"{versions_folder(spark, folder)}/{_OUTGOING}"
+    return outgoing if exists(spark, outgoing) else folder
+
+
+def require_job_output(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds anything but Spark's files, so that a mistyped location does no harm."""
+    if not all(name.startswith(_OWN_FILES) for name in list_names(spark, folder)):
+        raise FileExistsError(f"{folder} holds more than an earlier job's output and is left as it is")
+
+
+def _replaced_name() -> str:
+    return f"replaced-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+
 
-    Spark clears an overwritten folder before the new rows exist. An existing folder is therefore touched only once
-    all new rows lie complete in scratch space: a job that fails while reading or computing leaves it intact, and the
-    rows may be derived from the folder itself. Only the final copy can leave it incomplete, which readers see from
-    the missing success marker. One writer per folder is assumed.
+def withdraw(spark: SparkSession, folder: str) -> None:
+    """Make a folder that is out of date one of its own earlier versions, so that no job takes it for current."""
+    require_job_output(spark, folder)
+    if exists(spark, folder):
+        rename(spark, folder, f"{versions_folder(spark, folder)}/{_replaced_name()}")
 
-    A folder with other content is refused, so that a mistyped location destroys nothing.
+
+def _switch(spark: SparkSession, incoming: str, folder: str, versions: str) -> None:
+    outgoing = f"{versions}/{_OUTGOING}"
+
+    def file_outgoing() -> None:
+        if exists(spark, outgoing):
+            rename(spark, outgoing, f"{versions}/{_replaced_name()}")
+
+    if exists(spark, folder):
+        file_outgoing()
+        rename(spark, folder, outgoing)
+    try:
+        rename(spark, incoming, folder)
+    except Exception:
+        if exists(spark, outgoing):
+            rename(spark, outgoing, folder)
+        raise
+    try:
+        file_outgoing()
+    except Exception:
+        log.warning("%s is replaced, but its earlier version stays in %s until the next run", folder, outgoing)
+
+
+def replace_parquet(rows: DataFrame, folder: str, *side_outputs: Callable[[], object]) -> DataFrame:
+    """Replace a folder with the rows, which may be derived from it, and return what was written.
+
+    `side_outputs`, such as the writing of a report, run at the same time. The folder changes last: if they or the rows
+    fail, it stays as it was. One writer per folder is assumed.
     """
     spark = rows.sparkSession
-    present = list_names(spark, folder)
-    if not present:
-        return overwrite_parquet(rows, folder)
-    if not all(name.startswith(_OWN_FILES) for name in present):
-        raise FileExistsError(f"{folder} holds more than an earlier job's output and is not replaced")
-    staging = ScratchFolder(spark, "replacement")
-    staged = overwrite_parquet(rows, staging.path)
-    log.info("replacing %s with the rows staged in %s", folder, staging.path)
-    written = overwrite_parquet(staged, folder)
-    staging.remove()
-    return written
+    require_job_output(spark, folder)
+    versions = versions_folder(spark, folder)
+    incoming = ScratchFolder(spark, "incoming", versions)
+    try:
+        run_together(spark, lambda: overwrite_parquet(rows, incoming.path), *side_outputs)
+        _switch(spark, incoming.path, folder, versions)
+    finally:
+        incoming.remove()
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def set_aside(rows: DataFrame, folder: str, description: str) -> DataFrame:

@@ -29,11 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A folder with a fresh name under the shared folder. It is the only kind of folder that the library removes."""
+    """A folder with a fresh name, by default in the shared folder. It is the only kind that the library removes."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self._spark = spark
-        self._path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+        self._path = f"{parent or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
     @property
     def path(self) -> str:

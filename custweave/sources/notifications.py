@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custweave.operators.nested import explode_array, flatten, parse_json, with_parsed
+from custweave.operators.nested import explode_array, flatten, parse_json
 from custweave.operators.sizing import spread
 from custweave.sources.tables import read_notifications
 
 # Uploads under this prefix start a run.
 WATCHED_PREFIX = "dir/"
 
-PAYLOAD_SCHEMA = "Records array<string>"
-RECORD_SCHEMA = """
-    eventTime string,
-    eventName string,
-    s3 struct<bucket: struct<name: string>, object: struct<key: string, size: bigint, eTag: string>>
+PAYLOAD_SCHEMA = """
+    Records array<struct<
+        eventTime: string,
+        eventName: string,
+        s3: struct<bucket: struct<name: string>, object: struct<key: string, size: bigint, eTag: string>>
+    >>
 """
 
 
@@ -31,7 +32,6 @@ def route_events(notifications: DataFrame, prefix: str = WATCHED_PREFIX) -> Data
     - `malformed` (no code): the first record has no key.
     - `rejected` (400): not a storage event at all.
     """
-    first_key = F.from_json(F.get("records", 0), RECORD_SCHEMA)["s3"]["object"]["key"]
     outcome = (
         F.when(F.coalesce(F.array_size("records"), F.lit(0)) == 0, "rejected")
         .when(F.col("object_key").isNull(), "malformed")
@@ -39,22 +39,20 @@ def route_events(notifications: DataFrame, prefix: str = WATCHED_PREFIX) -> Data
         .otherwise("ignored")
     )
     status_code = F.when(F.col("outcome") == "rejected", 400).when(F.col("outcome") != "malformed", 200)
-    keyed = with_parsed(_with_records(notifications), "object_key", first_key)
+    keyed = _with_records(notifications).withColumn("object_key", F.get("records", 0)["s3"]["object"]["key"])
     return keyed.withColumn("outcome", outcome).withColumn("status_code", status_code).drop("records")
 
 
 def storage_records(notifications: DataFrame) -> DataFrame:
     """One flat row per record of every notification, with its place in `record_index`."""
     arrays = _with_records(notifications).select("notification_id", "received_at", "records")
-    records = explode_array(arrays, "records", index="record_index")
-    return flatten(with_parsed(records, "records", F.from_json("records", RECORD_SCHEMA)))
+    return flatten(explode_array(arrays, "records", index="record_index"))
 
 
 def announced_keys(notifications: DataFrame) -> DataFrame:
     """Each notification with the array `object_keys`, which has one element, possibly null, per record."""
-    keys = F.transform("records", lambda record: F.from_json(record, RECORD_SCHEMA)["s3"]["object"]["key"])
-    keyed = with_parsed(_with_records(notifications), "object_keys", keys)
-    return keyed.select("notification_id", "received_at", "object_keys")
+    keys = F.col("records.s3.object.key").alias("object_keys")
+    return _with_records(notifications).select("notification_id", "received_at", keys)
 
 
 def query_route_object_events(spark: SparkSession, tables: str) -> DataFrame:

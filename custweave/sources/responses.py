@@ -7,15 +7,14 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
 
-from custweave.functions.json_text import string_member
-from custweave.operators.nested import explode_array, flatten, parse_json, with_parsed
-from custweave.operators.sizing import spread
+from custweave.functions.json_text import integer_member, string_member
+from custweave.operators.nested import flatten, leaf_paths, parse_json
+from custweave.operators.sizing import estimated_bytes, shuffle_partitions, spread
 from custweave.sources.tables import read_responses
 
-# Elements stay text at first and are parsed one by one, so an element of the wrong type cannot spoil its neighbours.
-DOCUMENT_SCHEMA = "nationality string, results array<string>, seed string, version string"
+_SAMPLED_BYTES_PER_PARTITION = 4 << 20
 
 # The user fields that the profile table keeps, in the order of its columns.
 USER_SCHEMA = """
@@ -37,7 +36,7 @@ USER_SCHEMA = """
 """
 
 
-def _parse(responses: DataFrame, schema: str = DOCUMENT_SCHEMA) -> DataFrame:
+def _parse(responses: DataFrame, schema: StructType | str) -> DataFrame:
     return parse_json(spread(responses, "response_id"), "body", schema, name="document")
 
 
@@ -57,27 +56,64 @@ def user_schema(members: Collection[str] | None = None) -> StructType:
     return StructType([field for field in declared if members is None or field.name in members])
 
 
-def response_users(responses: DataFrame, keep: Sequence[str] = (), members: Collection[str] | None = None) -> DataFrame:
-    """One flat row per element of `results`: the `keep` columns, `result_index` and the 25 profile columns.
+def _document_schema(user: StructType) -> StructType:
+    """Numbers are read as variants, since the service also sends dates for them and a mismatch is slow to parse."""
+    tolerant = StructType([StructField(f.name, VariantType()) if f.dataType == LongType() else f for f in user])
+    results = ArrayType(StructType().add("user", tolerant))
+    text = StringType()
+    return StructType().add("nationality", text).add("results", results).add("seed", text).add("version", text)
+
+
+def parse_responses(
+    responses: DataFrame, keep: Sequence[str] = (), members: Collection[str] | None = None
+) -> DataFrame:
+    """Users and bad responses from one pass over the bodies, for `users_of` and `refused_of` to take apart.
 
     Catalyst does not prune nested JSON fields, so a caller that needs only some `members` of the user should name them.
     """
-    result_schema = StructType().add("user", user_schema(members))
-    documents = _parse(responses).select(*keep, "document.*")
-    results = explode_array(documents, "results", index="result_index")
-    nested = with_parsed(results, "result", F.from_json("results", result_schema))
-    return flatten(nested.select(*keep, "result_index", "nationality", "result", "seed", "version"))
+    user = user_schema(members)
+    is_bad = F.col("document.results").isNull()
+    refused = F.when(is_bad, F.struct(*responses.columns, _outcome().alias("reason"))).alias("refused")
+    documents = _parse(responses, _document_schema(user)).where(is_bad | (F.array_size("document.results") > 0))
+    elements = F.posexplode_outer("results").alias("result_index", "result")
+    results = documents.select("document.*", *keep, refused).select("*", elements)
+    user_paths = (".".join(("result", "user", *path)) for path in leaf_paths(user))
+    flat = flatten(results, ["refused", *keep, "result_index", "nationality", *user_paths, "seed", "version"])
+    return flat.withColumns({f.name: integer_member(F.col(f.name)) for f in user if f.dataType == LongType()})
 
 
-def bad_responses(responses: DataFrame) -> DataFrame:
+def users_of(parsed: DataFrame) -> DataFrame:
+    """One flat row per element of `results`: the `keep` columns, `result_index` and the 25 profile columns."""
+    return parsed.where(F.col("result_index").isNotNull()).drop("refused")
+
+
+def refused_of(parsed: DataFrame) -> DataFrame:
     """The responses that are not a complete JSON object with a `results` array, each with the `reason`."""
-    bad = _parse(responses).where(F.col("document.results").isNull())
-    return bad.withColumn("reason", _outcome()).drop("document")
+    return parsed.where(F.col("result_index").isNull()).select("refused.*")
+
+
+def response_users(responses: DataFrame, keep: Sequence[str] = (), members: Collection[str] | None = None) -> DataFrame:
+    """`users_of` the responses, for callers that have no use for the bad ones."""
+    return users_of(parse_responses(responses, keep, members))
+
+
+def sampled_usernames(responses: DataFrame) -> DataFrame:
+    """The usernames of enough responses to show which are hot. The others are not parsed."""
+    enough = _SAMPLED_BYTES_PER_PARTITION * shuffle_partitions(responses.sparkSession)
+    fraction = min(1.0, enough / max(1, estimated_bytes(responses))) if responses.inputFiles() else 1.0
+    return response_users(responses.sample(fraction, seed=0), members=["username"]).select("username")
+
+
+def with_refusal_reason(responses: DataFrame) -> DataFrame:
+    """Add the `reason` that `refused_of` would give, or null for a good body."""
+    reason = F.when(F.col("document.results").isNull(), _outcome())
+    return _parse(responses, "results array<string>").withColumn("reason", reason).drop("document")
 
 
-def result_counts(responses: DataFrame) -> DataFrame:
-    """`n_results` per response: the length of its `results` array, or null without one."""
-    return _parse(responses).select("response_id", F.array_size("document.results").alias("n_results"))
+def with_result_count(responses: DataFrame) -> DataFrame:
+    """Add `n_results`: the length of the body's `results` array, or null without one."""
+    parsed = _parse(responses, "results array<string>")
+    return parsed.withColumn("n_results", F.array_size("document.results")).drop("document")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custweave.operators.columns import require_columns
 from custweave.sinks.folders import is_complete
+from custweave.sinks.parquet import current_version
 
 # Streams cannot infer a schema, since their folder may still be empty.
 VISITS_SCHEMA = """
@@ -33,9 +34,10 @@ def read_parquet(spark: SparkSession, path: str, required: Sequence[str] = ()) -
 
 def read_staged(spark: SparkSession, folder: str, required: Sequence[str] = ()) -> DataFrame:
     """Read the output of an earlier job, but only if that job finished writing it."""
-    if not is_complete(spark, folder):
+    location = current_version(spark, folder)
+    if not is_complete(spark, location):
         raise IncompleteFolderError(f"{folder} is missing or was not written completely")
-    return read_parquet(spark, folder, required)
+    return read_parquet(spark, location, required)
 
 
 def table_path(tables: str, name: str) -> str:

@@ -22,6 +22,9 @@ CSV_SCHEMA = f"{TEXT_FIELDS}, malformed string"
 CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
 JSON_SCHEMA = "txn_id bigint, username string, amount variant, txn_at string"
 
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+# Spark's parser lets the end of the line close a quote, which would pass a cut line as whole.
+_ENDS_IN_OPEN_QUOTE = rf'^(?:(?:{_OPENED}"|[^",][^,]*+)?,)*+{_OPENED}\z'
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 
@@ -30,13 +33,23 @@ def _is_filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def body_lines(files: DataFrame) -> DataFrame:
-    """The record lines of a table that has one file per row. Files of other formats are skipped."""
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """The record lines of a table that has one file per row. Files of other formats are skipped.
+
+    `line_number` begins at 1 and also counts the header and blank lines.
+    """
     text_files = spread(files.where(F.col("file_format").isin(*TEXT_FORMATS)), "object_key")
-    filled = F.filter(F.split("body", r"\r?\n|\r\z"), _is_filled)
-    lines = text_files.select("object_key", "file_format", "landed_at", F.posexplode(filled).alias("place", "line"))
-    is_header = (F.col("file_format") == "csv") & (F.col("place") == 0)
-    return lines.where(~is_header).drop("place")
+    leading_blank_lines = F.regexp_count(F.regexp_extract("body", r"^\s*", 0), F.lit(r"\n"))
+    header_place = F.when(F.col("file_format") == "csv", leading_blank_lines).otherwise(-1)
+    all_lines = F.posexplode(F.split("body", r"\r?\n|\r\z")).alias("place", "line")
+    lines = text_files.withColumn("header_place", header_place).select("*", all_lines)
+    records = lines.where(_is_filled(F.col("line")) & (F.col("place") != F.col("header_place")))
+    return records.select("object_key", "file_format", "landed_at", (F.col("place") + 1).alias("line_number"), "line")
+
+
+def body_lines(files: DataFrame) -> DataFrame:
+    """`numbered_lines` with the columns of `folder_lines`."""
+    return numbered_lines(files).drop("line_number")
 
 
 def folder_lines(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
@@ -60,8 +73,9 @@ def folder_lines(spark: SparkSession, folder: str, file_format: str) -> DataFram
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add the struct `fields` with a line's four values as text; null if the line does not have its format's shape."""
     line, is_csv = F.col("line"), F.col("file_format") == "csv"
+    is_cut = line.contains('"') & line.rlike(_ENDS_IN_OPEN_QUOTE)
     either = F.struct(
-        F.when(is_csv, F.from_csv(line, CSV_SCHEMA, CSV_OPTIONS)).alias("csv"),
+        F.when(is_csv & ~is_cut, F.from_csv(line, CSV_SCHEMA, CSV_OPTIONS)).alias("csv"),
         F.when(~is_csv, parse_json_object(line, JSON_SCHEMA).cast(f"struct<{TEXT_FIELDS}>")).alias("json"),
     )
     csv = F.when(F.col("fields.csv.malformed").isNull(), F.col("fields.csv").dropFields("malformed"))
@@ -80,7 +94,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     typed = _with_fields(lines).withColumns(
         {
-            "txn_id": fields["txn_id"].try_cast("bigint"),
+            "txn_id": F.when(fields["txn_id"].rlike(r"^[+-]?\d+\z"), fields["txn_id"].try_cast("bigint")),
             "username": fields["username"],
             "amount": fields["amount"].try_cast("decimal(18,2)"),
             "txn_at": _iso_time(fields["txn_at"]),
@@ -111,9 +125,12 @@ WITH lines AS (
     FROM (SELECT *, [l FOR l IN regexp_split_to_array(body, '\r?\n|\r$') IF regexp_matches(l, '\S')] AS filled
           FROM transaction_files)
 ), fields AS (
-    SELECT object_key, file_format, landed_at, len(cells) = 4 AND array_to_string(cells, '') = line || ',' AS shaped,
+    SELECT object_key, file_format, landed_at,
+           len(cells) = 4 AND array_to_string(cells, '') = line || ',' AND NOT is_cut AS shaped,
            [nullif(CASE WHEN c[1] = '"' THEN replace(c[2:-3], '""', '"') ELSE c[:-2] END, '') FOR c IN cells] AS f
-    FROM (SELECT *, regexp_extract_all(line || ',', '(?:"(?:[^"]|"")*"|[^,]*),') AS cells FROM lines)
+    FROM (SELECT *, regexp_extract_all(line || ',', '(?:"(?:[^"]|"")*"|[^,]*),') AS cells,
+                 regexp_full_match(line, '(("([^"]|"")*"|[^",][^,]*)?,)*"([^"]|"")*') AS is_cut
+          FROM lines)
     WHERE file_format = 'csv'
     UNION ALL
     SELECT object_key, file_format, landed_at, json_type(document, '$.txn_id') LIKE '%BIGINT',

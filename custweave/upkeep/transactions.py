@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custweave.concurrency import run_together
 from custweave.functions.numbers import MONEY_SUM, sum_or_zero
 from custweave.operators.aggregates import count_rows, latest_by, stack
 from custweave.sinks.parquet import replace_parquet, set_aside
@@ -49,12 +48,8 @@ def consolidate_transactions(typed: DataFrame, lines: DataFrame, folder: str, qu
             typed.select(F.lit("parquet").alias("source_format"), *columns),
             good_records(records).select(F.col("file_format").alias("source_format"), *columns),
         )
-        written, _ = run_together(
-            typed.sparkSession,
-            lambda: replace_parquet(together, folder),
-            lambda: set_aside(bad_lines(records), quarantine_folder, "lines are unreadable"),
-        )
-    return written
+        bad = bad_lines(records)
+        return replace_parquet(together, folder, lambda: set_aside(bad, quarantine_folder, "lines are unreadable"))
 
 
 def query_dedupe_transactions(spark: SparkSession, tables: str) -> DataFrame:
