@@ -2,22 +2,21 @@
 
 Spark's stream-stream join keeps all rows of a username in one task and compares them pair by pair, which a shared
 account would bring to a halt. Here purchases are reduced to two times per username and time slot, and visits look those
-up. The rows that a later arrival could still match are carried from batch to batch in a Parquet folder.
-"""
+up.
 
-from datetime import date, timedelta
+Micro-batches only append their events. Each run then matches what is new, together with those earlier events that are
+near it in time. Nothing is evicted or rewritten, so files may land in any order, and either stream may fall behind.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custweave.concurrency import run_together
-from custweave.functions.times import DAY, arrived_on_time, moment, seconds, time_slot
+from custweave.functions.times import DAY, arrived_on_time, seconds, time_slot
 from custweave.operators.aggregates import stack
 from custweave.operators.columns import where_present
 from custweave.operators.joins import join_lookup
 from custweave.sinks.batches import BatchTable
-from custweave.sinks.parquet import overwrite_parquet
-from custweave.sinks.scratch import cached
+from custweave.sinks.folders import list_names, write_note
 from custweave.streaming.runner import run_available
 
 CONVERTED_SCHEMA = "visit_id bigint, username string, site string, visited_at timestamp_ntz"
@@ -29,39 +28,50 @@ def _events(visits: DataFrame, transactions: DataFrame, max_delay: int) -> DataF
     bought = transactions.where(F.col("amount") > 0).select(F.lit(False), "username", "txn_at", "landed_at")
     shared = ["is_visit", "username", "time", "arrival"]
     events = where_present(stack(seen.toDF(*shared, "visit_id", "site"), bought.toDF(*shared)), "username")
-    return events.where(arrived_on_time(F.col("time"), F.col("arrival"), max_delay))
+    return events.where(arrived_on_time(F.col("time"), F.col("arrival"), max_delay)).drop("arrival")
 
 
-def _match_visits(events: DataFrame, window: int) -> DataFrame:
-    """The visits among the events, and whether each `converted`.
+def _newly_converted(new: DataFrame, earlier: DataFrame, window: int) -> DataFrame:
+    """The converted visits, apart from those that the earlier events alone had converted.
 
     With slots as long as the window, only the last purchase of a visit's own slot and the first of the next one matter.
     """
-    visits, purchases = events.where("is_visit"), events.where("NOT is_visit")
-    time, slots_back = F.col("time"), F.col("slots_back")
-    slot = time_slot(time, window)
+    events = stack(new.withColumn("is_earlier", F.lit(False)), earlier.withColumn("is_earlier", F.lit(True)))
+    time, slots_back, is_earlier = F.col("time"), F.col("slots_back"), F.col("is_earlier")
+
+    def nearest(purchase_time: Column) -> Column:
+        last, following = (F.when(slots_back == distance, purchase_time) for distance in (0, 1))
+        return F.struct(F.max(last).alias("last"), F.min(following).alias("next"))
+
+    def converted_by(purchases: Column) -> Column:
+        return F.coalesce((purchases["last"] >= time) | (purchases["next"] <= time + seconds(window)), F.lit(False))
+
     reach = (
-        purchases.withColumn("slots_back", F.explode(F.lit([0, 1])))
-        .groupBy("username", (slot - slots_back).alias("slot"))
-        .agg(F.max(F.when(slots_back == 0, time)).alias("last"), F.min(F.when(slots_back == 1, time)).alias("next"))
+        events.where("NOT is_visit")
+        .withColumn("slots_back", F.explode(F.lit([0, 1])))
+        .groupBy("username", (F.col("slot") - slots_back).alias("slot"))
+        .agg(nearest(time).alias("all"), nearest(F.when(is_earlier, time)).alias("earlier"))
     )
-    converted = F.coalesce((F.col("last") >= time) | (F.col("next") <= time + seconds(window)), F.lit(False))
-    joined = join_lookup(visits.withColumn("slot", slot), reach, ["username", "slot"])
-    return joined.select(*visits.columns, converted.alias("converted"))
+    joined = join_lookup(events.where("is_visit"), reach, ["username", "slot"], "inner")
+    found = joined.where(converted_by(F.col("all")) & ~(is_earlier & converted_by(F.col("earlier"))))
+    return found.select("visit_id", "username", "site", time.alias("visited_at"))
 
 
-def _still_open(events: DataFrame, window: int, max_delay: int) -> DataFrame:
-    """The unconverted visits, and the purchases, for which a partner can still arrive on time."""
-    progress = dict(events.groupBy("is_visit").agg(F.max("arrival")).collect())
-    earliest_visit, earliest_purchase = (
-        moment(progress[is_visit] - timedelta(seconds=max_delay) if is_visit in progress else date.min)
-        for is_visit in (True, False)
-    )
-    recent = events.where(F.col("time") >= earliest_purchase - seconds(window))
-    return stack(
-        _match_visits(recent, window).where("NOT converted").drop("converted"),
-        events.where("NOT is_visit").where(F.col("time") >= earliest_visit),
-    )
+def _earlier_events_near(events: BatchTable, waiting: list[int]) -> DataFrame:
+    """The events of earlier batches in or beside the slots that the waiting batches span.
+
+    Each run leaves a marker named after its batches and their slots, so that one listing tells which batches to open.
+    """
+    low, high = events.read(waiting).agg(F.min("slot"), F.max("slot")).first()
+    if low is None:
+        return events.read([])
+    markers, near = f"{events.path}/_slots", set()
+    for name in list_names(events.spark, markers):
+        first_batch, last_batch, first_slot, last_slot = map(int, name.split("-"))
+        if first_slot <= high + 1 and last_slot >= low - 1:
+            near.update(range(first_batch, min(last_batch + 1, waiting[0])))
+    write_note(events.spark, f"{markers}/{waiting[0]}-{waiting[-1]}-{low}-{high}")
+    return events.read(sorted(near)).where(F.col("slot").between(low - 1, high + 1))
 
 
 def find_converted_visits(
@@ -69,25 +79,14 @@ def find_converted_visits(
 ) -> DataFrame:
     """Append each visit that its username followed with a purchase within `window` seconds; return all so far.
 
-    Only rows that arrived within `max_delay` seconds count. Each stream must land in the order of its arrival times,
-    but either may be ahead of the other.
+    Only rows that arrived within `max_delay` seconds count.
     """
     spark = visits.sparkSession
+    arriving = _events(visits, transactions, max_delay).withColumn("slot", time_slot(F.col("time"), window))
+    events = BatchTable(spark, f"{folder}/events", arriving.schema)
     converted = BatchTable(spark, f"{folder}/converted_visits", CONVERTED_SCHEMA)
-
-    def carried_folder(batch: int) -> str:
-        """Two folders take turns, so a batch that is replayed still finds what the one before it left."""
-        return f"{folder}/carried/{batch % 2}"
-
-    def store_batch(arrived: DataFrame, batch: int) -> None:
-        carried = [spark.read.schema(arrived.schema).parquet(carried_folder(batch - 1))] if batch else []
-        with cached(stack(arrived, *carried)) as events:
-            found = _match_visits(events, window).where("converted").withColumnRenamed("time", "visited_at")
-            run_together(
-                spark,
-                lambda: converted.write(found.select("visit_id", "username", "site", "visited_at"), batch),
-                lambda: overwrite_parquet(_still_open(events, window, max_delay), carried_folder(batch)),
-            )
-
-    run_available(_events(visits, transactions, max_delay), folder, store_batch)
+    run_available(arriving, folder, events.write)
+    if waiting := events.batches(after=converted.newest()):
+        earlier = _earlier_events_near(events, waiting)
+        converted.write(_newly_converted(events.read(waiting), earlier, window), waiting[-1])
     return converted.read()

@@ -10,8 +10,8 @@ from custweave.operators.aggregates import stack
 from custweave.operators.columns import where_present
 from custweave.operators.joins import join_lookup, without_keys
 from custweave.sinks.batches import BatchTable, KeyedTable
-from custweave.sinks.scratch import temporary_table
-from custweave.sources.responses import bad_responses, response_users
+from custweave.sinks.scratch import cached, temporary_table
+from custweave.sources.responses import parse_responses, refused_of, response_users, users_of
 from custweave.streaming.runner import run_available
 
 TOTAL_SCHEMA = "username string, total int"
@@ -21,15 +21,17 @@ CUSTOMER_SCHEMA = "raw_username string, username string, email string, total int
 def append_profiles(responses: DataFrame, folder: str) -> DataFrame:
     """Append the profiles of newly landed responses, quarantine the unusable ones, and return all profiles so far."""
     spark = responses.sparkSession
-    profiles = BatchTable(spark, f"{folder}/profiles", response_users(responses, ["response_id"]).schema)
-    quarantine = BatchTable(spark, f"{folder}/quarantine/responses", bad_responses(responses).schema)
+    shape = parse_responses(responses, ["response_id"])
+    profiles = BatchTable(spark, f"{folder}/profiles", users_of(shape).schema)
+    quarantine = BatchTable(spark, f"{folder}/quarantine/responses", refused_of(shape).schema)
 
     def store_batch(landed: DataFrame, batch: int) -> None:
-        run_together(
-            spark,
-            lambda: profiles.write(response_users(landed, ["response_id"]), batch),
-            lambda: quarantine.write(bad_responses(landed), batch),
-        )
+        with cached(parse_responses(landed, ["response_id"])) as parsed:
+            run_together(
+                spark,
+                lambda: profiles.write(users_of(parsed), batch),
+                lambda: quarantine.write(refused_of(parsed), batch),
+            )
 
     run_available(responses, folder, store_batch)
     return profiles.read()
@@ -54,7 +56,7 @@ def update_customers(responses: DataFrame, transactions: DataFrame, folder: str)
     """Upsert the customers that got a newer profile or a new total, whichever comes first; return all customers."""
     spark = responses.sparkSession
     totals = KeyedTable(spark, f"{folder}/totals", TOTAL_SCHEMA, ["username"])
-    customers = KeyedTable(spark, f"{folder}/customers", CUSTOMER_SCHEMA, ["raw_username"])
+    customers = KeyedTable(spark, f"{folder}/customers", CUSTOMER_SCHEMA, ["raw_username"], clustered_by=["username"])
 
     def store_batch(rows: DataFrame, batch: int) -> None:
         with temporary_table(rows) as changes:
@@ -62,9 +64,10 @@ def update_customers(responses: DataFrame, transactions: DataFrame, folder: str)
             fetched = changes.where("is_profile").select(
                 F.col("username").alias("raw_username"), strip_digits("username").alias("username"), "email"
             )
-            others = without_keys(customers.read(before=batch).drop("total"), fetched, ["raw_username"])
+            paying = customers.read(before=batch, among=new_totals.select("username"))
+            others = without_keys(paying.drop("total"), fetched, ["raw_username"])
             affected = stack(
-                join_lookup(fetched, totals.read(), ["username"]),
+                join_lookup(fetched, totals.read(among=fetched.select("username")), ["username"]),
                 join_lookup(others, new_totals, ["username"], "inner"),
             )
             customers.upsert(affected, batch)

@@ -1,6 +1,5 @@
 """Opening a folder as a stream, and running a stream until nothing is waiting."""
 
-import logging
 import threading
 from collections.abc import Callable
 
@@ -11,8 +10,6 @@ from pyspark.sql.types import StructType
 
 from custweave.settings import session_settings
 
-log = logging.getLogger(__name__)
-
 # Used unless the session says otherwise. State grows with the number of keys, so it is kept off the heap.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,7 +25,10 @@ _STARTING = threading.Lock()
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first, each read once. Files must not change after landing."""
+    """The Parquet files that land in a folder, oldest first, each read once. Files must not change after landing.
+
+    `max_files_per_batch` bounds the work that a stop can undo. No job's result depends on it.
+    """
     # By default Spark ignores a file that is over a week older than the newest, as one moved in from elsewhere may be.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_batch:
@@ -54,8 +54,6 @@ def run_available(
         query.awaitTermination()
     finally:
         query.stop()
-    if any(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators):
-        log.warning("the stream in %s dropped rows that did not land in the order of their arrival times", folder)
 
 
 def is_first_sighting() -> Column:

@@ -10,10 +10,12 @@ from custweave.operators.aggregates import stack
 from custweave.operators.columns import where_present
 from custweave.plans.amount_totals import amount_sums, publish_sums
 from custweave.plans.layout import OutputFolders
-from custweave.sinks.batches import BatchTable, KeyedTable
+from custweave.sinks.batches import BatchTable, KeyedTable, SummedTable
+from custweave.sinks.folders import exists, write_note
 from custweave.sources.transaction_files import RECORD_COLUMNS
 from custweave.streaming.runner import is_first_sighting, run_available, with_batch_time
 
+DELIVERY_SCHEMA = f"username string, landed_at timestamp_ntz, amount {MONEY_SUM}"
 BALANCE_SCHEMA = f"""
     username string, balance {MONEY_SUM}, was_alerted boolean,
     crossing struct<alert_at: timestamp_ntz, running_sum: {MONEY_SUM}>
@@ -24,10 +26,16 @@ ALERT_SCHEMA = f"username string, alert_at timestamp_ntz, running_sum {MONEY_SUM
 def refresh_totals(transactions: DataFrame, folder: str) -> None:
     """Add newly landed transactions to each username's exact sum, and republish the totals folder below `folder`.
 
-    Without new files the published totals are not touched.
+    A micro-batch stores only its own sums. The totals are published once, at the end, and note the last batch that they
+    include: a run that stopped before publishing is finished by the next, and one without new files touches nothing.
     """
-    folders = OutputFolders(folder)
-    run_available(amount_sums(transactions), folder, lambda sums, _: publish_sums(sums, folders), "complete")
+    spark, folders = transactions.sparkSession, OutputFolders(folder)
+    sums = SummedTable(spark, f"{folder}/sums", amount_sums(transactions).schema, ["username"])
+    amounts = transactions.select("username", "amount")
+    run_available(amounts, folder, lambda landed, batch: sums.add(amount_sums(landed), batch))
+    if (newest := sums.newest()) is not None and not exists(spark, stamp := f"{folders.amount_totals}/_BATCH_{newest}"):
+        publish_sums(sums.read(), folders)
+        write_note(spark, stamp)
 
 
 def drop_redeliveries(transactions: DataFrame, folder: str) -> DataFrame:
@@ -43,13 +51,16 @@ def drop_redeliveries(transactions: DataFrame, folder: str) -> DataFrame:
     return kept.read()
 
 
-def _advance_balances(stored: DataFrame, transactions: DataFrame, threshold: Decimal) -> DataFrame:
-    """The new balances of the batch's usernames, and where in the batch each first stood at the threshold.
+def _per_delivery(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("username", "landed_at").agg(F.sum("amount").cast(MONEY_SUM).alias("amount"))
+
+
+def _advance_balances(stored: DataFrame, deliveries: DataFrame, threshold: Decimal) -> DataFrame:
+    """The new balances of some usernames, and at which of the deliveries each first stood at the threshold.
 
     The stored balance opens a username's timeline, which then has one row per delivery, not one per transaction.
     """
-    deliveries = transactions.groupBy("username", "landed_at").agg(F.sum("amount").alias("amount"))
-    openings = stored.join(transactions.select("username").distinct(), "username", "left_semi").select(
+    openings = stored.select(
         "username",
         F.col("balance").alias("amount"),
         (F.col("was_alerted") | F.col("crossing").isNotNull()).alias("was_alerted"),
@@ -67,17 +78,25 @@ def _advance_balances(stored: DataFrame, transactions: DataFrame, threshold: Dec
 def raise_spend_alerts(transactions: DataFrame, folder: str, threshold: Decimal = Decimal("1000.00")) -> DataFrame:
     """Append one alert per username when its running sum first reaches the threshold, and return all alerts so far.
 
-    Files must land in `landed_at` order, and rows with equal `landed_at` together.
+    Micro-batches only sum up what they bring. The sums are judged once all waiting files are in, so neither the order
+    of those files nor the cuts between batches matter. From one run to the next, `landed_at` must go up.
     """
     spark = transactions.sparkSession
+    taken_in = BatchTable(spark, f"{folder}/deliveries", DELIVERY_SCHEMA)
     balances = KeyedTable(spark, f"{folder}/balances", BALANCE_SCHEMA, ["username"])
     alerts = BatchTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
 
-    def store_batch(rows: DataFrame, batch: int) -> None:
-        advanced = balances.upsert(_advance_balances(balances.read(before=batch), rows, threshold), batch)
-        first_crossings = where_present(advanced, "crossing").where(~F.col("was_alerted"))
-        alerts.write(first_crossings.select("username", "crossing.*"), batch)
+    def write_pending_alerts() -> None:
+        if (batch := balances.newest()) is not None and not alerts.has(batch):
+            first_crossings = where_present(balances.changed_in(batch), "crossing").where(~F.col("was_alerted"))
+            alerts.write(first_crossings.select("username", "crossing.*"), batch)
 
+    write_pending_alerts()
     payments = where_present(transactions, "username", "amount").select("username", "amount", "landed_at")
-    run_available(payments, folder, store_batch)
+    run_available(payments, folder, lambda landed, batch: taken_in.write(_per_delivery(landed), batch))
+    if waiting := taken_in.batches(after=balances.newest()):
+        new = taken_in.read(waiting)
+        stored = balances.read(among=new.select("username"))
+        balances.upsert(_advance_balances(stored, _per_delivery(new), threshold), waiting[-1])
+        write_pending_alerts()
     return alerts.read()

@@ -53,12 +53,19 @@ def route_notifications(notifications: DataFrame, folder: str, prefix: str = WAT
     return seen.read().groupBy(received_day, "outcome").agg(count_rows().alias("n_notifications"))
 
 
+def triggered_run_id(triggered_at: datetime) -> str:
+    return f"upload-{triggered_at:%Y%m%dT%H%M%S.%f}"
+
+
 def refresh_on_upload(
     notifications: DataFrame,
     sources: Sources,
     folders: OutputFolders,
     prefix: str = WATCHED_PREFIX,
     as_of_trigger: bool = True,
+    continue_on_failure: bool = False,
+    keep_counts: bool = False,
+    on_overflow: str = "null",
 ) -> datetime | None:
     """Rerun all jobs if new notifications announce an upload under the prefix; return the last run's trigger time.
 
@@ -67,6 +74,7 @@ def refresh_on_upload(
     starts nothing, as it could only turn the output back.
 
     Without `as_of_trigger` the sources are taken as they are now, which suits sources that have no arrival times.
+    The last three options are those of `run_all`, whose report `triggered_run_id` names.
     """
     spark = notifications.sparkSession
     state = f"{folders.root}/refresh"
@@ -79,7 +87,8 @@ def refresh_on_upload(
         triggered_at = latest(route_events(received, prefix).where(F.col("outcome") == "matched"))
         if triggered_at and triggered_at > (latest(runs.read_newest()) or datetime.min):
             inputs = sources.as_of(triggered_at) if as_of_trigger else sources
-            run_all(spark, inputs, folders, run_id=f"upload-{triggered_at:%Y%m%dT%H%M%S.%f}")
+            run_id = triggered_run_id(triggered_at)
+            run_all(spark, inputs, folders, run_id, continue_on_failure, keep_counts, on_overflow)
             runs.write(spark.range(0, 1, 1, 1).select(moment(triggered_at).alias("received_at")), batch)
 
     run_available(notifications, state, store_batch)

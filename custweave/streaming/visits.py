@@ -4,45 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custweave.concurrency import run_together
-from custweave.functions.times import DAY, arrived_on_time, from_instant, to_instant
+from custweave.functions.times import DAY, arrived_on_time, hour_start
 from custweave.operators.aggregates import count_rows
 from custweave.operators.columns import where_present
-from custweave.sinks.batches import BatchTable, KeyedTable
+from custweave.sinks.batches import BatchTable, KeyedTable, SummedTable
 from custweave.streaming.runner import run_available
 
-
-def _keep_current(aggregate: DataFrame, folder: str, name: str, keys: list[str]) -> DataFrame:
-    """Upsert the rows of a streaming aggregate as they change, and return the stored table."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema, keys)
-    run_available(aggregate, folder, table.upsert, "update")
-    return table.read()
+HOURLY_SCHEMA = "hour_start timestamp_ntz, site string, cnt bigint"
 
 
 def update_site_counts(visits: DataFrame, folder: str) -> DataFrame:
     """Keep `cnt` and `last_loaded_at` per username, writing only the usernames of each load."""
     counts = visits.groupBy("username").agg(F.count("site").alias("cnt"), F.max("loaded_at").alias("last_loaded_at"))
-    return _keep_current(counts, folder, "site_counts", ["username"])
+    table = KeyedTable(visits.sparkSession, f"{folder}/site_counts", counts.schema, ["username"])
+    run_available(counts, folder, table.upsert, "update")
+    return table.read()
 
 
 def count_hourly_visits(visits: DataFrame, folder: str, max_delay: int = DAY) -> DataFrame:
     """Keep `cnt` per site and hour of event time, and append the rows that were not on time to a folder of their own.
 
-    Whether a row is on time follows from its own two times, not from the batch in which it comes. If files land in
-    `loaded_at` order, the watermark therefore only frees the state of hours that can no longer change.
+    Whether a row is on time follows from its own two times, and each batch's counts are added to the stored ones. Files
+    may therefore land in any order and be cut into any batches.
     """
+    spark = visits.sparkSession
     on_time = arrived_on_time(F.col("visited_at"), F.col("loaded_at"), max_delay)
-    off_time = BatchTable(visits.sparkSession, f"{folder}/off_time/visits", visits.schema)
-    counts = (
-        where_present(visits.where(on_time), "site")
-        .select("site", to_instant(F.col("visited_at")).alias("instant"))
-        .withWatermark("instant", f"{max_delay} seconds")
-        .groupBy(F.window("instant", "1 hour"), "site")
-        .agg(count_rows().alias("cnt"))
-        .select(from_instant(F.col("window.start")).alias("hour_start"), "site", "cnt")
-    )
-    stored, _ = run_together(
-        visits.sparkSession,
-        lambda: _keep_current(counts, folder, "hourly_counts", ["hour_start", "site"]),
-        lambda: run_available(visits.where(~on_time), f"{folder}/off_time", off_time.write),
-    )
-    return stored
+    counts = SummedTable(spark, f"{folder}/hourly_counts", HOURLY_SCHEMA, ["hour_start", "site"])
+    off_time = BatchTable(spark, f"{folder}/off_time/visits", visits.schema)
+
+    def store_batch(loaded: DataFrame, batch: int) -> None:
+        hour = hour_start(F.col("visited_at")).alias("hour_start")
+        hourly = where_present(loaded.where(on_time), "site").groupBy(hour, "site").agg(count_rows().alias("cnt"))
+        run_together(spark, lambda: counts.add(hourly, batch), lambda: off_time.write(loaded.where(~on_time), batch))
+
+    run_available(visits, folder, store_batch)
+    return counts.read()

@@ -1,17 +1,21 @@
 """Stored totals that take in newly landed transactions without rereading the history."""
 
+import json
 import logging
-from datetime import date
+from collections import defaultdict
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custweave.functions.numbers import MONEY_SUM, to_int
 from custweave.functions.times import month_start
-from custweave.operators.aggregates import count_rows, stack
+from custweave.operators.aggregates import stack
 from custweave.plans.amount_totals import TOTAL_SQL
 from custweave.sinks.batches import BatchTable
-from custweave.sinks.folders import list_names
+from custweave.sinks.folders import read_note, write_note
 from custweave.sinks.scratch import ScratchFolder, scratch_path
 from custweave.sources.tables import read_transactions
 
@@ -20,15 +24,30 @@ log = logging.getLogger(__name__)
 TOTALS_SCHEMA = f"username string, n_transactions bigint, exact_sum {MONEY_SUM}, total int, last_batch date"
 
 
-def _sum_up(transactions: DataFrame, *keys: str) -> DataFrame:
-    return transactions.groupBy(*keys).agg(count_rows().alias("n_transactions"), F.sum("amount").alias("exact_sum"))
+class _Merge(NamedTuple):
+    """What one merge took in: a month's rows that landed from `first` to `last`, their number and their checksum."""
+
+    month: date
+    first: datetime
+    last: datetime
+    n_transactions: int
+    checksum: int
+
+
+def _figures() -> list[Column]:
+    sums = (F.sum(name).alias(name) for name in ("n_transactions", "checksum"))
+    return [F.min("first").alias("first"), F.max("last").alias("last"), *sums]
 
 
 class MonthlyTotals:
-    """Totals per username, merged month by month.
+    """Totals per username, merged month by month, or in several parts per month.
 
     The exact sum is stored beside the total, so no cents are lost between merges. Each merge writes a new version of
     the table beside the last one, which stays readable until the new one is complete.
+
+    A ledger with one line per merge tells repeats from new rows. Rows that landed after all merged ones are added, and
+    the rows of an earlier merge are skipped if they come again complete and unchanged. Anything else cannot be told
+    apart, so it is refused before anything is written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,30 +58,67 @@ class MonthlyTotals:
         return self._versions.read_newest()
 
     def merge(self, transactions: DataFrame, month: date) -> None:
-        """Add the transactions that landed in a month. Months come oldest first; one that comes again is ignored."""
-        self._merge_sums(_sum_up(transactions, "username"), month)
+        """Add transactions that landed in a month. Months come oldest first."""
+        self._take_in(transactions, F.lit(month.replace(day=1)))
 
     def catch_up(self, transactions: DataFrame) -> None:
-        """Merge a backlog of whole months. It is scanned once and cut by month, so each merge reads only its part."""
-        backlog = ScratchFolder(self._spark, "backlog")
-        sums = _sum_up(transactions.withColumn("month", month_start(F.col("landed_at"))), "month", "username")
-        sums.write.parquet(backlog.path, partitionBy="month")
-        for name in list_names(self._spark, backlog.path):
-            if name.startswith("month="):
-                part = self._spark.read.schema(sums.drop("month").schema).parquet(f"{backlog.path}/{name}")
-                self._merge_sums(part, date.fromisoformat(name.removeprefix("month=")))
-        backlog.remove()
-
-    def _merge_sums(self, sums: DataFrame, month: date) -> None:
-        version = month.year * 100 + month.month
-        if self._versions.has(version):
-            log.info("%s was merged before and is skipped", f"{month:%Y-%m}")
-            return
-        if version < (self._versions.newest() or 0):
-            raise ValueError(f"{month:%Y-%m} cannot be merged after a later month")
-        exact_sum = F.sum("exact_sum").cast(MONEY_SUM)
+        """Merge a backlog. It is scanned once and cut by month, so each merge reads only its part."""
+        self._take_in(transactions, month_start(F.col("landed_at")))
+
+    def _ledger_file(self, version: int) -> str:
+        return f"{self._versions.path}/_ledgers/{version}.json"
+
+    def _ledger(self) -> list[_Merge]:
+        version = self._versions.newest()
+        lines = [] if version is None else json.loads(read_note(self._spark, self._ledger_file(version)))
+        return [
+            _Merge(date.fromisoformat(month), datetime.fromisoformat(first), datetime.fromisoformat(last), *figures)
+            for month, first, last, *figures in lines
+        ]
+
+    def _sum_up(self, transactions: DataFrame, month: Column, ledger: list[_Merge]) -> DataFrame:
+        """Figures per `month`, username and `repeats`, the ledger's line for the rows' time; -1 if it has none."""
+        landed_at = F.col("landed_at")
+        rows = transactions.select(
+            month.alias("month"),
+            "username",
+            "amount",
+            landed_at.alias("first"),
+            landed_at.alias("last"),
+            F.lit(1).alias("n_transactions"),
+            F.hash("username", "amount", landed_at).cast("decimal(10,0)").alias("checksum"),
+        )
+        spans = defaultdict(list)
+        for number, merge in enumerate(ledger):
+            spans[merge.month].append({"line": number, "first": merge.first, "last": merge.last})
+        repeats = F.lit(-1)
+        if spans:
+            merged = self._spark.createDataFrame(
+                pa.table({"month": list(spans), "spans": list(spans.values())}),
+                "month date, spans array<struct<line: bigint, first: timestamp_ntz, last: timestamp_ntz>>",
+            )
+            rows = rows.join(F.broadcast(merged), "month", "left")
+            covering = F.filter("spans", lambda span: F.col("first").between(span["first"], span["last"]))
+            repeats = F.coalesce(F.get(covering, 0)["line"], repeats)
+        groups = rows.groupBy("month", repeats.alias("repeats"), "username")
+        return groups.agg(*_figures(), F.sum("amount").alias("exact_sum"))
+
+    def _take_in(self, transactions: DataFrame, month: Column) -> None:
+        ledger, backlog = self._ledger(), ScratchFolder(self._spark, "backlog")
+        try:
+            sums = self._sum_up(transactions, month, ledger)
+            sums.write.parquet(backlog.path, partitionBy="month")
+            sums = self._spark.read.schema(sums.schema).parquet(backlog.path)
+            for merge in _new_merges(sums, ledger):
+                ledger.append(merge)
+                self._merge_sums(sums.where((F.col("month") == merge.month) & (F.col("repeats") < 0)), ledger)
+        finally:
+            backlog.remove()
+
+    def _merge_sums(self, sums: DataFrame, ledger: list[_Merge]) -> None:
+        version, exact_sum = (self._versions.newest() or 0) + 1, F.sum("exact_sum").cast(MONEY_SUM)
         merged = (
-            stack(self.read(), sums.withColumn("last_batch", F.lit(month.replace(day=1))))
+            stack(self.read(), sums.withColumnRenamed("month", "last_batch"))
             .groupBy("username")
             .agg(
                 F.sum("n_transactions").alias("n_transactions"),
@@ -71,9 +127,27 @@ class MonthlyTotals:
                 F.max("last_batch").alias("last_batch"),
             )
         )
+        write_note(self._spark, self._ledger_file(version), json.dumps(ledger, default=str))
         self._versions.write(merged, version)
 
 
+def _new_merges(sums: DataFrame, ledger: list[_Merge]) -> list[_Merge]:
+    """The merges that a batch calls for, oldest first, once the rest of it has proved to be a repeat."""
+    new = []
+    for line, *figures, checksum in sums.groupBy("repeats", "month").agg(*_figures()).collect():
+        merge = _Merge(*figures, int(checksum))
+        if line < 0:
+            new.append(merge)
+        elif merge == ledger[line]:
+            log.info("%d transactions were merged before and are skipped", merge.n_transactions)
+        else:
+            raise ValueError(f"the rows landed from {merge.first} to {merge.last} are not those merged before")
+    new.sort()
+    if new and ledger and (new[0].month, new[0].first) <= (ledger[-1].month, ledger[-1].last):
+        raise ValueError(f"rows of {new[0].month:%Y-%m} cannot be merged after a later month or a later delivery")
+    return new
+
+
 def query_merge_amount_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Build a stored totals table by merging the transactions one month of arrivals at a time."""
     totals = MonthlyTotals(spark, scratch_path(spark, "output"))
