@@ -19,7 +19,8 @@ from custweave.plans.enrichment import publish_customers
 from custweave.plans.layout import OutputFolders
 from custweave.plans.run import Sources, run_all
 from custweave.plans.site_counts import publish_site_counts
-from custweave.plans.validation import run_and_validate, validate_outputs
+from custweave.plans.typed_responses import publish_typed_responses
+from custweave.plans.validation import run_and_validate, validate_outputs, withdraw_intermediates
 from custweave.sinks.parquet import replace_parquet
 from custweave.sinks.scratch import discard_scratch, materialize
 from custweave.sources.http import FetchPolicy, land_responses, require_some_answer
@@ -36,13 +37,18 @@ from custweave.sources.transaction_files import TEXT_FORMATS, folder_lines, good
 from custweave.sources.warehouse import Warehouse, extract_new_loads
 from custweave.streaming import conversions, customers, transactions, uploads, visits
 from custweave.streaming.runner import watch_folder
+from custweave.upkeep.corrections import CorrectableTotals
 from custweave.upkeep.daily_totals import DailyTotals
+from custweave.upkeep.erasure import STORE_KINDS, forget_customers, leftover_folders
 from custweave.upkeep.extracts import masked_customers, without_credentials
 from custweave.upkeep.monthly_totals import MonthlyTotals
 from custweave.upkeep.profiles import upsert_profiles
+from custweave.upkeep.refetch import retry_failed_fetches
+from custweave.upkeep.snapshots import backfill_snapshots
 
 SECRET_VARIABLE = "CUSTWEAVE_PSEUDONYM_SECRET"
 EXIT_STALE = 3
+EXIT_LEFTOVERS = 4
 
 # Each streaming job, and the schemas of the folders that it watches.
 STREAMS = {
@@ -64,6 +70,12 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def _secret() -> str:
+    if not os.environ.get(SECRET_VARIABLE):
+        raise SystemExit(f"pseudonyms need a secret in {SECRET_VARIABLE}")
+    return os.environ[SECRET_VARIABLE]
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     """Responses that have landed already, or else those of the given URLs, which are fetched and landed first."""
     if args.responses:
@@ -112,6 +124,17 @@ def profiles_command(args: Namespace) -> None:
     publish_customer_profiles(_responses(_spark(), args), OutputFolders(args.output))
 
 
+def typed_responses_command(args: Namespace) -> None:
+    """Store the responses whole, as nested rows under an inferred schema."""
+    publish_typed_responses(_responses(_spark(), args), OutputFolders(args.output))
+
+
+def retry_fetches_command(args: Namespace) -> None:
+    """Fetch again the URLs whose landed response is bad, and merge the good answers into that folder."""
+    policy = FetchPolicy(args.timeout, tasks=args.fetch_tasks, schemes=tuple(args.schemes))
+    retry_failed_fetches(_spark(), args.responses, args.failures, policy, args.attempts)
+
+
 def enrich_command(args: Namespace) -> None:
     """Join the three staged folders into the final customer table."""
     publish_customers(_spark(), OutputFolders(args.output), args.profiles, args.keep_counts)
@@ -120,21 +143,24 @@ def enrich_command(args: Namespace) -> None:
 def run_command(args: Namespace) -> int:
     """Run all four jobs. Exits with 3 if the final table was built on a stale folder."""
     sources, folders = _sources(args), OutputFolders(args.output)
-    report = run_all(_spark(), sources, folders, args.run_id, args.continue_on_failure, args.keep_counts)
+    options = args.continue_on_failure, args.keep_counts, args.on_overflow
+    report = run_all(_spark(), sources, folders, args.run_id, *options)
     print(report.to_json())
     return EXIT_STALE if report.stale_folders else 0
 
 
 def validate_command(args: Namespace) -> None:
-    """Check the four folders of an earlier run against the sources."""
+    """Check the four folders of an earlier run against the sources and, on request, withdraw the intermediate ones."""
     sources = _sources(args)
     validate_outputs(_spark(), sources, OutputFolders(args.output)).show()
+    if args.drop_intermediates:
+        withdraw_intermediates(_spark(), args.output)
 
 
 def run_and_validate_command(args: Namespace) -> None:
     """Run all four jobs, check their folders and, on request, delete the intermediate ones."""
     sources = _sources(args)
-    run_and_validate(_spark(), sources, args.output, args.drop_intermediates).show()
+    run_and_validate(_spark(), sources, args.output, args.drop_intermediates, args.keep_counts, args.on_overflow).show()
 
 
 def refresh_command(args: Namespace) -> None:
@@ -142,7 +168,8 @@ def refresh_command(args: Namespace) -> None:
     sources = _sources(args)
     notifications = watch_folder(_spark(), args.notifications, NOTIFICATIONS_SCHEMA)
     as_of_trigger = bool(args.responses) and not args.current
-    uploads.refresh_on_upload(notifications, sources, OutputFolders(args.output), args.prefix, as_of_trigger)
+    options = args.continue_on_failure, args.keep_counts, args.on_overflow
+    uploads.refresh_on_upload(notifications, sources, OutputFolders(args.output), args.prefix, as_of_trigger, *options)
 
 
 def extract_command(args: Namespace) -> None:
@@ -152,7 +179,7 @@ def extract_command(args: Namespace) -> None:
 
 
 def merge_totals_command(args: Namespace) -> None:
-    """Merge whole months of landed transactions into a stored totals table."""
+    """Merge newly landed transactions into a stored totals table."""
     MonthlyTotals(_spark(), args.output).catch_up(read_parquet(_spark(), args.transactions))
 
 
@@ -167,9 +194,34 @@ def upsert_profiles_command(args: Namespace) -> None:
     upsert_profiles(stored, responses, f"{args.output}/profiles", OutputFolders(args.output).quarantine("profiles"))
 
 
+def backfill_command(args: Namespace) -> None:
+    """Store the final table as it stood on each first of a month between two dates, unless that is stored already."""
+    responses, landed = read_parquet(_spark(), args.responses), read_parquet(_spark(), args.transactions)
+    print(*backfill_snapshots(responses, landed, args.output, args.first, args.last), sep="\n")
+
+
+def replay_quarantine_command(args: Namespace) -> None:
+    """Move corrected lines from the quarantine into the stored totals, which --files first begins."""
+    totals = CorrectableTotals(_spark(), args.output)
+    if args.files:
+        totals.load(read_parquet(_spark(), args.files))
+    totals.replay(read_parquet(_spark(), args.corrections))
+
+
+def forget_command(args: Namespace) -> int:
+    """Erase customers from stores. Exits with 4, and lists them, while earlier versions remain to be deleted."""
+    stores = {folder: store(folder) for kind, store in STORE_KINDS.items() for folder in getattr(args, kind)}
+    if not stores:
+        raise SystemExit(f"name at least one store with {', '.join(f'--{kind}' for kind in STORE_KINDS)}")
+    forget_customers(read_parquet(_spark(), args.requests, ["username"]), stores).show(len(stores), truncate=False)
+    if leftovers := leftover_folders(_spark(), stores):
+        print("To complete the erasure, delete these earlier versions:", *leftovers, sep="\n")
+    return EXIT_LEFTOVERS if leftovers else 0
+
+
 def masked_export_command(args: Namespace) -> None:
     """Export the final table under pseudonyms, keyed by the secret in CUSTWEAVE_PSEUDONYM_SECRET."""
-    masked = masked_customers(read_staged(_spark(), args.customers), os.environ.get(SECRET_VARIABLE, ""))
+    masked = masked_customers(read_staged(_spark(), args.customers), _secret())
     replace_parquet(masked, args.output)
 
 
@@ -186,10 +238,11 @@ def stream_command(args: Namespace) -> None:
 def ready_made_query_command(args: Namespace) -> None:
     """Run a ready-made query on a table folder, and write its result or show the first rows."""
     query = find_queries()[args.name]
-    takes_date = any(isinstance(each.default, date) for each in inspect.signature(query).parameters.values())
-    if args.date and not takes_date:
+    parameters = inspect.signature(query).parameters
+    if args.date and not any(isinstance(each.default, date) for each in parameters.values()):
         raise SystemExit(f"the query {args.name} takes no date")
-    result = query(_spark(), args.tables, *([args.date] if args.date else []))
+    secrets = {"secret": _secret()} if "secret" in parameters else {}
+    result = query(_spark(), args.tables, *([args.date] if args.date else []), **secrets)
     if args.output:
         replace_parquet(result, args.output)
     else:
@@ -206,8 +259,12 @@ def _add_response_options(parser: ArgumentParser) -> None:
     origin.add_argument("--responses", metavar="PATH", help="landed responses, as Parquet")
     origin.add_argument("--url", action="append", help="a URL to fetch; may be repeated")
     origin.add_argument("--url-list", metavar="PATH", help="text files with one URL to fetch per line")
-    parser.add_argument("--timeout", type=float, default=FetchPolicy.timeout, help="seconds per request")
     parser.add_argument("--retries", type=int, default=FetchPolicy.retries)
+    _add_fetch_options(parser)
+
+
+def _add_fetch_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--timeout", type=float, default=FetchPolicy.timeout, help="seconds per request")
     parser.add_argument("--fetch-tasks", type=int, default=FetchPolicy.tasks)
     parser.add_argument("--schemes", nargs="+", default=FetchPolicy.schemes, help="URL schemes that may be fetched")
 
@@ -226,20 +283,21 @@ def build_parser() -> ArgumentParser:
     command("site-counts", site_counts_command, "output")
 
     totals = command("amount-totals", amount_totals_command, "transactions", "output")
-    totals.add_argument("--on-overflow", choices=[*OVERFLOW_POLICIES, "legacy"], default="null")
-
     profiles = command("profiles", profiles_command, "output")
 
+    typed = command("typed-responses", typed_responses_command, "output")
+
+    retry = command("retry-fetches", retry_fetches_command, "responses", "failures")
+    retry.add_argument("--attempts", type=int, default=3)
+    _add_fetch_options(retry)
+
     enrich = command("enrich", enrich_command, "output")
     enrich.add_argument("--profiles", metavar="PATH", help="profiles to use instead of the staged ones")
 
     run = command("run", run_command, "transactions", "output")
     run.add_argument("--run-id", help="give the id of a stopped run to finish it")
-    run.add_argument("--continue-on-failure", action="store_true", help="join a failed job's last good folder")
 
     checked_run = command("run-and-validate", run_and_validate_command, "transactions", "output")
-    checked_run.add_argument("--drop-intermediates", action="store_true")
-
     validate = command("validate", validate_command, "transactions", "responses", "output")
 
     refresh = command("refresh", refresh_command, "notifications", "transactions", "output")
@@ -250,10 +308,16 @@ def build_parser() -> ArgumentParser:
 
     for reads_transactions in (totals, run, checked_run, validate, refresh):
         reads_transactions.add_argument("--format", choices=["parquet", *TEXT_FORMATS], default="parquet")
-    for may_fetch in (profiles, run, checked_run, refresh):
+    for may_fetch in (profiles, typed, run, checked_run, refresh):
         _add_response_options(may_fetch)
-    for joins in (enrich, run):
+    for joins in (enrich, run, checked_run, refresh):
         joins.add_argument("--keep-counts", action="store_true", help="keep the site count in the final table")
+    for sums in (totals, run, checked_run, refresh):
+        sums.add_argument("--on-overflow", choices=[*OVERFLOW_POLICIES, "legacy"], default="null")
+    for goes_on in (run, refresh):
+        goes_on.add_argument("--continue-on-failure", action="store_true", help="join a failed job's last good folder")
+    for checks in (checked_run, validate):
+        checks.add_argument("--drop-intermediates", action="store_true", help="if all is valid, keep only the result")
 
     command("extract", extract_command, "output").add_argument("--load-column", default="loaded_at")
     command("merge-totals", merge_totals_command, "transactions", "output")
@@ -261,6 +325,17 @@ def build_parser() -> ArgumentParser:
     command("upsert-profiles", upsert_profiles_command, "profiles", "responses", "output")
     command("masked-export", masked_export_command, "customers", "output")
 
+    backfill = command("backfill", backfill_command, "responses", "transactions", "output")
+    for end in ("first", "last"):
+        backfill.add_argument(f"--{end}", required=True, type=date.fromisoformat, metavar="DATE")
+
+    replay = command("replay-quarantine", replay_quarantine_command, "corrections", "output")
+    replay.add_argument("--files", metavar="PATH", help="a table of raw files to begin the totals with")
+
+    forget = command("forget", forget_command, "requests")
+    for kind, store in STORE_KINDS.items():
+        forget.add_argument(f"--{kind}", nargs="+", default=[], metavar="PATH", help=store.__doc__)
+
     stream = command("stream", stream_command, "output")
     stream.add_argument("name", choices=STREAMS)
     for source in ("visits", "transactions", "responses", "notifications"):

@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no copy of this package.
 
-    Those functions may use only their own module, the standard library, NumPy, pandas and Arrow.
+    Those functions may use only modules that are shipped too, and the libraries that the package depends on. Naming a
+    package ships all its modules.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
