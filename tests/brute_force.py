@@ -1,4 +1,6 @@
-"""Slow but plainly correct versions of the graph algorithms."""
+"""Slow but plainly correct versions of the graph algorithms and of JSON parsing."""
+
+import json
 
 import numpy as np
 
@@ -22,3 +24,19 @@ def pagerank(weights: dict, damping: float = 0.85) -> dict:
     matrix /= matrix.sum(axis=1, keepdims=True)
     scores = np.linalg.solve(np.eye(len(nodes)) - damping * matrix.T, np.full(len(nodes), (1 - damping) / len(nodes)))
     return dict(zip(nodes, scores))
+
+
+def member(value, *names: str):
+    """The value below nested JSON objects, or None."""
+    for name in names:
+        value = value.get(name) if isinstance(value, dict) else None
+    return value
+
+
+def array_in(text: str | None, name: str) -> list | None:
+    """The array that a complete JSON object has under a name, or None."""
+    try:
+        found = member(json.loads(text or ""), name)
+    except ValueError:
+        return None
+    return found if isinstance(found, list) else None

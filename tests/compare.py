@@ -16,6 +16,7 @@ TABLES = (
     "api_responses",
     "stored_profiles",
     "object_notifications",
+    "retry_replies",
 )
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

@@ -29,6 +29,9 @@ SCHEMAS = {
     "api_responses": RESPONSES_SCHEMA,
     "stored_profiles": rows.PROFILES_SCHEMA,
     "object_notifications": NOTIFICATIONS_SCHEMA,
+    "retry_replies": "reply_id bigint, url string, body string",
+    "line_corrections": rows.CORRECTIONS_SCHEMA,
+    "erasure_requests": "request_id bigint, username string, requested_at timestamp_ntz",
 }
 
 NAMES = ["guest"] * 9 + ["ann", "Ann", " ann", "ann1", "an", "bob", "bab", "zoé", "zoé", "fox🦊", "a٣", " ", "", None]
@@ -56,6 +59,8 @@ CSV_LINES = [
     "12,ann,1.00,2024-02-30T00:00:00",
     "13,ann,99999999999999999.00,",
     "14,back\\slash,1.00,2024",
+    " 15 ,padded,1.00,",
+    '16,cut,1.00,"2024-03-05T17:20:00',
     "txn_id,username,amount,txn_at",
     "",
 ]
@@ -94,6 +99,7 @@ ODD_BODIES = [
     '{"results":[{}]}{"results":[{}]}',
     '[{"results":[{}]}]',
     "{'results':[{}]}",
+    r'{"results":["{\"user\":{\"username\":\"ghost1\"}}"]}',
     '\n{"results": [3, null, {}, [], {"user": null}, {"user": {"username": "bob9", "name": "flat"}}]}\n',
 ]
 ODD_PAYLOADS = [
@@ -101,6 +107,7 @@ ODD_PAYLOADS = [
     "",
     '{"source":"timer"}',
     '{"Records":[]}',
+    r'{"Records":["{\"s3\":{\"object\":{\"key\":\"dir/x\"}}}"]}',
     '{"Records":{"s3":{"object":{"key":"dir/a"}}}}',
     '{"records":[{"s3":{"object":{"key":"dir/a"}}}]}',
     '{"Records":[{"s3":{"object":{"key":"dir/a"}}}',
@@ -190,6 +197,7 @@ def all_tables() -> dict[str, list]:
         "api_responses": _responses(pick),
         "stored_profiles": _profiles(pick),
         "object_notifications": _notifications(pick),
+        "retry_replies": [(-n, "https://profiles.example/", body) for n, body in enumerate(ODD_BODIES[6:9])],
     }
 
 

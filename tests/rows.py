@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 START = datetime(2024, 3, 1)
 FILES_SCHEMA = "object_key string, file_format string, landed_at timestamp_ntz, body string"
+CORRECTIONS_SCHEMA = """
+    correction_id bigint, object_key string, line_number int, new_line string, submitted_at timestamp_ntz
+"""
 PROFILES_SCHEMA = """
     profile_id bigint, nationality string, cell string, dob bigint, email string, gender string, city string,
     state string, street string, zip string, md5 string, first string, last string, title string, password string,

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from custweave.cli import EXIT_STALE, SECRET_VARIABLE, main
+from custweave.cli import EXIT_LEFTOVERS, EXIT_STALE, SECRET_VARIABLE, main
 from custweave.plans.run import FINAL_CUSTOMERS_SQL
 from custweave.sources.tables import table_path
 from custweave.sources.warehouse import MissingSettingsError
@@ -14,7 +14,7 @@ from custweave.upkeep.daily_totals import DailyTotals
 from custweave.upkeep.monthly_totals import MonthlyTotals
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_rows import write_tables
-from tests.rows import document, notification, payload, transaction
+from tests.rows import at, document, notification, payload, response, transaction
 
 
 @pytest.fixture
@@ -119,3 +119,32 @@ def test_a_query_takes_its_reporting_date(spark, odd_tables, tmp_path):
     assert spark.read.parquet(output).count() == spark.read.parquet(table_path(odd_tables, "stored_profiles")).count()
     with pytest.raises(SystemExit, match="takes no date"):
         main(["query", "top_spenders", "--tables", odd_tables, "--date", "2030-01-01"])
+
+
+def test_no_command_makes_pseudonyms_without_a_real_secret(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match=SECRET_VARIABLE):
+        main(["query", "masked_customer_export", "--tables", odd_tables, "--output", str(tmp_path / "export")])
+    assert not (tmp_path / "export").exists()
+
+
+def test_responses_are_fetched_again_typed_snapshotted_and_erased(spark, inputs, tmp_path, capsys):
+    service, landed, output = tmp_path / "service.json", tmp_path / "landed", tmp_path / "output"
+    service.write_text(document({"username": "rare5"}, {"username": "bob9"}))
+    landed.mkdir()
+    write_tables(landed, {"api_responses": [(1, service.as_uri(), *response(1, None)[2:])]})
+    spark.read.parquet(str(landed)).write.parquet(str(tmp_path / "responses"))
+    responses = ["--responses", str(tmp_path / "responses")]
+
+    fetching = ["--schemes", "file", "--fetch-tasks", "1"]
+    main(["retry-fetches", *responses, "--failures", str(tmp_path / "failures"), *fetching])
+    main(["typed-responses", *responses, "--output", str(output)])
+    assert "username: string" in (output / "reports/response_schema.txt").read_text()
+    dates = ["--first", "2099-01-01", "--last", "2099-01-31"]
+    main(["backfill", *responses, *inputs["transactions"], *dates, "--output", str(tmp_path / "snapshots")])
+    snapshot = str(tmp_path / "snapshots/run_date=2099-01-01")
+
+    requests = table_path(write_tables(tmp_path, {"erasure_requests": [(1, "bob", at(0))]}), "erasure_requests")
+    assert main(["forget", "--requests", requests, *responses, "--rows", snapshot]) == EXIT_LEFTOVERS
+    assert "_versions/responses/replaced-" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "snapshots")).select("username", "total").collect() == [("rare", 1)]

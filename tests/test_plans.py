@@ -38,6 +38,13 @@ def test_a_filter_on_profiles_does_not_parse_the_bodies_again(spark, tables):
     assert physical(profiles.where("username IS NOT NULL")).count("from_json") == physical(profiles).count("from_json")
 
 
+def test_the_master_job_joins_the_counts_only_if_it_keeps_them(spark, tables, as_if_large):
+    counts = read_visits(spark, tables).select("username", "site").toDF("username", "cnt")
+    totals = amount_totals.query_sum_by_key(spark, tables)
+    plan = physical(enrichment.enrich_customers(read_profiles(spark, tables), counts, totals))
+    assert plan.count("SortMergeJoin") == 1 and "site#" not in plan
+
+
 def test_wide_profiles_are_shuffled_once_for_both_lookups(spark, tables, as_if_large):
     counts, totals = site_counts(read_visits(spark, tables)), amount_totals.query_sum_by_key(spark, tables)
     profiles = read_profiles(spark, tables)

@@ -9,7 +9,7 @@ from custweave.settings import session_settings
 from custweave.sources import notifications, responses
 from custweave.sources import tables as source_tables
 from custweave.streaming import uploads
-from custweave.upkeep import daily_totals, extracts, monthly_totals, profiles, transactions
+from custweave.upkeep import daily_totals, extracts, monthly_totals, profiles, snapshots, transactions
 from tests.compare import assert_matches_sql
 from tests.odd_rows import AS_IF_LARGE
 from tests.sweep import check_all
@@ -69,6 +69,7 @@ EXPECTED_SQL = {
     sites.query_frequent_site_sets: sites.FREQUENT_SITE_SETS_SQL,
     sites.query_site_audience: sites.SITE_AUDIENCE_SQL,
     sites.query_top_sites_per_user: sites.TOP_SITES_SQL,
+    snapshots.query_job_backfill_snapshots: snapshots.MONTHLY_SNAPSHOTS_SQL,
     source_tables.query_scan_parquet: source_tables.RAW_TRANSACTIONS_SQL,
     transactions.query_consolidate_transactions: transactions.CONSOLIDATED_TRANSACTIONS_SQL,
     transactions.query_dedupe_transactions: transactions.LATEST_TRANSACTIONS_SQL,

@@ -107,6 +107,24 @@ def test_a_run_can_go_on_with_a_stale_folder(spark, folders, caplog):
     assert "made-up" not in written + caplog.text
 
 
+@pytest.mark.parametrize("side_output", ["reports/overflowing_totals", "quarantine/responses"])
+def test_a_folder_is_truly_stale_if_only_its_side_output_fails(spark, folders, side_output):
+    run_all(spark, sources_with(spark), folders)
+    Path(folders.root, side_output, "in-the-way.txt").touch()
+    before = {folder: file_times(folder) for folder in (folders.amount_totals, folders.profiles)}
+    report = run_all(spark, sources_with(spark, ["ann2"], "99"), folders, continue_on_failure=True)
+    assert len(report.stale_folders) == 1
+    assert report.stale_folders == [folder for folder, files in before.items() if file_times(folder) == files]
+
+
+def test_a_whole_run_takes_the_overflow_policy_and_is_valid_with_its_counts(spark, folders):
+    sources = sources_with(spark, amount="3000000000")
+    run_and_validate(spark, sources, folders.root, keep_counts=True, on_overflow="wrap")
+    with pytest.raises(RunFailedError, match="amount_totals"):
+        run_all(spark, sources, folders, on_overflow="error")
+    assert spark.read.parquet(folders.customers).select("cnt", "total").collect() == [(1, -1294967296)]
+
+
 def test_a_run_cannot_go_on_without_an_earlier_folder(spark, folders):
     with pytest.raises(RunFailedError, match="site_counts .* customer_enrichment"):
         run_all(spark, replace(sources_with(spark), visits=unreachable), folders, continue_on_failure=True)
@@ -132,6 +150,7 @@ def test_validation_fails_on_wrong_counts_wrong_types_and_missing_folders(spark,
 def test_intermediates_are_dropped_only_after_a_valid_run(spark, folders):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     sources = sources_with(spark)
+    run_all(spark, sources_with(spark, amount="99"), folders)
     report = run_and_validate(spark, sources, folders.root, drop_intermediates=True)
     assert [row.valid for row in report.collect()] == [True] * 4
     assert not [*shared.glob("intermediates-*"), *Path(folders.root).glob("sitecount")]

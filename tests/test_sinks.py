@@ -5,10 +5,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from custweave.sinks.batches import BatchTable, KeyedTable
+from custweave.sinks import folders, parquet
+from custweave.sinks.batches import BatchTable, KeyedTable, SummedTable
 from custweave.sinks.parquet import replace_parquet
 from custweave.sinks.scratch import discard_scratch, materialize, shared_folder, temporary_table
-from tests.compare import assert_same_rows
+from custweave.sources.tables import read_staged
+from tests.compare import assert_same_rows, plan_of
 from tests.rows import frame
 
 
@@ -32,6 +34,32 @@ def test_a_failing_job_leaves_the_earlier_folder_intact(spark, tmp_path):
     assert sorted(folder.iterdir()) == before
 
 
+def test_a_replacement_writes_once_and_keeps_the_earlier_version(spark, tmp_path, monkeypatch):
+    folder, writes, write = str(tmp_path / "out"), [], parquet.overwrite_parquet
+    replace_parquet(spark.range(1), folder)
+    monkeypatch.setattr(parquet, "overwrite_parquet", lambda *given: writes.append(write(*given)))
+    replace_parquet(spark.range(7, 8), folder)
+    [earlier] = (tmp_path / "_versions" / "out").iterdir()
+    assert len(writes) == 1 and spark.read.parquet(str(earlier)).collect() == [(0,)]
+
+
+@pytest.mark.parametrize("failing", [{0}, {1}, {1, 2}], ids=["first rename", "second rename", "and the way back"])
+def test_the_earlier_rows_stay_readable_whichever_rename_fails(spark, tmp_path, monkeypatch, failing):
+    folder, numbers = str(tmp_path / "out"), iter(range(9))
+    replace_parquet(spark.range(1), folder)
+
+    def rename(*given):
+        if next(numbers) in failing:
+            raise OSError("made to fail")
+        folders.rename(*given)
+
+    monkeypatch.setattr(parquet, "rename", rename)
+    with pytest.raises(OSError, match="made to fail"):
+        replace_parquet(spark.range(7, 8), folder)
+    assert read_staged(spark, folder).collect() == [(0,)]
+    assert replace_parquet(spark.range(8, 9), folder).collect() == read_staged(spark, folder).collect() == [(8,)]
+
+
 def test_a_folder_with_foreign_content_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for mistyped in (tmp_path, tmp_path / "notes.txt"):
@@ -91,3 +119,21 @@ def test_keyed_table_keeps_the_newest_row_of_each_key_across_snapshots(spark, tm
         assert_same_rows(table.read(), states[-1].items())
     assert_same_rows(table.read(before=15), states[-2].items())
     assert [Path(folder).name for folder in table.superseded_folders()] == [f"batch={n}" for n in range(8, 12)]
+
+
+@pytest.mark.parametrize("n_wanted", [2, 300])
+def test_keyed_table_reads_only_the_wanted_keys(spark, tmp_path, n_wanted):
+    table = KeyedTable(spark, str(tmp_path), "id long, v int", ["id"])
+    for batch in range(3):
+        table.upsert(spark.range(batch, 1000).withColumn("v", F.lit(batch)), batch)
+    wanted = table.read(among=spark.range(n_wanted))
+    assert_same_rows(wanted, [(key, min(key, 2)) for key in range(n_wanted)])
+    assert ("PushedFilters: [In(id" in plan_of(wanted)) == (n_wanted == 2)
+
+
+def test_summed_table_adds_each_batch_once_across_snapshots(spark, tmp_path):
+    schema = "k string, v bigint"
+    table = SummedTable(spark, str(tmp_path), schema, ["k"], snapshot_every=2)
+    for batch in (0, 1, 1, 2, 2):
+        table.add(frame(spark, [("a", 10**batch), (None, 1), ("never", None)], schema), batch)
+    assert_same_rows(table.read(), [("a", 111), (None, 3), ("never", None)])

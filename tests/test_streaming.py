@@ -3,6 +3,7 @@
 import json
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from itertools import groupby
 from pathlib import Path
@@ -12,20 +13,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from custweave.functions.times import DAY, HOUR
+from custweave.plans.amount_totals import publish_sums
 from custweave.plans.layout import OutputFolders
 from custweave.plans.run import Sources
 from custweave.sinks import batches
 from custweave.sinks.parquet import overwrite_parquet
-from custweave.sources.notifications import route_events
-from custweave.sources.responses import bad_responses, response_users
-from custweave.sources.tables import read_notifications, read_responses
 from custweave.streaming.conversions import find_converted_visits
 from custweave.streaming.customers import append_profiles, update_customers
 from custweave.streaming.runner import STREAM_DEFAULTS, watch_folder
 from custweave.streaming.transactions import drop_redeliveries, raise_spend_alerts, refresh_totals
-from custweave.streaming.uploads import refresh_on_upload, route_notifications
+from custweave.streaming.uploads import refresh_on_upload, route_notifications, triggered_run_id
 from custweave.streaming.visits import count_hourly_visits, update_site_counts
 from tests import odd_rows
+from tests.brute_force import array_in, member
 from tests.compare import assert_same_rows, file_times
 from tests.rows import arrow_table, at, notification, payload, transaction, visit
 
@@ -94,6 +94,14 @@ def expected_totals() -> dict:
     return {name: int(sum(a)) if a and -(2**31) <= int(sum(a)) < 2**31 else None for name, a in amounts.items()}
 
 
+def fetched_users() -> list[tuple]:
+    return [
+        (fetched_at, number, place, member(element, "user", "username"), member(element, "user", "email"))
+        for number, _, fetched_at, _, body in TABLES["api_responses"]
+        for place, element in enumerate(array_in(body, "results") or [])
+    ]
+
+
 def is_on_time(row: tuple) -> bool:
     event, arrival = row[-2:]
     return event is not None and event <= arrival <= event + timedelta(days=1)
@@ -170,12 +178,48 @@ def test_hourly_counts_include_the_last_hours_and_set_late_rows_aside(spark, del
     assert_same_rows(set_aside, [row for row in VISITS if not is_on_time(row)])
 
 
-def test_loads_that_land_out_of_order_are_reported(spark, tmp_path, output, caplog):
-    inbox = Inbox(spark, tmp_path, "site_visits")
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_the_order_of_waiting_files_and_the_size_of_batches_change_no_result(spark, tmp_path, output, max_files):
+    visits, payments = (Inbox(spark, tmp_path, table, max_files) for table in ("site_visits", "user_transactions"))
     for day in (9, 9, 0):
-        inbox.land([visit("ann", time=day * DAY)])
-        count_hourly_visits(inbox.stream, str(output))
-    assert "did not land in the order" in caplog.text
+        visits.land([visit("ann", time=day * DAY)])
+    payments.land([transaction("undone", "2000"), transaction("ann", "600", 9 * DAY)])
+    payments.land([transaction("undone", "-2000")])
+    payments.land([transaction("ann", "500", 60)])
+
+    hourly = count_hourly_visits(visits.stream, str(output / "hourly"))
+    assert_same_rows(hourly, [(at(0), "a.example", 1), (at(9 * DAY), "a.example", 2)])
+    assert_same_rows(raise_spend_alerts(payments.stream, str(output / "alerts")), [("ann", at(9 * DAY), 1100)])
+    converted = find_converted_visits(visits.stream, payments.stream, str(output / "converted"))
+    assert_same_rows(converted.select("visited_at"), [(at(day * DAY),) for day in (9, 9, 0)])
+
+
+def test_several_batches_are_published_once_also_after_a_stop(spark, tmp_path, output, monkeypatch):
+    inbox, calls = Inbox(spark, tmp_path, "user_transactions", max_files_per_batch=1), []
+    for _ in range(3):
+        inbox.land([transaction("ann", "0.70")])
+
+    def stop_the_first_time(*given):
+        calls.append(given)
+        if len(calls) == 1:
+            raise InterruptedError
+        publish_sums(*given)
+
+    monkeypatch.setattr("custweave.streaming.transactions.publish_sums", stop_the_first_time)
+    with pytest.raises(InterruptedError):
+        refresh_totals(inbox.stream, str(output))
+    for _ in range(2):
+        refresh_totals(inbox.stream, str(output))
+    assert len(calls) == 2 and spark.read.parquet(OutputFolders(str(output)).amount_totals).collect() == [("ann", 2)]
+
+
+def test_an_alert_survives_a_stop_between_the_balances_and_the_alerts(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, "user_transactions")
+    inbox.land([transaction("ann", "1000")])
+    raise_spend_alerts(inbox.stream, str(output))
+    (output / "alerts/batch=0/_SUCCESS").unlink()
+    inbox.land([transaction("ann", "5", DAY)])
+    assert_same_rows(raise_spend_alerts(inbox.stream, str(output)), [("ann", at(0), 1000)])
 
 
 def test_conversions_are_found_whichever_stream_is_ahead(deliver):
@@ -197,52 +241,72 @@ def test_conversions_are_found_whichever_stream_is_ahead(deliver):
     assert_same_rows(converted, expected)
 
 
-def test_conversions_wait_exactly_as_long_as_a_partner_can_arrive(spark, deliver, output):
-    last_chance = 1800 + DAY
+def test_conversions_wait_for_a_late_partner_and_are_written_once(deliver):
     converted = deliver(
         find_converted_visits,
-        site_visits=[[visit("ann"), visit("old", time=-1)], [visit("clock", time=DAY)], [visit("bob", loaded=DAY)]],
+        site_visits=[
+            [visit("ann"), visit("old", time=-1), visit("twice")],
+            [visit("clock", time=9 * DAY)],
+            [visit("bob", loaded=DAY)],
+        ],
         user_transactions=[
-            [transaction("bob")],
-            [transaction("clock2", time=last_chance)],
-            [transaction("ann", time=1800, landed=last_chance)],
+            [transaction("bob"), transaction("twice", time=5)],
+            [transaction("clock2", time=9 * DAY)],
+            [transaction(name, time=1800, landed=1800 + DAY) for name in ("ann", "old", "twice")],
         ],
     )
-    assert_same_rows(converted.select("username"), [("ann",), ("bob",)])
-    assert spark.read.parquet(str(output / "carried/0")).where("username = 'old'").isEmpty()
+    assert_same_rows(converted.select("username"), [("ann",), ("bob",), ("twice",)])
 
 
-def test_profiles_are_appended_and_bad_bodies_quarantined_once(spark, deliver, odd_tables, output):
-    responses = read_responses(spark, odd_tables)
+def test_profiles_are_appended_and_bad_bodies_quarantined_once(spark, deliver, output):
     appended = deliver(append_profiles, api_responses=in_thirds("api_responses"))
-    assert_same_rows(appended, response_users(responses, ["response_id"]))
-    assert_same_rows(spark.read.parquet(str(output / "quarantine/responses")).drop("batch"), bad_responses(responses))
+    expected = [(number, place, username, email) for _, number, place, username, email in fetched_users()]
+    assert_same_rows(appended.select("response_id", "result_index", "username", "email"), expected)
+    quarantined = spark.read.parquet(str(output / "quarantine/responses")).drop("batch", "reason")
+    assert_same_rows(quarantined, [row for row in TABLES["api_responses"] if array_in(row[-1], "results") is None])
 
 
-def test_customers_get_transactions_from_before_and_after_their_profile(spark, deliver, odd_tables):
+def test_customers_get_transactions_from_before_and_after_their_profile(deliver):
     responses = TABLES["api_responses"]
     customers = deliver(
         update_customers,
         api_responses=[responses[:3], responses[3:], []],
         user_transactions=in_thirds("user_transactions"),
     )
-    versions = response_users(read_responses(spark, odd_tables), ["fetched_at", "response_id"]).collect()
-    emails = {row.username: row.email for row in sorted(versions, key=lambda row: row[:3]) if row.username is not None}
+    emails = {username: email for *_, username, email in sorted(fetched_users()) if username is not None}
     keys, totals = {name: re.sub("[0-9]", "", name) for name in emails}, expected_totals()
     assert_same_rows(customers, [(name, keys[name], email, totals.get(keys[name])) for name, email in emails.items()])
 
 
-def test_redelivered_notifications_count_and_trigger_once(spark, deliver, odd_tables, output):
+def test_redelivered_notifications_count_and_trigger_once(spark, deliver, output):
+    def outcome_of(text: str | None) -> str:
+        if not (records := array_in(text, "Records")):
+            return "rejected"
+        key = member(records[0], "s3", "object", "key")
+        return "malformed" if key is None else "matched" if key.startswith("dir/") else "ignored"
+
     counts = deliver(route_notifications, object_notifications=in_thirds("object_notifications"))
-    routed = sorted(route_events(read_notifications(spark, odd_tables)).collect(), key=lambda row: row.received_at)
-    first_days = {(row.notification_id, row.outcome): row.received_at.date() for row in reversed(routed)}
+    latest_first = sorted(TABLES["object_notifications"], key=lambda row: row[1], reverse=True)
+    first_days = {(number, outcome_of(text)): received_at.date() for number, received_at, text in latest_first}
     expected = Counter((day, outcome) for (_, outcome), day in first_days.items())
     assert_same_rows(counts, [(*key, count) for key, count in expected.items()])
 
     triggers = spark.read.parquet(str(output / "triggers")).select("notification_id")
     assert_same_rows(triggers, [(number,) for number, outcome in first_days if outcome == "matched"])
     quarantined = spark.read.parquet(str(output / "quarantine/notifications")).select("payload")
-    assert_same_rows(quarantined, [(row.payload,) for row in routed if row.outcome in ("rejected", "malformed")])
+    refused = [(text,) for *_, text in latest_first if outcome_of(text) in ("rejected", "malformed")]
+    assert_same_rows(quarantined, refused)
+
+
+def test_a_triggered_run_outlives_a_failed_source(spark, odd_tables, tmp_path, folders):
+    inbox, sources = Inbox(spark, tmp_path, "object_notifications"), Sources.from_tables(spark, odd_tables)
+    outage = replace(sources, responses=lambda: spark.read.parquet(str(tmp_path / "unreachable")))
+    for day, inputs in ((1, sources), (300, outage)):
+        inbox.land([notification(day, payload("dir/a"), day * DAY)])
+        triggered_at = refresh_on_upload(inbox.stream, inputs, folders, continue_on_failure=True, on_overflow="wrap")
+    report = json.loads(Path(folders.report(f"run-{triggered_run_id(triggered_at)}.json")).read_text())
+    assert (triggered_at, report["stale_folders"]) == (at(300 * DAY), [folders.profiles])
+    assert spark.read.parquet(folders.amount_totals).where("username = 'low'").first().total == 2**31 - 1
 
 
 def test_only_new_uploads_start_a_run_and_waiting_ones_share_it(spark, odd_tables, tmp_path, folders):

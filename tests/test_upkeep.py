@@ -44,6 +44,16 @@ def test_monthly_merges_carry_cents_and_survive_repeats_and_stops(spark, tmp_pat
         totals.merge(batch, date(2024, 1, 1))
 
 
+def test_later_rows_of_a_merged_month_are_added_and_only_true_repeats_skipped(spark, tmp_path):
+    totals, early, late = MonthlyTotals(spark, str(tmp_path)), transaction("ann", "10"), transaction("ann", "500", DAY)
+    for rows in ([early], [early, late], [late], [early, late]):
+        totals.catch_up(frame(spark, rows, TRANSACTIONS_SCHEMA))
+    for rows in ([transaction("ann", "500")], [early, early], [transaction("ann", "7", 60)]):
+        with pytest.raises(ValueError, match="merged"):
+            totals.catch_up(frame(spark, rows, TRANSACTIONS_SCHEMA))
+    assert_same_rows(totals.read(), [("ann", 2, money("510"), 510, MARCH)])
+
+
 def test_late_rows_rewrite_only_their_days_and_only_once(spark, tmp_path):
     totals = DailyTotals(spark, str(tmp_path))
     totals.add(frame(spark, [transaction("ann", time=t) for t in (0, DAY, None)], TRANSACTIONS_SCHEMA), "first")
