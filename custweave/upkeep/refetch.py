@@ -40,18 +40,18 @@ def retry_failed_fetches(
     with ExitStack() as steps:
         stored = read_parquet(spark, current_version(spark, folder), ["response_id", "url", "body"])
         landed = steps.enter_context(cached(with_result_count(stored)))
-        pending, rounds = landed.where(is_bad).groupBy("url").agg(F.min("response_id").alias("response_id")), []
+        pending, tries = landed.where(is_bad).groupBy("url").agg(F.min("response_id").alias("response_id")), []
         for attempt in range(1, attempts + 1):
             target = address(F.col("url"), attempt).alias("url")
             requests = pending.select("response_id", F.col("url").alias("asked"), target)
-            # Answers are stored before anything else reads them, so that each URL is requested once per round.
+            # Answers are stored before anything else reads them, so that each URL is requested once per attempt.
             answered = steps.enter_context(temporary_table(fetch_urls(requests, once)))
             judged = with_result_count(answered).withColumns({"url": F.col("asked"), "attempts": F.lit(attempt)})
-            rounds.append(steps.enter_context(cached(judged)))
-            if (pending := rounds[-1].where(is_bad)).isEmpty():
+            tries.append(steps.enter_context(cached(judged)))
+            if (pending := tries[-1].where(is_bad)).isEmpty():
                 break
 
-        answers = latest_by(stack(*rounds), ["url"], ["attempts"])
+        answers = latest_by(stack(*tries), ["url"], ["attempts"])
         failures = answers.where(is_bad).select("url", "attempts", "status", "error")
         lookup = answers.select(F.col("url").alias("_asked"), F.struct(*answers.columns).alias("_answer"))
         joined = join_lookup(landed.withColumn("_asked", F.when(is_bad, F.col("url"))), lookup, ["_asked"])

@@ -9,6 +9,7 @@ from tests.sweep import check_all
 FIXED_ROWS = {
     "amount_reconciliation": 1,
     "approx_source_overlap": 3,
+    "forget_customers": 12,
     "job_validate_outputs": 4,
     "profile_column_stats": 23,
     "spend_by_region": 1,
