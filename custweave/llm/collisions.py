@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from custweave.llm.arrays import binary_array, changes, stable_order, text_chunks
+from custweave.llm.arrays import binary_array, changes, flat_bytes, stable_order, text_chunks
 from custweave.operators.sizing import estimated_bytes, shuffle_partitions
 
 Columns = dict[str, np.ndarray]
@@ -21,7 +21,7 @@ _CHUNK_BYTES = 512 << 10
 _RECORDS_AT_ONCE = 400_000
 _INPUT_BYTES_PER_BUCKET = 2 << 20
 _MAX_BUCKETS_PER_PARTITION = 256
-_KNOWN = "known_to_repeat"
+_REPEATED, _FIRST = "is_repeated", "is_first"
 
 
 def _gather(parts: Iterable[Columns], dtype: np.dtype) -> Iterator[np.ndarray]:
@@ -38,21 +38,25 @@ def _gather(parts: Iterable[Columns], dtype: np.dtype) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _find_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and which occurrences are surplus: all but one of each key."""
-    order = np.argsort(keys)
-    again = ~changes(keys[order])
-    repeated, surplus = np.zeros((2, len(keys)), bool)
-    repeated[order[again | np.roll(again, -1)]] = True
-    surplus[order[again]] = True
-    return repeated, surplus
+def _find_repeats(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which records have a key that occurs more than once, and which are the least of their key, field by field."""
+    order = np.argsort(records["key"])
+    again = ~changes(records["key"][order])
+    repeated, least = np.zeros(len(records), bool), np.ones(len(records), bool)
+    tied = order[again | np.roll(again, -1)]
+    repeated[tied], least[tied] = True, False
+    for name in records.dtype.names[1:-2]:
+        opens, values = changes(records["key"][tied]), records[name][tied]
+        tied = tied[values == np.minimum.reduceat(values, np.flatnonzero(opens))[np.cumsum(opens) - 1]]
+    least[tied[changes(records["key"][tied])]] = True
+    return repeated, least
 
 
 def _pack(records: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Send each key to its bucket once. Its other records are known to repeat, so they can go to any bucket."""
-    keys = records["key"].astype(np.uint64)
-    records[_KNOWN], surplus = _find_repeats(keys)
-    bucket = (keys + np.arange(len(keys), dtype=np.uint64) * surplus) % buckets
+    """Send each key's least record to the key's bucket. The others are settled already, and can go to any bucket."""
+    records[_REPEATED], records[_FIRST] = _find_repeats(records)
+    scatter = np.arange(len(records), dtype=np.uint64) * ~records[_FIRST]
+    bucket = (records["key"].astype(np.uint64) + scatter) % buckets
     order = stable_order(bucket, buckets.bit_length())
     starts = np.flatnonzero(changes(bucket[order]))
     blocks = binary_array(records.take(order), np.append(starts, len(order)))
@@ -60,29 +64,30 @@ def _pack(records: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 
 def _keep_repeated(blocks: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
-    undecided, known_keys = [], np.empty(0, np.int64)
+    """Only the least record of each key so far is held back."""
+    held = np.empty(0, dtype)
     for block in blocks:
-        records = np.frombuffer(b"".join(block["records"].to_pylist()), dtype)
-        known = records.compress(records[_KNOWN])
-        yield known
-        known_keys = np.sort(np.concatenate([known_keys, known["key"]]))
-        known_keys = known_keys[changes(known_keys)]
-        undecided.append(records.compress(~records[_KNOWN]))
-    records = np.concatenate(undecided)
-    repeated, _ = _find_repeats(np.concatenate([records["key"], known_keys]))
-    yield records.compress(repeated[: len(records)])
+        records = np.concatenate([held, flat_bytes(block["records"])[0].view(dtype)])
+        yield records.compress(~records[_FIRST])
+        records = records.compress(records[_FIRST])
+        repeated, records[_FIRST] = _find_repeats(records)
+        records[_REPEATED] |= repeated
+        yield records.compress(~records[_FIRST])
+        held = records.compress(records[_FIRST])
+    yield held.compress(held[_REPEATED])
 
 
 def repeated_records(texts: DataFrame, make_records: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """The records whose `key` another record has too, however many do.
+    """The records whose `key` another record has too, however many do. `is_first` marks the least of each key.
 
-    `make_records` turns a batch of `texts`, which has a binary column `text`, into the integer columns of `schema`.
+    `make_records` turns a batch of `texts`, which has a binary column `text`, into the integer columns of `schema`,
+    which begins with the key.
     """
-    spark = texts.sparkSession
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    dtype = np.dtype([*((field.name, field.type.to_pandas_dtype()) for field in fields), (_KNOWN, bool)])
-    by_size = min(estimated_bytes(texts) // _INPUT_BYTES_PER_BUCKET, shuffle_partitions(spark) * _MAX_BUCKETS_PER_PARTITION)
-    buckets = max(by_size, 4 * shuffle_partitions(spark))
+    numbers = [(field.name, field.type.to_pandas_dtype()) for field in fields]
+    dtype = np.dtype([*numbers, (_REPEATED, bool), (_FIRST, bool)])
+    by_size, partitions = estimated_bytes(texts) // _INPUT_BYTES_PER_BUCKET, shuffle_partitions(texts.sparkSession)
+    buckets = min(max(by_size, 4 * partitions), _MAX_BUCKETS_PER_PARTITION * partitions)
 
     def pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gather(map(make_records, text_chunks(batches, _CHUNK_BYTES)), dtype):
@@ -90,9 +95,9 @@ def repeated_records(texts: DataFrame, make_records: Callable[[pa.RecordBatch],
 
     def unpack_repeated(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _keep_repeated(blocks, dtype):
-            yield pa.record_batch({name: records[name].copy() for name in fields.names})
+            yield pa.record_batch({name: records[name].copy() for name in (*fields.names, _FIRST)})
 
     # Where a record goes depends on its neighbours, so a task that is run again must meet its rows in the same order.
     ordered = texts.sortWithinPartitions(*texts.drop("text").columns)
     blocks = ordered.mapInArrow(pack_records, "bucket long, records binary")
-    return blocks.groupBy("bucket").applyInArrow(unpack_repeated, schema)
+    return blocks.groupBy("bucket").applyInArrow(unpack_repeated, f"{schema}, {_FIRST} boolean")

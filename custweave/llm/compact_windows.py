@@ -15,8 +15,12 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from custweave.llm.arrays import coverage, offsets_of
+from custweave.llm.arrays import changes, coverage, mix, offsets_of, owners
 
+# The tokens of several texts, and their offsets.
+Tokens = tuple[np.ndarray, np.ndarray]
+
+_PASSAGES_AT_ONCE = 1000
 # Multiplying positions by this breaks ties in a scattered order, so that trees over repetitive text stay shallow.
 _SCATTER = 0x9E3779B1
 _UNSCATTER = pow(_SCATTER, -1, 1 << 32)
@@ -38,7 +42,7 @@ class PassageMatching:
     agreeing: int = 4
 
     def __post_init__(self):
-        if not (0 < self.similarity <= 1 and 1 <= self.shingle_words <= self.words and 1 <= self.agreeing <= self.hashes):
+        if not (0 < self.similarity <= 1 and 0 < self.shingle_words <= self.words and 0 < self.agreeing <= self.hashes):
             raise ValueError("need 0 < similarity <= 1, 1 <= shingle_words <= words and 1 <= agreeing <= hashes")
 
     @property
@@ -76,45 +80,68 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, tokens: int) -> Win
     return Windows(*np.hstack(levels))
 
 
-def _enough_in_each_passage(flags: np.ndarray, matching: PassageMatching) -> np.ndarray:
-    before = offsets_of(flags)
-    return before[matching.tokens :] - before[: -matching.tokens] >= matching.shared_tokens
+class _Stretches:
+    """The tokens of several stretches of text. Tokens of different stretches never count as equal."""
+
+    def __init__(self, tokens: np.ndarray, offsets: np.ndarray):
+        self.offsets, self.stretch = offsets, owners(np.diff(offsets))
+        self.tokens = tokens + mix(np.arange(len(offsets)))[self.stretch]
 
+    def at(self, stretch: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens at places of the flat array, and whether those places lie within the given stretches."""
+        inside = (places >= self.offsets[stretch]) & (places < self.offsets[stretch + 1])
+        return self.tokens.take(places, mode="clip"), inside
 
-def _best_overlap(passage: np.ndarray, source: np.ndarray) -> int:
-    """The most tokens, counting repeats, that the passage has in common with any passage of the source."""
-    tokens, counts = np.unique(passage, return_counts=True)
-    theirs = sliding_window_view(source == tokens[:, None], len(passage), axis=1).sum(axis=2)
-    return np.minimum(theirs, counts[:, None]).sum(axis=0).max()
 
+def _passage_sums(flags: np.ndarray, tokens: int) -> np.ndarray:
+    """For each place, how many of the flags from there on, as far as a passage reaches, are set."""
+    before = offsets_of(np.pad(flags, (0, tokens)))
+    return before[tokens:-1] - before[: len(flags)]
 
-def matched_words(own: np.ndarray, source: np.ndarray, seeds: np.ndarray, matching: PassageMatching) -> np.ndarray:
-    """Which words of a stretch lie in a passage that matches one of another stretch. Both are given as their tokens.
 
-    Each column of `seeds` has the places of a token in both stretches. A passage is first compared token by token,
-    shifted as a seed suggests. If that falls short, as after an insertion, it is compared as a bag with every passage
-    around a seed that it contains.
+def _best_overlaps(passages: np.ndarray, around: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Per row, the most tokens that the passage shares with any passage within `around`, counting repeats.
+
+    A token that the passage has n times counts in those passages that hold it, but not its nth occurrence before.
+    """
+    (rows, width), tokens = around.shape, passages.shape[1]
+    wanted = np.count_nonzero(around[:, :, None] == passages[:, None, :], axis=2)
+    places = np.argsort(around, axis=1, kind="stable")
+    ordered, back = np.take_along_axis(around, places, 1), np.arange(width) - np.take_along_axis(wanted, places, 1)
+    crowded = (back >= 0) & (np.take_along_axis(ordered, back, 1) == ordered)
+    first = np.maximum(places - tokens + 1, (np.take_along_axis(places, back, 1) + 1) * crowded)
+    bases = np.arange(rows)[:, None] * width
+    shared = coverage((bases + first).ravel(), (bases + places + 1).ravel(), rows * width).reshape(rows, width)
+    n_passages = width - tokens + 1
+    return (shared[:, :n_passages] * (inside[:, :n_passages] & inside[:, tokens - 1 :])).max(axis=1)
+
+
+def matched_tokens(own: Tokens, source: Tokens, shifts: np.ndarray, matching: PassageMatching) -> np.ndarray:
+    """Which tokens of each own stretch lie in a passage that matches one of the corresponding source stretch.
+
+    A passage is first compared, token by token, with the one that starts its stretch's shift later in the source. If
+    that falls short, as after an insertion, it is compared as a bag with every passage that overlaps that one.
     """
-    tokens, n_words = matching.tokens, len(own) + matching.shingle_words - 1
-    if min(len(own), len(source)) < tokens:
-        return np.zeros(n_words, bool)
-    ordered = np.sort(source)
-    possible = _enough_in_each_passage(ordered.take(np.searchsorted(ordered, own), mode="clip") == own, matching)
-    confirmed = np.zeros_like(possible)
-    for shift in np.unique(seeds[1] - seeds[0]):
-        if (confirmed == possible).all():
-            break
-        start, end = max(0, -shift), min(len(own), len(source) - shift)
-        in_place = _enough_in_each_passage(own[start:end] == source[start + shift : end + shift], matching)
-        confirmed[start : start + len(in_place)] |= in_place
-
-    starts = np.flatnonzero(confirmed)
-    marked = coverage(starts, starts + matching.words, n_words) > 0
-    for start in np.flatnonzero(possible & ~confirmed):
-        if marked[start : start + matching.words].all():
-            continue
-        centres = np.unique(seeds[1][(seeds[0] >= start) & (seeds[0] < start + tokens)])
-        around = (source[max(0, centre - tokens + 1) : centre + tokens] for centre in centres)
-        if any(_best_overlap(own[start : start + tokens], stretch) >= matching.shared_tokens for stretch in around):
-            marked[start : start + matching.words] = True
+    own, source, tokens, needed = _Stretches(*own), _Stretches(*source), matching.tokens, matching.shared_tokens
+    places = np.arange(len(own.tokens))
+    facing = places + (source.offsets[:-1] + shifts - own.offsets[:-1])[own.stretch]
+    opposite, inside = source.at(own.stretch, facing)
+    found = own.tokens == opposite
+    is_passage = places + tokens <= own.offsets[own.stretch + 1]
+    matched = is_passage & (_passage_sums(inside, tokens) == tokens) & (_passage_sums(found, tokens) >= needed)
+    marked = coverage(places[matched], places[matched] + tokens, len(places)) > 0
+
+    ordered, missing = np.sort(source.tokens), own.tokens[~found]
+    found[~found] = ordered.take(np.searchsorted(ordered, missing), mode="clip") == missing
+    hopeful = is_passage & (_passage_sums(found, tokens) >= needed)
+    pending, steps = places[hopeful & (_passage_sums(marked, tokens) < tokens)], np.arange(tokens)
+    while len(pending):
+        # The passages at the ends of a run cover those in between, so they go first.
+        opens = changes(pending - np.arange(len(pending))) | (pending % tokens == 0)
+        chosen = np.flatnonzero(opens | np.roll(opens, -1))
+        for starts in np.array_split(pending[chosen, None], len(chosen) // _PASSAGES_AT_ONCE + 1):
+            around = source.at(own.stretch[starts], facing[starts] + np.arange(1 - tokens, 2 * tokens - 1))
+            marked[starts[_best_overlaps(own.tokens[starts + steps], *around) >= needed] + steps] = True
+        pending = np.delete(pending, chosen)
+        pending = pending[~sliding_window_view(marked, tokens)[pending].all(axis=1)]
     return marked

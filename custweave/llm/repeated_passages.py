@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from custweave.llm.arrays import (
     batch_slices,
+    changes,
     coverage,
     list_lengths,
     mix,
@@ -33,21 +34,20 @@ from custweave.llm.arrays import (
     offsets_of,
     owners,
     text_chunks,
-    true_runs,
 )
 from custweave.llm.collisions import Columns, repeated_records
-from custweave.llm.compact_windows import PassageMatching, compact_windows, matched_words
+from custweave.llm.compact_windows import PassageMatching, compact_windows, matched_tokens
 from custweave.llm.corpus import DOCUMENT_KEY, NO_ID, keyed_texts, read_documents, without_spans
 from custweave.llm.joins import join_few, join_salted
 from custweave.llm.steps import Steps, store_result
 from custweave.llm.words import Words
-from custweave.operators.aggregates import count_rows
+from custweave.operators.aggregates import count_rows, stack, top_per_key
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 512 << 10
 _WORDS_AT_ONCE = 200_000
 _WORDS_PER_COMPARISON = 1024
-_FIRST_PARTNERS = 8
-_PARTNER_GROWTH = 16
+_FIRST_PARTNERS = 20
+_PARTNER_GROWTH = 50
 _WINDOWS = "key long, doc long, variant int, first int, last int, centre int"
 _STRETCH = [*DOCUMENT_KEY, "start", "end"]
 _SOURCE_STRETCH = [f"source_{name}" for name in _STRETCH]
@@ -72,7 +72,9 @@ def _shingle_records(excerpts: pa.RecordBatch, matching: PassageMatching) -> Col
     return {"key": shingles, "centre": centre, **{name: excerpts[name].to_numpy()[row] for name in DOCUMENT_KEY}}
 
 
-def _among_rarest(centre: np.ndarray, holders: np.ndarray, passages: np.ndarray, tokens: int, needed: int) -> np.ndarray:
+def _among_rarest(
+    centre: np.ndarray, holders: np.ndarray, passages: np.ndarray, tokens: int, needed: int
+) -> np.ndarray:
     """Whether each token is, for one of the passages, not among the `needed - 1` commonest: a match has one such."""
     rarity = np.zeros(centre.max(initial=0) + 2 * tokens, np.int64)
     rarity[centre] = holders * len(rarity) + centre
@@ -83,39 +85,49 @@ def _among_rarest(centre: np.ndarray, holders: np.ndarray, passages: np.ndarray,
     return rarest[centre]
 
 
-def _count_votes(batches: Iterator[pa.RecordBatch], needed: int, matching: PassageMatching) -> Iterator[pa.RecordBatch]:
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut rows that are sorted by document so that none is split, and tell at which rows documents begin."""
+    held = []
     for batch in batches:
-        for part in batch_slices(batch["extent"].to_numpy(), _WORDS_AT_ONCE):
-            documents = batch[part]
-            bases = offsets_of(documents["extent"].to_numpy())
-            voters, row = documents["voters"].flatten(), owners(list_lengths(documents["voters"]))
-            first, last, centre = (bases[row] + voters.field(name).to_numpy() for name in ("first", "last", "centre"))
-            cuts, cut_row = documents["cuts"].flatten(), owners(list_lengths(documents["cuts"]))
-            touched = (cuts.field("start").to_numpy() - matching.words + 1, cuts.field("end").to_numpy())
-            touched = (np.clip(bases[cut_row] + bound, bases[cut_row], bases[cut_row + 1]) for bound in touched)
-
-            elected = (coverage(first, last + 1, bases[-1]) >= needed) & (coverage(*touched, bases[-1]) == 0)
-            before = offsets_of(elected)
-            useful = before[last + 1] > before[first]
-            if "holders" in voters.type.names:
-                holders = voters.field("holders").to_numpy()
-                useful = _among_rarest(centre, holders, np.flatnonzero(elected), matching.tokens, needed)
-            kept = documents.select(DOCUMENT_KEY).take(row[useful])
-            yield kept.append_column("voter", voters.filter(useful))
-
-
-def _join_intervals(voters: DataFrame, needed: int, matching: PassageMatching, found: DataFrame) -> DataFrame:
+        rows = pa.concat_batches([*held, batch])
+        starts = np.flatnonzero(changes(rows["doc"].to_numpy()) | changes(rows["variant"].to_numpy()))
+        yield rows[: starts[-1]], starts[:-1]
+        held = [rows[starts[-1] :]]
+    for rows in held:
+        yield rows, np.zeros(1, np.int64)
+
+
+def _count_votes(batches: Iterator[pa.RecordBatch], needed: int, tokens: int) -> Iterator[pa.RecordBatch]:
+    for batch, starts in _whole_documents(batches):
+        extents, bounds = np.maximum.reduceat(batch["last"].to_numpy(), starts) + 1, np.append(starts, len(batch))
+        for part in batch_slices(extents, _WORDS_AT_ONCE):
+            rows, bases = batch[bounds[part.start] : bounds[part.stop]], offsets_of(extents[part])
+            base = np.repeat(bases[:-1], np.diff(bounds)[part])
+            first, end = base + rows["first"].to_numpy(), base + rows["last"].to_numpy() + 1
+            votes = rows["key"].is_valid().to_numpy(zero_copy_only=False)
+            support, vetoes = (coverage(first[kind], end[kind], bases[-1]) for kind in (votes, ~votes))
+            elected, voters = (support >= needed) & (vetoes == 0), rows.filter(votes)
+            if "holders" in voters.schema.names:
+                centre, holders = base[votes] + voters["centre"].to_numpy(), voters["holders"].to_numpy()
+                yield voters.filter(_among_rarest(centre, holders, np.flatnonzero(elected), tokens, needed))
+            else:
+                before = offsets_of(elected)
+                yield voters.filter(before[end[votes]] > before[first[votes]])
+
+
+def _join_intervals(
+    voters: DataFrame, needed: int, matching: PassageMatching, found: DataFrame | None = None
+) -> DataFrame:
     """Of rows that each vote for the passages from `first` to `last`, those that help one to `needed` votes.
 
     Passages that the spans of `found` already cut into do not count. If the rows are single tokens with their number of
     `holders`, only the rarest of each passage are returned. A document's intervals are joined by one sweep over them.
     """
-    voter = F.struct(*voters.drop(*DOCUMENT_KEY).columns)
-    by_document = voters.groupBy(*DOCUMENT_KEY).agg(F.collect_set(voter).alias("voters"), (F.max("last") + 1).alias("extent"))
-    cuts = found.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    schema = voters.select(*DOCUMENT_KEY, voter.alias("voter")).schema
-    joined = by_document.join(cuts, DOCUMENT_KEY, "left")
-    return joined.mapInArrow(partial(_count_votes, needed=needed, matching=matching), schema).select(*DOCUMENT_KEY, "voter.*")
+    if found is not None:
+        touched = {"first": F.greatest(F.col("start") - matching.words + 1, F.lit(0)), "last": F.col("end") - 1}
+        voters = stack(voters, found.withColumns(touched).select(*DOCUMENT_KEY, *touched))
+    by_document = voters.repartition(*DOCUMENT_KEY).distinct().sortWithinPartitions(*DOCUMENT_KEY)
+    return by_document.mapInArrow(partial(_count_votes, needed=needed, tokens=matching.tokens), voters.schema)
 
 
 def _merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
@@ -132,16 +144,19 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words, texts = Words(chunk["text"]), chunk["text"].to_pylist()
         row = owners(list_lengths(chunk["stretches"]))
         start, end = (field.to_numpy() for field in chunk["stretches"].flatten().flatten())
-        low, high = words.byte_range(words.offsets[row] + start, words.offsets[row] + np.minimum(end, words.counts[row]))
+        base = words.offsets[row]
+        low, high = words.byte_range(base + start, base + np.minimum(end, words.counts[row]))
         for part in batch_slices(high - low, _CHUNK_BYTES):
             documents = {name: chunk[name].take(row[part]) for name in DOCUMENT_KEY}
             text = [texts[number][first:last] for number, first, last in zip(row[part], low[part], high[part])]
-            yield pa.record_batch({**documents, "start": start[part], "end": end[part], "byte": low[part], "text": text})
+            places = {"start": start[part], "end": end[part], "byte": low[part]}
+            yield pa.record_batch({**documents, **places, "text": text})
 
 
 def _excerpts(steps: Steps, texts: DataFrame, stretches: DataFrame) -> DataFrame:
     """The distinct stretches of words, each with its `text` and the `byte` at which that begins in the document."""
-    wanted = steps.store(stretches.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("stretches")))
+    listed = F.collect_set(F.struct("start", "end")).alias("stretches")
+    wanted = steps.store(stretches.groupBy(*DOCUMENT_KEY).agg(listed))
     once = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("doc"))
     holding = join_few(texts, wanted, DOCUMENT_KEY, "inner").withColumn("copy", once).where(F.col("copy") == 1)
     return holding.mapInArrow(_cut_excerpts, "doc long, variant int, start int, end int, byte int, text binary")
@@ -149,21 +164,15 @@ def _excerpts(steps: Steps, texts: DataFrame, stretches: DataFrame) -> DataFrame
 
 def _compare(batches: Iterator[pa.RecordBatch], matching: PassageMatching) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        words, sources = Words(chunk["text"]), chunk["source_text"].dictionary_encode()
-        own, source = (
-            np.split(shingles, offsets[1:-1])
-            for shingles, offsets in (side.shingles(matching.shingle_words) for side in (words, Words(sources.dictionary)))
-        )
-        counts = list_lengths(chunk["seeds"])
-        origins = np.repeat([chunk["start"].to_numpy(), chunk["source_start"].to_numpy()], counts, axis=1)
-        seeds = np.hsplit(np.stack(chunk["seeds"].flatten().flatten()) - origins, offsets_of(counts)[1:-1])
-        runs = [
-            true_runs(matched_words(own[row], source[number], seeds[row], matching))
-            for row, number in enumerate(sources.indices.to_pylist())
-        ]
-        row, (start, end) = owners(np.array([len(starts) for starts, _ in runs])), np.hstack(runs).astype(np.int32)
-        rows = chunk.select([*DOCUMENT_KEY, "source_doc", "start", "byte"]).take(row)
+        words = Words(chunk["text"])
+        own, source = (side.shingles(matching.shingle_words) for side in (words, Words(chunk["source_text"])))
+        marked, stretch = matched_tokens(own, source, chunk["shift"].to_numpy(), matching), owners(np.diff(own[1]))
+        opens = changes(marked) | changes(stretch)
+        first, last = np.flatnonzero(marked & opens), np.flatnonzero(marked & np.roll(opens, -1))
+        row = stretch[first]
+        start, end = (np.array([first, last + matching.shingle_words]) - own[1][row]).astype(np.int32)
         low, high = words.byte_range(words.offsets[row] + start, words.offsets[row] + end)
+        rows = chunk.select([*DOCUMENT_KEY, "source_doc", "start", "byte"]).take(row)
         yield pa.record_batch(
             {
                 **{name: rows[name] for name in (*DOCUMENT_KEY, "source_doc")},
@@ -176,15 +185,16 @@ def _compare(batches: Iterator[pa.RecordBatch], matching: PassageMatching) -> It
 
 
 def _comparisons(seeds: DataFrame, matching: PassageMatching) -> DataFrame:
-    """Group places of equal tokens into pairs of stretches, bounded in length, that hold all passages around them."""
-    blocks = (F.floor(F.col(centre) / _WORDS_PER_COMPARISON) for centre in ("centre", "source_centre"))
+    """Group pairs of equal tokens by their `shift` into stretches of bounded length, with all passages around them."""
+    shift = (F.col("source_centre") - F.col("centre")).alias("shift")
     bounds = []
     for side in ("", "source_"):
         bounds.append(F.greatest(F.min(f"{side}centre") - matching.tokens + 1, F.lit(0)).alias(f"{side}start"))
         bounds.append((F.max(f"{side}centre") + matching.words).alias(f"{side}end"))
-    pairs = seeds.groupBy(*DOCUMENT_KEY, "source_doc", "source_variant", *blocks)
-    compared = pairs.agg(*bounds, F.collect_set(F.struct("centre", "source_centre")).alias("seeds"))
-    return compared.select(*_STRETCH, *_SOURCE_STRETCH, "seeds")
+    block = F.floor(F.col("centre") / _WORDS_PER_COMPARISON)
+    compared = seeds.groupBy(*DOCUMENT_KEY, "source_doc", "source_variant", shift, block).agg(*bounds)
+    within_stretches = F.col("shift") + F.col("start") - F.col("source_start")
+    return compared.select(*_STRETCH, *_SOURCE_STRETCH, within_stretches.alias("shift"))
 
 
 def _verify(steps: Steps, texts: DataFrame, comparisons: DataFrame, matching: PassageMatching) -> DataFrame:
@@ -201,52 +211,74 @@ def _as_source(rows: DataFrame) -> DataFrame:
     return rows.select("key", *(F.col(name).alias(f"source_{name}") for name in (*DOCUMENT_KEY, "centre")))
 
 
+def _thinned(tokens: DataFrame, matching: PassageMatching) -> DataFrame:
+    """Of a token's `copies` in a block as long as a passage, the first and the last: a passage with any has one."""
+    nearby = tokens.groupBy("key", *DOCUMENT_KEY, F.floor(F.col("centre") / matching.tokens))
+    ends = nearby.agg(count_rows().alias("copies"), F.array(F.min("centre"), F.max("centre")).alias("ends"))
+    return ends.select("key", *DOCUMENT_KEY, "copies", F.explode(F.array_distinct("ends")).alias("centre"))
+
+
+def _first_holders(tokens: DataFrame, probes: DataFrame, count: int, matching: PassageMatching) -> DataFrame:
+    """So many earlier places of each probed token, numbered by `turn`. Those that repeat it most promise most."""
+    latest = probes.groupBy("key").agg(F.max("doc").alias("latest"))
+    earlier = join_salted(tokens, latest, ["key"], "inner").where(F.col("doc") < F.col("latest"))
+    return top_per_key(_thinned(earlier, matching), ["key"], [F.desc("copies"), *DOCUMENT_KEY, "centre"], count, "turn")
+
+
 def _search_later_holders(
-    steps: Steps, texts: DataFrame, windows: DataFrame, still_whole: DataFrame, found: DataFrame, matching: PassageMatching
+    steps: Steps,
+    texts: DataFrame,
+    windows: DataFrame,
+    still_whole: DataFrame,
+    found: DataFrame,
+    matching: PassageMatching,
 ) -> DataFrame:
     """`found`, and the spans that the windows `still_whole` share with any other holder of their signatures."""
     holders = join_salted(windows, still_whole.select("key").distinct(), ["key"], "left_semi")
     reach = holders.select(*DOCUMENT_KEY, F.col("first").alias("start"), (F.col("last") + matching.words).alias("end"))
-    excerpts = steps.store(_excerpts(steps, texts, _merge_spans(reach.distinct())))
-    records = partial(_shingle_records, matching=matching)
-    tokens = steps.store(repeated_records(excerpts, records, "key long, doc long, variant int, centre int"))
+    with Steps() as inner:
+        excerpts = _excerpts(inner, texts, _merge_spans(reach.distinct()))
+        records = partial(_shingle_records, matching=matching)
+        tokens = steps.store(repeated_records(excerpts, records, "key long, doc long, variant int, centre int"))
     counts = tokens.groupBy("key").agg(count_rows().alias("holders"), F.min("doc").alias("earliest"))
-    asking = join_salted(tokens.join(still_whole, DOCUMENT_KEY, "left_semi"), counts, ["key"], "inner", like=tokens)
+    asking = join_few(tokens, steps.store(still_whole.select(*DOCUMENT_KEY).distinct()), DOCUMENT_KEY, "inner")
     passages = {"first": F.greatest(F.col("centre") - matching.tokens + 1, F.lit(0)), "last": F.col("centre")}
-    seen = steps.store(asking.where(F.col("earliest") < F.col("doc")).drop("earliest").withColumns(passages))
+    seen = join_salted(asking, counts, ["key"], "inner", like=tokens).where(F.col("earliest") < F.col("doc"))
+    seen = steps.store(seen.drop("earliest", "is_first").withColumns(passages))
 
-    tried, partners = 0, _FIRST_PARTNERS
+    partners = _FIRST_PARTNERS
     while True:
-        probes = _join_intervals(seen, matching.shared_tokens, matching, found).where(F.col("holders") > tried)
-        probes = steps.store(probes.select("key", *DOCUMENT_KEY, "centre"))
+        probes = steps.store(_thinned(_join_intervals(seen, matching.shared_tokens, matching, found), matching))
         if probes.isEmpty():
             return found
-        turn = F.row_number().over(Window.partitionBy("key").orderBy(*DOCUMENT_KEY, "centre"))
-        asked = join_salted(tokens, probes.select("key").distinct(), ["key"], "left_semi").withColumn("turn", turn)
-        next_holders = _as_source(asked.where((F.col("turn") <= partners) & (F.col("turn") > tried)))
-        seeds = join_salted(probes, next_holders, ["key"], "inner").where(F.col("source_doc") < F.col("doc"))
-        comparisons = steps.store(_comparisons(seeds, matching))
-        if comparisons.isEmpty():
+        ranked = steps.store(_first_holders(tokens, probes, partners, matching))
+        seeds = join_salted(probes, _as_source(ranked), ["key"], "inner").where(F.col("source_doc") < F.col("doc"))
+        found = found.unionByName(_verify(steps, texts, steps.store(_comparisons(seeds, matching)), matching))
+        with_more = ranked.where(F.col("turn") == partners).select("key")
+        if with_more.isEmpty():
             return found
-        found = found.unionByName(_verify(steps, texts, comparisons, matching))
-        tried, partners = partners, partners * _PARTNER_GROWTH
+        undecided = join_salted(probes, with_more, ["key"], "left_semi").select(*DOCUMENT_KEY)
+        seen, partners = seen.join(undecided, DOCUMENT_KEY, "left_semi"), partners * _PARTNER_GROWTH
 
 
 def _find_spans(texts: DataFrame, matching: PassageMatching) -> DataFrame:
     with Steps() as steps:
         windows = steps.store(repeated_records(texts, partial(_window_records, matching=matching), _WINDOWS))
-        earliest = windows.groupBy("key").agg(F.min(F.struct(*DOCUMENT_KEY, "centre")).alias("place"))
-        pointed = join_salted(windows, _as_source(earliest.select("key", "place.*")), ["key"], "inner")
-        nothing = texts.sparkSession.createDataFrame([], _FOUND).limit(0)
-        later = pointed.where(F.col("source_doc") < F.col("doc"))
-        candidates = steps.store(_join_intervals(later, matching.agreeing, matching, nothing))
+        earliest, others = windows.where("is_first"), windows.where("NOT is_first").drop("is_first")
+        later = join_salted(others, _as_source(earliest), ["key"], "inner").where(F.col("source_doc") < F.col("doc"))
+        candidates = steps.store(_join_intervals(later, matching.agreeing, matching))
         found = _verify(steps, texts, steps.store(_comparisons(candidates, matching)), matching)
 
-        still_whole = steps.store(_join_intervals(candidates.select(windows.columns), matching.agreeing, matching, found))
+        voters = candidates.select(others.columns)
+        still_whole = steps.store(_join_intervals(voters, matching.agreeing, matching, found))
         if not still_whole.isEmpty():
             found = _search_later_holders(steps, texts, windows, still_whole, found, matching)
 
-        bytes_and_source = F.min("start_byte").alias("low"), F.max("end_byte").alias("high"), F.min("source_doc").alias("source")
+        bytes_and_source = (
+            F.min("start_byte").alias("low"),
+            F.max("end_byte").alias("high"),
+            F.min("source_doc").alias("source"),
+        )
         span = F.struct(
             F.col("low").alias("start"),
             F.col("high").alias("end"),

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from custweave.llm.arrays import offsets_of
-from custweave.llm.compact_windows import compact_windows
+from custweave.llm.compact_windows import PassageMatching, compact_windows, matched_tokens
 from custweave.llm.repeated_passages import remove_repeated_passages
 from custweave.settings import session_settings
 from tests.llm.corpora import documents, edited, odd_documents, prose, shingles_of, text, words_of
@@ -77,12 +78,30 @@ def test_every_passage_is_in_one_compact_window_which_has_its_least_hash(texts,
         assert start <= centre < start + tokens and hashes[centre] == hashes[start : start + tokens].min()
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(*[st.lists(st.integers(0, 3), min_size=1, max_size=25)] * 2, st.integers(-6, 6)), min_size=1))
+def test_comparing_stretches_equals_comparing_their_passages_as_bags(pairs):
+    expected = []
+    for own, source, shift in pairs:
+        starts = [
+            start
+            for start, other in product(range(len(own) - 4), range(len(source) - 4))
+            if abs(start + shift - other) < 5
+            and (Counter(own[start : start + 5]) & Counter(source[other : other + 5])).total() >= 4
+        ]
+        expected += [any(start <= place < start + 5 for start in starts) for place in range(len(own))]
+    *sides, shifts = zip(*pairs)
+    flat = ((np.array(sum(side, []), np.uint64), offsets_of(np.array(list(map(len, side))))) for side in sides)
+    assert matched_tokens(*flat, np.array(shifts), PassageMatching(5, 0.6, shingle_words=1)).tolist() == expected
+
+
 def test_only_matching_passages_are_removed_and_none_survives_whole(results):
     spans, earlier = {row.doc_id: row.spans for row in results}, []
     for doc_id, content in sorted(ROWS):
         removed = set()
         for span in spans[doc_id]:
-            before, inside = (words_of(content.encode()[low:high].decode()) for low, high in ((0, span.start), span[:2]))
+            data = content.encode()
+            before, inside = words_of(data[: span.start].decode()), words_of(data[span.start : span.end].decode())
             assert span.n_words == len(inside) and span.source_id < doc_id
             removed.update(range(len(before), len(before) + len(inside)))
         passages = [range(start, start + 50) for start in matching_starts(content, earlier)]
@@ -99,7 +118,8 @@ def test_later_copies_lose_the_whole_passage_and_the_first_keeps_it(results):
 
 def test_odd_rows(results):
     *untouched, (last_id, long) = odd_documents()
-    expected = Counter([*((doc_id, content or "") for doc_id, content in untouched), (8000, long), (last_id, ""), (-9, "")])
+    expected = Counter((doc_id, content or "") for doc_id, content in untouched)
+    expected.update([(8000, long), (last_id, ""), (-9, "")])
     assert Counter((row.doc_id, row.text) for row in results if row.doc_id not in dict(ROWS)) == expected
 
 
