@@ -56,7 +56,7 @@ def _validators() -> Column:
 
 
 def _validators_agree(one: Column, other: Column) -> Column:
-    """The verdict of the strongest validator that both have; null if there is none."""
+    """Whether the strongest validator that both have is equal; null if there is none."""
     return F.coalesce(*(one[kind] == other[kind] for kind in range(3)))
 
 

@@ -58,7 +58,9 @@ class RunIndex:
         landing = np.argsort(self.heads, kind="stable")
         self._shifts, self._above = np.zeros((2, len(landing)), np.int64)
         self._shifts[landing] = offsets_of(self.lengths[landing])[:-1] - first_rows[landing]
-        self._above[landing[1:]] = (last_samples[landing[:-1]] - 1) % len(symbols)
+        # Terminators are the exception: they are ordered by position, so the last of them is the text's last.
+        last_landed = np.where(self.heads == TERMINATOR, len(symbols), last_samples) - 1
+        self._above[landing[1:]] = last_landed[landing[:-1]]
 
         to_end = np.repeat(self.starts[1:] - 1, np.diff(self.starts)) - np.arange(len(symbols))
         limits = np.minimum(to_end[first_samples - 1], long_enough)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from custweave.llm.arrays import flat_bytes
@@ -32,7 +32,8 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return [(row[0], *results[row]) for row in rows]
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
+@example([b"", b"aa"])
 @given(st.lists(st.text("ab\x00", max_size=60).map(str.encode), min_size=1, max_size=5))
 def test_matching_statistics_equal_those_of_sorted_suffixes(strings):
     index = RunIndex(*flat_bytes(pa.array(strings)), long_enough=100)
