@@ -48,13 +48,8 @@ def hour_start(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def to_instant(time: Column) -> Column:
-    """The same point as a zoned timestamp."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
 def from_instant(instant: Column) -> Column:
-    """The inverse of `to_instant`."""
+    """A zoned timestamp as the UTC time that it stands for."""
     return moment(date(1970, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 

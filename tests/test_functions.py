@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from custweave.functions.json_text import is_json_object, parse_json_object
 from custweave.functions.keys import clean_key, phone_key, strip_digits
 from custweave.functions.numbers import to_int
-from custweave.functions.times import from_instant, moment, seconds_between, time_slot, to_instant
+from custweave.functions.times import from_instant, hour_start, moment, seconds_between, time_slot
 from tests.rows import frame
 
 
@@ -87,8 +87,9 @@ def test_time_arithmetic_ignores_the_session_zone(spark, configure, zone):
     configure({"spark.sql.session.timeZone": zone})
     skipped_hour, before_1970 = datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 500_000)
     times = [skipped_hour, before_1970]
-    assert evaluate(spark, from_instant(to_instant(value())), times, "timestamp_ntz") == times
-    assert evaluate(spark, F.unix_micros(to_instant(value())), times, "timestamp_ntz") == [1710037800000001, -500_000]
+    assert evaluate(spark, from_instant(F.timestamp_micros(value())), [1710037800000001, -500_000], "bigint") == times
+    hours = [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)]
+    assert evaluate(spark, hour_start(value()), times, "timestamp_ntz") == hours
     since_midnight = seconds_between(moment(datetime(2024, 3, 10)), value())
     assert evaluate(spark, since_midnight, [datetime(2024, 3, 10, 4)], "timestamp_ntz") == [4 * 3600]
     last, first = evaluate(spark, time_slot(value(), 1800), [before_1970, datetime(1970, 1, 1)], "timestamp_ntz")
