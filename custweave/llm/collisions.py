@@ -13,14 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from custweave.llm.arrays import binary_array, changes, flat_bytes, stable_order, text_chunks
-from custweave.operators.sizing import estimated_bytes, shuffle_partitions
+from custweave.operators.sizing import scanned_bytes, shuffle_partitions
 
 Columns = dict[str, np.ndarray]
 
 _CHUNK_BYTES = 512 << 10
 _RECORDS_AT_ONCE = 400_000
-_INPUT_BYTES_PER_BUCKET = 2 << 20
-_MAX_BUCKETS_PER_PARTITION = 256
+_INPUT_BYTES_PER_BUCKET = 5 << 20
 _REPEATED, _FIRST = "is_repeated", "is_first"
 
 
@@ -60,7 +59,7 @@ def _pack(records: np.ndarray, buckets: int) -> pa.RecordBatch:
     order = stable_order(bucket, buckets.bit_length())
     starts = np.flatnonzero(changes(bucket[order]))
     blocks = binary_array(records.take(order), np.append(starts, len(order)))
-    return pa.record_batch({"bucket": bucket[order[starts]].view(np.int64), "records": blocks})
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), "records": blocks})
 
 
 def _keep_repeated(blocks: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
@@ -86,8 +85,8 @@ def repeated_records(texts: DataFrame, make_records: Callable[[pa.RecordBatch],
     fields = to_arrow_schema(StructType.fromDDL(schema))
     numbers = [(field.name, field.type.to_pandas_dtype()) for field in fields]
     dtype = np.dtype([*numbers, (_REPEATED, bool), (_FIRST, bool)])
-    by_size, partitions = estimated_bytes(texts) // _INPUT_BYTES_PER_BUCKET, shuffle_partitions(texts.sparkSession)
-    buckets = min(max(by_size, 4 * partitions), _MAX_BUCKETS_PER_PARTITION * partitions)
+    partitions = shuffle_partitions(texts.sparkSession)
+    buckets = partitions * (scanned_bytes(texts) // (partitions * _INPUT_BYTES_PER_BUCKET) + 1)
 
     def pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gather(map(make_records, text_chunks(batches, _CHUNK_BYTES)), dtype):
@@ -99,5 +98,5 @@ def repeated_records(texts: DataFrame, make_records: Callable[[pa.RecordBatch],
 
     # Where a record goes depends on its neighbours, so a task that is run again must meet its rows in the same order.
     ordered = texts.sortWithinPartitions(*texts.drop("text").columns)
-    blocks = ordered.mapInArrow(pack_records, "bucket long, records binary")
+    blocks = ordered.mapInArrow(pack_records, "bucket int, records binary").repartitionById(partitions, "bucket")
     return blocks.groupBy("bucket").applyInArrow(unpack_repeated, f"{schema}, {_FIRST} boolean")
