@@ -49,8 +49,10 @@ def _propose_labels(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa
         yield _merge_edges(pa.Table.from_batches(held), seed)
 
 
-def _label_nodes(edges: DataFrame, seed: int) -> DataFrame:
-    proposals = edges.mapInArrow(lambda batches: _propose_labels(batches, seed), "node long, label long, priority long")
+def _label_nodes(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    """The more edges a task holds, the further it contracts them, so small files of stored edges are read together."""
+    held = edges.coalesce(edges.count() // edges_per_task + 1)
+    proposals = held.mapInArrow(lambda batches: _propose_labels(batches, seed), "node long, label long, priority long")
     return proposals.groupBy("node").agg(F.min_by("label", "priority").alias("label"))
 
 
@@ -62,12 +64,12 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return between.select(F.least("label_a", "label_b"), F.greatest("label_a", "label_b")).toDF("a", "b").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_AT_ONCE) -> DataFrame:
     """`node`, `component` (its least node) and `size` for each node of an edge list with two bigint columns."""
     edges = materialize(edges.toDF("a", "b"))
     levels = []
     while not levels or not edges.isEmpty():
-        levels.append(materialize(_label_nodes(edges, seed=len(levels))))
+        levels.append(materialize(_label_nodes(edges, len(levels), edges_per_task)))
         edges = materialize(_contract(edges, levels[-1]))
 
     labels = levels.pop()

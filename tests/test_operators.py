@@ -165,13 +165,14 @@ def test_one_edit_join_finds_an_edit_anywhere_in_a_long_text(spark):
     assert_same_rows(pairs, [(word, text) for word in near])
 
 
-def test_components_of_a_long_shuffled_chain_and_a_star(spark, as_if_large):
+@pytest.mark.parametrize("edges_per_task", [10, 1000])
+def test_components_of_a_long_shuffled_chain_and_a_star(spark, as_if_large, edges_per_task):
     pick = random.Random(2)
     edges = [*pairwise(pick.sample(range(-300, 300), 600)), *((2**62, leaf) for leaf in range(400, 450))]
     edges += [(900, 901), (901, 900), (950, 950)]
     pick.shuffle(edges)
     expected = [(node, min(members), len(members)) for node, members in brute_force.components(edges).items()]
-    assert_same_rows(connected_components(frame(spark, edges, "x long, y long")), expected)
+    assert_same_rows(connected_components(frame(spark, edges, "x long, y long"), edges_per_task), expected)
 
 
 def test_pagerank_with_a_hub_and_many_dead_ends(spark, as_if_large):
