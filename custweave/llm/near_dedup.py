@@ -138,15 +138,18 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _buckets(steps: Steps, texts: DataFrame, settings: OrderMinHash) -> DataFrame:
-    """`key`, `node`, the number of `members` and the central one as `pivot`, for the buckets with several nodes."""
+    """`key`, `node`, the bucket's number of `members` and the node's `centrality`, for buckets of several nodes."""
     sketches = repeated_records(texts, partial(_sketch_records, settings=settings), "key long, node long")
     members = steps.store(sketches.select("key", "node").distinct())
     sizes = members.groupBy("key").agg(count_rows().alias("members")).where(F.col("members") > 1)
     # The text that others were derived from shares the most and the fullest buckets.
     centrality = F.sum("members").over(Window.partitionBy("node"))
-    rated = steps.store(join_salted(members, sizes, ["key"], "inner").withColumn("centrality", centrality))
-    pivots = rated.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
-    return join_salted(rated, pivots, ["key"])
+    return steps.store(join_salted(members, sizes, ["key"], "inner").withColumn("centrality", centrality))
+
+
+def _pairs_with_pivots(buckets: DataFrame) -> DataFrame:
+    pivots = buckets.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
+    return _distinct_pairs(join_salted(buckets, pivots, ["key"]), "node", "pivot")
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -199,7 +202,7 @@ def _find_components(documents: DataFrame, settings: OrderMinHash) -> DataFrame:
     all_texts = spread(documents.select("doc_id", "text"), "doc_id").select(_node().alias("node"), utf8().alias("text"))
     with Steps() as steps:
         buckets = _buckets(steps, all_texts, settings)
-        pairs = steps.store(_distinct_pairs(buckets, "node", "pivot"))
+        pairs = steps.store(_pairs_with_pivots(buckets))
         paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
         needed, _ = BloomFilter.of_all(paired, F.col("node")).split(all_texts, F.col("node"))
         texts = steps.store(needed.dropDuplicates(["node"]))
