@@ -38,7 +38,7 @@ from custweave.operators.sizing import spread
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 32 << 20
-_SHARD_BYTES = 3 << 20
+_SHARD_BYTES = 2 << 20
 _ITEM_BLOCK_BYTES = 2 << 20
 _BYTES_PER_ITEM = 16
 _UNKNOWN_WORD = -1

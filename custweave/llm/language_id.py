@@ -35,7 +35,7 @@ _HASH_BITS = 17
 _HASH_MULTIPLIER = 0x9E3779B1
 _LEXICON_WORDS = 2000
 _LEXICON_MIN_COUNT = 3
-_BYTES_TIMES_LANGUAGES_AT_ONCE = 8 << 20
+_BYTES_TIMES_LANGUAGES_AT_ONCE = 4 << 20
 
 _STRETCH_WORDS = 12
 _STRETCHES_PER_SEQUENCE = 3

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from custweave.llm.arrays import binary_array, flat_bytes, offsets_of
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 _DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _MAX_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 1000
@@ -118,6 +118,8 @@ class Encoder:
         places[places < 0] = len(self._words) + np.arange(len(new))
         encoded = [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        # Arrow's allocator would hold on to each outgrown copy.
+        pa.default_memory_pool().release_unused()
         return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
