@@ -118,14 +118,21 @@ def _cut_segments(
             )
 
 
-def _earliest_copies(segments: DataFrame) -> DataFrame:
-    earliest = segments.groupBy("key", "text").agg(F.min(F.struct(*DOCUMENT_KEY, "start")).alias("place"))
-    return earliest.select("key", "place.*", "text")
+def _earliest_copies(steps: Steps, segments: DataFrame) -> DataFrame:
+    """Store the earliest of each group of identical segments.
+
+    All are first written as they come, where their overlaps compress well. That frees the shuffle of the documents
+    before the larger one of the segments begins.
+    """
+    with Steps() as inner:
+        copies = inner.store(segments).groupBy("key", "text")
+        earliest = copies.agg(F.min(F.struct(*DOCUMENT_KEY, "start")).alias("place"))
+        return steps.store(earliest.select("key", "place.*", "text"))
 
 
 def _split_crowded(steps: Steps, segments: DataFrame, length: int, limit: int) -> list[DataFrame]:
     """Stored tables of distinct segments that together hold the same windows, with at most `limit` under one anchor."""
-    settled, segments = [], steps.store(_earliest_copies(segments))
+    settled, segments = [], _earliest_copies(steps, segments)
     for anchor in (length - length // 8, length):
         crowded = steps.store(segments.groupBy("key").count().where(F.col("count") > limit).select("key"))
         if crowded.isEmpty():
@@ -134,7 +141,7 @@ def _split_crowded(steps: Steps, segments: DataFrame, length: int, limit: int) -
         to_split = join_salted(segments, crowded, ["key"], "left_semi")
         dealt = to_split.repartition(shuffle_partitions(segments.sparkSession), *DOCUMENT_KEY, "start")
         finer = dealt.mapInArrow(partial(_cut_segments, length=length, anchor=anchor), _SEGMENTS)
-        segments = steps.store(_earliest_copies(finer))
+        segments = _earliest_copies(steps, finer)
     return [*settled, segments]
 
 
