@@ -15,10 +15,10 @@ share a URL, one of them, chosen by a hash, stands for it as a partner. Every ro
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -29,6 +29,7 @@ from custweave.llm.html_lines import Line, Region, text_lines
 from custweave.llm.joins import join_few, join_salted
 from custweave.llm.steps import Steps, store_result
 from custweave.llm.urls import url_parts
+from custweave.operators.aggregates import stack, top_per_key
 from custweave.operators.sizing import spread
 
 PARTNERS = 4
@@ -84,23 +85,26 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _partners(steps: Steps, outlines: DataFrame) -> DataFrame:
     """For each `host` and `path`, the lines of the pages at the nearest other paths.
 
-    A host of any size is sorted in blocks of consecutive paths. Only the paths at the edge of a block have partners in
-    another, so only the edges are then lined up across the whole host.
+    A host of any size is sorted in blocks of consecutive paths, and each block borrows the paths at the near ends of
+    the blocks around it. Where the blocks are cut therefore does not matter.
     """
-    paths = outlines.groupBy("host", "path").agg(F.min_by("lines", "page").alias("lines"))
-    blocks = steps.store(paths.repartitionByRange("host", "path").withColumn("block", F.spark_partition_id()))
-    in_block, in_host = Window.partitionBy("host", "block").orderBy("path"), Window.partitionBy("host").orderBy("path")
-
-    def with_partners(rows: DataFrame, order: WindowSpec, reach: int) -> DataFrame:
-        nearest_first = (F.lag("lines", sign * step).over(order) for step in range(1, reach + 1) for sign in (1, -1))
-        return rows.withColumn("partners", F.slice(F.array_compact(F.array(*nearest_first)), 1, PARTNERS))
-
-    before = F.row_number().over(in_block) - 1
-    after = F.count("path").over(Window.partitionBy("host", "block")) - before - 1
-    inner = with_partners(blocks, in_block, PARTNERS // 2).withColumn("depth", F.least(before, after))
-    edges = with_partners(inner.where(F.col("depth") <= PARTNERS), in_host, PARTNERS)
-    at_edge = F.col("depth") < PARTNERS // 2
-    return inner.where(~at_edge).unionByName(edges.where(at_edge)).select("host", "path", "partners")
+    address = ["host", "path"]
+    paths = outlines.groupBy(*address).agg(F.min_by("lines", "page").alias("lines"))
+    blocks = steps.store(paths.repartitionByRange(*address).withColumn("block", F.spark_partition_id()))
+
+    def lent(order: Callable[[str], Column], direction: int) -> DataFrame:
+        ends = top_per_key(blocks, ["block"], list(map(order, address)), PARTNERS, "from_end")
+        distance = F.explode(F.sequence(F.lit(1), PARTNERS + 1 - F.col("from_end")))
+        return ends.withColumn("lent_by", distance).withColumn("block", F.col("block") + direction * F.col("lent_by"))
+
+    def partner(distance: int) -> Column:
+        other = F.lag(F.struct("host", "lines"), distance).over(Window.partitionBy("block").orderBy(*address))
+        return F.when(other["host"] == F.col("host"), other["lines"])
+
+    nearest_first = F.array(*(partner(sign * step) for step in range(1, PARTNERS + 1) for sign in (1, -1)))
+    widened = stack(blocks, lent(F.asc, -1), lent(F.desc, 1))
+    paired = widened.withColumn("partners", F.slice(F.array_compact(nearest_first), 1, PARTNERS))
+    return paired.where(F.col("lent_by").isNull()).select(*address, "partners")
 
 
 def _render(html: pa.Array, deleted: pa.Array) -> pa.Array:
