@@ -195,31 +195,46 @@ def _fit(sample: pa.Table) -> LanguageModel:
     return model
 
 
+def _least_hashes(
+    labelled: DataFrame, rates: dict[str, float], texts_per_language: int, excerpt_chars: int
+) -> pa.Table:
+    """Excerpts of the texts with the least hashes, among the given share of each language's hashes."""
+    hashed = labelled.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    rate = F.create_map(*(F.lit(x) for entry in rates.items() for x in entry))[F.col("lang")]
+    drawn = F.col("lang").isin(*rates) & (F.col("hash") / 2.0**63 <= rate) & F.col("text").rlike(r"\p{L}")
+    start = F.col("hash") % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)) + 1
+    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), excerpt_chars))
+    thinned = hashed.where(drawn).withColumn("text", excerpt).distinct()
+    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+    return ranked.where(F.col("rank") <= texts_per_language).toArrow()
+
+
 def train_language_model(
     labelled: DataFrame, texts_per_language: int = 1000, excerpt_chars: int = 400
 ) -> LanguageModel:
     """Fit the field to the `text` and non-null `lang` of a bounded sample of the rows.
 
     The sample has at most `texts_per_language` distinct texts of each language, and of each text `excerpt_chars`
-    characters from a pseudo-random place. Both are chosen by a hash of the text, so the same rows give the same model
-    however they are partitioned. More than `MAX_LANGUAGES` labels are refused.
+    characters from a pseudo-random place. Both are chosen by a hash of the text, so the same texts give the same model
+    however they are partitioned or repeated. More than `MAX_LANGUAGES` labels are refused.
+
+    The texts are read once. Only a language whose rows are mostly copies, or without letters, is drawn from again.
     """
-    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    hashed = labelled.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    sizes = dict(hashed.groupBy("lang").agg(F.approx_count_distinct("hash")).head(MAX_LANGUAGES + 1))
+    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
+    sizes = dict(labelled.groupBy("lang").count().head(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
         return LanguageModel([], [])
 
     # Thinning first leaves about twice the texts needed, so that no language is sorted whole.
-    rates = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, 2 * texts_per_language / size)))
-    start = F.col("hash") % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)) + 1
-    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), excerpt_chars))
-    thinned = hashed.where(F.col("hash") / 2.0**63 <= rates[F.col("lang")]).withColumn("text", excerpt).distinct()
-    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
-    sample = ranked.where(F.col("rank") <= texts_per_language).toArrow()
-    return _fit(sample.sort_by([("lang", "ascending"), ("rank", "ascending")]))
+    rates, samples = {lang: 2 * texts_per_language / size for lang, size in sizes.items()}, {}
+    while rates:
+        drawn = _least_hashes(labelled, rates, texts_per_language, excerpt_chars)
+        samples |= {lang: drawn.filter(pc.equal(drawn["lang"], lang)) for lang in rates}
+        short = [lang for lang, rate in rates.items() if rate < 1 and len(samples[lang]) < texts_per_language]
+        rates = {lang: rates[lang] * 2 * texts_per_language / max(len(samples[lang]), 1) for lang in short}
+    return _fit(pa.concat_tables(samples.values()).sort_by([("lang", "ascending"), ("rank", "ascending")]))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -86,3 +86,13 @@ def test_empty_tables(spark, model):
     untaught, some = train_language_model(documents(spark, [], LABELLED)), documents(spark, [(1, "thing")])
     assert identify_languages(some, untaught).collect() == [(1, "und", 0.0, 0, [])]
     assert keep_languages(some, untaught).collect() == []
+
+
+def test_copies_and_texts_without_letters_do_not_change_the_model(spark):
+    draw = random.Random(21)
+    distinct = [(text(draw, 30, lang), lang) for lang in ("de", "en") for _ in range(40)]
+    diluted = distinct + [distinct[0]] * 3000 + [("12 34", "en"), (None, "ru")] * 1500
+    corpora = (documents(spark, rows, "text string, lang string") for rows in (distinct, diluted))
+    plain, other = (train_language_model(corpus, texts_per_language=20) for corpus in corpora)
+    assert plain.languages == other.languages == ["de", "en"]
+    assert (plain.weights == other.weights).all() and plain.weights.any()
