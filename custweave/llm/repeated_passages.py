@@ -5,9 +5,9 @@
 2. The windows of different hash functions are joined on their intervals. Passages that lie in enough of them are
    candidates, and are verified against the text of the documents that those windows point at. This is linear in the
    number of documents that share a passage.
-3. A candidate that is still whole may match a later holder of its signatures instead. Any such match must share one
-   of the candidate's rarest shingles, so the holders of those are tried, in growing numbers, until it is cut or none
-   is left. Hence no passage survives whole if it matches an earlier one and they agree in enough hashes.
+3. A candidate that has words left may match a later holder of its signatures instead. Any such match must share one
+   of the candidate's rarest shingles, so the holders of those are tried, in growing numbers, until no word or no holder
+   is left. Hence no word of a passage survives if it matches an earlier one and they agree in enough hashes.
 
 Earlier means a smaller `doc_id`, with null before all. Passages of one document, or of rows with one id, never match
 each other; repeated rows get equal results. Words are those of `custweave.llm.words`. A text shorter than a passage,
@@ -120,12 +120,12 @@ def _join_intervals(
 ) -> DataFrame:
     """Of rows that each vote for the passages from `first` to `last`, those that help one to `needed` votes.
 
-    Passages that the spans of `found` already cut into do not count. If the rows are single tokens with their number of
+    Passages that the spans of `found` cover entirely do not count. If the rows are single tokens with their number of
     `holders`, only the rarest of each passage are returned. A document's intervals are joined by one sweep over them.
     """
     if found is not None:
-        touched = {"first": F.greatest(F.col("start") - matching.words + 1, F.lit(0)), "last": F.col("end") - 1}
-        voters = stack(voters, found.withColumns(touched).select(*DOCUMENT_KEY, *touched))
+        covered = {"first": F.col("start"), "last": F.col("end") - matching.words}
+        voters = stack(voters, _merge_spans(found).withColumns(covered).select(*DOCUMENT_KEY, *covered))
     by_document = voters.repartition(*DOCUMENT_KEY).distinct().sortWithinPartitions(*DOCUMENT_KEY)
     return by_document.mapInArrow(partial(_count_votes, needed=needed, tokens=matching.tokens), voters.schema)
 
@@ -229,19 +229,19 @@ def _search_later_holders(
     steps: Steps,
     texts: DataFrame,
     windows: DataFrame,
-    still_whole: DataFrame,
+    unsettled: DataFrame,
     found: DataFrame,
     matching: PassageMatching,
 ) -> DataFrame:
-    """`found`, and the spans that the windows `still_whole` share with any other holder of their signatures."""
-    holders = join_salted(windows, still_whole.select("key").distinct(), ["key"], "left_semi")
+    """`found`, and the spans that the windows `unsettled` share with any other holder of their signatures."""
+    holders = join_salted(windows, unsettled.select("key").distinct(), ["key"], "left_semi")
     reach = holders.select(*DOCUMENT_KEY, F.col("first").alias("start"), (F.col("last") + matching.words).alias("end"))
     with Steps() as inner:
         excerpts = _excerpts(inner, texts, _merge_spans(reach.distinct()))
         records = partial(_shingle_records, matching=matching)
         tokens = steps.store(repeated_records(excerpts, records, "key long, doc long, variant int, centre int"))
     counts = tokens.groupBy("key").agg(count_rows().alias("holders"), F.min("doc").alias("earliest"))
-    asking = join_few(tokens, steps.store(still_whole.select(*DOCUMENT_KEY).distinct()), DOCUMENT_KEY, "inner")
+    asking = join_few(tokens, steps.store(unsettled.select(*DOCUMENT_KEY).distinct()), DOCUMENT_KEY, "inner")
     passages = {"first": F.greatest(F.col("centre") - matching.tokens + 1, F.lit(0)), "last": F.col("centre")}
     seen = join_salted(asking, counts, ["key"], "inner", like=tokens).where(F.col("earliest") < F.col("doc"))
     seen = steps.store(seen.drop("earliest", "is_first").withColumns(passages))
@@ -270,9 +270,9 @@ def _find_spans(texts: DataFrame, matching: PassageMatching) -> DataFrame:
         found = _verify(steps, texts, steps.store(_comparisons(candidates, matching)), matching)
 
         voters = candidates.select(others.columns)
-        still_whole = steps.store(_join_intervals(voters, matching.agreeing, matching, found))
-        if not still_whole.isEmpty():
-            found = _search_later_holders(steps, texts, windows, still_whole, found, matching)
+        unsettled = steps.store(_join_intervals(voters, matching.agreeing, matching, found))
+        if not unsettled.isEmpty():
+            found = _search_later_holders(steps, texts, windows, unsettled, found, matching)
 
         bytes_and_source = (
             F.min("start_byte").alias("low"),

@@ -16,6 +16,7 @@ from tests.odd_rows import AS_IF_LARGE
 
 pick = random.Random(9)
 PASSAGE, SHORT, FAMILY, MOSAIC = prose(pick, 60), prose(pick, 50), prose(pick, 160), prose(pick, 50, "ru")
+JOINED = prose(random.Random(3), 100)
 
 
 def around(words: list[str]) -> str:
@@ -37,6 +38,11 @@ ROWS = [
     (40, " ".join(MOSAIC)),
     (41, " ".join(MOSAIC)),
     *((number, edited(pick, FAMILY, pick.randint(2, 7))) for number in range(200, 240)),
+    # A passage, a shorter line and their seam are each common before any document has them in one piece.
+    *((number, " ".join(JOINED[:60])) for number in range(300, 325)),
+    *((number, " ".join(JOINED[start : start + 12] * 5)) for number, start in enumerate(range(50, 89), start=330)),
+    *((number, around(JOINED[60:])) for number in range(370, 395)),
+    *((number, " ".join(JOINED)) for number in range(400, 403)),
 ]
 
 
@@ -95,7 +101,7 @@ def test_comparing_stretches_equals_comparing_their_passages_as_bags(pairs):
     assert matched_tokens(*flat, np.array(shifts), PassageMatching(5, 0.6, shingle_words=1)).tolist() == expected
 
 
-def test_only_matching_passages_are_removed_and_none_survives_whole(results):
+def test_the_removed_words_are_those_of_all_matching_passages(results):
     spans, earlier = {row.doc_id: row.spans for row in results}, []
     for doc_id, content in sorted(ROWS):
         removed = set()
@@ -105,7 +111,7 @@ def test_only_matching_passages_are_removed_and_none_survives_whole(results):
             assert span.n_words == len(inside) and span.source_id < doc_id
             removed.update(range(len(before), len(before) + len(inside)))
         passages = [range(start, start + 50) for start in matching_starts(content, earlier)]
-        assert removed <= set().union(*passages) and not any(map(removed.isdisjoint, passages))
+        assert removed == set().union(*passages), doc_id
         earlier.append((set(shingles_of(content)), passages_of(content)))
 
 
@@ -116,6 +122,12 @@ def test_later_copies_lose_the_whole_passage_and_the_first_keeps_it(results):
     assert (kept[5], kept[8], kept[41]) == ("!", " ", "")
 
 
+def test_a_copy_goes_entirely_although_its_earliest_source_has_only_a_part(results):
+    kept = {row.doc_id: row.text for row in results}
+    assert words_of(kept[400]) == JOINED[65:]
+    assert (kept[401], kept[402]) == ("", "")
+
+
 def test_odd_rows(results):
     *untouched, (last_id, long) = odd_documents()
     expected = Counter((doc_id, content or "") for doc_id, content in untouched)
