@@ -116,16 +116,21 @@ def _best_overlaps(passages: np.ndarray, around: np.ndarray, inside: np.ndarray)
     return (shared[:, :n_passages] * (inside[:, :n_passages] & inside[:, tokens - 1 :])).max(axis=1)
 
 
-def matched_tokens(own: Tokens, source: Tokens, shifts: np.ndarray, matching: PassageMatching) -> np.ndarray:
+def matched_tokens(
+    own: Tokens, source: Tokens, shifts: np.ndarray, matching: PassageMatching, max_shifts: np.ndarray | None = None
+) -> np.ndarray:
     """Which tokens of each own stretch lie in a passage that matches one of the corresponding source stretch.
 
     A passage is first compared, token by token, with the one that starts its stretch's shift later in the source. If
-    that falls short, as after an insertion, it is compared as a bag with every passage that overlaps that one.
+    that falls short, as after an insertion, it is compared as a bag with every passage that overlaps that one. Source
+    passages that start more than the stretch's value in `max_shifts` later do not count.
     """
     own, source, tokens, needed = _Stretches(*own), _Stretches(*source), matching.tokens, matching.shared_tokens
     places = np.arange(len(own.tokens))
     facing = places + (source.offsets[:-1] + shifts - own.offsets[:-1])[own.stretch]
+    last_start = facing + (tokens if max_shifts is None else (max_shifts - shifts)[own.stretch])
     opposite, inside = source.at(own.stretch, facing)
+    inside &= facing <= last_start
     found = own.tokens == opposite
     is_passage = places + tokens <= own.offsets[own.stretch + 1]
     matched = is_passage & (_passage_sums(inside, tokens) == tokens) & (_passage_sums(found, tokens) >= needed)
@@ -133,15 +138,17 @@ def matched_tokens(own: Tokens, source: Tokens, shifts: np.ndarray, matching: Pa
 
     ordered, missing = np.sort(source.tokens), own.tokens[~found]
     found[~found] = ordered.take(np.searchsorted(ordered, missing), mode="clip") == missing
-    hopeful = is_passage & (_passage_sums(found, tokens) >= needed)
+    hopeful = is_passage & (_passage_sums(found, tokens) >= needed) & (last_start >= source.offsets[own.stretch])
     pending, steps = places[hopeful & (_passage_sums(marked, tokens) < tokens)], np.arange(tokens)
     while len(pending):
         # The passages at the ends of a run cover those in between, so they go first.
         opens = changes(pending - np.arange(len(pending))) | (pending % tokens == 0)
         chosen = np.flatnonzero(opens | np.roll(opens, -1))
         for starts in np.array_split(pending[chosen, None], len(chosen) // _PASSAGES_AT_ONCE + 1):
-            around = source.at(own.stretch[starts], facing[starts] + np.arange(1 - tokens, 2 * tokens - 1))
-            marked[starts[_best_overlaps(own.tokens[starts + steps], *around) >= needed] + steps] = True
+            nearby = facing[starts] + np.arange(1 - tokens, 2 * tokens - 1)
+            around, inside = source.at(own.stretch[starts], nearby)
+            inside &= nearby < last_start[starts] + tokens
+            marked[starts[_best_overlaps(own.tokens[starts + steps], around, inside) >= needed] + steps] = True
         pending = np.delete(pending, chosen)
         pending = pending[~sliding_window_view(marked, tokens)[pending].all(axis=1)]
     return marked

@@ -1,7 +1,7 @@
-"""Removing passages that repeat a passage of an earlier document, exactly or nearly, found by compact windows.
+"""Removing passages that repeat an earlier passage, exactly or nearly, found by compact windows.
 
 1. For each hash function, the compact windows of every text are signed with their min-hash token. Windows whose
-   signature is unique are dropped, and the others are pointed at the earliest document that has it.
+   signature is unique are dropped, and the others are pointed at the earliest window that has it.
 2. The windows of different hash functions are joined on their intervals. Passages that lie in enough of them are
    candidates, and are verified against the text of the documents that those windows point at. This is linear in the
    number of documents that share a passage.
@@ -9,9 +9,9 @@
    of the candidate's rarest shingles, so the holders of those are tried, in growing numbers, until no word or no holder
    is left. Hence no word of a passage survives if it matches an earlier one and they agree in enough hashes.
 
-Earlier means a smaller `doc_id`, with null before all. Passages of one document, or of rows with one id, never match
-each other; repeated rows get equal results. Words are those of `custweave.llm.words`. A text shorter than a passage,
-null included, stays as it is.
+Earlier means a smaller `doc_id`, with null before all, or in the same text, ending before the other passage begins.
+Different texts with one id are ordered by their hash; repeated rows get equal results. Words are those of
+`custweave.llm.words`. A text shorter than a passage, null included, stays as it is.
 """
 
 from collections.abc import Iterator
@@ -49,6 +49,7 @@ _WORDS_PER_COMPARISON = 1024
 _FIRST_PARTNERS = 20
 _PARTNER_GROWTH = 50
 _WINDOWS = "key long, doc long, variant int, first int, last int, centre int"
+_PLACE = [*DOCUMENT_KEY, "centre"]
 _STRETCH = [*DOCUMENT_KEY, "start", "end"]
 _SOURCE_STRETCH = [f"source_{name}" for name in _STRETCH]
 _FOUND = "doc long, variant int, source_doc long, start int, end int, start_byte int, end_byte int"
@@ -166,7 +167,8 @@ def _compare(batches: Iterator[pa.RecordBatch], matching: PassageMatching) -> It
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         words = Words(chunk["text"])
         own, source = (side.shingles(matching.shingle_words) for side in (words, Words(chunk["source_text"])))
-        marked, stretch = matched_tokens(own, source, chunk["shift"].to_numpy(), matching), owners(np.diff(own[1]))
+        marked = matched_tokens(own, source, chunk["shift"].to_numpy(), matching, chunk["max_shift"].to_numpy())
+        stretch = owners(np.diff(own[1]))
         opens = changes(marked) | changes(stretch)
         first, last = np.flatnonzero(marked & opens), np.flatnonzero(marked & np.roll(opens, -1))
         row = stretch[first]
@@ -185,7 +187,10 @@ def _compare(batches: Iterator[pa.RecordBatch], matching: PassageMatching) -> It
 
 
 def _comparisons(seeds: DataFrame, matching: PassageMatching) -> DataFrame:
-    """Group pairs of equal tokens by their `shift` into stretches of bounded length, with all passages around them."""
+    """Group pairs of equal tokens by their `shift` into stretches of bounded length, with all passages around them.
+
+    Within one text, `max_shift` keeps a passage from matching one that it overlaps. Between texts it rules out nothing.
+    """
     shift = (F.col("source_centre") - F.col("centre")).alias("shift")
     bounds = []
     for side in ("", "source_"):
@@ -193,8 +198,11 @@ def _comparisons(seeds: DataFrame, matching: PassageMatching) -> DataFrame:
         bounds.append((F.max(f"{side}centre") + matching.words).alias(f"{side}end"))
     block = F.floor(F.col("centre") / _WORDS_PER_COMPARISON)
     compared = seeds.groupBy(*DOCUMENT_KEY, "source_doc", "source_variant", shift, block).agg(*bounds)
-    within_stretches = F.col("shift") + F.col("start") - F.col("source_start")
-    return compared.select(*_STRETCH, *_SOURCE_STRETCH, within_stretches.alias("shift"))
+    same_text = (F.col("source_doc") == F.col("doc")) & (F.col("source_variant") == F.col("variant"))
+    max_shift = F.when(same_text, -matching.words).otherwise(F.col("shift") + matching.tokens)
+    lead = F.col("start") - F.col("source_start")
+    within_stretches = (F.col("shift") + lead).alias("shift"), (max_shift + lead).alias("max_shift")
+    return compared.select(*_STRETCH, *_SOURCE_STRETCH, *within_stretches)
 
 
 def _verify(steps: Steps, texts: DataFrame, comparisons: DataFrame, matching: PassageMatching) -> DataFrame:
@@ -208,7 +216,16 @@ def _verify(steps: Steps, texts: DataFrame, comparisons: DataFrame, matching: Pa
 
 
 def _as_source(rows: DataFrame) -> DataFrame:
-    return rows.select("key", *(F.col(name).alias(f"source_{name}") for name in (*DOCUMENT_KEY, "centre")))
+    return rows.select("key", *(F.col(name).alias(f"source_{name}") for name in _PLACE))
+
+
+def _precedes(earlier: str, later: str, matching: PassageMatching) -> Column:
+    """Whether one token ends before another begins. Each is given by the prefix of its columns of `_PLACE`."""
+    (doc, variant, centre), (later_doc, later_variant, later_centre) = (
+        [F.col(prefix + name) for name in _PLACE] for prefix in (earlier, later)
+    )
+    between_texts = F.when(doc != later_doc, doc < later_doc).when(variant != later_variant, variant < later_variant)
+    return between_texts.otherwise(centre + matching.shingle_words <= later_centre)
 
 
 def _thinned(tokens: DataFrame, matching: PassageMatching) -> DataFrame:
@@ -220,8 +237,9 @@ def _thinned(tokens: DataFrame, matching: PassageMatching) -> DataFrame:
 
 def _first_holders(tokens: DataFrame, probes: DataFrame, count: int, matching: PassageMatching) -> DataFrame:
     """So many earlier places of each probed token, numbered by `turn`. Those that repeat it most promise most."""
-    latest = probes.groupBy("key").agg(F.max("doc").alias("latest"))
-    earlier = join_salted(tokens, latest, ["key"], "inner").where(F.col("doc") < F.col("latest"))
+    place = F.struct(*(F.col(name).alias(f"latest_{name}") for name in _PLACE))
+    latest = probes.groupBy("key").agg(F.max(place).alias("latest")).select("key", "latest.*")
+    earlier = join_salted(tokens, latest, ["key"], "inner").where(_precedes("", "latest_", matching))
     return top_per_key(_thinned(earlier, matching), ["key"], [F.desc("copies"), *DOCUMENT_KEY, "centre"], count, "turn")
 
 
@@ -240,11 +258,12 @@ def _search_later_holders(
         excerpts = _excerpts(inner, texts, _merge_spans(reach.distinct()))
         records = partial(_shingle_records, matching=matching)
         tokens = steps.store(repeated_records(excerpts, records, "key long, doc long, variant int, centre int"))
-    counts = tokens.groupBy("key").agg(count_rows().alias("holders"), F.min("doc").alias("earliest"))
+    earliest = (F.min(F.when(F.col("is_first"), F.col(name))).alias(f"source_{name}") for name in _PLACE)
+    counts = tokens.groupBy("key").agg(count_rows().alias("holders"), *earliest)
     asking = join_few(tokens, steps.store(unsettled.select(*DOCUMENT_KEY).distinct()), DOCUMENT_KEY, "inner")
     passages = {"first": F.greatest(F.col("centre") - matching.tokens + 1, F.lit(0)), "last": F.col("centre")}
-    seen = join_salted(asking, counts, ["key"], "inner", like=tokens).where(F.col("earliest") < F.col("doc"))
-    seen = steps.store(seen.drop("earliest", "is_first").withColumns(passages))
+    seen = join_salted(asking, counts, ["key"], "inner", like=tokens).where(_precedes("source_", "", matching))
+    seen = steps.store(seen.select("key", *_PLACE, "holders").withColumns(passages))
 
     partners = _FIRST_PARTNERS
     while True:
@@ -252,7 +271,7 @@ def _search_later_holders(
         if probes.isEmpty():
             return found
         ranked = steps.store(_first_holders(tokens, probes, partners, matching))
-        seeds = join_salted(probes, _as_source(ranked), ["key"], "inner").where(F.col("source_doc") < F.col("doc"))
+        seeds = join_salted(probes, _as_source(ranked), ["key"], "inner").where(_precedes("source_", "", matching))
         found = found.unionByName(_verify(steps, texts, steps.store(_comparisons(seeds, matching)), matching))
         with_more = ranked.where(F.col("turn") == partners).select("key")
         if with_more.isEmpty():
@@ -265,7 +284,7 @@ def _find_spans(texts: DataFrame, matching: PassageMatching) -> DataFrame:
     with Steps() as steps:
         windows = steps.store(repeated_records(texts, partial(_window_records, matching=matching), _WINDOWS))
         earliest, others = windows.where("is_first"), windows.where("NOT is_first").drop("is_first")
-        later = join_salted(others, _as_source(earliest), ["key"], "inner").where(F.col("source_doc") < F.col("doc"))
+        later = join_salted(others, _as_source(earliest), ["key"], "inner").where(_precedes("source_", "", matching))
         candidates = steps.store(_join_intervals(later, matching.agreeing, matching))
         found = _verify(steps, texts, steps.store(_comparisons(candidates, matching)), matching)
 
@@ -292,8 +311,8 @@ def _find_spans(texts: DataFrame, matching: PassageMatching) -> DataFrame:
 def remove_repeated_passages(documents: DataFrame, matching: PassageMatching = PassageMatching()) -> DataFrame:
     """For every row: `doc_id`, the removed `spans`, and the `text` without them.
 
-    A span has its `start` and `end` in UTF-8 bytes, its `n_words`, and as `source_id` an earlier document in which it
-    was found. Other columns are ignored, and an empty table gives no rows.
+    A span has its `start` and `end` in UTF-8 bytes, its `n_words`, and as `source_id` a document in which it was
+    found earlier, which may be its own. Other columns are ignored, and an empty table gives no rows.
     """
     rows = keyed_texts(documents)
     return join_few(rows, _find_spans(rows.drop("doc_id"), matching), DOCUMENT_KEY, "left").select(
@@ -304,7 +323,7 @@ def remove_repeated_passages(documents: DataFrame, matching: PassageMatching = P
 
 
 def query_repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of each document nearly repeat a 50-word passage of an earlier one, and the text without them."""
+    """How many words of each document nearly repeat an earlier 50-word passage, and the text without them."""
     removed = F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda total, words: total + words)
     return remove_repeated_passages(read_documents(spark, tables)).select(
         "doc_id",

@@ -16,7 +16,7 @@ from tests.odd_rows import AS_IF_LARGE
 
 pick = random.Random(9)
 PASSAGE, SHORT, FAMILY, MOSAIC = prose(pick, 60), prose(pick, 50), prose(pick, 160), prose(pick, 50, "ru")
-JOINED = prose(random.Random(3), 100)
+JOINED, REFRAIN = prose(random.Random(3), 100), prose(random.Random(4), 60)
 
 
 def around(words: list[str]) -> str:
@@ -43,6 +43,11 @@ ROWS = [
     *((number, " ".join(JOINED[start : start + 12] * 5)) for number, start in enumerate(range(50, 89), start=330)),
     *((number, around(JOINED[60:])) for number in range(370, 395)),
     *((number, " ".join(JOINED)) for number in range(400, 403)),
+    (500, f"{around(REFRAIN)} {around([*REFRAIN[:30], 'inserted', *REFRAIN[30:]])} {around(REFRAIN)}"),
+    (501, "na " * 99),
+    (502, "ta " * 100),
+    (503, around(prose(pick, 7) * 14)),
+    (504, around(prose(pick, 47) * 2)),
 ]
 
 
@@ -52,13 +57,14 @@ def passages_of(content: str | None) -> list[Counter]:
 
 
 def matching_starts(content: str, earlier: list[tuple[set, list[Counter]]]) -> list[int]:
-    """The passages whose Jaccard similarity with a passage of an earlier text is 0.8 or more: 41 shingles of 46."""
+    """The passages whose Jaccard similarity with an earlier passage is 0.8 or more: 41 shingles of 46."""
+    own_shingles, passages = set(shingles_of(content)), passages_of(content)
     return [
         start
-        for start, passage in enumerate(passages_of(content))
+        for start, passage in enumerate(passages)
         if any(
             (passage & other).total() >= 41
-            for shingles, others in earlier
+            for shingles, others in [*earlier, (own_shingles, passages[: max(start - 49, 0)])]
             if sum(passage[shingle] for shingle in shingles.intersection(passage)) >= 41
             for other in others
         )
@@ -108,7 +114,8 @@ def test_the_removed_words_are_those_of_all_matching_passages(results):
         for span in spans[doc_id]:
             data = content.encode()
             before, inside = words_of(data[: span.start].decode()), words_of(data[span.start : span.end].decode())
-            assert span.n_words == len(inside) and span.source_id < doc_id
+            assert span.n_words == len(inside)
+            assert span.source_id < doc_id or (span.source_id == doc_id and matching_starts(content, []))
             removed.update(range(len(before), len(before) + len(inside)))
         passages = [range(start, start + 50) for start in matching_starts(content, earlier)]
         assert removed == set().union(*passages), doc_id
@@ -117,7 +124,7 @@ def test_the_removed_words_are_those_of_all_matching_passages(results):
 
 def test_later_copies_lose_the_whole_passage_and_the_first_keeps_it(results):
     kept, given = {row.doc_id: row.text for row in results}, dict(ROWS)
-    assert all(kept[doc_id] == given[doc_id] for doc_id in (1, 3, 4, 6, 7, 40))
+    assert all(kept[doc_id] == given[doc_id] for doc_id in (1, 3, 4, 40))
     assert all(set(words_of(kept[doc_id])).isdisjoint(PASSAGE) for doc_id in (2, *range(100, 130)))
     assert (kept[5], kept[8], kept[41]) == ("!", " ", "")
 
@@ -128,6 +135,13 @@ def test_a_copy_goes_entirely_although_its_earliest_source_has_only_a_part(resul
     assert (kept[401], kept[402]) == ("", "")
 
 
+def test_a_text_loses_its_own_repeats_unless_they_overlap_their_source(results):
+    kept = {row.doc_id: words_of(row.text) for row in results}
+    assert kept[6] == words_of(dict(ROWS)[6])[:50]
+    assert (kept[7], kept[501], kept[502]) == (["la"] * 50, ["na"] * 99, ["ta"] * 50)
+    assert kept[500][20:80] == REFRAIN and set(kept[500][80:]).isdisjoint(REFRAIN)
+
+
 def test_odd_rows(results):
     *untouched, (last_id, long) = odd_documents()
     expected = Counter((doc_id, content or "") for doc_id, content in untouched)
