@@ -49,9 +49,13 @@ def _propose_labels(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa
         yield _merge_edges(pa.Table.from_batches(held), seed)
 
 
-def _label_nodes(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
-    """The more edges a task holds, the further it contracts them, so small files of stored edges are read together."""
-    held = edges.coalesce(edges.count() // edges_per_task + 1)
+def _label_nodes(edges: DataFrame, seed: int, edges_per_task: int, min_tasks: int) -> DataFrame:
+    """The more edges a task holds, the further it contracts them, so small files of stored edges are read together.
+
+    Reading together cannot add tasks, so edges that would fill fewer than `min_tasks` are dealt out instead.
+    """
+    tasks = edges.count() // edges_per_task + 1
+    held = edges.coalesce(tasks) if tasks >= min_tasks else edges.repartition(min_tasks, "a", "b")
     proposals = held.mapInArrow(lambda batches: _propose_labels(batches, seed), "node long, label long, priority long")
     return proposals.groupBy("node").agg(F.min_by("label", "priority").alias("label"))
 
@@ -69,7 +73,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_AT_ONCE)
     edges = materialize(edges.toDF("a", "b"))
     levels = []
     while not levels or not edges.isEmpty():
-        levels.append(materialize(_label_nodes(edges, len(levels), edges_per_task)))
+        min_tasks = 1 if levels else edges.sparkSession.sparkContext.defaultParallelism
+        levels.append(materialize(_label_nodes(edges, len(levels), edges_per_task, min_tasks)))
         edges = materialize(_contract(edges, levels[-1]))
 
     labels = levels.pop()

@@ -175,6 +175,21 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark, as_if_large, edge
     assert_same_rows(connected_components(frame(spark, edges, "x long, y long"), edges_per_task), expected)
 
 
+def test_components_share_even_a_small_graph_among_all_cores(spark, monkeypatch):
+    cores, shares = spark.sparkContext.defaultParallelism, []
+    chain = spark.range(100 * cores, numPartitions=1).select("id", F.col("id") + 1)
+    map_in_arrow = type(chain).mapInArrow
+
+    def record_shares(rows, *arguments):
+        shares.append([row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(chain), "mapInArrow", record_shares)
+    nodes = range(100 * cores + 1)
+    assert_same_rows(connected_components(chain), [(node, 0, len(nodes)) for node in nodes])
+    assert len(shares[0]) == cores and max(shares[0]) < 200
+
+
 def test_pagerank_with_a_hub_and_many_dead_ends(spark, as_if_large):
     weights = {("hub", f"leaf{n}"): n + 1 for n in range(20)} | {("leaf0", "hub"): 1, ("", "leaf1"): 2}
     edges = frame(spark, [(*edge, weight) for edge, weight in weights.items()], "a string, b string, w long")
