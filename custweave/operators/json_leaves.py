@@ -8,18 +8,22 @@ import json
 import re
 from collections import Counter
 from collections.abc import Collection, Iterator
+from functools import partial
+from itertools import islice, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from custweave.workers import ship_with_tasks
+from custweave.sinks.scratch import materialize
+from custweave.workers import ship_with_tasks, small_batches
 
 ship_with_tasks(__name__)
 
 _CENSUS = pa.schema({"path": pa.string(), "kind": pa.string(), "n_values": pa.int64(), "seen": pa.timestamp("us")})
 _LEAVES = pa.schema({"id": pa.int64(), "index": pa.int32(), "path": pa.string(), "value": pa.string()})
+_LEAVES_AT_ONCE = 10_000
 _BRACKETS_AND_THE_REST = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[^"\[\]{}]+|.', re.DOTALL)
 
 
@@ -84,12 +88,13 @@ def _encodable(text: str) -> str:
     return text.encode(errors="replace").decode()
 
 
-def _leaves(root: dict | list) -> Iterator[tuple[tuple[str | int, ...], str | bool]]:
-    """Every non-null scalar, with the member names and array places that lead to it."""
+def _leaves(root: dict | list, numbered: bool = True) -> Iterator[tuple[tuple[str | int, ...], str | bool]]:
+    """Every non-null scalar, with the member names and array places that lead to it. Places are 0 unless `numbered`."""
+    elements = enumerate if numbered else partial(zip, repeat(0))
     pending = [((), root)]
     while pending:
         steps, node = pending.pop()
-        for step, child in node.items() if isinstance(node, dict) else enumerate(node):
+        for step, child in node.items() if isinstance(node, dict) else elements(node):
             if isinstance(child, (dict, list)):
                 pending.append(((*steps, step), child))
             elif child is not None:
@@ -101,24 +106,35 @@ def _path(steps: tuple[str | int, ...], place_format: str) -> str:
     return _encodable("".join(parts).removeprefix("."))
 
 
+def _one_by_one(batch: pa.RecordBatch) -> Iterator[list]:
+    """As Python strings, a whole batch of texts could take four times its bytes."""
+    return ([value.as_py() for value in row] for row in zip(*batch.columns))
+
+
 def _count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, first_seen = Counter(), {}
-        for text, seen in zip(*batch.sort_by("seen").to_pydict().values()):
-            found = [(steps, type(value)) for steps, value in _leaves(_parse(text))]
-            first_seen.update(dict.fromkeys(set(found).difference(first_seen), seen))
+        for text, seen in _one_by_one(batch):
+            found = Counter((steps, type(value)) for steps, value in _leaves(_parse(text), numbered=False))
+            if seen is not None:
+                first_seen.update({leaf: min(seen, first_seen.get(leaf, seen)) for leaf in found})
             counts.update(found)
         rows = [
-            {"path": _path(steps, "[]"), "kind": _KINDS[kind], "n_values": count, "seen": first_seen[steps, kind]}
+            {"path": _path(steps, "[]"), "kind": _KINDS[kind], "n_values": count, "seen": first_seen.get((steps, kind))}
             for (steps, kind), count in counts.items()
         ]
         yield pa.RecordBatch.from_pylist(rows, _CENSUS)
 
 
 def leaf_census(rows: DataFrame, text: str, time: str) -> DataFrame:
-    """`path`, `inferred_type`, `n_values` and `first_seen` for every path at which some document has a scalar."""
+    """`path`, `inferred_type`, `n_values` and `first_seen` for every path at which some document has a scalar.
+
+    The documents are walked at once, in small batches, whose counts are stored in the shared folder.
+    """
     documents = rows.select(text, F.col(time).alias("seen"))
     partial_counts = documents.mapInArrow(_count_leaves, from_arrow_schema(_CENSUS, prefer_timestamp_ntz=True))
+    with small_batches(rows.sparkSession):
+        partial_counts = materialize(partial_counts)
     kind = F.col("kind")
     inferred_type = (
         F.when(F.every(kind == "bigint"), "bigint")
@@ -148,12 +164,13 @@ def record_leaves(
     skipped = frozenset(skipped)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = [
-                {"id": number, **leaf}
-                for number, document in zip(*batch.to_pydict().values())
-                for leaf in _record_leaves(_parse(document), array, record, skipped)
-            ]
-            yield pa.RecordBatch.from_pylist(leaves, _LEAVES)
+        leaves = (
+            {"id": number, **leaf}
+            for batch in batches
+            for number, document in _one_by_one(batch)
+            for leaf in _record_leaves(_parse(document), array, record, skipped)
+        )
+        while some := list(islice(leaves, _LEAVES_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, _LEAVES)
 
     return rows.select(row_id, text).mapInArrow(walk, from_arrow_schema(_LEAVES))

@@ -1,8 +1,14 @@
 """Support for the few helpers that run in Python workers."""
 
 import sys
+from contextlib import AbstractContextManager
 
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+from custweave.settings import session_settings
+
+SMALL_BATCH_BYTES = 1 << 20
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -12,3 +18,8 @@ def ship_with_tasks(module_name: str) -> None:
     package ships all its modules.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs hand rows to Python a megabyte at a time. By default, long texts fill batches of 64 MB."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SMALL_BATCH_BYTES)})

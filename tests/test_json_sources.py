@@ -2,6 +2,7 @@
 
 import json
 
+from custweave.operators import json_leaves
 from custweave.plans.customer_profiles import publish_customer_profiles
 from custweave.plans.typed_responses import publish_typed_responses, query_job_typed_responses, typed_users
 from custweave.quality.deliveries import trigger_bursts
@@ -92,3 +93,18 @@ def test_typed_responses_lose_no_value_of_the_ordinary_table(spark, tables):
     ]
     users = query_job_typed_responses(spark, tables)
     assert_same_rows(users.select("response_id", "result_index", "username", "verified", "n_values"), expected)
+
+
+def test_the_schema_is_inferred_from_a_few_long_bodies_at_a_time(spark, monkeypatch):
+    count_leaves = json_leaves._count_leaves
+
+    def within_limit(batches):
+        for batch in batches:
+            if batch.nbytes > 2_000_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from count_leaves([batch])
+
+    monkeypatch.setattr(json_leaves, "_count_leaves", within_limit)
+    rows = [response(number, json.dumps({"a": ["x" * 200_000, 1]}), fetched=-number) for number in range(30)]
+    found = json_leaves.leaf_census(frame(spark, rows, RESPONSES_SCHEMA).coalesce(1), "body", "fetched_at")
+    assert found.collect() == [("a[]", "string", 60, at(-29))]
