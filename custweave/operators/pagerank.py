@@ -19,7 +19,8 @@ _HUB = -1
 _HUB_STAY = 0.5
 _STEPS_PER_PLAN = 9
 _MAX_PLANS = 100
-_MOVES_PER_TASK = 50_000
+_MIN_MOVES_PER_TASK = 50_000
+_MAX_MOVES_PER_TASK = 1_000_000
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -105,6 +106,16 @@ def _walk(moves: DataFrame, ranks: DataFrame, keys: list[str], tolerance: float)
     raise RuntimeError(f"PageRank did not converge within {_MAX_PLANS * _STEPS_PER_PLAN} steps")
 
 
+def _task_count(spark: SparkSession, n_moves: int) -> int:
+    """At most one task per core, until those would be too large.
+
+    Each task of each step reports the metrics of its whole plan back, so further tasks cost more than they share out.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = n_moves // (cores * _MAX_MOVES_PER_TASK) + 1
+    return min(shuffle_partitions(spark), n_moves // _MIN_MOVES_PER_TASK + 2, cores * waves)
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """`node`, `in_weight`, `out_weight` and `score` for a table of source, target and positive weight.
 
@@ -120,7 +131,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     n_moves = n_edges + 3 * n_nodes
     max_degree = hot_key_threshold(spark, table_rows=n_moves)
     # Sizes are known and the same in every step, so adaptive re-planning would only add a pause to each.
-    tasks = min(shuffle_partitions(spark), n_moves // _MOVES_PER_TASK + 2)
+    tasks = _task_count(spark, n_moves)
     walker = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
     moves = _moves(edges, nodes, n_nodes, damping, max_degree)
     guess = _first_guess(nodes, n_nodes, total_weight, damping, max_degree)

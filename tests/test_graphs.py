@@ -8,6 +8,7 @@ import pytest
 
 from custweave.analytics.identity import query_identity_clusters
 from custweave.analytics.journeys import query_site_importance
+from custweave.operators import pagerank
 from custweave.sources.tables import read_profiles, read_visits
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -43,3 +44,16 @@ def test_site_importance(spark, any_tables):
     ranked = query_site_importance(spark, any_tables).collect()
     assert_same_rows([row[:3] for row in ranked], [(site, entering[site], leaving[site]) for site in scores])
     assert {row.site: row.score for row in ranked} == pytest.approx(scores, rel=1e-8)
+
+
+def test_the_steps_of_a_walk_take_one_task_per_core(spark, configure, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+
+    def walk(moves, ranks, keys, tolerance):
+        tasks.append(int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return ranks.selectExpr("id", "rank AS score")
+
+    configure({"spark.sql.shuffle.partitions": str(2 * cores)})
+    monkeypatch.setattr(pagerank, "_walk", walk)
+    pagerank.pagerank(spark.range(60_000 * cores).selectExpr("id % 1000", "id DIV 1000", "1"))
+    assert tasks == [cores]
