@@ -32,7 +32,7 @@ from custweave.sources.responses import parse_responses, with_result_count
 from custweave.sources.tables import read_profiles, read_responses, read_transaction_files, table_path
 from custweave.sources.transaction_files import bad_lines, body_lines, numbered_lines, parse_lines
 from custweave.upkeep.profiles import address_history
-from custweave.workers import ship_with_tasks
+from custweave.workers import ship_with_tasks, small_batches
 
 ship_with_tasks(__name__)
 
@@ -42,6 +42,18 @@ _ESCAPES = re.compile(r"(?:\\u[0-9a-fA-F]{4})+")
 _BETWEEN_VALUES = re.compile(r"[\s,:]*")
 
 
+def _automaton(keys: list[str]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for key in keys:
+        automaton.add_word(key)
+    automaton.make_automaton()
+    return automaton
+
+
+def _plain(raw: pa.StringScalar) -> str:
+    return re.sub("[0-9]+", "", _ESCAPES.sub(lambda run: json.loads(f'"{run[0]}"'), raw.as_py()))
+
+
 class _Keys:
     """Some of the erased keys: as the `table` with the column `_key`, and for a search in raw text."""
 
@@ -53,14 +65,12 @@ class _Keys:
         listed = self._listed
 
         def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-            for key in listed.value:
-                automaton.add_word(key)
-            automaton.make_automaton()
+            automaton = None
             for texts in batches:
-                decoded = (_ESCAPES.sub(lambda run: json.loads(f'"{run[0]}"'), raw or "") for raw in texts.to_pylist())
-                plain = (re.sub("[0-9]+", "", text) for text in decoded)
-                yield pa.array([len(automaton) > 0 and any(automaton.iter(text)) for text in plain], pa.bool_())
+                if automaton is None and texts.null_count < len(texts):
+                    automaton = _automaton(listed.value)
+                found = (raw.is_valid and len(automaton) > 0 and any(automaton.iter(_plain(raw))) for raw in texts)
+                yield pa.array(found, pa.bool_())
 
         return F.arrow_udf(search, "boolean")(text)
 
@@ -88,8 +98,12 @@ def _cut_elements(body: str, places: list[int]) -> str:
 
 
 def _cut_bodies(bodies: pa.Array, places: pa.Array) -> pa.Array:
-    pairs = zip(bodies.to_pylist(), places.to_pylist())
-    return pa.array([_cut_elements(body, erased) if erased else body for body, erased in pairs], pa.string())
+    """Bodies are decoded one at a time, and only to be cut: as Python strings they can take four times their bytes."""
+
+    def cut(body: pa.StringScalar, erased: list[int] | None) -> bytes | pa.StringScalar:
+        return _cut_elements(body.as_py(), erased).encode() if erased else body
+
+    return pa.array(map(cut, bodies.cast(pa.string()), places.to_pylist()), pa.string())
 
 
 @dataclass(frozen=True)
@@ -175,7 +189,7 @@ def forget_customers(requests: DataFrame, stores: Mapping[str, Rows], max_key_by
 
     before = for_each_store(lambda store, stored: store.count(stored))
     named = requests.select(strip_digits("username").alias("_key")).where(F.col("_key") != "").distinct()
-    with temporary_table(named) as all_keys:
+    with temporary_table(named) as all_keys, small_batches(spark):
         passes = -(-(all_keys.agg(F.sum(F.octet_length("_key"))).first()[0] or 0) // max_key_bytes)
         for number in range(passes):
             keys = _Keys(all_keys.where(F.pmod(F.xxhash64("_key"), F.lit(passes)) == number))

@@ -13,6 +13,7 @@ from custweave.sinks.parquet import replace_parquet
 from custweave.sources.http import FetchPolicy
 from custweave.sources.tables import RESPONSES_SCHEMA, TRANSACTIONS_SCHEMA, read_responses, read_visits, table_path
 from custweave.sources.transaction_files import body_lines, parse_lines
+from custweave.upkeep import erasure
 from custweave.upkeep.corrections import CorrectableTotals
 from custweave.upkeep.erasure import (
     Files,
@@ -145,3 +146,19 @@ def test_erasure_from_all_stores_agrees_with_brute_force(spark, tables):
     assert counts["customer_api"] == counts["finalcustomer"] == (len(users), sum(name not in keys for name in users))
     assert counts["bad_bodies"] == (len(bad), sum(not any(key in text for key in keys) for text in bad))
     assert counts["api_responses"] == tuple(map(sum, zip(counts["customer_api"], counts["bad_bodies"])))
+
+
+def test_erasure_holds_a_few_long_bodies_at_a_time(spark, tmp_path, monkeypatch):
+    cut_bodies = erasure._cut_bodies
+
+    def within_limit(bodies, places):
+        if bodies.nbytes > 2_000_000:
+            raise MemoryError(f"a batch of {bodies.nbytes} bytes")
+        return cut_bodies(bodies, places)
+
+    monkeypatch.setattr(erasure, "_cut_bodies", within_limit)
+    rows = [response(number, document({"username": "ann"}, {"note": "x" * 200_000})) for number in range(30)]
+    store = Responses(str(tmp_path / "responses"))
+    replace_parquet(frame(spark, rows, RESPONSES_SCHEMA).coalesce(1), store.folder)
+    counts = forget_customers(frame(spark, [("ann",)], "username string"), {"responses": store})
+    assert counts.collect() == [("responses", 60, 30)]
