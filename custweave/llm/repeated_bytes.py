@@ -3,16 +3,18 @@
 A window is any `length` consecutive UTF-8 bytes of one document. It is repeated if the same bytes also start earlier:
 in a document with a smaller `doc_id`, or earlier in the same one. Every byte of a repeated window is removed.
 
-No index can hold a corpus, so the windows are dealt to shards such that equal windows meet:
+In a text that an earlier document has too, all windows are repeated. No index can hold the other texts, so their
+windows are dealt to shards such that equal windows meet:
 
 1. Each window has an anchor, a substring chosen by the window's content alone (its minimizer). Neighbouring windows
    mostly share it and travel together as one segment. A segment whose anchor is unique in the corpus stays at home.
-2. Of identical segments only the earliest is indexed, since the others hold no first occurrence. An anchor with too
-   many different segments is replaced by longer anchors, in the end by whole windows.
+2. Of identical segments only the earliest counts, since the others hold no first occurrence. If it is then alone under
+   its anchor, all its windows are first. An anchor with too many different segments is replaced by longer anchors, in
+   the end by whole windows.
 3. Each shard builds a `RunIndex`, streams its matching statistics, and follows the long matches to the first occurrence
    of each window. All other windows that left home are repeated.
 
-Hashes only decide where text goes; what is equal is decided by the bytes.
+Whole texts are compared by SHA-256. All other hashes only decide where text goes, and the bytes decide what is equal.
 
 A null or short text has no windows and stays as it is. A null id is earlier than all others, different texts under one
 id are ordered by a hash, and rows that repeat both id and text are one document, whose result each of them gets.
@@ -23,6 +25,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +45,7 @@ from custweave.llm.arrays import (
     true_runs,
 )
 from custweave.llm.collisions import Columns, repeated_records
+from custweave.llm.copies import split_copies
 from custweave.llm.corpus import DOCUMENT_KEY, keyed_texts, read_documents, without_spans
 from custweave.llm.joins import join_few, join_salted
 from custweave.llm.run_index import RunIndex
@@ -118,36 +122,51 @@ def _cut_segments(
             )
 
 
-def _earliest_copies(steps: Steps, segments: DataFrame) -> DataFrame:
-    """Store the earliest of each group of identical segments.
+def _earliest_copies(segments: DataFrame) -> DataFrame:
+    """The earliest of each group of identical segments."""
+    earliest = segments.groupBy("key", "text").agg(F.min(F.struct(*DOCUMENT_KEY, "start")).alias("place"))
+    return earliest.select("key", "place.*", "text")
 
-    All are first written as they come, where their overlaps compress well. That frees the shuffle of the documents
-    before the larger one of the segments begins.
-    """
-    with Steps() as inner:
-        copies = inner.store(segments).groupBy("key", "text")
-        earliest = copies.agg(F.min(F.struct(*DOCUMENT_KEY, "start")).alias("place"))
-        return steps.store(earliest.select("key", "place.*", "text"))
+
+def _cut_finer(segments: DataFrame, length: int, anchor: int) -> DataFrame:
+    dealt = segments.repartition(shuffle_partitions(segments.sparkSession), *DOCUMENT_KEY, "start")
+    return dealt.mapInArrow(partial(_cut_segments, length=length, anchor=anchor), _SEGMENTS)
 
 
 def _split_crowded(steps: Steps, segments: DataFrame, length: int, limit: int) -> list[DataFrame]:
-    """Stored tables of distinct segments that together hold the same windows, with at most `limit` under one anchor."""
-    settled, segments = [], _earliest_copies(steps, segments)
-    for anchor in (length - length // 8, length):
+    """Stored tables of segments that together hold all first occurrences, with at most `limit` under one anchor.
+
+    All are first written as they come, where their overlaps compress well. That frees the shuffle of the documents
+    before the larger one of the segments begins. Only the segments of crowded anchors take further passes.
+    """
+    longer, whole = (partial(_cut_finer, length=length, anchor=anchor) for anchor in (length - length // 8, length))
+    settled, segments = [], steps.store(segments)
+    for thin_out in (_earliest_copies, longer, _earliest_copies, whole, _earliest_copies):
         crowded = steps.store(segments.groupBy("key").count().where(F.col("count") > limit).select("key"))
         if crowded.isEmpty():
             break
         settled.append(join_salted(segments, crowded, ["key"], "left_anti"))
-        to_split = join_salted(segments, crowded, ["key"], "left_semi")
-        dealt = to_split.repartition(shuffle_partitions(segments.sparkSession), *DOCUMENT_KEY, "start")
-        finer = dealt.mapInArrow(partial(_cut_segments, length=length, anchor=anchor), _SEGMENTS)
-        segments = _earliest_copies(steps, finer)
+        segments = steps.store(thin_out(join_salted(segments, crowded, ["key"], "left_semi")))
     return [*settled, segments]
 
 
 def _first_occurrences(shard: pa.Table, length: int) -> pa.Table:
     """The ranges of starts at which a window of the shard's segments occurs for the first time."""
     shard = shard.sort_by([(name, "ascending") for name in (*DOCUMENT_KEY, "start")])
+    spellings = shard["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+    shard = shard.take(np.sort(np.unique(spellings, return_index=True)[1]))
+    _, anchor, segments = np.unique(shard["key"].to_numpy(), return_inverse=True, return_counts=True)
+    # A segment that repeats itself is never alone: `_anchor_ranges` puts one that does not ahead of it.
+    alone, contested = shard.filter(segments[anchor] == 1), shard.filter(segments[anchor] > 1)
+    ends = alone["start"].to_numpy() + pc.binary_length(alone["text"]).to_numpy() - length + 1
+    firsts = alone.select([*DOCUMENT_KEY, "start"]).append_column("end", pa.array(ends, pa.int32()))
+    if not len(contested):
+        return firsts
+    return pa.concat_tables([firsts, _search_index(contested, length).cast(firsts.schema)])
+
+
+def _search_index(shard: pa.Table, length: int) -> pa.Table:
+    """`_first_occurrences` for different segments in the corpus's order."""
     data, offsets = flat_bytes(shard["text"].combine_chunks())
     index = RunIndex(data, offsets, length)
 
@@ -208,7 +227,9 @@ def remove_repeated_bytes(
     rows = keyed_texts(documents)
     texts = rows.drop("doc_id")
     with Steps() as steps:
-        shared = repeated_records(texts, partial(_anchors, length=length, anchor=max(1, length * 2 // 5)), _ANCHORS)
+        originals, copies = split_copies(steps, texts)
+        records = partial(_anchors, length=length, anchor=max(1, length * 2 // 5))
+        shared = repeated_records(originals, records, _ANCHORS).drop("is_first").repartition(*DOCUMENT_KEY)
         listed = F.collect_set(F.struct("key", "start", "end")).alias("anchors")
         anchors = steps.store(shared.groupBy(*DOCUMENT_KEY).agg(listed))
         anchored = join_few(texts, anchors, DOCUMENT_KEY, "inner").withColumn("start", F.lit(0))
@@ -219,9 +240,12 @@ def remove_repeated_bytes(
         firsts = shards.repartition(shuffle_partitions(documents.sparkSession), "shard").groupBy("shard").applyInArrow(
             lambda shard: _first_occurrences(shard, length), "doc long, variant int, start int, end int"
         )
-        firsts = firsts.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
+        by_document = firsts.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY)
+        firsts = by_document.agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
         judged = anchors.join(firsts, DOCUMENT_KEY, "left")
-        removed = store_result(judged.mapInArrow(partial(_removed_spans, length=length), _SPANS))
+        everything = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end"))).alias("spans")
+        copied = copies.where(F.length("text") >= length).select(*DOCUMENT_KEY, everything).distinct()
+        removed = store_result(judged.mapInArrow(partial(_removed_spans, length=length), _SPANS).unionByName(copied))
     return join_few(rows, removed, DOCUMENT_KEY, "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),

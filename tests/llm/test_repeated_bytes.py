@@ -10,6 +10,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from custweave.llm import repeated_bytes
 from custweave.llm.arrays import flat_bytes
 from custweave.llm.repeated_bytes import query_repeated_byte_removal, remove_repeated_bytes
 from custweave.llm.run_index import RunIndex
@@ -80,3 +81,18 @@ def test_odd_rows_periodic_text_and_crowded_anchors(spark, as_if_large, length,
 def test_tables_without_any_window(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
     assert remove_repeated_bytes(documents(spark, [(1, None)])).collect() == [(1, 0, [], b"")]
+
+
+def test_only_different_segments_under_one_anchor_are_indexed(monkeypatch):
+    indexed = []
+
+    def index(data, offsets, length):
+        indexed.append(data.tobytes())
+        return RunIndex(data, offsets, length)
+
+    monkeypatch.setattr(repeated_bytes, "RunIndex", index)
+    texts, zeros = [b"abcde", b"abcde", b"vwxyz", b"wxyz!"], np.zeros(4, np.int32)
+    shard = pa.table({"key": [1, 1, 2, 2], "doc": [0, 1, 2, 3], "variant": zeros, "start": zeros, "text": texts})
+    firsts = repeated_bytes._first_occurrences(shard, 4).to_pylist()
+    assert sorted((row["doc"], row["start"], row["end"]) for row in firsts) == [(0, 0, 2), (2, 0, 2), (3, 1, 2)]
+    assert indexed == [b"vwxyzwxyz!"]
