@@ -4,15 +4,21 @@ Fingerprints of text outnumber documents a hundred to one, and most occur once.
 than the text itself, so they travel packed, in one block per task and bucket, and only the repeated ones become rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from custweave.llm.arrays import binary_array, changes, flat_bytes, stable_order, text_chunks
+from custweave.llm.joins import join_salted
+from custweave.llm.steps import Steps
+from custweave.operators.aggregates import count_rows
 from custweave.operators.sizing import scanned_bytes, shuffle_partitions
 
 Columns = dict[str, np.ndarray]
@@ -20,6 +26,8 @@ Columns = dict[str, np.ndarray]
 _CHUNK_BYTES = 512 << 10
 _RECORDS_AT_ONCE = 400_000
 _INPUT_BYTES_PER_BUCKET = 5 << 20
+_MIN_CROWD = 16
+_BLOCKS = "bucket int, records binary"
 _REPEATED, _FIRST = "is_repeated", "is_first"
 
 
@@ -51,17 +59,29 @@ def _find_repeats(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, least
 
 
-def _pack(records: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Send each key's least record to the key's bucket. The others are settled already, and can go to any bucket."""
-    records[_REPEATED], records[_FIRST] = _find_repeats(records)
-    scatter = np.arange(len(records), dtype=np.uint64) * ~records[_FIRST]
-    bucket = (records["key"].astype(np.uint64) + scatter) % buckets
+def _blocks(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    bucket = hashes.astype(np.uint64) % buckets
     order = stable_order(bucket, buckets.bit_length())
     starts = np.flatnonzero(changes(bucket[order]))
     blocks = binary_array(records.take(order), np.append(starts, len(order)))
     return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), "records": blocks})
 
 
+def _mark_least(records: np.ndarray) -> None:
+    """Only each key's least record must reach the key's bucket. The others are settled already."""
+    records[_REPEATED], records[_FIRST] = _find_repeats(records)
+
+
+def _mark_crowds(records: np.ndarray, buckets: int) -> None:
+    """A key with over a bucket's share of the records is crowded. Just one of them goes to tell the key's bucket so."""
+    keys, share = np.sort(records["key"]), max(_MIN_CROWD, len(records) // buckets)
+    crowded = np.unique(keys[share:][keys[share:] == keys[:-share]])
+    in_crowd = pc.is_in(pa.array(records["key"].copy()), pa.array(crowded)).to_numpy(zero_copy_only=False)
+    records[_REPEATED], records[_FIRST] = in_crowd, ~in_crowd
+    places = np.flatnonzero(in_crowd)
+    records[_FIRST][places[np.unique(records["key"][places], return_index=True)[1]]] = True
+
+
 def _keep_repeated(blocks: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
     """Only the least record of each key so far is held back."""
     held = np.empty(0, dtype)
@@ -76,27 +96,131 @@ def _keep_repeated(blocks: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterato
     yield held.compress(held[_REPEATED])
 
 
+def _record_type(schema: str) -> np.dtype:
+    numbers = [(field.name, field.type.to_pandas_dtype()) for field in to_arrow_schema(StructType.fromDDL(schema))]
+    return np.dtype([*numbers, (_REPEATED, bool), (_FIRST, bool)])
+
+
+def _bucket_count(texts: DataFrame) -> int:
+    partitions = shuffle_partitions(texts.sparkSession)
+    return partitions * (scanned_bytes(texts) // (partitions * _INPUT_BYTES_PER_BUCKET) + 1)
+
+
+def _in_buckets(
+    texts: DataFrame,
+    make_records: Callable[[pa.RecordBatch], Columns],
+    dtype: np.dtype,
+    mark: Callable[[np.ndarray], None],
+) -> GroupedData:
+    """Send the records that get marked as first to their key's bucket, and scatter the others over all buckets."""
+    partitions, buckets = shuffle_partitions(texts.sparkSession), _bucket_count(texts)
+
+    def pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _gather(map(make_records, text_chunks(batches, _CHUNK_BYTES)), dtype):
+            mark(records)
+            scatter = np.arange(len(records), dtype=np.uint64) * ~records[_FIRST]
+            yield _blocks(records, records["key"].astype(np.uint64) + scatter, buckets)
+
+    # Where a record goes depends on its neighbours, so a task that is run again must meet its rows in the same order.
+    ordered = texts.sortWithinPartitions(*texts.drop("text").columns)
+    blocks = ordered.mapInArrow(pack_records, _BLOCKS).repartitionById(partitions, "bucket")
+    return blocks.groupBy("bucket")
+
+
 def repeated_records(texts: DataFrame, make_records: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """The records whose `key` another record has too, however many do. `is_first` marks the least of each key.
 
     `make_records` turns a batch of `texts`, which has a binary column `text`, into the integer columns of `schema`,
     which begins with the key.
     """
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    numbers = [(field.name, field.type.to_pandas_dtype()) for field in fields]
-    dtype = np.dtype([*numbers, (_REPEATED, bool), (_FIRST, bool)])
-    partitions = shuffle_partitions(texts.sparkSession)
-    buckets = partitions * (scanned_bytes(texts) // (partitions * _INPUT_BYTES_PER_BUCKET) + 1)
-
-    def pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _gather(map(make_records, text_chunks(batches, _CHUNK_BYTES)), dtype):
-            yield _pack(records, buckets)
+    dtype = _record_type(schema)
 
     def unpack_repeated(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _keep_repeated(blocks, dtype):
-            yield pa.record_batch({name: records[name].copy() for name in (*fields.names, _FIRST)})
+            yield as_rows(records, [*dtype.names[:-2], _FIRST])
 
-    # Where a record goes depends on its neighbours, so a task that is run again must meet its rows in the same order.
-    ordered = texts.sortWithinPartitions(*texts.drop("text").columns)
-    blocks = ordered.mapInArrow(pack_records, "bucket int, records binary").repartitionById(partitions, "bucket")
-    return blocks.groupBy("bucket").applyInArrow(unpack_repeated, f"{schema}, {_FIRST} boolean")
+    buckets = _in_buckets(texts, make_records, dtype, _mark_least)
+    return buckets.applyInArrow(unpack_repeated, f"{schema}, {_FIRST} boolean")
+
+
+def _unpack(blocks: pa.Table, dtype: np.dtype) -> np.ndarray:
+    return flat_bytes(blocks["records"].combine_chunks())[0].view(dtype)
+
+
+def as_rows(records: np.ndarray, names: Sequence[str]) -> pa.RecordBatch:
+    return pa.record_batch({name: records[name].copy() for name in names})
+
+
+def _trace(records: np.ndarray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket's repeated records, traced; and apart from them those of crowded keys, of which it has only some."""
+    order = np.argsort(records["key"])
+    again = ~changes(records["key"][order])
+    records = records.take(order[again | np.roll(again, -1) | records[_REPEATED][order]])
+    group, least = np.cumsum(changes(records["key"])) - 1, records.compress(_find_repeats(records)[1])
+    traced = np.empty(len(records), dtype)
+    for name in dtype.names[:-1]:
+        traced[name] = records[name] if name in records.dtype.names else least[name.removeprefix("source_")][group]
+    traced["holders"] = np.bincount(group)[group]
+    crowded = np.bincount(group, records[_REPEATED])[group] > 0
+    return traced.compress(~crowded), records.compress(crowded)
+
+
+class TracedRecords:
+    """The `repeated_records` of different keyed texts, stored in blocks by document, so that they never become rows.
+
+    Each has its key's number of `holders`, and the fields `place` of the least of those, prefixed with `source_`. Only
+    the records of crowded keys need a join to learn that.
+    """
+
+    def __init__(
+        self,
+        steps: Steps,
+        texts: DataFrame,
+        make_records: Callable[[pa.RecordBatch], Columns],
+        schema: str,
+        place: Sequence[str],
+    ):
+        plain, names = _record_type(schema), StructType.fromDDL(schema).names
+        sources = [(f"source_{name}", plain[name]) for name in place]
+        self._dtype = dtype = np.dtype([*plain.descr[:-2], *sources, ("holders", np.int64)])
+        self._buckets = buckets = _bucket_count(texts)
+
+        def trace(blocks: pa.Table) -> pa.Table:
+            traced, crowds = _trace(_unpack(blocks, plain), dtype)
+            parts = as_rows(crowds, names), _blocks(traced, traced["variant"] % buckets, buckets)
+            return pa.concat_tables(map(pa.table, parts), promote_options="default")
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for traced in _gather(({name: np.asarray(rows[name]) for name in dtype.names} for rows in batches), dtype):
+                yield _blocks(traced, traced["variant"] % buckets, buckets)
+
+        by_key = _in_buckets(texts, make_records, plain, partial(_mark_crowds, buckets=buckets))
+        stored = steps.store(by_key.applyInArrow(trace, f"{schema}, {_BLOCKS}"))
+        crowds = stored.where("key IS NOT NULL").select(names)
+        totals = crowds.groupBy("key").agg(F.min(F.struct(names[1:])).alias("least"), count_rows().alias("holders"))
+        totals = totals.select("key", *(F.col("least")[name].alias(f"source_{name}") for name in place), "holders")
+        joined = steps.store(join_salted(crowds, steps.store(totals), ["key"], "inner").mapInArrow(pack, _BLOCKS))
+        self._blocks = stored.where("key IS NULL").select(joined.columns).union(joined)
+
+    def rows(self, schema: str, min_holders: int = 2) -> DataFrame:
+        """Some fields of the records whose key has so many holders."""
+        dtype, names = self._dtype, StructType.fromDDL(schema).names
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for blocks in batches:
+                records = _unpack(pa.table(blocks), dtype)
+                yield as_rows(records.compress(records["holders"] >= min_holders), names)
+
+        return self._blocks.mapInArrow(unpack, schema)
+
+    def by_document(
+        self, function: Callable[[np.ndarray, pa.Table], Iterator[pa.RecordBatch]], others: DataFrame, schema: str
+    ) -> DataFrame:
+        """Apply a function to all records of a few documents at a time, and to those documents' rows of `others`."""
+        dtype, partitions = self._dtype, shuffle_partitions(others.sparkSession)
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+        others = others.withColumn("bucket", F.pmod("variant", F.lit(self._buckets)))
+        own, others = (rows.repartition(partitions, "bucket").groupBy("bucket") for rows in (self._blocks, others))
+        return own.cogroup(others).applyInArrow(
+            lambda blocks, rows: pa.Table.from_batches(function(_unpack(blocks, dtype), rows), fields), schema
+        )

@@ -9,18 +9,21 @@ Here a token is a word shingle, and a passage, which has a fixed number of words
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from custweave.llm.arrays import changes, coverage, mix, offsets_of, owners
+from custweave.llm.arrays import changes, coverage, mix, odd_multipliers, offsets_of, owners
 
 # The tokens of several texts, and their offsets.
 Tokens = tuple[np.ndarray, np.ndarray]
 
-_PASSAGES_AT_ONCE = 1000
+_PASSAGES_AT_ONCE = 250
+_SLOTS = 1 << 13
+_STRETCHES_IN_STEP = 20
 # Multiplying positions by this breaks ties in a scattered order, so that trees over repetitive text stay shallow.
 _SCATTER = 0x9E3779B1
 _UNSCATTER = pow(_SCATTER, -1, 1 << 32)
@@ -95,25 +98,57 @@ class _Stretches:
 
 def _passage_sums(flags: np.ndarray, tokens: int) -> np.ndarray:
     """For each place, how many of the flags from there on, as far as a passage reaches, are set."""
-    before = offsets_of(np.pad(flags, (0, tokens)))
-    return before[tokens:-1] - before[: len(flags)]
+    runs = np.zeros(len(flags) + 2 * tokens, np.min_scalar_type(tokens))
+    runs[: len(flags)] = flags
+    sums = np.zeros(len(flags), runs.dtype)
+    for width in (1 << bit for bit in range(tokens.bit_length())):
+        if tokens & width:
+            sums += runs[tokens % width :][: len(flags)]
+        runs = runs[:-width] + runs[width:]
+    return sums
 
 
-def _best_overlaps(passages: np.ndarray, around: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """Per row, the most tokens that the passage shares with any passage within `around`, counting repeats.
+def _supplied(places: np.ndarray, values: np.ndarray, supply: np.ndarray, tokens: int, size: int) -> np.ndarray:
+    """For each passage that starts below `size`, how many of its tokens a bag supplies, counting repeats.
 
-    A token that the passage has n times counts in those passages that hold it, but not its nth occurrence before.
+    Equal `values` come together, in the order of their `places`. A token of which the bag has a `supply` of n counts in
+    those passages that hold it, but not its nth occurrence before.
     """
+    back = np.arange(len(places)) - supply
+    spent = (back >= 0) & (values.take(back, mode="clip") == values)
+    return coverage(np.maximum(places - tokens + 1, (places.take(back, mode="clip") + 1) * spent), places + 1, size)
+
+
+def _look_up(passages: np.ndarray, around: np.ndarray) -> list[np.ndarray]:
+    """For the tokens of both, a place in their row's passage: one that all equal tokens get, if the passage has any."""
+    rows, tokens = passages.shape
+    row = np.arange(rows)[:, None]
+    slots = [row * _SLOTS + (side.view(np.int64) & _SLOTS - 1) for side in (passages, around)]
+    table = np.zeros(rows * _SLOTS, np.min_scalar_type(tokens))
+    table[slots[0]] = np.arange(tokens)
+    places = [table.take(side) for side in slots]
+    collided = np.flatnonzero((passages.take(row * tokens + places[0]) != passages).any(axis=1))
+    for found, side in zip(places, (passages, around)):
+        found[collided] = (side[collided, :, None] == passages[collided, None, :]).argmax(axis=2)
+    return places
+
+
+def _best_overlaps(passages: np.ndarray, around: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Per row, the most tokens that the passage shares with any passage within `around`, counting repeats."""
     (rows, width), tokens = around.shape, passages.shape[1]
-    wanted = np.count_nonzero(around[:, :, None] == passages[:, None, :], axis=2)
-    places = np.argsort(around, axis=1, kind="stable")
-    ordered, back = np.take_along_axis(around, places, 1), np.arange(width) - np.take_along_axis(wanted, places, 1)
-    crowded = (back >= 0) & (np.take_along_axis(ordered, back, 1) == ordered)
-    first = np.maximum(places - tokens + 1, (np.take_along_axis(places, back, 1) + 1) * crowded)
-    bases = np.arange(rows)[:, None] * width
-    shared = coverage((bases + first).ravel(), (bases + places + 1).ravel(), rows * width).reshape(rows, width)
-    n_passages = width - tokens + 1
-    return (shared[:, :n_passages] * (inside[:, :n_passages] & inside[:, tokens - 1 :])).max(axis=1)
+    (own, other), bases = _look_up(passages, around), np.arange(rows)[:, None] * tokens
+    partners = bases + other
+    hits = np.flatnonzero(passages.take(partners) == around)
+    hits = hits[np.argsort(other.take(hits), kind="stable")]
+    partners = partners.take(hits)
+    shared = _supplied(hits, partners, np.bincount((bases + own).ravel())[partners], tokens, around.size)
+    whole = inside[:, : width - tokens + 1] & inside[:, tokens - 1 :]
+    return (shared.reshape(rows, width)[:, : whole.shape[1]] * whole).max(axis=1)
+
+
+def _in_passages(starts: np.ndarray, tokens: int) -> np.ndarray:
+    """Which places lie in a passage whose start is flagged."""
+    return _passage_sums(starts[::-1], tokens)[::-1] > 0
 
 
 def matched_tokens(
@@ -134,12 +169,20 @@ def matched_tokens(
     found = own.tokens == opposite
     is_passage = places + tokens <= own.offsets[own.stretch + 1]
     matched = is_passage & (_passage_sums(inside, tokens) == tokens) & (_passage_sums(found, tokens) >= needed)
-    marked = coverage(places[matched], places[matched] + tokens, len(places)) > 0
+    marked = _in_passages(matched, tokens)
 
     ordered, missing = np.sort(source.tokens), own.tokens[~found]
     found[~found] = ordered.take(np.searchsorted(ordered, missing), mode="clip") == missing
     hopeful = is_passage & (_passage_sums(found, tokens) >= needed) & (last_start >= source.offsets[own.stretch])
-    pending, steps = places[hopeful & (_passage_sums(marked, tokens) < tokens)], np.arange(tokens)
+    hopeful &= _passage_sums(marked, tokens) < tokens
+    # Repetitive text may have all its tokens in a source that has too few copies of them.
+    asked = np.flatnonzero(found & _in_passages(hopeful, tokens))
+    asked = asked[np.argsort(own.tokens[asked], kind="stable")]
+    values = own.tokens[asked]
+    supply = np.searchsorted(ordered, values, "right") - np.searchsorted(ordered, values)
+    hopeful &= _supplied(asked, values, supply, tokens, len(places)) >= needed
+
+    pending, steps = places[hopeful], np.arange(tokens)
     while len(pending):
         # The passages at the ends of a run cover those in between, so they go first.
         opens = changes(pending - np.arange(len(pending))) | (pending % tokens == 0)
@@ -152,3 +195,55 @@ def matched_tokens(
         pending = np.delete(pending, chosen)
         pending = pending[~sliding_window_view(marked, tokens)[pending].all(axis=1)]
     return marked
+
+
+def first_matches(
+    passages: np.ndarray,
+    stretches: Tokens,
+    ranges: np.ndarray,
+    reach: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    needed: int,
+) -> np.ndarray:
+    """For each row of tokens, the first stretch in its range with a passage that has `needed` of them; else -1.
+
+    `ranges` has the starts and the ends; two ranges start together or are disjoint. `reach` tells, for pairs of a row
+    and a stretch, how many of the stretch's tokens count, which must not grow along a range. The first few stretches
+    are tried for all rows in step. A row that is left is held against all its others at once.
+    """
+    (flat, offsets), tokens = stretches, passages.shape[1]
+    found, lengths = np.full(len(passages), -1), np.diff(offsets)
+    steps = np.arange(lengths.max(initial=tokens))
+    around = np.zeros((len(lengths), len(steps)), np.uint64)
+    around[steps < lengths[:, None]] = flat
+    group = np.searchsorted(np.unique(ranges[0]), np.arange(len(lengths)), "right")
+    distinct = np.sort(np.unique(around @ odd_multipliers(len(steps)) + mix(group), return_index=True)[1])
+    low, high = np.searchsorted(distinct, ranges)
+
+    def matches(rows: np.ndarray, tried: np.ndarray) -> np.ndarray:
+        inside = steps < np.minimum(lengths[tried], reach(rows, tried))[:, None]
+        return _best_overlaps(passages[rows], around[tried], inside) >= needed
+
+    pending = np.flatnonzero(low < high)
+    for turn in range(_STRETCHES_IN_STEP):
+        for start in range(0, len(pending), _PASSAGES_AT_ONCE):
+            rows = pending[start : start + _PASSAGES_AT_ONCE]
+            tried = distinct[low[rows] + turn]
+            found[rows] = np.where(matches(rows, tried), tried, -1)
+        pending = pending[(found[pending] < 0) & (low[pending] + turn + 1 < high[pending])]
+
+    for start in np.unique(low[pending]):
+        rows, start = pending[low[pending] == start], start + _STRETCHES_IN_STEP
+        rest = distinct[start : high[rows].max()]
+        vocabulary, numbers = np.unique(around[rest].ravel(), return_inverse=True)
+        for row in rows:
+            places = np.searchsorted(vocabulary, passages[row])
+            wanted = np.zeros(len(vocabulary), bool)
+            wanted[places[vocabulary.take(places, mode="clip") == passages[row]]] = True
+            # Counting every repeat of a token can only overrate a stretch.
+            sums = _passage_sums(wanted.take(numbers[: (high[row] - start) * len(steps)]), tokens)
+            hopeful = rest[np.unique(np.flatnonzero(sums >= needed) // len(steps))]
+            for tried in filter(len, np.split(hopeful, range(1, len(hopeful), _PASSAGES_AT_ONCE))):
+                if len(matched := tried[matches(np.full(len(tried), row), tried)]):
+                    found[row] = matched[0]
+                    break
+    return found

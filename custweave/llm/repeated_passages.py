@@ -1,13 +1,16 @@
 """Removing passages that repeat an earlier passage, exactly or nearly, found by compact windows.
 
+A text that an earlier document has too is one repeat. Among the others:
+
 1. For each hash function, the compact windows of every text are signed with their min-hash token. Windows whose
    signature is unique are dropped, and the others are pointed at the earliest window that has it.
 2. The windows of different hash functions are joined on their intervals. Passages that lie in enough of them are
    candidates, and are verified against the text of the documents that those windows point at. This is linear in the
    number of documents that share a passage.
 3. A candidate that has words left may match a later holder of its signatures instead. Any such match must share one
-   of the candidate's rarest shingles, so the holders of those are tried, in growing numbers, until no word or no holder
-   is left. Hence no word of a passage survives if it matches an earlier one and they agree in enough hashes.
+   of the candidate's rarest shingles, so the holders of those are tried: first a few, and then all. Candidates and
+   holders meet by shingle, and their pairs never become rows. Hence no word of a passage survives if it matches an
+   earlier one and they agree in enough hashes.
 
 Earlier means a smaller `doc_id`, with null before all, or in the same text, ending before the other passage begins.
 Different texts with one id are ordered by their hash; repeated rows get equal results. Words are those of
@@ -35,20 +38,28 @@ from custweave.llm.arrays import (
     owners,
     text_chunks,
 )
-from custweave.llm.collisions import Columns, repeated_records
-from custweave.llm.compact_windows import PassageMatching, compact_windows, matched_tokens
+from custweave.llm.bloom import BloomFilter
+from custweave.llm.collisions import Columns, TracedRecords, as_rows
+from custweave.llm.compact_windows import PassageMatching, compact_windows, first_matches, matched_tokens
+from custweave.llm.copies import split_copies
 from custweave.llm.corpus import DOCUMENT_KEY, NO_ID, keyed_texts, read_documents, without_spans
 from custweave.llm.joins import join_few, join_salted
 from custweave.llm.steps import Steps, store_result
 from custweave.llm.words import Words
-from custweave.operators.aggregates import count_rows, stack, top_per_key
+from custweave.operators.aggregates import count_rows, top_per_key
+from custweave.operators.sizing import shuffle_partitions
 
 _CHUNK_BYTES = 512 << 10
 _WORDS_AT_ONCE = 200_000
 _WORDS_PER_COMPARISON = 1024
+# With fewer holders, a signature leads to no partner but the earliest, which is compared in any case.
+_HOLDERS_WITH_CHOICE = 3
 _FIRST_PARTNERS = 20
-_PARTNER_GROWTH = 50
+_HOLDERS_PER_SLICE = 4000
 _WINDOWS = "key long, doc long, variant int, first int, last int, centre int"
+_TOKENS = "key long, doc long, variant int, centre int, last int"
+_SEEDS = "doc long, variant int, centre int, source_doc long, source_variant int, source_centre int"
+_PROBES = "key long, doc long, variant int, holders long, start int"
 _PLACE = [*DOCUMENT_KEY, "centre"]
 _STRETCH = [*DOCUMENT_KEY, "start", "end"]
 _SOURCE_STRETCH = [f"source_{name}" for name in _STRETCH]
@@ -67,68 +78,103 @@ def _window_records(chunk: pa.RecordBatch, matching: PassageMatching) -> Columns
 
 
 def _shingle_records(excerpts: pa.RecordBatch, matching: PassageMatching) -> Columns:
+    """Each token, with the `last` passage that holds it. None runs over the end, or it would be sought in vain."""
     shingles, offsets = Words(excerpts["text"]).shingles(matching.shingle_words)
-    row = owners(np.diff(offsets))
-    centre = np.arange(len(shingles)) - offsets[row] + excerpts["start"].to_numpy()[row]
-    return {"key": shingles, "centre": centre, **{name: excerpts[name].to_numpy()[row] for name in DOCUMENT_KEY}}
-
-
-def _among_rarest(
-    centre: np.ndarray, holders: np.ndarray, passages: np.ndarray, tokens: int, needed: int
-) -> np.ndarray:
-    """Whether each token is, for one of the passages, not among the `needed - 1` commonest: a match has one such."""
-    rarity = np.zeros(centre.max(initial=0) + 2 * tokens, np.int64)
-    rarity[centre] = holders * len(rarity) + centre
-    rarest = np.zeros(len(rarity), bool)
-    for part in np.array_split(passages, len(passages) // 10_000 + 1):
-        chosen = np.sort(sliding_window_view(rarity, tokens)[part])[:, : tokens - needed + 1]
-        rarest[chosen[chosen > 0] % len(rarity)] = True
-    return rarest[centre]
-
-
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut rows that are sorted by document so that none is split, and tell at which rows documents begin."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        starts = np.flatnonzero(changes(rows["doc"].to_numpy()) | changes(rows["variant"].to_numpy()))
-        yield rows[: starts[-1]], starts[:-1]
-        held = [rows[starts[-1] :]]
-    for rows in held:
-        yield rows, np.zeros(1, np.int64)
-
-
-def _count_votes(batches: Iterator[pa.RecordBatch], needed: int, tokens: int) -> Iterator[pa.RecordBatch]:
-    for batch, starts in _whole_documents(batches):
-        extents, bounds = np.maximum.reduceat(batch["last"].to_numpy(), starts) + 1, np.append(starts, len(batch))
-        for part in batch_slices(extents, _WORDS_AT_ONCE):
-            rows, bases = batch[bounds[part.start] : bounds[part.stop]], offsets_of(extents[part])
-            base = np.repeat(bases[:-1], np.diff(bounds)[part])
-            first, end = base + rows["first"].to_numpy(), base + rows["last"].to_numpy() + 1
-            votes = rows["key"].is_valid().to_numpy(zero_copy_only=False)
-            support, vetoes = (coverage(first[kind], end[kind], bases[-1]) for kind in (votes, ~votes))
-            elected, voters = (support >= needed) & (vetoes == 0), rows.filter(votes)
-            if "holders" in voters.schema.names:
-                centre, holders = base[votes] + voters["centre"].to_numpy(), voters["holders"].to_numpy()
-                yield voters.filter(_among_rarest(centre, holders, np.flatnonzero(elected), tokens, needed))
-            else:
-                before = offsets_of(elected)
-                yield voters.filter(before[end[votes]] > before[first[votes]])
+    row, start = owners(np.diff(offsets)), excerpts["start"].to_numpy()
+    centre = np.arange(len(shingles)) + (start - offsets[:-1])[row]
+    places = {"centre": centre, "last": np.minimum(centre, (start + np.diff(offsets) - matching.tokens)[row])}
+    return {"key": shingles, **places, **{name: excerpts[name].to_numpy()[row] for name in DOCUMENT_KEY}}
+
+
+def _whole_texts(batches: Iterator[pa.RecordBatch], matching: PassageMatching) -> Iterator[pa.RecordBatch]:
+    """One span over all words of each text that is as long as a passage."""
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        words = Words(chunk["text"])
+        row = np.flatnonzero(words.counts >= matching.words)
+        low, high = words.byte_range(words.offsets[row], words.offsets[row + 1])
+        documents = {name: chunk[name].take(row) for name in (*DOCUMENT_KEY, "source_doc")}
+        places = {"start": np.zeros(len(row), np.int32), "end": words.counts[row].astype(np.int32)}
+        yield pa.record_batch({**documents, **places, "start_byte": low, "end_byte": high})
+
+
+def _document_numbers(*sides) -> list[np.ndarray]:
+    """Number the documents of several sets of records, each of which has the fields of `DOCUMENT_KEY`, from zero."""
+    doc, variant = (np.concatenate([np.asarray(side[name], np.int64) for side in sides]) for name in DOCUMENT_KEY)
+    numbers = pc.dictionary_encode(variant << 32 | pc.dictionary_encode(doc).indices.to_numpy()).indices.to_numpy()
+    return np.split(numbers, np.cumsum([len(side) for side in sides[:-1]]))
 
 
 def _join_intervals(
-    voters: DataFrame, needed: int, matching: PassageMatching, found: DataFrame | None = None
-) -> DataFrame:
-    """Of rows that each vote for the passages from `first` to `last`, those that help one to `needed` votes.
+    voters: np.ndarray, first: np.ndarray, last: np.ndarray, needed: int, found: pa.Table, matching: PassageMatching
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Count the votes of records for their passages from `first` to `last`, in one sweep over a few documents.
 
-    Passages that the spans of `found` cover entirely do not count. If the rows are single tokens with their number of
-    `holders`, only the rarest of each passage are returned. A document's intervals are joined by one sweep over them.
+    These lie end to end. Gives their voters, where the document of each begins, and which passages have `needed` votes
+    and a word outside the spans of `found`.
     """
-    if found is not None:
-        covered = {"first": F.col("start"), "last": F.col("end") - matching.words}
-        voters = stack(voters, _merge_spans(found).withColumns(covered).select(*DOCUMENT_KEY, *covered))
-    by_document = voters.repartition(*DOCUMENT_KEY).distinct().sortWithinPartitions(*DOCUMENT_KEY)
-    return by_document.mapInArrow(partial(_count_votes, needed=needed, tokens=matching.tokens), voters.schema)
+    voting, covering = _document_numbers(voters, found)
+    start, end = found["start"].to_numpy(), found["end"].to_numpy()
+    extents = np.zeros(max(voting.max(initial=-1), covering.max(initial=-1)) + 1, np.int32)
+    np.maximum.at(extents, voting, last + matching.words)
+    np.maximum.at(extents, covering, end)
+    for part in batch_slices(extents, _WORDS_AT_ONCE):
+        bases = offsets_of(extents[part])
+        votes, spans = (np.flatnonzero((side >= part.start) & (side < part.stop)) for side in (voting, covering))
+        base, span_base = bases[voting[votes] - part.start], bases[covering[spans] - part.start]
+        support = coverage(base + first[votes], base + last[votes] + 1, bases[-1])
+        is_left = coverage(span_base + start[spans], span_base + end[spans], bases[-1] + matching.words - 1) == 0
+        left = offsets_of(is_left)
+        yield voters.take(votes), base, (support >= needed) & (left[matching.words :] > left[: -matching.words])
+
+
+def _candidates(windows: np.ndarray, found: pa.Table, matching: PassageMatching) -> Iterator[np.ndarray]:
+    """The windows, in the order of their text, that hold an open passage which lies in enough of them."""
+    elections = _join_intervals(windows, windows["first"], windows["last"], matching.agreeing, found, matching)
+    for voters, base, elected in elections:
+        before = offsets_of(elected)
+        winners = np.flatnonzero(before[base + voters["last"] + 1] > before[base + voters["first"]])
+        yield voters.take(winners[np.argsort((base + voters["centre"])[winners])])
+
+
+def _source_end(records: np.ndarray, matching: PassageMatching) -> np.ndarray:
+    """The word of each record's text from which on the token of its key's earliest holder counts as earlier."""
+    same_text = (records["doc"] == records["source_doc"]) & (records["variant"] == records["source_variant"])
+    return (records["source_centre"] + matching.shingle_words) * same_text
+
+
+def _after_source(records: np.ndarray, matching: PassageMatching) -> np.ndarray:
+    return records.compress(_source_end(records, matching) <= records["centre"])
+
+
+def _seeds(windows: np.ndarray, found: pa.Table, matching: PassageMatching) -> Iterator[pa.RecordBatch]:
+    """The candidates' tokens with their earliest holders. Of a run that leads to one comparison, the ends suffice."""
+    for seeds in _candidates(_after_source(windows, matching), found, matching):
+        opens = changes(seeds["source_centre"] - seeds["centre"]) | changes(seeds["centre"] // _WORDS_PER_COMPARISON)
+        for name in DOCUMENT_KEY:
+            opens |= changes(seeds[name]) | changes(seeds[f"source_{name}"])
+        yield as_rows(seeds.compress(opens | np.roll(opens, -1)), [*_PLACE, *(f"source_{name}" for name in _PLACE)])
+
+
+def _unsettled(windows: np.ndarray, found: pa.Table, matching: PassageMatching) -> Iterator[pa.RecordBatch]:
+    """The signatures through which a passage with words left could match another holder than the earliest."""
+    with_choice = windows.compress(windows["holders"] >= _HOLDERS_WITH_CHOICE)
+    for candidates in _candidates(_after_source(with_choice, matching), found, matching):
+        yield pa.record_batch({"key": pc.unique(candidates["key"].copy())})
+
+
+def _probes(records: np.ndarray, found: pa.Table, matching: PassageMatching) -> Iterator[pa.RecordBatch]:
+    """Of each open passage, the tokens seen earlier but for the `shared_tokens - 1` commonest: a match has one such."""
+    seen, tokens, needed = _after_source(records, matching), matching.tokens, matching.shared_tokens
+    first = np.maximum(seen["centre"] - tokens + 1, _source_end(seen, matching)).clip(max=seen["last"] + 1)
+    for voters, base, elected in _join_intervals(seen, first, seen["last"], needed, found, matching):
+        (rarity, voter_at), places = np.zeros((2, len(elected)), np.int64), base + voters["centre"]
+        rarity[places], voter_at[places] = voters["holders"] * len(elected) + places, np.arange(len(voters))
+        passages = np.flatnonzero(elected)
+        for part in np.array_split(passages, len(passages) // 10_000 + 1):
+            chosen = np.sort(sliding_window_view(rarity, tokens)[part])[:, : tokens - needed + 1]
+            row = voter_at[chosen[chosen > 0] % len(elected)]
+            start = pa.array(part[np.nonzero(chosen)[0]] - base[row], pa.int32())
+            yield as_rows(voters.take(row), ["key", *DOCUMENT_KEY, "holders"]).append_column("start", start)
 
 
 def _merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
@@ -144,23 +190,25 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         words, texts = Words(chunk["text"]), chunk["text"].to_pylist()
         row = owners(list_lengths(chunk["stretches"]))
-        start, end = (field.to_numpy() for field in chunk["stretches"].flatten().flatten())
-        base = words.offsets[row]
+        stretches = pa.RecordBatch.from_struct_array(chunk["stretches"].flatten())
+        base, start, end = words.offsets[row], stretches["start"].to_numpy(), stretches["end"].to_numpy()
         low, high = words.byte_range(base + start, base + np.minimum(end, words.counts[row]))
         for part in batch_slices(high - low, _CHUNK_BYTES):
             documents = {name: chunk[name].take(row[part]) for name in DOCUMENT_KEY}
             text = [texts[number][first:last] for number, first, last in zip(row[part], low[part], high[part])]
-            places = {"start": start[part], "end": end[part], "byte": low[part]}
-            yield pa.record_batch({**documents, **places, "text": text})
+            fields = {name: stretches[name][part] for name in stretches.schema.names}
+            yield pa.record_batch({**documents, **fields, "byte": low[part], "text": pa.array(text, pa.binary())})
 
 
 def _excerpts(steps: Steps, texts: DataFrame, stretches: DataFrame) -> DataFrame:
     """The distinct stretches of words, each with its `text` and the `byte` at which that begins in the document."""
-    listed = F.collect_set(F.struct("start", "end")).alias("stretches")
-    wanted = steps.store(stretches.groupBy(*DOCUMENT_KEY).agg(listed))
+    fields = stretches.drop(*DOCUMENT_KEY).columns
+    listed = F.collect_set(F.struct(fields)).alias("stretches")
+    wanted = steps.store(stretches.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(listed))
     once = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("doc"))
     holding = join_few(texts, wanted, DOCUMENT_KEY, "inner").withColumn("copy", once).where(F.col("copy") == 1)
-    return holding.mapInArrow(_cut_excerpts, "doc long, variant int, start int, end int, byte int, text binary")
+    columns = ", ".join(map(" ".join, stretches.select(*DOCUMENT_KEY, *fields).dtypes))
+    return holding.mapInArrow(_cut_excerpts, f"{columns}, byte int, text binary")
 
 
 def _compare(batches: Iterator[pa.RecordBatch], matching: PassageMatching) -> Iterator[pa.RecordBatch]:
@@ -215,10 +263,6 @@ def _verify(steps: Steps, texts: DataFrame, comparisons: DataFrame, matching: Pa
         return steps.store(both.mapInArrow(partial(_compare, matching=matching), _FOUND))
 
 
-def _as_source(rows: DataFrame) -> DataFrame:
-    return rows.select("key", *(F.col(name).alias(f"source_{name}") for name in _PLACE))
-
-
 def _precedes(earlier: str, later: str, matching: PassageMatching) -> Column:
     """Whether one token ends before another begins. Each is given by the prefix of its columns of `_PLACE`."""
     (doc, variant, centre), (later_doc, later_variant, later_centre) = (
@@ -230,66 +274,122 @@ def _precedes(earlier: str, later: str, matching: PassageMatching) -> Column:
 
 def _thinned(tokens: DataFrame, matching: PassageMatching) -> DataFrame:
     """Of a token's `copies` in a block as long as a passage, the first and the last: a passage with any has one."""
-    nearby = tokens.groupBy("key", *DOCUMENT_KEY, F.floor(F.col("centre") / matching.tokens))
+    nearby = tokens.groupBy("key", "holders", *DOCUMENT_KEY, F.floor(F.col("centre") / matching.tokens))
     ends = nearby.agg(count_rows().alias("copies"), F.array(F.min("centre"), F.max("centre")).alias("ends"))
-    return ends.select("key", *DOCUMENT_KEY, "copies", F.explode(F.array_distinct("ends")).alias("centre"))
+    return ends.select("key", "holders", *DOCUMENT_KEY, "copies", F.explode(F.array_distinct("ends")).alias("centre"))
 
 
-def _first_holders(tokens: DataFrame, probes: DataFrame, count: int, matching: PassageMatching) -> DataFrame:
-    """So many earlier places of each probed token, numbered by `turn`. Those that repeat it most promise most."""
+def _earlier_holders(tokens: DataFrame, probes: DataFrame, matching: PassageMatching) -> DataFrame:
+    """The places of the probed tokens that precede a passage which asks for them."""
     place = F.struct(*(F.col(name).alias(f"latest_{name}") for name in _PLACE))
-    latest = probes.groupBy("key").agg(F.max(place).alias("latest")).select("key", "latest.*")
+    asked = probes.withColumnRenamed("start", "centre").groupBy("key")
+    latest = asked.agg(F.max(place).alias("latest")).select("key", "latest.*")
     earlier = join_salted(tokens, latest, ["key"], "inner").where(_precedes("", "latest_", matching))
-    return top_per_key(_thinned(earlier, matching), ["key"], [F.desc("copies"), *DOCUMENT_KEY, "centre"], count, "turn")
+    return earlier.select(tokens.columns)
+
+
+def _match_probes(rows: pa.RecordBatch, opens: np.ndarray, matching: PassageMatching) -> pa.RecordBatch:
+    """The spans of the asking passages that match within an earlier holder of their group."""
+    doc, variant, start, asks = (rows[name].to_numpy(False) for name in (*DOCUMENT_KEY, "start", "asks"))
+    group = np.cumsum(opens)
+    order = np.lexsort((start, variant, doc, group))
+    asking, holding = order[asks[order]], order[~asks[order]]
+    ranges = np.array([np.searchsorted(group[holding], group[asking]), np.cumsum(~asks[order])[asks[order]]])
+
+    def reach(passage: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+        own, source = asking[passage], holding[stretch]
+        same_text = (doc[own] == doc[source]) & (variant[own] == variant[source])
+        return np.where(same_text, start[own] - start[source] - matching.shingle_words + 1, 2 * matching.tokens)
+
+    passages, around = (Words(rows["text"].take(side)).shingles(matching.shingle_words) for side in (asking, holding))
+    sources = first_matches(passages[0].reshape(-1, matching.tokens), around, ranges, reach, matching.shared_tokens)
+    matched = rows.take(asking[sources >= 0])
+    return pa.record_batch(
+        {
+            **{name: matched[name] for name in DOCUMENT_KEY},
+            "source_doc": doc[holding[sources[sources >= 0]]],
+            **{name: matched[name] for name in ("start", "end")},
+            "start_byte": matched["byte"],
+            "end_byte": pc.add(matched["byte"], pc.binary_length(matched["text"]).cast(pa.int32())),
+        }
+    )
+
+
+def _search_groups(batches: Iterator[pa.RecordBatch], matching: PassageMatching) -> Iterator[pa.RecordBatch]:
+    """In each group the holders come first. Only they are kept while its passages stream past."""
+    held = []
+    for chunk in text_chunks(batches, 4 * _CHUNK_BYTES):
+        rows = pa.concat_batches([*held, chunk])
+        opens = changes(rows["key"].to_numpy()) | changes(rows["slice"].to_numpy())
+        yield _match_probes(rows, opens, matching)
+        last_group = rows[np.flatnonzero(opens)[-1] :]
+        held = [last_group.filter(pc.invert(last_group["asks"]))]
+
+
+def _try_holders(
+    steps: Steps, texts: DataFrame, probes: DataFrame, holders: DataFrame, matching: PassageMatching
+) -> DataFrame:
+    """The probing passages that match around a holder of their token. Many `holders` are searched in slices."""
+
+    def stretches(rows: DataFrame, first: Column, last: Column, asks: bool) -> DataFrame:
+        bounds = F.greatest(first, F.lit(0)).alias("start"), (last + matching.words).alias("end")
+        return rows.select(*DOCUMENT_KEY, *bounds, "key", "holders", F.lit(asks).alias("asks"))
+
+    asking = stretches(probes, F.col("start"), F.col("start"), True)
+    holding = stretches(holders, F.col("centre") - matching.tokens + 1, F.col("centre"), False)
+    count = F.ceil(F.col("holders") / _HOLDERS_PER_SLICE)
+    slices = F.when(F.col("asks"), F.sequence(F.lit(0), count - 1)).otherwise(F.array(F.pmod(F.hash(*_STRETCH), count)))
+    with Steps() as inner:
+        sliced = _excerpts(inner, texts, asking.union(holding)).withColumn("slice", F.explode(slices))
+        dealt = sliced.repartition(shuffle_partitions(texts.sparkSession), "key", "slice")
+        groups = dealt.sortWithinPartitions("key", "slice", "asks")
+        return steps.store(groups.mapInArrow(partial(_search_groups, matching=matching), _FOUND))
 
 
 def _search_later_holders(
     steps: Steps,
     texts: DataFrame,
-    windows: DataFrame,
+    windows: TracedRecords,
     unsettled: DataFrame,
     found: DataFrame,
     matching: PassageMatching,
 ) -> DataFrame:
-    """`found`, and the spans that the windows `unsettled` share with any other holder of their signatures."""
-    holders = join_salted(windows, unsettled.select("key").distinct(), ["key"], "left_semi")
-    reach = holders.select(*DOCUMENT_KEY, F.col("first").alias("start"), (F.col("last") + matching.words).alias("end"))
+    """`found`, and the spans that the holders of the signatures `unsettled` share with each other."""
+    holding = join_salted(windows.rows(_WINDOWS, _HOLDERS_WITH_CHOICE), unsettled, ["key"], "left_semi")
+    end = F.col("last") + matching.words + matching.tokens - matching.shared_tokens
+    reach = holding.select(*DOCUMENT_KEY, F.col("first").alias("start"), end.alias("end"))
     with Steps() as inner:
-        excerpts = _excerpts(inner, texts, _merge_spans(reach.distinct()))
-        records = partial(_shingle_records, matching=matching)
-        tokens = steps.store(repeated_records(excerpts, records, "key long, doc long, variant int, centre int"))
-    earliest = (F.min(F.when(F.col("is_first"), F.col(name))).alias(f"source_{name}") for name in _PLACE)
-    counts = tokens.groupBy("key").agg(count_rows().alias("holders"), *earliest)
-    asking = join_few(tokens, steps.store(unsettled.select(*DOCUMENT_KEY).distinct()), DOCUMENT_KEY, "inner")
-    passages = {"first": F.greatest(F.col("centre") - matching.tokens + 1, F.lit(0)), "last": F.col("centre")}
-    seen = join_salted(asking, counts, ["key"], "inner", like=tokens).where(_precedes("source_", "", matching))
-    seen = steps.store(seen.select("key", *_PLACE, "holders").withColumns(passages))
-
-    partners = _FIRST_PARTNERS
-    while True:
-        probes = steps.store(_thinned(_join_intervals(seen, matching.shared_tokens, matching, found), matching))
-        if probes.isEmpty():
-            return found
-        ranked = steps.store(_first_holders(tokens, probes, partners, matching))
-        seeds = join_salted(probes, _as_source(ranked), ["key"], "inner").where(_precedes("source_", "", matching))
-        found = found.unionByName(_verify(steps, texts, steps.store(_comparisons(seeds, matching)), matching))
-        with_more = ranked.where(F.col("turn") == partners).select("key")
-        if with_more.isEmpty():
-            return found
-        undecided = join_salted(probes, with_more, ["key"], "left_semi").select(*DOCUMENT_KEY)
-        seen, partners = seen.join(undecided, DOCUMENT_KEY, "left_semi"), partners * _PARTNER_GROWTH
+        excerpts = inner.store(_excerpts(inner, texts, _merge_spans(reach)))
+        tokens = TracedRecords(steps, excerpts, partial(_shingle_records, matching=matching), _TOKENS, _PLACE)
+    open_probes = partial(tokens.by_document, partial(_probes, matching=matching), schema=_PROBES)
+    probes = steps.store(open_probes(found).distinct())
+    if probes.isEmpty():
+        return found
+
+    likely, _ = BloomFilter.of_all(probes, F.col("key")).split(tokens.rows(f"{_TOKENS}, holders long"), F.col("key"))
+    holders = steps.store(_thinned(likely, matching))
+    earlier = _earlier_holders(holders, probes, matching)
+    # Those that repeat a token most promise most.
+    best = top_per_key(earlier, ["key"], [F.desc("copies"), *_PLACE], _FIRST_PARTNERS, "turn")
+    best, first_probes = (rows.withColumn("holders", F.lit(_FIRST_PARTNERS)) for rows in (best, probes))
+    found = found.unionByName(_try_holders(steps, texts, first_probes, best, matching))
+
+    probes = steps.store(open_probes(found).where(F.col("holders") > _FIRST_PARTNERS).distinct())
+    if probes.isEmpty():
+        return found
+    return found.unionByName(_try_holders(steps, texts, probes, _earlier_holders(holders, probes, matching), matching))
 
 
 def _find_spans(texts: DataFrame, matching: PassageMatching) -> DataFrame:
     with Steps() as steps:
-        windows = steps.store(repeated_records(texts, partial(_window_records, matching=matching), _WINDOWS))
-        earliest, others = windows.where("is_first"), windows.where("NOT is_first").drop("is_first")
-        later = join_salted(others, _as_source(earliest), ["key"], "inner").where(_precedes("source_", "", matching))
-        candidates = steps.store(_join_intervals(later, matching.agreeing, matching))
-        found = _verify(steps, texts, steps.store(_comparisons(candidates, matching)), matching)
-
-        voters = candidates.select(others.columns)
-        unsettled = steps.store(_join_intervals(voters, matching.agreeing, matching, found))
+        originals, copies = split_copies(steps, texts)
+        found = steps.store(copies.mapInArrow(partial(_whole_texts, matching=matching), _FOUND))
+        windows = TracedRecords(steps, originals, partial(_window_records, matching=matching), _WINDOWS, _PLACE)
+        seeds = windows.by_document(partial(_seeds, matching=matching), found, _SEEDS)
+        found = found.unionByName(_verify(steps, texts, steps.store(_comparisons(seeds, matching)), matching))
+
+        unsettled = windows.by_document(partial(_unsettled, matching=matching), found, "key long")
+        unsettled = steps.store(unsettled.distinct())
         if not unsettled.isEmpty():
             found = _search_later_holders(steps, texts, windows, unsettled, found, matching)
 

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from custweave.llm import repeated_passages
 from custweave.llm.arrays import offsets_of
-from custweave.llm.compact_windows import PassageMatching, compact_windows, matched_tokens
+from custweave.llm.compact_windows import PassageMatching, compact_windows, first_matches, matched_tokens
 from custweave.llm.repeated_passages import remove_repeated_passages
 from custweave.settings import session_settings
 from tests.llm.corpora import documents, edited, odd_documents, prose, shingles_of, text, words_of
@@ -151,3 +152,39 @@ def test_odd_rows(results):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.lists(st.integers(0, 6), min_size=5, max_size=5), st.integers(0, 60)), max_size=6),
+    st.lists(st.lists(st.integers(0, 6), min_size=1, max_size=9), min_size=60, max_size=60),
+    st.sampled_from([0, 40]),
+)
+def test_the_first_matching_stretch_is_that_of_comparing_all_as_bags(asked, stretches, unused_bits):
+    def matches(passage: list[int], stretch: list[int]) -> bool:
+        return any((Counter(passage) & Counter(stretch[at : at + 5])).total() >= 4 for at in range(len(stretch) - 4))
+
+    expected = [next((n for n in range(end) if matches(passage, stretches[n][:8])), -1) for passage, end in asked]
+    passages = np.array([passage for passage, _ in asked], np.uint64).reshape(-1, 5) << unused_bits
+    flat = np.array(sum(stretches, []), np.uint64) << unused_bits, offsets_of(np.array(list(map(len, stretches))))
+    ranges = np.array([[0] * len(asked), [end for _, end in asked]], np.int64)
+    assert first_matches(passages, flat, ranges, lambda rows, _: np.full(len(rows), 8), 4).tolist() == expected
+
+
+def test_near_misses_of_a_common_passage_are_not_paired_with_all_its_holders(spark, monkeypatch):
+    # Each near miss has 41 shingles of the common passage, too far apart to match, and 5 of its own.
+    common, pick = [f"word{number}" for number in range(51)], random.Random(1)
+    misses = [[*common[:gap], *common[gap + 2 :], f"end{gap}"] for gap in range(5, 45, 8)]
+    rows = [(number, f"{text(pick, 9)} {' '.join(common)} {text(pick, 9)}") for number in range(150)]
+    rows += [(number, " ".join(words)) for number, words in enumerate(misses, start=200)]
+    compared, verify = [], repeated_passages._verify
+
+    def counting(steps, texts, comparisons, matching):
+        compared.append(comparisons.count())
+        return verify(steps, texts, comparisons, matching)
+
+    monkeypatch.setattr(repeated_passages, "_verify", counting)
+    monkeypatch.setattr(repeated_passages, "_HOLDERS_PER_SLICE", 60, raising=False)
+    changed = remove_repeated_passages(documents(spark, rows)).where("size(spans) > 0").collect()
+    assert {row.doc_id for row in changed} == set(range(1, 150))
+    assert sum(compared) < 2 * len(rows)
