@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from custweave.llm.arrays import binary_array, changes, flat_bytes, stable_order, text_chunks
+from custweave.llm.arrays import binary_array, changes, flat_bytes, owners, stable_order, text_chunks, text_slices
 from custweave.llm.joins import join_salted
 from custweave.llm.steps import Steps
-from custweave.operators.aggregates import count_rows
 from custweave.operators.sizing import scanned_bytes, shuffle_partitions
 
 Columns = dict[str, np.ndarray]
@@ -165,11 +164,39 @@ def _trace(records: np.ndarray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray
     return traced.compress(~crowded), records.compress(crowded)
 
 
+def _crowd_blocks(records: np.ndarray, bucket: pa.Scalar) -> pa.RecordBatch:
+    """One row per key: its least record, and all its records counted and packed. They come in the order of the keys."""
+    offsets = np.append(np.flatnonzero(changes(records["key"])), len(records))
+    least = as_rows(records.compress(_find_repeats(records)[1]), records.dtype.names[:-2])
+    return (
+        least.append_column("holders", pa.array(np.diff(offsets)))
+        .append_column("bucket", pa.repeat(bucket, len(least)))
+        .append_column("records", binary_array(records, offsets))
+    )
+
+
+def _with_totals(steps: Steps, crowds: DataFrame, fields: Sequence[str], place: Sequence[str]) -> DataFrame:
+    """The blocks of crowded keys, each with its key's `holders` and least `place` over all buckets."""
+    totals = crowds.groupBy("key").agg(F.min(F.struct(fields)).alias("least"), F.sum("holders").alias("holders"))
+    totals = totals.select("key", *(F.col("least")[name].alias(f"source_{name}") for name in place), "holders")
+    of_blocks = join_salted(crowds.select("key", "bucket"), steps.store(totals), ["key"], "inner")
+    # Joined by key alone, a key's blocks could meet in one task: they may be too few to count as hot, however large.
+    return crowds.select("key", "bucket", "records").join(of_blocks.hint("merge"), ["key", "bucket"])
+
+
+def _traced_crowds(batches: Iterator[pa.RecordBatch], plain: np.dtype, dtype: np.dtype) -> Iterator[Columns]:
+    """The records of the blocks from `_with_totals`, each with its block's totals."""
+    for crowds in (batch[rows] for batch in batches for rows in text_slices(batch["records"], _CHUNK_BYTES)):
+        data, offsets = flat_bytes(crowds["records"])
+        records, row = data.view(plain), owners(np.diff(offsets) // plain.itemsize)
+        yield {name: records[name] if name in plain.names else crowds[name].to_numpy()[row] for name in dtype.names}
+
+
 class TracedRecords:
     """The `repeated_records` of different keyed texts, stored in blocks by document, so that they never become rows.
 
     Each has its key's number of `holders`, and the fields `place` of the least of those, prefixed with `source_`. Only
-    the records of crowded keys need a join to learn that.
+    crowded keys need a join to learn that. Each enters it with one block per bucket, however many records it has.
     """
 
     def __init__(
@@ -187,19 +214,17 @@ class TracedRecords:
 
         def trace(blocks: pa.Table) -> pa.Table:
             traced, crowds = _trace(_unpack(blocks, plain), dtype)
-            parts = as_rows(crowds, names), _blocks(traced, traced["variant"] % buckets, buckets)
+            parts = _crowd_blocks(crowds, blocks["bucket"][0]), _blocks(traced, traced["variant"] % buckets, buckets)
             return pa.concat_tables(map(pa.table, parts), promote_options="default")
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for traced in _gather(({name: np.asarray(rows[name]) for name in dtype.names} for rows in batches), dtype):
+            for traced in _gather(_traced_crowds(batches, plain, dtype), dtype):
                 yield _blocks(traced, traced["variant"] % buckets, buckets)
 
         by_key = _in_buckets(texts, make_records, plain, partial(_mark_crowds, buckets=buckets))
-        stored = steps.store(by_key.applyInArrow(trace, f"{schema}, {_BLOCKS}"))
-        crowds = stored.where("key IS NOT NULL").select(names)
-        totals = crowds.groupBy("key").agg(F.min(F.struct(names[1:])).alias("least"), count_rows().alias("holders"))
-        totals = totals.select("key", *(F.col("least")[name].alias(f"source_{name}") for name in place), "holders")
-        joined = steps.store(join_salted(crowds, steps.store(totals), ["key"], "inner").mapInArrow(pack, _BLOCKS))
+        stored = steps.store(by_key.applyInArrow(trace, f"{schema}, holders long, {_BLOCKS}"))
+        crowds = _with_totals(steps, stored.where("key IS NOT NULL"), names[1:], place)
+        joined = steps.store(crowds.mapInArrow(pack, _BLOCKS))
         self._blocks = stored.where("key IS NULL").select(joined.columns).union(joined)
 
     def rows(self, schema: str, min_holders: int = 2) -> DataFrame:

@@ -256,7 +256,7 @@ def _comparisons(seeds: DataFrame, matching: PassageMatching) -> DataFrame:
 def _verify(steps: Steps, texts: DataFrame, comparisons: DataFrame, matching: PassageMatching) -> DataFrame:
     """The spans that the stored comparisons confirm, in words and in bytes."""
     with Steps() as inner:
-        stretches = comparisons.select(_STRETCH).union(comparisons.select(_SOURCE_STRETCH))
+        stretches = comparisons.select(_STRETCH).union(comparisons.select(_SOURCE_STRETCH).distinct())
         excerpts = inner.store(_excerpts(inner, texts, stretches))
         sources = excerpts.select(*_STRETCH, "text").toDF(*_SOURCE_STRETCH, "source_text")
         both = join_salted(comparisons.join(excerpts, _STRETCH), sources, _SOURCE_STRETCH, "inner", like=comparisons)

@@ -19,3 +19,25 @@ def test_records_learn_their_least_holder_whether_or_not_their_key_is_crowded(sp
         traced = TracedRecords(steps, texts, records, "key long, doc long, variant int", ["doc"])
         expected = [(doc, keys.index(key), keys.count(key)) for doc, key in enumerate(keys) if keys.count(key) > 1]
         assert_same_rows(traced.rows("doc long, source_doc long, holders long"), expected)
+
+
+def test_the_rows_stored_for_crowded_keys_do_not_grow_with_their_records(spark, as_if_large):
+    class CountingSteps(Steps):
+        most_rows = 0
+
+        def store(self, rows):
+            stored = super().store(rows)
+            self.most_rows = max(self.most_rows, stored.count())
+            return stored
+
+    def records(chunk):
+        places = np.tile(np.arange(500), len(chunk))
+        of_documents = {name: chunk[name].to_numpy().repeat(500) for name in ("doc", "variant")}
+        return {"key": places % 2 - 1, "place": places, **of_documents}
+
+    texts = keyed_texts(documents(spark, [(doc, str(doc)) for doc in range(7, 27)])).drop("doc_id")
+    with CountingSteps() as steps:
+        traced = TracedRecords(steps, texts, records, "key long, doc long, variant int, place int", ["doc", "place"])
+        expected = [(doc, place, 7, place % 2, 5000) for doc in range(7, 27) for place in range(500)]
+        assert_same_rows(traced.rows("doc long, place int, source_doc long, source_place int, holders long"), expected)
+    assert steps.most_rows < 20

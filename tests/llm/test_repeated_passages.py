@@ -188,3 +188,18 @@ def test_near_misses_of_a_common_passage_are_not_paired_with_all_its_holders(spa
     changed = remove_repeated_passages(documents(spark, rows)).where("size(spans) > 0").collect()
     assert {row.doc_id for row in changed} == set(range(1, 150))
     assert sum(compared) < 2 * len(rows)
+
+
+def test_the_source_of_a_common_passage_is_not_asked_for_it_once_per_holder(spark, monkeypatch):
+    common = " ".join(f"word{number}" for number in range(60))
+    rows = [(0, common), *((number, f"{common} end{number}") for number in range(1, 150))]
+    asked, excerpts = [], repeated_passages._excerpts
+
+    def counting(steps, texts, stretches):
+        asked.append(stretches.where("doc = 0").count())
+        return excerpts(steps, texts, stretches)
+
+    monkeypatch.setattr(repeated_passages, "_excerpts", counting)
+    changed = remove_repeated_passages(documents(spark, rows)).where("size(spans) > 0").collect()
+    assert {row.doc_id for row in changed} == set(range(1, 150))
+    assert asked[0] == 1
